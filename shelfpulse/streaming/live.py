@@ -1,0 +1,45 @@
+"""Watermarked streaming operators. Their state is bounded, at the price of dropping very late rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfpulse.functions.dates import utc_date
+from shelfpulse.operators.areas import AreaRules
+from shelfpulse.operators.stockouts import stock_counts, stockout_rate
+from shelfpulse.schemas import RECORD_KEY
+
+LATENESS = "2 days"
+
+
+def first_sightings(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """One row per record key. A row observed more than ``lateness`` before the newest one may be dropped."""
+    return records.withWatermark("observed_at", lateness).dropDuplicates(RECORD_KEY)
+
+
+def closed_zone_days(updates: DataFrame, areas: AreaRules, lateness: str = LATENESS) -> DataFrame:
+    """Each zone's stockout rate over a date's distinct updates, emitted once when the date closes.
+
+    A date closes when the stream has reached ``lateness`` past its end.
+    """
+    return (
+        areas.with_zone(updates)
+        .select("update_id", "observed_at", "zone", "stock_status")
+        .withWatermark("observed_at", lateness)
+        .dropDuplicates(["update_id", "observed_at"])
+        .groupBy(F.window("observed_at", "1 day"), "zone")
+        .agg(*stock_counts())
+        .select(
+            utc_date("window.start").alias("observed_date"),
+            "zone",
+            "total_products",
+            "oos_products",
+            stockout_rate().alias("sr"),
+        )
+    )
+
+
+def drain_to_files(stream: DataFrame, root: str) -> DataFrame:
+    """Append what a stream has to offer to Parquet files under ``root``, exactly once, and read them."""
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{root}/progress")
+    writer.trigger(availableNow=True).start(f"{root}/output").awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{root}/output")
