@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from shelfpulse.session import build_session
+from tests.awkward import write_awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +44,19 @@ def data_dir(data_root):
 @pytest.fixture(scope="session")
 def large_dir(data_root):
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample tables, and then the small awkward ones."""
+    return request.getfixturevalue(request.param)
