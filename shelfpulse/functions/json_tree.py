@@ -5,14 +5,14 @@ responses must be checked strictly and read in document order to any depth.
 """
 
 import json
-import math
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from typing import Any
 
 from shelfpulse.functions.numbers import DECIMAL_NUMBER
 
-CONTAINERS = (dict, list)
+CONTAINERS = {dict, list}
 
 # Keys under which a price object may wrap its amount, in order of preference.
 WRAPPED_AMOUNT_KEYS = ("offerPrice", "value", "price", "mrp", "sellingPrice", "originalPrice")
@@ -30,7 +30,7 @@ def parse(text: str | None) -> dict | list | None:
         document = json.loads(text or "", parse_constant=_refuse_constant)
     except (ValueError, RecursionError):
         return None
-    return document if isinstance(document, CONTAINERS) else None
+    return document if type(document) in CONTAINERS else None
 
 
 def objects(document: dict | list | None) -> Iterator[tuple[str, int, dict]]:
@@ -43,7 +43,7 @@ def objects(document: dict | list | None) -> Iterator[tuple[str, int, dict]]:
             step, members = "{}.{}", node.items()
         else:
             step, members = "{}[{}]", enumerate(node)
-        pending += [(step.format(path, at), depth + 1, v) for at, v in members if isinstance(v, CONTAINERS)]
+        pending += [(step.format(path, at), depth + 1, v) for at, v in members if type(v) in CONTAINERS]
 
 
 def dig(node: Any, *steps: str | int) -> Any:
@@ -60,15 +60,20 @@ def dig(node: Any, *steps: str | int) -> Any:
 
 def as_text(value: Any) -> str | None:
     """Text as it is and anything else as JSON. Unpaired surrogates, which UTF-8 lacks, become '?'."""
+    kind = type(value)
+    if kind is str:
+        return value if value.isascii() else value.encode("utf-8", "replace").decode()
     if value is None:
         return None
-    text = value if isinstance(value, str) else json.dumps(value)
-    return text if text.isascii() else text.encode("utf-8", "replace").decode()
+    return str(value) if kind is int else json.dumps(value)
 
 
 def first_set(node: dict, keys: Iterable[str]) -> Any:
     """The value at the first of the keys where it is not null, false, 0 or empty."""
-    return next(filter(None, map(node.get, keys)), None)
+    for key in keys:
+        if value := node.get(key):
+            return value
+    return None
 
 
 def first_label(values: Iterable[Any]) -> str | None:
@@ -81,9 +86,9 @@ def first_label(values: Iterable[Any]) -> str | None:
 
 def number(value: Any) -> float | None:
     """A finite number, or decimal text that spells one, as a float."""
-    text = str(value).strip() if type(value) in (str, int, float) else ""
-    parsed = float(text) if _NUMERIC_TEXT.fullmatch(text) else math.nan
-    return parsed if math.isfinite(parsed) else None
+    if type(value) is str and _NUMERIC_TEXT.fullmatch(text := value.strip()):
+        value = float(text)
+    return float(value) if type(value) in (int, float) and abs(value) <= sys.float_info.max else None
 
 
 def first_amount(values: Iterable[Any]) -> float | None:

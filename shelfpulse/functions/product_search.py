@@ -57,24 +57,31 @@ def _fields(item: dict, layout: Layout) -> tuple | None:
     )
 
 
+def _unwrapped(node: dict, layout: Layout) -> dict:
+    for key in layout.wrappers:
+        if type(node.get(key)) is dict:
+            return node[key]
+    return node
+
+
 def _search(roots: list, layout: Layout) -> dict[str, tuple]:
     """The first product of each id in a depth-first search of the roots."""
     found = {}
-    priority = {key: position - len(layout.first_keys) for position, key in enumerate(layout.first_keys)}
     pending = [roots]
     while pending:
         node = pending.pop()
-        if isinstance(node, list):
-            pending += [element for element in reversed(node) if isinstance(element, CONTAINERS)]
+        if type(node) is list:
+            pending += [element for element in reversed(node) if type(element) in CONTAINERS]
             continue
-        item = next((node[key] for key in layout.wrappers if isinstance(node.get(key), dict)), node)
-        eligible = item is not node or not any(map(node.keys().isdisjoint, layout.tile_keys))
-        product = _fields(item, layout) if eligible else None
+        item = _unwrapped(node, layout)
+        is_tile = layout.tile_keys and (item is not node or not any(map(node.keys().isdisjoint, layout.tile_keys)))
+        product = _fields(item, layout) if is_tile or not layout.tile_keys else None
         if product and product[0] not in found:
             found[product[0]] = product
-        elif not (eligible and layout.tile_keys):
-            keys = [key for key, value in node.items() if isinstance(value, CONTAINERS)]
-            keys.sort(key=lambda key: priority.get(key, 0))
+        elif not is_tile:
+            keys = [key for key, value in node.items() if type(value) in CONTAINERS]
+            if len(keys) > 1:
+                keys = dict.fromkeys([key for key in layout.first_keys if key in keys] + keys)
             pending += [node[key] for key in reversed(keys)]
     return found
 

@@ -1,6 +1,5 @@
 """The sectors of the essentials basket, and how free-text categories map to them."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,5 +33,5 @@ def sector_of(category: Column | str = "category", basket: Sequence[Sector] = BA
     'egg' and is dairy, while 'groceries' does not hold 'grocery' and is 'Other'.
     """
     lowered = F.lower(category)
-    matches = [F.when(lowered.rlike("|".join(map(re.escape, s.words))), s.label) for s in basket]
+    matches = [F.when(F.contains(lowered, F.lit(word)), s.label) for s in basket for word in s.words]
     return F.coalesce(*matches, F.lit(OTHER_SECTOR)).alias("sector")

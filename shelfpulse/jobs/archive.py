@@ -10,6 +10,7 @@ from shelfpulse.errors import CheckFailedError
 from shelfpulse.operators.tiers import is_hot, reconcile
 from shelfpulse.schemas import PRICE_KEY, PRICES
 from shelfpulse.session import run_together
+from shelfpulse.sources.matching import split_by_batch
 from shelfpulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,8 @@ def offload(warehouse: Warehouse, cutoff: datetime) -> int:
 
     moved = hot.read(days).where(~is_hot(cutoff))
     cold.upsert(moved, PRICE_KEY)
-    archived = cold.read(days).join(moved, PRICE_KEY, "left_semi")
+    candidates, _ = split_by_batch(cold.read(days), moved, PRICE_KEY, sum(days.values()))
+    archived = candidates.join(moved, PRICE_KEY, "left_semi")
     sent, found = run_together(warehouse.spark, lambda: _fingerprint(moved), lambda: _fingerprint(archived))
     if found != sent:
         raise CheckFailedError(f"The archive does not hold the {sent.row_count} moved rows; nothing was purged")

@@ -16,6 +16,8 @@ from shelfpulse.session import run_together
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.stored_table import StoredTable
 
+_SHOWN_VALUES = ("product_name", "category", "brand_name", "discount_price", "stock_status")
+
 
 def _views(records: DataFrame, areas: AreaRules) -> dict[str, DataFrame]:
     regional, region = by_region(records), ["region"]
@@ -44,7 +46,7 @@ def refresh(
         table.overwrite(view)
         return table.read()
 
-    records = areas.with_city(federate(hot, cold, cutoff)).drop("listed_price", "parent_ticker")
+    records = areas.with_city(federate(hot, cold, cutoff, _SHOWN_VALUES))
     views = _views(materialize(records, "federated"), areas)
     stored = run_together(spark, *(functools.partial(store, *named) for named in views.items()))
     return dict(zip(views, stored))

@@ -51,9 +51,12 @@ class RunReport:
 def _stored_verdicts(
     warehouse: Warehouse, name: str, columns: StructType, judge: Callable[[], DataFrame]
 ) -> DataFrame:
-    """The verdicts stored under a name; ``judge`` computes them unless an earlier attempt did."""
+    """The verdicts stored under a name; ``judge`` computes them unless an earlier attempt did.
+
+    An attempt in which nothing passed has merged nothing, so its input, which may have grown, is judged anew.
+    """
     table = StoredTable(warehouse.spark, f"{warehouse.root}/loads/{name}", columns)
-    if not table.exists():
+    if table.read().where(passed()).isEmpty():
         table.overwrite(judge())
     return table.read()
 

@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 from shelfpulse.errors import CheckFailedError
 from shelfpulse.functions.dates import utc_date, week_start
 from shelfpulse.operators import tickers
-from shelfpulse.operators.records import latest_updates, merge_records, price_rows
+from shelfpulse.operators.records import latest_updates, price_rows
 from shelfpulse.operators.tiers import is_hot
 from shelfpulse.schemas import PRICE_KEY, RECORD_KEY
 from shelfpulse.session import run_together
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.stored_table import StoredTable
-from shelfpulse.sources.warehouse import STORED_HISTORY, Warehouse, upgraded
+from shelfpulse.sources.warehouse import Warehouse, upgraded
 
 COMPRESS_AFTER = timedelta(days=14)
 
-# Columns of the history that no incoming record carries. A replaced row keeps them.
-_KEPT_ON_REPLACE = ("ts", "price_index_value", "daily_drift_velocity")
-
 
 def upgrade_history(warehouse: Warehouse) -> None:
     """Create the stored history, or rewrite those of its dates that hold rows of an older schema."""
@@ -53,23 +50,22 @@ def backfill(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
 def merge_into_history(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
     """Insert records, one per key, or replace the stored rows of their keys. Only their dates are rewritten.
 
-    Each written row gets the ``load_id`` and a ``load_action`` of 'inserted' or 'updated'. Repeating a
-    load under the same id changes nothing, not even these.
+    A replaced row keeps the columns that records do not carry. Each written row gets the ``load_id`` and
+    a ``load_action`` of 'inserted' or 'updated'; repeating a load under the same id changes neither.
     """
     action = (
         F.when(F.isnull("before"), "inserted")
         .when(F.col("before.load_id") == load_id, F.col("before.load_action"))
         .otherwise("updated")
     )
-    carried = {name: F.col(f"before.{name}") for name in _KEPT_ON_REPLACE}
-
-    def merge(stored: DataFrame) -> DataFrame:
-        before = stored.select(*RECORD_KEY, F.struct(*carried, "load_id", "load_action").alias("before"))
-        loaded = records.join(before, RECORD_KEY, "left")
-        loaded = loaded.withColumns({**carried, "load_id": F.lit(load_id), "load_action": action})
-        return merge_records(stored, upgraded(loaded))
-
-    warehouse.history.rewrite(warehouse.history.partitions_of(records), merge)
+    overrides = {
+        "ts": F.coalesce("before.ts", "observed_at"),
+        "price_index_value": F.col("before.price_index_value"),
+        "daily_drift_velocity": F.col("before.daily_drift_velocity"),
+        "load_id": F.lit(load_id),
+        "load_action": action,
+    }
+    warehouse.history.upsert(records, RECORD_KEY, overrides)
 
 
 def sync_hot(warehouse: Warehouse, records: DataFrame) -> None:
@@ -91,10 +87,10 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return materialize(latest_updates(updates).withColumnRenamed("update_id", "last_update_id"), "updates")
 
 
-def restate_history(warehouse: Warehouse, rules: tickers.TickerRules) -> DataFrame:
-    """Re-tag the stored history by the current rules, and return the rows whose ticker moved."""
-    restated = tickers.restate(warehouse.history.read(), rules)
-    warehouse.history.overwrite(restated)
+def restate_history(history: StoredTable, rules: tickers.TickerRules) -> DataFrame:
+    """Re-tag a stored history by the current rules, and return the rows whose ticker moved."""
+    restated = tickers.restate(history.read(), rules)
+    history.overwrite(restated)
     return tickers.ticker_moves(restated)
 
 

@@ -2,11 +2,11 @@
 
 Two independent kinds of evidence are learned from the rows that the rules do resolve:
 
-* products: a product of the brand resolves to a ticker in other rows, under another brand or name;
+* products: the brand's products resolve to a ticker, by their name or in rows with another brand;
 * spelling: the brand, or its first words, is a resolved brand give or take one character.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.text import words
@@ -20,7 +20,8 @@ SAME_SPELLING_TRUST = 0.9
 ONE_EDIT_TRUST = 0.5
 # In a name shorter than this, one edit more likely makes another brand than a typing error.
 MIN_LENGTH_FOR_EDIT = 6
-MIN_CONFIDENCE = 0.3
+# Below this, proposals mostly stem from name rules for common words.
+MIN_CONFIDENCE = 0.5
 
 
 def _labelled_products(history: DataFrame, tickers: TickerRules) -> DataFrame:
@@ -30,12 +31,21 @@ def _labelled_products(history: DataFrame, tickers: TickerRules) -> DataFrame:
     return resolved.groupBy(brand_key(), "product_id", "rule_kind", ticker).agg(F.sum("records").alias("records"))
 
 
-def _product_evidence(unresolved: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Per brand and ticker, the brand's products that mostly resolve to that ticker where they do."""
+def _product_evidence(products: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Per brand and ticker, how many of the brand's products usually resolve to that ticker.
+
+    The trust is their share of the brand's products, counted with one more so that few prove little.
+    """
     votes = resolved.groupBy("product_id", "ticker").agg(F.sum("records").alias("votes"))
     usual = last_per_key(votes, ["product_id"], "votes", "ticker")
-    shared = lookup(unresolved.select("brand_key", "product_id"), usual, ["product_id"], "inner")
-    return shared.groupBy("brand_key", "ticker").agg(F.count("*").alias("supporting_products"))
+    all_products = F.sum("supporting_products").over(Window.partitionBy("brand_key"))
+    return (
+        lookup(products.select("brand_key", "product_id").distinct(), usual, ["product_id"])
+        .groupBy("brand_key", "ticker")
+        .agg(F.count("*").alias("supporting_products"))
+        .withColumn("product_trust", F.col("supporting_products") / (all_products + 1))
+        .where(F.isnotnull("ticker"))
+    )
 
 
 def _deletions(text: Column) -> Column:
@@ -81,16 +91,15 @@ def suggest_tickers(history: DataFrame, tickers: TickerRules, min_confidence: fl
     brands = unresolved.groupBy("brand_key").agg(
         F.count("*").alias("product_count"), F.sum("records").alias("record_count")
     )
-    product_trust = F.col("supporting_products") / (F.col("product_count") + 1)
     candidates = (
-        _product_evidence(unresolved, resolved)
+        _product_evidence(products, resolved)
         .join(_spelling_evidence(brands, resolved), ["brand_key", "ticker"], "full")
-        .fillna(0, ["supporting_products", "spelling_trust"])
+        .fillna(0, ["supporting_products", "product_trust", "spelling_trust"])
         .join(brands, "brand_key")
         .select(
             "brand_key",
             F.col("ticker").alias("suggested_ticker"),
-            (1 - (1 - product_trust) * (1 - F.col("spelling_trust"))).alias("confidence"),
+            (1 - (1 - F.col("product_trust")) * (1 - F.col("spelling_trust"))).alias("confidence"),
             "similar_brand",
             "supporting_products",
             "product_count",

@@ -15,6 +15,7 @@ from shelfpulse.functions.dates import observed_date, utc_date
 from shelfpulse.operators.keyed import lookup
 from shelfpulse.operators.series import so_far
 from shelfpulse.schemas import LISTING_KEY, RECORD_KEY
+from shelfpulse.sources.scratch import materialize
 
 # From the most telling feature to the least. Together they have fewer than 200 combinations.
 FEATURES = ["last_out", "polled", "staleness", "proneness"]
@@ -80,7 +81,7 @@ def fit(mornings: DataFrame) -> DataFrame:
 
 def forecast(history: DataFrame, test_from: date) -> DataFrame:
     """Train on what was known before ``test_from`` began, and predict every record from that date on."""
-    mornings = listing_mornings(history, test_from)
+    mornings = materialize(listing_mornings(history, test_from), "mornings")
     tested = F.col("observed_date") >= test_from
     chances = lookup(mornings.where(tested), F.broadcast(fit(mornings)), FEATURES)
     outcomes = history.select(*RECORD_KEY, observed_date(), (~F.col("stock_status")).alias("is_oos"))

@@ -19,7 +19,7 @@ DEFAULT_CATEGORY = "General"
 def _in_stock(layout: Layout) -> Column:
     snake_out, camel_out, stock = F.col("snake_out_flag"), F.col("camel_out_flag"), F.col("stock")
     if layout.availability_flags:
-        available = F.col("in_flag") | ~F.col("has_stock") | (stock > 0)
+        available = F.col("in_flag") | (~F.col("has_stock") & layout.stocked_by_default) | (stock > 0)
         return F.coalesce(~snake_out, ~camel_out, available, F.lit(False))
     sold_out = snake_out | camel_out | (stock == 0) | (F.col("status") == F.lit(layout.sold_out_status))
     return F.coalesce(~sold_out, F.lit(True))

@@ -40,9 +40,13 @@ def _suspect_days(histogram: DataFrame, rule: OutlierRule, days: int) -> DataFra
         (F.max("cents") / 100).alias("highest"),
         *(moment.alias(name) for name, moment in moments().items()),
     )
-    lookback = Window.partitionBy("product_id").orderBy(F.unix_date("observed_date")).rangeBetween(-days, -1)
-    sliding = daily.withColumns({name: F.sum(name).over(lookback) for name in moments()})
-    mean = F.col("total").cast("double") / F.col("price_count") / 100
+    # A difference of two running sums costs the same for any length of lookback.
+    in_order = Window.partitionBy("product_id").orderBy("day")
+    earlier, too_early = (in_order.rangeBetween(Window.unboundedPreceding, -age) for age in (1, days + 1))
+    sliding = daily.withColumn("day", F.unix_date("observed_date")).withColumns(
+        {name: F.sum(name).over(earlier) - F.coalesce(F.sum(name).over(too_early), F.lit(0)) for name in moments()}
+    )
+    mean = F.try_divide(F.col("total").cast("double"), "price_count") / 100
     furthest = F.greatest(F.col("highest") - mean, mean - F.col("lowest"))
     return (
         sliding.select("*", scatter(F.col("price_count"), F.col("total"), F.col("squares")))

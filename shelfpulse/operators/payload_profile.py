@@ -1,7 +1,7 @@
 """Looking into responses without relying on a layout, to notice drift and to rescue data.
 
 All of these read every payload that is strict JSON, whatever its status. Repeated payloads are
-dropped after parsing, so that no body is shuffled.
+dropped after parsing where the findings are smaller to shuffle than the bodies, and before it otherwise.
 """
 
 from collections import Counter
@@ -68,26 +68,26 @@ def priced_objects(payloads: DataFrame, layout: Layout = CARD_ENVELOPES) -> Data
 
 
 def _count_paths(text: str | None) -> list[tuple[str, str, int]]:
-    counts = Counter()
+    found = []
     pending = [("$", json_tree.parse(text) or [])]
     while pending:
         path, node = pending.pop()
-        if isinstance(node, dict):
-            members = [(f"{path}.{key}", value) for key, value in node.items()]
-        else:
-            members = [(f"{path}[]", value) for value in node]
-        counts.update([(at, _TYPE_NAMES[type(value)]) for at, value in members])
-        pending += [(at, value) for at, value in members if isinstance(value, json_tree.CONTAINERS)]
-    return [(json_tree.as_text(path), kind, count) for (path, kind), count in counts.items()]
+        is_object = type(node) is dict
+        for key, value in node.items() if is_object else enumerate(node):
+            at, kind = f"{path}.{key}" if is_object else f"{path}[]", type(value)
+            found.append((at, _TYPE_NAMES[kind]))
+            if kind in json_tree.CONTAINERS:
+                pending.append((at, value))
+    return [(json_tree.as_text(path), kind, count) for (path, kind), count in Counter(found).items()]
 
 
 def key_paths(payloads: DataFrame) -> DataFrame:
     """Per platform, how often and in which runs each path such as ``$.tabs[].id`` holds each type."""
     counts = map_values(_count_paths, "array<struct<key_path:string,value_type:string,n:bigint>>", "payload")
     return (
-        payloads.select("payload_id", "platform_name", "run_ts", counts.alias("counts"))
+        payloads.select("payload_id", "platform_name", "run_ts", "payload")
         .distinct()
-        .select("platform_name", "run_ts", F.inline("counts"))
+        .select("platform_name", "run_ts", F.inline(counts))
         .groupBy("platform_name", "key_path", "value_type")
         .agg(F.sum("n").alias("value_count"), *_sightings())
     )

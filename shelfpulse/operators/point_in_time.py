@@ -153,9 +153,9 @@ def index_vintages(history: DataFrame) -> DataFrame:
         return weighted_index(rows, by).select(*by, "observed_date", *figures)
 
     deliveries = (
-        totals.withColumn("last_date", totals.agg(F.max("observed_date")).scalar())
-        .where(F.col("known_from") <= F.col("last_date"))
-        .withColumn("delivery", F.explode(F.sequence("known_from", "last_date")))
+        totals.withColumn("dates", totals.agg(F.collect_set("observed_date")).scalar())
+        .withColumn("delivery", F.explode(F.filter("dates", lambda day: day >= F.col("known_from"))))
+        .drop("dates")
     )
     first = index_as("first", deliveries, ["delivery"]).where(F.col("delivery") == F.col("observed_date"))
     return first.drop("delivery").join(index_as("final", totals, []), "observed_date", "left")

@@ -10,6 +10,7 @@ from shelfpulse.operators.keyed import first_per_key, last_per_key
 from shelfpulse.operators.screening import USABLE
 from shelfpulse.operators.tickers import TickerRules, resolve_scanned
 from shelfpulse.schemas import LISTING_KEY, PRICES, RECORD, RECORD_KEY, conform
+from shelfpulse.sources.scratch import materialize
 
 PRICE_COLUMNS = ("listed_price", "discount_price")
 
@@ -20,9 +21,10 @@ def judge_payloads(
     """Screen and flatten payloads, then resolve and judge their products.
 
     As in ``screen_and_flatten``, a payload without products leaves one row with a null ``position``.
+    The products are written out first, so that no body is parsed twice.
     """
     as_text = {name: F.col(name).cast("string") for name in PRICE_COLUMNS}
-    products = screen_and_flatten(payloads).withColumns(as_text)
+    products = materialize(screen_and_flatten(payloads).withColumns(as_text), "products")
     return guardrails.judge(resolve_scanned(products, tickers), baselines)
 
 
@@ -53,9 +55,12 @@ def price_rows(records: DataFrame) -> DataFrame:
 
 
 def during_runs(history: DataFrame, scans: DataFrame) -> DataFrame:
-    """The part of the history that can share a record key with rows that have a ``run_ts``."""
-    first, last = (scans.agg(end("run_ts")).scalar() for end in (F.min, F.max))
-    return history.where(F.col("observed_at").between(first, last))
+    """The part of the history that can share a record key with rows that have a ``run_ts``.
+
+    The bounds are fetched first, because only literal ones let the scan skip files.
+    """
+    ends = scans.agg(F.unix_micros(F.min("run_ts")), F.unix_micros(F.max("run_ts"))).first()
+    return history.where(F.col("observed_at").between(*(F.timestamp_micros(F.lit(end)) for end in ends)))
 
 
 def funnel(judged: DataFrame, history: DataFrame) -> DataFrame:
@@ -77,8 +82,9 @@ def funnel(judged: DataFrame, history: DataFrame) -> DataFrame:
         .agg(*(F.count_if(reached).alias(step) for step, reached in steps.items()))
     )
     loaded, stored = F.col("passed") > 0, F.isnotnull("stored")
+    stored_keys = history.select(*RECORD_KEY, F.lit(True).alias("stored"))
     return (
-        keys.join(history.select(*RECORD_KEY, F.lit(True).alias("stored")), RECORD_KEY, "left")
+        keys.join(stored_keys, RECORD_KEY, "left")
         .groupBy(F.col("observed_at").alias("run_ts"), "platform_name")
         .agg(
             *(F.sum(step).alias(step) for step in steps),

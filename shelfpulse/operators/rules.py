@@ -1,23 +1,23 @@
 """Ordered text rules: of the rules that match a row, the one with the lowest rank wins."""
 
 import functools
-import re
 from abc import ABC, abstractmethod
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.literals import constant
-from shelfpulse.functions.text import NON_WORD_CHAR, SPACE, WORD_CHAR, text_key, words
+from shelfpulse.functions.text import NON_WORD_CHAR, WORD_CHAR, text_key, words
 from shelfpulse.operators.keyed import lookup
+from shelfpulse.sources.scratch import materialize
 
-# Up to this many rules are compiled into one expression; a larger rule table is joined.
+# Up to this many rules may be compiled into expressions; a larger rule table is always joined.
 MAX_COMPILED_RULES = 1_000
 
-RULE_COLUMNS = ["rule_rank", "rule_kind", "label"]
+_RULE = ["rule_rank", "rule_kind", "label"]
+_RULE_TYPE = "struct<rule_rank:bigint,rule_kind:string,label:string>"
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,12 @@ class Matcher(ABC):
     column: str
 
     def normalize(self, text: Column | str) -> Column:
-        """The form in which phrases and texts are compared."""
+        """The form in which phrases and texts are compared. The other methods get them in this form."""
         return text_key(text)
 
-    @abstractmethod
-    def first_position(self, positions: dict[str, int]) -> Column:
-        """The lowest position of a matching phrase, given phrases in ascending position."""
+    def first_position(self, text: Column, positions: dict[str, int]) -> Column | None:
+        """The position of the first matching phrase; None if no expression can find it cheaply."""
+        return None
 
     @abstractmethod
     def phrase_anchor(self, phrase: Column) -> Column:
@@ -51,8 +51,8 @@ class Matcher(ABC):
 class Equals(Matcher):
     """Rules match if their phrase is the whole text, case and spacing aside."""
 
-    def first_position(self, positions: dict[str, int]) -> Column:
-        return F.try_element_at(constant(positions, "map<string,int>"), self.normalize(self.column))
+    def first_position(self, text: Column, positions: dict[str, int]) -> Column:
+        return F.try_element_at(constant(positions, "map<string,int>"), text)
 
     def phrase_anchor(self, phrase: Column) -> Column:
         return phrase
@@ -67,18 +67,6 @@ class Equals(Matcher):
 class HasWords(Matcher):
     """Rules match if their phrase occurs with no letter, digit or underscore directly around it."""
 
-    def first_position(self, positions: dict[str, int]) -> Column:
-        # One pass over the text. Branching on the first character keeps that pass cheap, and at each
-        # place the lookahead reports the phrase that comes first among those that start there.
-        endings = defaultdict(list)
-        for phrase in filter(None, positions):
-            endings[phrase[0]].append(f"{SPACE}+".join(map(re.escape, phrase[1:].split(" "))))
-        choices = "|".join(f"{re.escape(first)}(?:{'|'.join(rest)})" for first, rest in endings.items())
-        pattern = f"(?<!{WORD_CHAR})(?=({choices or '(?!)'})(?!{WORD_CHAR}))"
-        found = F.regexp_extract_all(F.lower(self.column), F.lit(pattern), 1)
-        position_of = constant(positions, "map<string,int>")
-        return F.array_min(F.transform(found, lambda phrase: F.try_element_at(position_of, text_key(phrase))))
-
     def phrase_anchor(self, phrase: Column) -> Column:
         return F.regexp_extract(phrase, f"{WORD_CHAR}+", 0)
 
@@ -101,10 +89,8 @@ class Contains(Matcher):
     def normalize(self, text: Column | str) -> Column:
         return F.lower(text)
 
-    def first_position(self, positions: dict[str, int]) -> Column:
-        text = self.normalize(self.column)
-        tests = [F.when(F.contains(text, F.lit(phrase)), position) for phrase, position in positions.items()]
-        return F.least(*tests, F.lit(None))
+    def first_position(self, text: Column, positions: dict[str, int]) -> Column:
+        return F.coalesce(*(F.when(F.contains(text, F.lit(phrase)), at) for phrase, at in positions.items()))
 
     def phrase_anchor(self, phrase: Column) -> Column:
         return F.regexp_extract(phrase, self.TRIGRAM, 1)
@@ -119,71 +105,72 @@ class Contains(Matcher):
 class RuleBook:
     """Rules (``rule_rank``, ``rule_kind``, ``phrase``, ``label``) and the way each kind matches.
 
-    Rules of other kinds never match, and neither do null texts. A book of at most ``max_compiled``
-    rules becomes an expression, so that tagging needs no shuffle and skew cannot matter. A larger one
-    is joined to the distinct texts, with the same outcome.
+    Rules of other kinds never match, and neither do null texts.
+
+    In general each distinct text is matched once, by an equi-join with the rules, and the outcome is
+    joined back to the rows. If the book has at most ``max_compiled`` rules, the kinds that are cheap
+    to test become expressions instead, which need no second pass and no join.
     """
 
-    def __init__(
-        self, rules: DataFrame, matchers: Sequence[Matcher], max_compiled: int = MAX_COMPILED_RULES
-    ) -> None:
+    def __init__(self, rules: DataFrame, matchers: Sequence[Matcher], max_compiled: int = MAX_COMPILED_RULES) -> None:
+        kind = F.col("rule_kind")
+        phrase = F.coalesce(*(F.when(kind == matcher.kind, matcher.normalize("phrase")) for matcher in matchers))
+        self._rules = rules.where(kind.isin([m.kind for m in matchers])).select(*_RULE, phrase.alias("phrase"))
         self._matchers = matchers
         self._max_compiled = max_compiled
-        self._rules = rules.where(F.col("rule_kind").isin([m.kind for m in matchers])).select(
-            *RULE_COLUMNS, self._by_kind(lambda matcher: matcher.normalize("phrase")).alias("phrase")
-        )
 
     def with_winner(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the winning rule's rank, kind and label as the struct ``name``; null without a match."""
-        if self._ranked is None:
-            return self._join_winner(rows, name)
-        # Behind a generator, later filters cannot copy the expression and evaluate it again.
-        return rows.select("*", F.explode(F.array(self._compiled_winner)).alias(name))
-
-    def matches(self, rows: DataFrame) -> DataFrame:
-        """Each row once per rule that matches it, with the rule's rank, kind and label."""
-        text, phrase = F.col("rule_text"), F.col("phrase")
-        texts = [
-            F.struct(F.lit(m.kind).alias("rule_kind"), m.normalize(m.column).alias("rule_text"))
-            for m in self._matchers
-        ]
-        anchors = F.array_distinct(self._by_kind(lambda matcher: matcher.text_anchors(text)))
-        anchored_rules = self._rules.withColumn("anchor", self._by_kind(lambda m: m.phrase_anchor(phrase)))
+        tagged, firsts = rows, []
+        for matcher in self._matchers:
+            if (compiled := self._compiled.get(matcher)) is not None:
+                # Coming out of a generator, the text is normalised once and not again for every phrase.
+                text = F.explode(F.array(matcher.normalize(matcher.column)))
+                tagged = tagged.withColumn(f"{matcher.kind}_text", text)
+                firsts.append(compiled)
+            else:
+                tagged = lookup(tagged, materialize(self._matches(rows, matcher), "rules"), [matcher.column])
+                firsts.append(F.get(f"{matcher.kind}_rules", 0))
+        return tagged.select(*rows.columns, F.least(*firsts, F.lit(None)).alias(name))
+
+    def with_matches(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add all the rules that match, the winner first, as the array ``name``."""
+        tagged = rows
+        for matcher in self._matchers:
+            tagged = lookup(tagged, self._matches(rows, matcher), [matcher.column])
+        found = F.array_compact(F.array(*(f"{matcher.kind}_rules" for matcher in self._matchers)))
+        return tagged.select(*rows.columns, F.sort_array(F.flatten(found)).alias(name))
+
+    def _matches(self, rows: DataFrame, matcher: Matcher) -> DataFrame:
+        """Each distinct text that rules of one kind match, with those rules in rank order."""
+        text, phrase = F.col("text"), F.col("phrase")
+        rules = self._rules.where(F.col("rule_kind") == matcher.kind)
         return (
-            rows.select("*", F.inline(F.array(*texts)))
-            .withColumn("anchor", F.explode(anchors))
-            .join(anchored_rules, ["rule_kind", "anchor"])
-            .where(self._by_kind(lambda matcher: matcher.confirms(text, phrase)))
-            .select(*rows.columns, *RULE_COLUMNS)
+            rows.select(matcher.column)
+            .distinct()
+            .withColumn("text", matcher.normalize(matcher.column))
+            .withColumn("anchor", F.explode(F.array_distinct(matcher.text_anchors(text))))
+            .join(rules.withColumn("anchor", matcher.phrase_anchor(phrase)), "anchor")
+            .where(matcher.confirms(text, phrase))
+            .groupBy(matcher.column)
+            .agg(F.sort_array(F.collect_list(F.struct(*_RULE))).alias(f"{matcher.kind}_rules"))
         )
 
-    def _by_kind(self, expression: Callable[[Matcher], Column]) -> Column:
-        kind = F.col("rule_kind")
-        return F.coalesce(*(F.when(kind == matcher.kind, expression(matcher)) for matcher in self._matchers))
-
-    def _join_winner(self, rows: DataFrame, name: str) -> DataFrame:
-        columns = list(dict.fromkeys(matcher.column for matcher in self._matchers))
-        matches = self.matches(rows.select(*columns).distinct())
-        return lookup(rows, matches.groupBy(*columns).agg(F.min(F.struct(*RULE_COLUMNS)).alias(name)), columns)
-
     @functools.cached_property
-    def _ranked(self) -> list[Row] | None:
-        """All rules in rank order, or None if there are too many to compile."""
-        rules = self._rules.take(self._max_compiled + 1)
-        return sorted(rules) if len(rules) <= self._max_compiled else None
-
-    @functools.cached_property
-    def _compiled_winner(self) -> Column:
-        positions = defaultdict(dict)
-        for position, rule in enumerate(self._ranked):
-            positions[rule.rule_kind].setdefault(rule.phrase, position)
-        matcher_of = {matcher.kind: matcher for matcher in self._matchers}
-        firsts = [matcher_of[kind].first_position(phrases) for kind, phrases in positions.items()]
-        # Where each kind has its own range of ranks, a hit spares the row all later kinds.
-        in_order = [position for phrases in positions.values() for position in phrases.values()]
-        combine = F.coalesce if in_order == sorted(in_order) else F.least
-        outcomes = [{name: rule[name] for name in RULE_COLUMNS} for rule in self._ranked]
-        return F.get(
-            constant(outcomes, "array<struct<rule_rank:bigint,rule_kind:string,label:string>>"),
-            combine(*firsts, F.lit(None).cast("int")),
-        )
+    def _compiled(self) -> dict[Matcher, Column | None]:
+        """For each kind, the expression that gives its first matching rule, if there is one."""
+        rules = sorted(self._rules.take(self._max_compiled + 1))
+        if len(rules) > self._max_compiled:
+            return {}
+        return {m: _first_rule(m, [rule for rule in rules if rule.rule_kind == m.kind]) for m in self._matchers}
+
+
+def _first_rule(matcher: Matcher, rules: list[Row]) -> Column | None:
+    if not rules:
+        return F.lit(None).cast(_RULE_TYPE)
+    positions = {}
+    for position, rule in enumerate(rules):
+        positions.setdefault(rule.phrase, position)
+    first = matcher.first_position(F.col(f"{matcher.kind}_text"), positions)
+    outcomes = [{name: rule[name] for name in _RULE} for rule in rules]
+    return None if first is None else F.get(constant(outcomes, f"array<{_RULE_TYPE}>"), first)

@@ -15,8 +15,8 @@ from shelfpulse.functions.numbers import cents, percent
 from shelfpulse.functions.text import is_blank, text_key
 from shelfpulse.operators.areas import OTHER_AREA
 from shelfpulse.operators.price_index import on_sale
-from shelfpulse.operators.series import by_date, so_far
-from shelfpulse.schemas import PRICE
+from shelfpulse.operators.series import by_date, so_far, whole_series
+from shelfpulse.schemas import LISTING_KEY, PRICE
 
 # The cities that are compared. Ties go to the one named first.
 CITIES = ("Velmora", "Oshkari", "Druvane")
@@ -39,16 +39,26 @@ def comparable(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("brand_name") & F.isnotnull("discount_price"))
 
 
-def price_matrix(
-    records: DataFrame, cities: Sequence[str] = (*CITIES, OTHER_AREA), by: Sequence[Column | str] = ()
-) -> DataFrame:
-    """Each product's latest price in each city, side by side, from records with a ``city``."""
+def _latest_prices(cities: Sequence[str]) -> list[Column]:
+    """Aggregates: the price of the latest record in each city."""
     recency = F.struct(*RECENCY)
-    latest = [
+    return [
         F.max_by("discount_price", F.when(F.col("city") == city, recency)).alias(_price_column(city))
         for city in cities
     ]
-    return comparable(records).groupBy(*PRODUCT, *by).agg(*latest)
+
+
+def price_matrix(records: DataFrame, cities: Sequence[str] = (*CITIES, OTHER_AREA)) -> DataFrame:
+    """Each product's latest price in each city, side by side, from records with a ``city``.
+
+    Within a listing the time alone decides, which Spark aggregates without sorting. Only the listings'
+    last rows need the tie-break on text.
+    """
+    listings = comparable(records).groupBy(*PRODUCT, "city", *LISTING_KEY)
+    last_rows = listings.agg(
+        F.max("observed_at").alias("observed_at"), F.max_by("discount_price", "observed_at").alias("discount_price")
+    )
+    return last_rows.groupBy(*PRODUCT).agg(*_latest_prices(cities))
 
 
 def _with_spread(matrix: DataFrame, cities: Sequence[str]) -> DataFrame:
@@ -122,35 +132,34 @@ def spread_history(
 
     A product's spread is computed only on dates when it was seen, and holds until the next such date.
     The days in between are generated and summed within the same task, so they are never shuffled.
+    What is broadcast is the calendar, with one row per date.
     """
-    dates = records.select(observed_date()).distinct()
-    carried = {
-        name: F.last(name, ignorenulls=True).over(so_far(PRODUCT)) for name in map(_price_column, cities)
-    }
-    states = _with_spread(price_matrix(records, cities, [observed_date()]).withColumns(carried), cities)
+    calendar = records.select(observed_date()).distinct()
+    calendar = calendar.withColumns({"day": F.row_number().over(by_date()), "days": F.count("*").over(whole_series())})
+    carried = {name: F.last(name, ignorenulls=True).over(so_far(PRODUCT)) for name in map(_price_column, cities)}
+    seen = comparable(records).groupBy(*PRODUCT, observed_date()).agg(*_latest_prices(cities))
+    states = _with_spread(seen.join(F.broadcast(calendar), "observed_date").withColumns(carried), cities)
     periods = states.withColumn("alert", F.coalesce(is_alert(alert_pct), F.lit(False))).select(
-        F.col("observed_date").alias("since"),
-        F.date_sub(F.lead("observed_date").over(by_date(PRODUCT)), 1).alias("until"),
+        F.col("day").alias("since"),
+        F.coalesce(F.lead("day").over(by_date(PRODUCT)) - 1, "days").alias("until"),
         "spread_pct",
         "alert",
         (F.col("alert") & ~F.lag("alert", 1, False).over(by_date(PRODUCT))).alias("raised"),
     )
-    last_date = dates.agg(F.max("observed_date")).scalar()
     totals = (
         periods.where(F.isnotnull("spread_pct"))
-        .withColumn("until", F.coalesce("until", last_date))
-        .withColumn("observed_date", F.explode(F.sequence("since", "until")))
-        .groupBy("observed_date")
+        .withColumn("day", F.explode(F.sequence("since", "until")))
+        .groupBy("day")
         .agg(
             F.count("*").alias("products_compared"),
             F.count_if("alert").alias("alert_count"),
-            F.count_if(F.col("raised") & (F.col("observed_date") == F.col("since"))).alias("new_alerts"),
+            F.count_if(F.col("raised") & (F.col("day") == F.col("since"))).alias("new_alerts"),
             F.avg("spread_pct").alias("avg_spread_pct"),
             F.max("spread_pct").alias("max_spread_pct"),
         )
     )
     counts = ["products_compared", "alert_count", "new_alerts"]
-    return dates.join(totals, "observed_date", "left").fillna(0, counts)
+    return calendar.join(totals, "day", "left").fillna(0, counts).drop("day", "days")
 
 
 def platform_gaps(records: DataFrame) -> DataFrame:

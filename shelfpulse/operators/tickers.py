@@ -9,6 +9,7 @@ from shelfpulse.functions.text import canonical_store_id, text_key
 from shelfpulse.operators.rules import MAX_COMPILED_RULES, Contains, Equals, HasWords, RuleBook
 from shelfpulse.operators.series import day_change
 from shelfpulse.schemas import RECORD_KEY
+from shelfpulse.sources.scratch import materialize
 
 UNLISTED = "UNLISTED"
 
@@ -71,7 +72,8 @@ def described_listings(history: DataFrame) -> DataFrame:
 
 def rule_audit(history: DataFrame, tickers: TickerRules) -> DataFrame:
     """For every rule, the rows that it matches, wins, and loses to a rule for another company."""
-    matches = tickers.matches(tickers.with_winner(described_listings(history), "winner"))
+    listings = tickers.with_matches(materialize(described_listings(history), "listings"), "rules")
+    matches = listings.select("product_id", "records", F.get("rules", 0).alias("winner"), F.inline("rules"))
     won = F.col("rule_rank") == F.col("winner.rule_rank")
     overruled = F.col("label") != F.col("winner.label")
     counts = {

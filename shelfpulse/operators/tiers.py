@@ -1,5 +1,6 @@
 """The hot price table and the cold archive: reading them as one, and checking them against the history."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import utc_date
 from shelfpulse.operators.records import price_rows
-from shelfpulse.schemas import PRICE_KEY, PRICES, RECORD
+from shelfpulse.schemas import PRICE_KEY, PRICES, RECORD, RECORD_KEY
 
 HOT_WINDOW = timedelta(days=30)
 
-_VALUES = [name for name in PRICES.names if name not in PRICE_KEY]
+VALUES = tuple(name for name in RECORD.names if name in PRICES.names and name not in PRICE_KEY)
 
 
 def hot_cutoff(now: datetime, window: timedelta = HOT_WINDOW) -> datetime:
@@ -31,16 +32,16 @@ def both_tiers(hot: DataFrame, cold: DataFrame) -> DataFrame:
     return hot.select(F.lit("hot").alias("tier"), "*").unionByName(cold.withColumn("tier", F.lit("cold")))
 
 
-def federate(hot: DataFrame, cold: DataFrame, cutoff: datetime) -> DataFrame:
+def federate(hot: DataFrame, cold: DataFrame, cutoff: datetime, values: Sequence[str] = VALUES) -> DataFrame:
     """The hot rows since the cutoff and the whole archive as records, one per key; the hot row wins.
 
     Only archived rows since the cutoff can meet a hot row, so the bulk of the archive skips the join.
+    Its repeats must still be shuffled away; asking for fewer ``values`` makes that cheaper.
     """
-    recent = hot.where(is_hot(cutoff))
+    recent, cold = hot.where(is_hot(cutoff)).select(*PRICE_KEY, *values), cold.select(*PRICE_KEY, *values)
     unshadowed = cold.where(is_hot(cutoff)).join(recent, PRICE_KEY, "left_anti")
-    archived = cold.where(~is_hot(cutoff)).unionByName(unshadowed).distinct()
-    columns = [name for name in RECORD.names if name != "effective_at"]
-    return both_tiers(recent, archived).withColumnRenamed("ts", "observed_at").select(*columns, "tier")
+    archived = cold.where(~is_hot(cutoff)).union(unshadowed).distinct()
+    return both_tiers(recent, archived).withColumnRenamed("ts", "observed_at").select(*RECORD_KEY, *values, "tier")
 
 
 def source_label() -> Column:
@@ -66,9 +67,9 @@ def daily_sources(hot: DataFrame, cold: DataFrame, cutoff: datetime) -> DataFram
 
 def reconcile(history: DataFrame, hot: DataFrame, cold: DataFrame) -> DataFrame:
     """Per date and platform, how far the hot table mirrors the history, and what is in neither tier."""
-    stored = price_rows(history).select(*PRICE_KEY, F.struct(*_VALUES).alias("stored"))
+    stored = price_rows(history).select(*PRICE_KEY, F.struct(*VALUES).alias("stored"))
     archived = cold.select(*PRICE_KEY).distinct().withColumn("archived", F.lit(True))
-    mirrored = hot.select(*PRICE_KEY, F.struct(*_VALUES).alias("mirrored"))
+    mirrored = hot.select(*PRICE_KEY, F.struct(*VALUES).alias("mirrored"))
     # The full join comes last because it forgets the partitioning that both joins share.
     keys = stored.join(archived, PRICE_KEY, "left").join(mirrored, PRICE_KEY, "full")
     equal = F.col("stored") == F.col("mirrored")

@@ -1,12 +1,13 @@
 """What the queries share: their default dates, their rule tables and their trial warehouse."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.operators.areas import AreaRules
 from shelfpulse.operators.tickers import TickerRules
-from shelfpulse.operators.tiers import federate, hot_cutoff
+from shelfpulse.operators.tiers import VALUES, federate, hot_cutoff
 from shelfpulse.sources.scratch import new_folder
 from shelfpulse.sources.tables import read_table, read_tiers
 from shelfpulse.sources.warehouse import Warehouse
@@ -38,9 +39,9 @@ def history_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_areas(spark, data_dir).with_city(read_history(spark, data_dir))
 
 
-def read_federated(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
-    """Both price tiers as one table of records."""
-    return federate(*read_tiers(spark, data_dir), hot_cutoff(now))
+def read_federated(spark: SparkSession, data_dir: str, now: datetime, values: Sequence[str] = VALUES) -> DataFrame:
+    """Both price tiers as one table of records, with their key and the given ``values``."""
+    return federate(*read_tiers(spark, data_dir), hot_cutoff(now), values)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse.functions.dates import observed_date
 from shelfpulse.jobs.storage import restate_history
 from shelfpulse.operators import tickers
 from shelfpulse.operators.reports import newest_tags
-from shelfpulse.plans.common import read_history, read_tickers, trial_warehouse
+from shelfpulse.plans.common import read_history, read_tickers
+from shelfpulse.schemas import HISTORY
+from shelfpulse.sources.scratch import new_folder
+from shelfpulse.sources.stored_table import StoredTable
 from shelfpulse.sources.tables import read_table
 
 
@@ -17,7 +21,9 @@ def entity_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history re-tagged by the current rules, and list the rows whose ticker moved."""
-    return restate_history(trial_warehouse(spark, data_dir, "catalog_history"), read_tickers(spark, data_dir))
+    folder = new_folder(spark, "restated-history")
+    history = StoredTable(spark, folder, HISTORY, observed_date(), seed=read_history(spark, data_dir))
+    return restate_history(history, read_tickers(spark, data_dir))
 
 
 def ticker_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

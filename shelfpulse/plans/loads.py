@@ -8,14 +8,13 @@ from shelfpulse.operators.baselines import price_baselines
 from shelfpulse.operators.reports import platform_totals
 from shelfpulse.plans.common import LOAD_ID, read_history, read_tickers, trial_warehouse
 from shelfpulse.schemas import RECORD
-from shelfpulse.sources.tables import read_table, read_tables
+from shelfpulse.sources.tables import read_payloads, read_table
 from shelfpulse.sources.warehouse import Warehouse
 
 
 def _run_daily(warehouse: Warehouse, data_dir: str) -> ingest.RunReport:
     spark = warehouse.spark
-    payloads = read_table(spark, data_dir, "raw_payloads")
-    return ingest.run_daily(warehouse, payloads, read_tickers(spark, data_dir), LOAD_ID)
+    return ingest.run_daily(warehouse, read_payloads(spark, data_dir), read_tickers(spark, data_dir), LOAD_ID)
 
 
 def daily_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def parsed_items_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run that shows where each run loses data, from responses down to history rows."""
-    payloads, history = read_tables(spark, data_dir, "raw_payloads", "catalog_history")
+    payloads, history = read_payloads(spark, data_dir), read_history(spark, data_dir)
     judged = records.judge_payloads(payloads, read_tickers(spark, data_dir), price_baselines(history))
     return records.funnel(judged, records.during_runs(history, payloads))
 

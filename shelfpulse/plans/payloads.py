@@ -7,21 +7,17 @@ from shelfpulse.operators import payload_profile
 from shelfpulse.operators.flatten import flatten
 from shelfpulse.operators.screening import screen
 from shelfpulse.platforms import CARD_ENVELOPES, PLATFORMS, TAB_SECTIONS, WIDGET_TREES, Layout
-from shelfpulse.sources.tables import read_table
-
-
-def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_payloads")
+from shelfpulse.sources.tables import read_payloads
 
 
 def _payloads_in(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     platforms = [name for name, used in PLATFORMS.items() if used is layout]
-    return _payloads(spark, data_dir).where(F.col("platform_name").isin(platforms))
+    return read_payloads(spark, data_dir).where(F.col("platform_name").isin(platforms))
 
 
 def payload_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response is a usable catalog document, and if not, why."""
-    return screen(_payloads(spark, data_dir))
+    return screen(read_payloads(spark, data_dir))
 
 
 def flatten_layout_a(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +42,14 @@ def price_object_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product-like object in responses of any shape, to rescue data from changed layouts."""
-    return payload_profile.product_like_objects(_payloads(spark, data_dir))
+    return payload_profile.product_like_objects(read_payloads(spark, data_dir))
 
 
 def payload_key_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key paths and value types of each platform's responses, to see when a layout drifts."""
-    return payload_profile.key_paths(_payloads(spark, data_dir))
+    return payload_profile.key_paths(read_payloads(spark, data_dir))
 
 
 def dark_store_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of a platform's own stores answered for each scan zone."""
-    return payload_profile.own_stores(_payloads(spark, data_dir))
+    return payload_profile.own_stores(read_payloads(spark, data_dir))

@@ -34,7 +34,7 @@ def store_brand_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_zone_velocity(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Per region, the stockout velocity of its watched zones, or of all its zones if it has none."""
     areas = read_areas(spark, data_dir)
-    regional = by_region(areas.with_city(read_federated(spark, data_dir, now)))
+    regional = by_region(areas.with_city(read_federated(spark, data_dir, now, ["stock_status"])))
     watched = stockouts.watched_zones(stockouts.zone_velocity(regional, areas, ["region"]), ["region"])
     return watched.select("region", "zone", "observed_date", "sr", "svv", "svv_ema")
 
@@ -61,7 +61,8 @@ def latest_signal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_staples_index(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The staples index, drift and volatility of each city, from both price tiers."""
-    records = read_areas(spark, data_dir).with_city(read_federated(spark, data_dir, now))
+    prices = read_federated(spark, data_dir, now, ["category", "discount_price", "stock_status"])
+    records = read_areas(spark, data_dir).with_city(prices)
     return price_index.staples_index(records.where(F.col("city") != OTHER_AREA), ["city"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfpulse.plans.common import read_areas, read_tickers, trial_warehouse
 from shelfpulse.schemas import RECORD, RECORD_KEY
 from shelfpulse.sources.scratch import new_folder
-from shelfpulse.sources.tables import stream_table
+from shelfpulse.sources.tables import read_files, stream_files, stream_table
 from shelfpulse.streaming import live
 from shelfpulse.streaming.dedup import FirstSightings
 from shelfpulse.streaming.history import PayloadConsumer, UpdateConsumer
@@ -68,7 +68,9 @@ def stream_spread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.alerts.read()
 
 
-def stream_closed_zone_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's daily stockout rate, published once and for good when the watermark closes the date."""
-    closed = live.closed_zone_days(_updates(spark, data_dir), read_areas(spark, data_dir))
-    return live.drain_to_files(closed, new_folder(spark, "closed-zone-days"))
+def stream_closed_zone_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's stockout velocity, published once and never revised when the watermark closes a date."""
+    days = live.closed_zone_days(_updates(spark, data_dir), read_areas(spark, data_dir))
+    days_folder = live.drain_to_files(days, new_folder(spark, "closed-days"))
+    velocity = live.running_velocity(stream_files(spark, days_folder, days.schema))
+    return read_files(spark, live.drain_to_files(velocity, new_folder(spark, "closed-velocity")), velocity.schema)

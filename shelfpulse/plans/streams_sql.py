@@ -35,9 +35,7 @@ STREAM_LATEST_SHELF = """
 
 STREAM_SPREAD_ALERTS = f"SELECT * EXCLUDE (grp) FROM {spreads(_UPDATES, 'update_id')} WHERE spread_pct > 15"
 
+_CLOSED_DAYS = f"(SELECT * FROM {_UPDATES} WHERE {DAY} < (SELECT max({DAY}) - 2 FROM catalog_updates))"
+
 # Holds if all updates come in one micro-batch. Otherwise the watermark may drop late ones.
-STREAM_CLOSED_ZONE_DAYS = f"""
-    SELECT {DAY} AS observed_date, zone, count(*) AS total_products,
-        count(*) FILTER (NOT stock_status) AS oos_products, 100 * oos_products / total_products AS sr
-    FROM {_UPDATES} WHERE {DAY} < (SELECT max({DAY}) - 2 FROM catalog_updates) GROUP BY observed_date, zone
-"""
+STREAM_CLOSED_ZONE_VELOCITY = f"SELECT observed_date, zone, sr, svv, svv_ema FROM {velocity(_CLOSED_DAYS, 'zone')}"

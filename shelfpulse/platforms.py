@@ -42,6 +42,8 @@ class Layout:
     sold_out_status: str | None = None
     # Whether products also say when they are in stock, and not only when they are out.
     availability_flags: bool = False
+    # With such flags: whether a product that states no ``stock`` counts as in stock, even if none is set.
+    stocked_by_default: bool = True
 
     # Where a response names the platform's own store: paths inside the first holder present, if any.
     store_holders: tuple[str, ...] = ()

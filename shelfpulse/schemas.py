@@ -1,6 +1,6 @@
 """Keys and declared schemas of the tables that the library reads and keeps."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -50,6 +50,11 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, target: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return conform(spark.range(0), target).limit(0)
+
+
 def with_default_ts(history: DataFrame) -> DataFrame:
     """Fill ``ts``, which early history rows lack, from ``observed_at``."""
     return history.withColumn("ts", F.coalesce("ts", "observed_at"))

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfpulse.schemas import BRAND_STOCKOUT_FEED, INFLATION_FEED, TEXT, conform, schema
+from shelfpulse.schemas import BRAND_STOCKOUT_FEED, INFLATION_FEED, TEXT, conform, no_rows, schema
 from shelfpulse.sources.files import Files
-from shelfpulse.sources.tables import no_rows
 
 _LEVELS = ("year", "month", "day")
 _FOLDER = "/".join(f"{level}=%s" for level in _LEVELS)

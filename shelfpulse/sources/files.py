@@ -30,6 +30,11 @@ class Files:
         entries = system.listStatus(located) if system.exists(located) else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller made itself, with all that is in it."""
+        system, located = self._locate(folder)
+        system.delete(located, True)
+
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
         system, located = self._locate(path)

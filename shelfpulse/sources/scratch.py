@@ -1,13 +1,20 @@
 """Working folders in the cluster's shared checkpoint location."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfpulse.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 @functools.cache
 def _local_root() -> str:
@@ -36,5 +43,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    _materialized.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize`` created within it, and only those.
+
+    Use this around work whose results are all stored by then, such as a job or a micro-batch.
+    """
+    created: list[str] = []
+    token = _materialized.set(created)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for folder in created:
+            Files(spark).remove(folder)

@@ -12,7 +12,7 @@ which it was read. Nothing is ever deleted. A table expects one writer at a time
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.functions.literals import is_among
-from shelfpulse.schemas import conform
+from shelfpulse.schemas import conform, no_rows
 from shelfpulse.sources.files import Files
-from shelfpulse.sources.tables import no_rows
+from shelfpulse.sources.matching import split_by_batch
 
 PARTITION_COLUMN = "part"
 
@@ -56,7 +56,7 @@ class StoredTable:
         self.path = path
         self.schema = schema
         self._partition = F.lit(0) if partition is None else partition
-        self._cluster_by = [] if partition is None else [PARTITION_COLUMN]
+        self._is_partitioned = partition is not None
         self._seed = None if seed is None else conform(seed, schema)
         self._compression = compression
         self._files = Files(spark)
@@ -92,10 +92,10 @@ class StoredTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions into which the rows fall: at most one per date or hash bucket."""
-        values = rows.select(self._partition.alias(PARTITION_COLUMN)).distinct()
-        return sorted(value for (value,) in values.select(F.col(PARTITION_COLUMN).cast("string")).collect())
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions into which the rows fall, at most one per date or hash bucket, with row counts."""
+        counts = rows.groupBy(self._partition.alias(PARTITION_COLUMN)).count()
+        return dict(counts.select(F.col(PARTITION_COLUMN).cast("string"), "count").collect())
 
     def stage(self, rows: DataFrame, compression: str | None = None) -> list[str]:
         """Write rows without showing them to readers, and return their folders.
@@ -104,7 +104,9 @@ class StoredTable:
         """
         write = uuid.uuid4().hex
         laid_out = conform(rows, self.schema).withColumn(PARTITION_COLUMN, self._partition)
-        laid_out.hint("rebalance", *self._cluster_by).write.parquet(
+        if self._is_partitioned:
+            laid_out = laid_out.hint("rebalance", PARTITION_COLUMN)
+        laid_out.write.parquet(
             f"{self.path}/data/{write}",
             partitionBy=PARTITION_COLUMN,
             compression=compression or self._compression,
@@ -125,16 +127,17 @@ class StoredTable:
             self._commit(1, [] if self._seed is None else self.stage(self._seed))
 
     def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some partitions by ``change`` of them; no other partition is read."""
+        """Replace the rows of some partitions by ``change`` of them; no other partition is read.
+
+        A seed is given to ``change`` whole, so it must pass on rows of other partitions as they are.
+        """
         if not partitions:
             self.create()
             return
         version, folders = self._latest()
-        rows = conform(change(self._read(version, folders, partitions)), self.schema)
-        if self._is_seed(version):
-            rows = rows.unionByName(self._seed.where(~is_among(self._partition, partitions)))
+        rows = self._seed if self._is_seed(version) else self._read(version, folders, partitions)
         untouched = [folder for folder in folders if _partition_of(folder) not in partitions]
-        self._commit(version + 1, untouched + self.stage(rows))
+        self._commit(version + 1, untouched + self.stage(change(rows)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving every stored file as it is."""
@@ -143,12 +146,26 @@ class StoredTable:
             rows = self._seed.unionByName(conform(rows, self.schema))
         self._commit(version + 1, folders + self.stage(rows))
 
-    def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Let rows with distinct keys replace the stored rows of those keys, or be added."""
-        rows = conform(rows, self.schema)
-        self.rewrite(
-            self.partitions_of(rows), lambda stored: stored.join(rows, key, "left_anti").unionByName(rows)
-        )
+    def upsert(self, rows: DataFrame, key: list[str], overrides: Mapping[str, Column] | None = None) -> None:
+        """Let rows with distinct keys replace the stored rows of those keys, or be added.
+
+        ``overrides`` sets columns of the incoming rows. It may use the struct ``before``: the stored row
+        that is replaced, null for a new key.
+        """
+        rows, names = conform(rows, self.schema), self.schema.names
+        counts = self.partitions_of(rows)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            candidates, others = split_by_batch(stored, rows, key, sum(counts.values()))
+            merged = (
+                candidates.select(*key, F.struct(*names).alias("before"))
+                .join(rows.withColumn("incoming", F.lit(True)), key, "full")
+                .withColumns(dict(overrides or {}))
+                .select(F.when(F.col("incoming"), F.struct(*names)).otherwise(F.col("before")).alias("after"))
+            )
+            return others.union(merged.select("after.*"))
+
+        self.rewrite(counts, merge)
 
     def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Append those of the rows, which have distinct keys, whose key is not stored yet."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfpulse import schemas
 from shelfpulse.session import run_together
+from shelfpulse.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +37,15 @@ BYTES_PER_BATCH = 64 * 2**30
 _UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
 
 
+def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    """The files at a path: Parquet, JSON Lines or any other format that Spark reads."""
+    return spark.read.load(path, file_format, schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table of a data folder. Once jobs keep it there as a stored table, that is what is read."""
+    stored = StoredTable(spark, f"{data_dir}/{name}", TABLES[name])
+    return stored.read() if stored.exists() else read_files(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -46,9 +53,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    return schemas.conform(spark.range(0), schema).limit(0)
+def spread_payloads(payloads: DataFrame) -> DataFrame:
+    """Deal freshly read payloads out to all cores if their files are too small to occupy most of them.
+
+    Spark splits input by compressed size, which says little about the work of parsing JSON. Input of
+    more than a few megabytes per core has enough splits and is left where it is.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    return payloads.repartition(cores, "payload_id") if payloads.rdd.getNumPartitions() <= cores / 2 else payloads
+
+
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured responses of a data folder, ready to be parsed in parallel."""
+    return spread_payloads(read_table(spark, data_dir, "raw_payloads"))
 
 
 def tier_or_empty(spark: SparkSession, name: str, read: Callable[[], DataFrame]) -> DataFrame:
@@ -65,7 +82,7 @@ def tier_or_empty(spark: SparkSession, name: str, read: Callable[[], DataFrame])
         if not any(condition in str(error) for condition in _UNREADABLE):
             raise
         log.warning("Tier %s is missing or unreadable and is treated as empty", name)
-        return no_rows(spark, schemas.PRICES)
+        return schemas.no_rows(spark, schemas.PRICES)
 
 
 def read_tiers(spark: SparkSession, data_dir: str) -> list[DataFrame]:

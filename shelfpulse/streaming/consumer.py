@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelfpulse.sources.scratch import scratch_scope
+
 
 class Consumer(ABC):
     """Applies a stream to stored tables, keeping its progress and its own tables under ``root``.
@@ -23,7 +25,12 @@ class Consumer(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The stream's writer, for the caller to give a trigger and start."""
-        return stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.root}/progress")
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(batch, batch_id)
+
+        return stream.writeStream.foreachBatch(apply_and_tidy).option("checkpointLocation", f"{self.root}/progress")
 
     def drain(self, stream: DataFrame) -> None:
         """Work off everything that has arrived since the last run, then stop."""

@@ -16,6 +16,7 @@ from shelfpulse.schemas import RECORD_KEY, conform
 from shelfpulse.session import run_together
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.stored_table import StoredTable
+from shelfpulse.sources.tables import spread_payloads
 from shelfpulse.sources.warehouse import JUDGED_PRODUCTS, Warehouse
 from shelfpulse.streaming.consumer import Consumer
 
@@ -71,7 +72,7 @@ class PayloadConsumer(Consumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._baselines.create()
-        rows = judge_payloads(batch, self._tickers, self._baselines.read(), self._guardrails)
+        rows = judge_payloads(spread_payloads(batch), self._tickers, self._baselines.read(), self._guardrails)
         judged = materialize(conform(rows.where(F.isnotnull("position")), JUDGED_PRODUCTS), "verdicts")
         records = accepted_records(judged, "payload_id")
         run_together(

@@ -1,11 +1,15 @@
 """Watermarked streaming operators. Their state is bounded, at the price of dropping very late rows."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shelfpulse.functions.dates import utc_date
 from shelfpulse.operators.areas import AreaRules
-from shelfpulse.operators.stockouts import stock_counts, stockout_rate
+from shelfpulse.operators.stockouts import EMA_SPAN, stock_counts, stockout_rate
 from shelfpulse.schemas import RECORD_KEY
 
 LATENESS = "2 days"
@@ -38,8 +42,37 @@ def closed_zone_days(updates: DataFrame, areas: AreaRules, lateness: str = LATEN
     )
 
 
-def drain_to_files(stream: DataFrame, root: str) -> DataFrame:
-    """Append what a stream has to offer to Parquet files under ``root``, exactly once, and read them."""
+def running_velocity(closed_days: DataFrame, span: float = EMA_SPAN) -> DataFrame:
+    """Velocity and smoothed velocity over a stream of closed zone days, which arrive in date order.
+
+    A zone's whole state is its last rate and its last average.
+    """
+    alpha = 2 / (span + 1)
+
+    def advance(_: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        days = pd.concat(parts).sort_values("observed_date", ignore_index=True)
+        last_rate, last_average = state.get if state.exists else (days.sr[0], 0.0)
+        days["svv"] = days.sr - days.sr.shift(fill_value=last_rate)
+        days["svv_ema"] = pd.Series([last_average, *days.svv]).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
+        state.update((float(days.sr.iloc[-1]), float(days.svv_ema.iloc[-1])))
+        yield days
+
+    return (
+        closed_days.select("observed_date", "zone", "sr")
+        .groupBy("zone")
+        .applyInPandasWithState(
+            advance,
+            outputStructType="observed_date date, zone string, sr double, svv double, svv_ema double",
+            stateStructType="sr double, svv_ema double",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+    )
+
+
+def drain_to_files(stream: DataFrame, root: str) -> str:
+    """Append what a stream has to offer to Parquet files under ``root``, exactly once; gives their folder."""
+    output = f"{root}/output"
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{root}/progress")
-    writer.trigger(availableNow=True).start(f"{root}/output").awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(f"{root}/output")
+    writer.trigger(availableNow=True).start(output).awaitTermination()
+    return output

@@ -53,7 +53,7 @@ AREA_RULES = [
 ]
 
 MICRO = timedelta(microseconds=1)
-MIDNIGHTS = [datetime(2026, month, day, tzinfo=UTC) for month, day in [(1, 1), (1, 30), (1, 31), (2, 9), (2, 15), (3, 1)]]
+MIDNIGHTS = [datetime(2026, *day, tzinfo=UTC) for day in [(1, 1), (1, 30), (1, 31), (2, 9), (2, 15), (3, 1)]]
 TIMES = [midnight + offset for midnight in MIDNIGHTS for offset in (-MICRO, timedelta(0), timedelta(hours=18))]
 LAGS = [timedelta(hours=hours) + extra for hours in (0, 0, 7.5, 25.5, 97.5, -50) for extra in (timedelta(0), MICRO)]
 

@@ -212,7 +212,7 @@ def verdict(row):
 
 def screened(payloads):
     distinct = {row["payload_id"]: row for row in payloads}.items()
-    return [{"payload_id": key, "platform_name": row["platform_name"], "verdict": verdict(row)} for key, row in distinct]
+    return [{"payload_id": n, "platform_name": row["platform_name"], "verdict": verdict(row)} for n, row in distinct]
 
 
 def scanned_items(payloads):

@@ -1,9 +1,11 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 import math
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -69,6 +71,26 @@ def payload(payload_id, body, platform="Quivvo", **changes):
     }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextlib.contextmanager
+def stop_before_commit(table):
+    """Within the block, writes to the table die after their files are written but before they count."""
+    with mock.patch.object(table, "_commit", side_effect=Stopped):
+        yield
+
+
+def parquet_files(folder):
+    """The data files below a folder, with their times of writing."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def codecs(folder):
+    return {pq.read_metadata(path).row_group(0).column(0).compression for path in parquet_files(folder)}
+
+
 def arrow_table(rows, schema):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 

@@ -58,10 +58,10 @@ def test_funnel(spark, any_dir, flattened_dir):
     verdicts = quality_sql.judged(f"(SELECT * REPLACE (ticker AS parent_ticker) FROM {RESOLVED_ITEMS})")
     expected = Counter()
     for row in {row["payload_id"]: row for row in raw}.values():
-        usable = brute_force.verdict(row) == "usable"
-        expected[row["run_ts"], row["platform_name"], "payloads"] += 1
-        expected[row["run_ts"], row["platform_name"], "usable_payloads"] += usable
-        expected[row["run_ts"], row["platform_name"], "empty_payloads"] += usable and row["payload_id"] not in productive
+        scan, usable = (row["run_ts"], row["platform_name"]), brute_force.verdict(row) == "usable"
+        expected[*scan, "payloads"] += 1
+        expected[*scan, "usable_payloads"] += usable
+        expected[*scan, "empty_payloads"] += usable and row["payload_id"] not in productive
     for row in run_sql(flattened_dir, f"FROM {verdicts}").to_pylist():
         expected[row["run_ts"], row["platform_name"], "products"] += 1
         expected[row["run_ts"], row["platform_name"], "passed" if row["reason"] == "Passed" else "quarantined"] += 1
