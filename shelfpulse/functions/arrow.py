@@ -1,11 +1,11 @@
-"""The one bridge to Python workers, for the few steps that no Spark expression can state."""
+"""The bridge to Python workers, for the few steps that no Spark expression can state."""
 
 from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -25,3 +25,8 @@ def map_values(function: Callable[..., Any], returns: str, *inputs: Column | str
         return pa.array(list(map(function, *(array.to_pylist() for array in arrays))), arrow_type)
 
     return F.arrow_udf(over_batch, spark_type)(*inputs)
+
+
+def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+    """``function`` of each Arrow batch of the rows, with the same columns. Spark bounds a batch's size."""
+    return rows.mapInArrow(lambda batches: map(function, batches), rows.schema)

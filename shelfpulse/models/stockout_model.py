@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import observed_date, utc_date
 from shelfpulse.operators.keyed import lookup
 from shelfpulse.operators.series import so_far
-from shelfpulse.schemas import LISTING_KEY, RECORD_KEY
+from shelfpulse.schemas import LISTING_KEY, LISTING_SORT_KEY, RECORD_KEY
 from shelfpulse.sources.scratch import materialize
 
 # From the most telling feature to the least. Together they have fewer than 200 combinations.
@@ -54,7 +54,7 @@ def _daily_events(history: DataFrame, test_from: date) -> DataFrame:
 
 def listing_mornings(history: DataFrame, test_from: date) -> DataFrame:
     """The ``FEATURES`` of each listing at the start of each date it was observed; null before any news."""
-    known = so_far(LISTING_KEY)
+    known = so_far(LISTING_SORT_KEY)
     newest, rows = F.max("stamped_flag").over(known), F.sum("news").over(known)
     age_days = F.datediff("observed_date", utc_date(F.timestamp_micros(F.shiftright(newest, 1))))
     out_share = F.try_divide(F.sum("news_out").over(known), rows)

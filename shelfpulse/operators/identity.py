@@ -1,8 +1,12 @@
 """Linking the ids of one product across platforms, renamings and relaunches."""
 
+from collections.abc import Hashable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.arrow import map_batches
 from shelfpulse.functions.text import text_key
 from shelfpulse.operators.keyed import lookup
 from shelfpulse.sources.scratch import materialize
@@ -23,6 +27,29 @@ def _contract(edges: DataFrame) -> DataFrame:
     return small_star.where(F.col("node") != F.col("neighbour")).distinct()
 
 
+def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """The stars that connect the same nodes as one Arrow batch of edges, by union-find."""
+    parent = {}
+
+    def root(node: Hashable) -> Hashable:
+        while node in parent:
+            parent[node] = parent.get(parent[node], parent[node])
+            node = parent[node]
+        return node
+
+    for ends in zip(*edges.to_pydict().values()):
+        least, other = sorted(map(root, ends))
+        if least != other:
+            parent[other] = least
+    nodes = list(parent)
+    return pa.record_batch([nodes, list(map(root, nodes))], schema=edges.schema)
+
+
+def _shortened(edges: DataFrame) -> DataFrame:
+    """The edges, stored, with the chains that happen to lie within one batch already collapsed."""
+    return materialize(map_batches(edges, _as_stars), "edges")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that points to another has any further edge."""
     ends = edges.select(F.posexplode(F.array("node", "neighbour")).alias("end", "node"))
@@ -38,9 +65,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     node's neighbours are only ever aggregated or joined, never gathered in one place.
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("neighbour"))
-    edges = materialize(ends.where(F.col("node") != F.col("neighbour")).distinct(), "edges")
+    edges = _shortened(ends.where(F.col("node") != F.col("neighbour")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_contract(edges), "edges")
+        edges = _shortened(_contract(edges))
     return edges.toDF("node", "root")
 
 

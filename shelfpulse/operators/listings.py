@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, week_start
 from shelfpulse.functions.numbers import cents, percent
 from shelfpulse.operators.series import previous_distinct_date
-from shelfpulse.schemas import LISTING_KEY
+from shelfpulse.schemas import LISTING_KEY, LISTING_SORT_KEY
 
 # No task orders more of one listing's observations than fall into a slice of this length.
 TIME_SLICE = timedelta(days=7)
@@ -16,7 +16,7 @@ TIME_SLICE = timedelta(days=7)
 
 def _runs_within_slices(records: DataFrame, column: str, time_slice: timedelta) -> DataFrame:
     """Runs cut off at slice borders. There, ``previous`` or ``next_at`` is null."""
-    in_slice = Window.partitionBy(*LISTING_KEY, "slice").orderBy("observed_at")
+    in_slice = Window.partitionBy(*LISTING_SORT_KEY, "slice").orderBy("observed_at")
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sliced = records.withColumn("slice", F.floor(F.unix_seconds("observed_at") / time_slice.total_seconds()))
     numbered = sliced.select(
@@ -53,7 +53,7 @@ def value_runs(records: DataFrame, column: str, time_slice: timedelta = TIME_SLI
     """
     inside = F.isnotnull("previous") & F.isnotnull("next_at")
     pieces = _runs_within_slices(records, column, time_slice).withColumn("lane", F.when(inside, F.col("slice")))
-    in_lane = Window.partitionBy(*LISTING_KEY, "lane").orderBy("first_at")
+    in_lane = Window.partitionBy(*LISTING_SORT_KEY, "lane").orderBy("first_at")
     neighbours = {
         "previous": F.coalesce("previous", F.lag(column).over(in_lane)),
         "next_at": F.coalesce("next_at", F.lead("first_at").over(in_lane)),
@@ -108,7 +108,7 @@ def weekly_churn(records: DataFrame) -> DataFrame:
     Weeks are compared with the store's previous scanned week, so a week without scans delists nothing.
     """
     store = ["platform_name", "store_id"]
-    last_seen = F.col("last_seen")
+    last_seen, listing_weeks = F.col("last_seen"), Window.partitionBy(*LISTING_SORT_KEY).orderBy("week_start")
 
     def products_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -116,7 +116,7 @@ def weekly_churn(records: DataFrame) -> DataFrame:
     weeks = (
         records.select(*LISTING_KEY, week_start())
         .distinct()
-        .withColumn("last_seen", F.lag("week_start").over(Window.partitionBy(*LISTING_KEY).orderBy("week_start")))
+        .withColumn("last_seen", F.lag("week_start").over(listing_weeks))
         .groupBy(*store, "week_start", "last_seen")
         .count()
         .withColumn("previous_week", previous_distinct_date("week_start", store))

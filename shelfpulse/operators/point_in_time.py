@@ -19,7 +19,8 @@ from shelfpulse.operators.keyed import last_per_key
 from shelfpulse.operators.price_index import TOTALS, category_totals, weighted_index
 from shelfpulse.operators.series import day_drift
 from shelfpulse.operators.stockouts import branded
-from shelfpulse.schemas import LISTING_KEY, RECORD, RECORD_KEY
+from shelfpulse.schemas import LISTING_KEY, LISTING_SORT_KEY, RECORD, RECORD_KEY
+from shelfpulse.sources.matching import split_by_batch
 from shelfpulse.sources.scratch import materialize
 
 # Commit lags are first counted in buckets of 2^20 microseconds, about a second.
@@ -32,13 +33,11 @@ def known_at(history: DataFrame, updates: DataFrame, moment: datetime) -> DataFr
     On a tie an update beats the stored row, and a later update an earlier one.
     """
     known = F.col("effective_at") <= moment
-    values = F.struct(*(name for name in RECORD.names if name not in RECORD_KEY))
-    stored = history.where(known).select(*RECORD_KEY, values.alias("stored"))
-    newest = last_per_key(updates.where(known), RECORD_KEY, "effective_at", "update_id")
-    versions = stored.join(newest.select(*RECORD_KEY, values.alias("update")), RECORD_KEY, "full")
-    stored_stands = F.isnull("update") | (F.col("stored.effective_at") > F.col("update.effective_at"))
-    winners = versions.withColumn("winner", F.when(stored_stands, F.col("stored")).otherwise(F.col("update")))
-    return winners.select(*RECORD_KEY, "winner.*").select(*RECORD.names)
+    stored, news = history.where(known).select(*RECORD.names), updates.where(known)
+    contested, uncontested = split_by_batch(stored, news, RECORD_KEY, news.count())
+    # A stored row gets a null update_id, which is less than any other.
+    versions = news.unionByName(contested, allowMissingColumns=True)
+    return uncontested.union(last_per_key(versions, RECORD_KEY, "effective_at", "update_id").select(*RECORD.names))
 
 
 def shelf_snapshots(history: DataFrame, first: datetime, count: int, step: timedelta) -> DataFrame:
@@ -57,7 +56,7 @@ def shelf_snapshots(history: DataFrame, first: datetime, count: int, step: timed
         .groupBy(*LISTING_KEY, "decision")
         .agg(F.max(observation).alias("newest"))
     )
-    in_order = Window.partitionBy(*LISTING_KEY).orderBy("decision")
+    in_order = Window.partitionBy(*LISTING_SORT_KEY).orderBy("decision")
     standing = news.select(
         *LISTING_KEY,
         F.max("newest").over(in_order).alias("newest"),

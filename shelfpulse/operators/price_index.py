@@ -19,7 +19,7 @@ from shelfpulse.operators.series import (
     so_far,
     whole_series,
 )
-from shelfpulse.schemas import LISTING_KEY
+from shelfpulse.schemas import LISTING_KEY, LISTING_SORT_KEY
 
 VOLATILITY_ROWS = 7
 
@@ -139,7 +139,7 @@ def on_sale(records: DataFrame) -> DataFrame:
 
 def listing_moves(records: DataFrame, basket: Sequence[Sector] = BASKET) -> DataFrame:
     """Per sector, listing and date on sale: the date it was last on sale, and its log price ratio since."""
-    series = ["sector", *LISTING_KEY]
+    series = [*LISTING_SORT_KEY, "sector"]
     days = on_sale(records).groupBy(sector_of(basket=basket), *LISTING_KEY, observed_date())
     return days.agg(mean_price("discount_price").alias("price")).select(
         *series,

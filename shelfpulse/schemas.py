@@ -29,6 +29,9 @@ LISTING_KEY = ["platform_name", "store_id", "product_id"]
 RECORD_KEY = ["observed_at", *LISTING_KEY]
 PRICE_KEY = ["ts", *LISTING_KEY]
 
+# The listing key for windows. Spark sorts fastest when the first column tells most rows apart.
+LISTING_SORT_KEY = ["product_id", "store_id", "platform_name"]
+
 
 def schema(*bases: StructType, **columns: DataType) -> StructType:
     """The fields of ``bases``, followed by one nullable field per keyword."""

@@ -1,20 +1,28 @@
 """Customer feeds: plain Parquet in ``year=YYYY/month=MM/day=DD`` folders."""
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfpulse.schemas import BRAND_STOCKOUT_FEED, INFLATION_FEED, TEXT, conform, no_rows, schema
+from shelfpulse.schemas import BRAND_STOCKOUT_FEED, INFLATION_FEED, TEXT, conform, schema
 from shelfpulse.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 _LEVELS = ("year", "month", "day")
 _FOLDER = "/".join(f"{level}=%s" for level in _LEVELS)
 
 
 class Feed:
-    """One feed, delivered under ``<root>/<name>``."""
+    """One feed, delivered under ``<root>/<name>``.
+
+    A date's files are only ever replaced by newer ones. In the rare case that corrections leave a
+    delivered date without any rows, the date is listed in the feed's ``_withdrawn.json`` and is no
+    longer read. Taking its folder away from customers is left to the operator.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str, columns: StructType) -> None:
         self.name = name
@@ -22,21 +30,25 @@ class Feed:
         self._spark = spark
         self._columns = columns
         self._files = Files(spark)
+        self._withdrawn_path = f"{self.path}/_withdrawn.json"
 
     def dates(self) -> list[str]:
-        """The dates that have a folder, as YYYY-MM-DD."""
+        """The delivered dates that still stand, as YYYY-MM-DD."""
         found = [()]
         for level in _LEVELS:
             found = [(*at, name) for at in found for name in self._files.names("/".join((self.path, *at)), level)]
-        return ["-".join(name.partition("=")[2] for name in folders) for folders in found]
+        return sorted({"-".join(name.partition("=")[2] for name in folders) for folders in found} - self.withdrawn())
+
+    def withdrawn(self) -> set[str]:
+        """The dates that were delivered once and have no rows any more."""
+        return set(self._files.read_json(self._withdrawn_path)) if self._files.exists(self._withdrawn_path) else set()
 
     def deliver(self, rows: DataFrame, dates: Collection[str] | None = None) -> None:
         """Deliver rows in place of the earlier files of their dates.
 
-        ``rows`` is the whole feed, or all of it for the given ``dates``; other dates' files are not
-        touched. A date that was delivered before and has no rows now is replaced by an empty file.
+        ``rows`` is the whole feed, or all of it for the given ``dates``; other dates are not touched.
         """
-        earlier = {day for day in self.dates() if dates is None or day in dates}
+        earlier, withdrawn = {day for day in self.dates() if dates is None or day in dates}, self.withdrawn()
         written = Observation()
         levels = {level: F.split("observed_date", "-")[position] for position, level in enumerate(_LEVELS)}
         (
@@ -47,9 +59,10 @@ class Feed:
             .write.option("partitionOverwriteMode", "dynamic")
             .parquet(self.path, mode="overwrite", partitionBy=list(_LEVELS))
         )
-        for day in earlier and earlier.difference(written.get["dates"]):
-            folder = f"{self.path}/{_FOLDER % tuple(day.split('-'))}"
-            no_rows(self._spark, self._columns).write.parquet(folder, mode="overwrite")
+        outdated = (earlier | withdrawn).difference(written.get["dates"])
+        if outdated != withdrawn:
+            log.warning("Withdrawn dates of feed %s: %s", self.name, sorted(outdated))
+            self._files.write_json(self._withdrawn_path, sorted(outdated))
 
     def read(self) -> DataFrame:
         """The delivered rows."""
@@ -68,7 +81,8 @@ class Feed:
 
     def _scan(self) -> DataFrame:
         with_folders = schema(self._columns, **dict.fromkeys(_LEVELS, TEXT))
-        return self._spark.read.schema(with_folders).parquet(self.path)
+        delivered = self._spark.read.schema(with_folders).parquet(self.path)
+        return delivered.where(~F.col("observed_date").isin(self.withdrawn()))
 
 
 class Delivery:

@@ -15,29 +15,25 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._conf = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str) -> tuple[Any, Any]:
+    def locate(self, path: str) -> tuple[Any, Any]:
+        """Hadoop's file system for a path, and its form of the path."""
         located = self._path(path)
         return located.getFileSystem(self._conf), located
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         return system.exists(located)
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names in a folder that start with ``prefix``; none if there is no folder."""
-        system, located = self._locate(folder)
+        system, located = self.locate(folder)
         entries = system.listStatus(located) if system.exists(located) else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
-    def remove(self, folder: str) -> None:
-        """Remove a folder that the caller made itself, with all that is in it."""
-        system, located = self._locate(folder)
-        system.delete(located, True)
-
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.open(located)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -46,7 +42,7 @@ class Files:
 
     def write_json(self, path: str, content: Any) -> None:
         """Write a small JSON file on one line."""
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         stream = system.create(located)
         try:
             stream.write(json.dumps(content).encode() + b"\n")
@@ -57,6 +53,6 @@ class Files:
         """Create a JSON file that appears whole or not at all; fail if the name is taken."""
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
         self.write_json(draft, content)
-        system, located = self._locate(path)
+        system, located = self.locate(path)
         if system.exists(located) or not system.rename(self._path(draft), located):
             raise FileExistsError(path)

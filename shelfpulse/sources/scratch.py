@@ -61,4 +61,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _materialized.reset(token)
         for folder in created:
-            Files(spark).remove(folder)
+            system, own_folder = Files(spark).locate(folder)
+            system.delete(own_folder, True)

@@ -82,6 +82,19 @@ def stop_before_commit(table):
         yield
 
 
+@contextlib.contextmanager
+def session_settings(spark, settings):
+    """Change some of the session's settings for the length of the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def parquet_files(folder):
     """The data files below a folder, with their times of writing."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

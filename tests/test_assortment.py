@@ -9,7 +9,7 @@ from shelfpulse.operators.identity import connected_components, identity_groups
 from shelfpulse.operators.listings import outages, price_versions
 from shelfpulse.plans import assortment_sql
 from shelfpulse.sources.tables import read_table
-from tests.support import assert_matches_sql, at, frame, record, values
+from tests.support import assert_matches_sql, at, frame, record, session_settings, values
 
 
 def test_time_without_observations_does_not_end_an_outage(spark):
@@ -25,10 +25,12 @@ def test_runs_do_not_depend_on_the_slice_length(spark, small_dir, time_slice):
     assert_matches_sql(versions, small_dir, assortment_sql.LISTING_PRICE_VERSIONS)
 
 
-def test_long_chains_and_large_stars_become_one_component_each(spark):
+@pytest.mark.parametrize("batch_rows", ["5", "10000"])
+def test_long_chains_and_large_stars_become_one_component_each(spark, batch_rows):
     chain = random.Random(3).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 2000)), (5000, 5000)]
-    roots = dict(values(connected_components(spark.createDataFrame(links, "a long, b long"))))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        roots = dict(values(connected_components(spark.createDataFrame(links, "a long, b long"))))
     assert roots == {**dict.fromkeys(range(1, 300), 0), **dict.fromkeys(range(1001, 2001), 1000)}
 
 

@@ -214,6 +214,10 @@ def test_a_refresh_touches_only_affected_dates_and_can_empty_one(spark, tmp_path
         export.refresh_stockouts(history, frame(spark, updates, UPDATES), feed)
         assert values(feed.read(), "observed_date", "oos_rate") == [("2026-02-01", 0.0), ("2026-02-02", 100.0)]
     assert untouched and untouched.items() <= parquet_files(feed.path).items()
+    assert (feed.dates(), feed.withdrawn()) == (["2026-02-01", "2026-02-02"], {"2026-02-03"})
+
+    feed.deliver(brand_rates(history))
+    assert (feed.read().count(), feed.withdrawn()) == (3, set())
 
 
 def test_subscriber_feed_is_one_json_file_with_the_newest_first(spark, tmp_path):

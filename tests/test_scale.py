@@ -12,6 +12,7 @@ from shelfpulse.plans.catalog import QUERIES
 from shelfpulse.plans.common import history_with_city
 from shelfpulse.sources.matching import MAX_BROADCAST_KEYS, split_by_batch
 from shelfpulse.sources.tables import spread_payloads
+from tests.support import session_settings
 
 # Their result is a scan of what they stored, which says nothing about their work.
 JOB_MODULES = ("feeds", "loads", "storage", "streams")
@@ -35,12 +36,8 @@ def large_tables(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         "spark.sql.shuffle.partitions": "32",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with session_settings(spark, settings):
+        yield
 
 
 @pytest.mark.parametrize("name", ANALYSES)
