@@ -99,8 +99,11 @@ def _merge_updates(call: Call) -> None:
 
 
 def _restate(call: Call) -> None:
-    """Re-tag the history after the ticker rules changed, and report the rows that moved."""
-    call.report(storage.restate_history(call.warehouse.history, read_tickers(call.spark, call.options.data)))
+    """Re-tag the history and the hot table after the ticker rules changed, and report the records that moved."""
+    warehouse, tickers = call.warehouse, read_tickers(call.spark, call.options.data)
+    moves = storage.restate_history(warehouse.history, tickers)
+    warehouse.hot.overwrite(tickers.resolve(warehouse.hot.read()))
+    call.report(moves)
 
 
 def _backfill(call: Call) -> None:

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from shelfpulse.errors import NoDataError
 from shelfpulse.functions.dates import utc_date
-from shelfpulse.operators.price_index import inflation_index
+from shelfpulse.operators.price_index import inflation_index, inflation_of_totals
 from shelfpulse.operators.records import latest_updates, merge_records
-from shelfpulse.operators.reports import newest_first, subscriber_rows
+from shelfpulse.operators.reports import daily_totals, newest_first, subscriber_rows
+from shelfpulse.operators.series import with_other_dates
 from shelfpulse.operators.stockouts import brand_rates
 from shelfpulse.schemas import RECORD_KEY
 from shelfpulse.session import run_together
 from shelfpulse.sources.feeds import Delivery, Feed
+from shelfpulse.sources.scratch import materialize
+from shelfpulse.sources.warehouse import Warehouse
 
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -31,6 +34,33 @@ def export_feeds(history: DataFrame, delivery: Delivery) -> None:
     )
 
 
+def undelivered_dates(warehouse: Warehouse) -> set[str]:
+    """The dates of the stored history that any job has written since ``export_changes`` last finished."""
+    delivered = warehouse.daily_totals.read().select("history_version").first()
+    return warehouse.history.changed_since(delivered.history_version if delivered else 0)
+
+
+def export_changes(warehouse: Warehouse) -> None:
+    """Bring both feeds up to date with the stored history, reading only its dates that changed.
+
+    A change can move the inflation figures of other dates too, so that feed is derived anew from the
+    daily totals. These are stored last: after a stop, the same dates still count as changed.
+    """
+    delivery, version = warehouse.delivery, warehouse.history.version()
+    dates = undelivered_dates(warehouse)
+    changed = warehouse.history.read(dates)
+
+    def deliver_inflation() -> DataFrame:
+        totals = materialize(with_other_dates(daily_totals(changed), warehouse.daily_totals.read(), dates), "totals")
+        delivery.inflation.deliver(inflation_of_totals(totals))
+        return totals
+
+    totals, _ = run_together(
+        warehouse.spark, deliver_inflation, lambda: delivery.stockouts.deliver(brand_rates(changed), dates)
+    )
+    warehouse.daily_totals.overwrite(totals.withColumn("history_version", F.lit(version)))
+
+
 def audit(delivery: Delivery) -> DataFrame:
     """What a customer finds per feed and date: the folder, its rows, a control sum and its size."""
     stockouts = delivery.stockouts.files(F.sum("oos_rate").alias("value_sum"))

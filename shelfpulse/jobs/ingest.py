@@ -86,7 +86,10 @@ def run_daily(
     load_id: str,
     guardrails: Guardrails = Guardrails(),
 ) -> RunReport:
-    """Turn landed responses into validated records, merge them, deliver the feeds and report."""
+    """Turn landed responses into validated records, merge them, deliver the feeds and report.
+
+    The outlier baselines read two columns of the whole history. The other steps read only its changed dates.
+    """
     spark, baselines = warehouse.spark, price_baselines(warehouse.history.read())
 
     def judge() -> DataFrame:
@@ -94,18 +97,19 @@ def run_daily(
 
     *_, judged = run_together(
         spark,
-        lambda: storage.upgrade_history(warehouse),
+        lambda: storage.upgrade_history(warehouse, export.undelivered_dates(warehouse)),
         warehouse.hot.create,
         lambda: _stored_verdicts(warehouse, f"{load_id}/products", JUDGED_PRODUCTS, judge),
     )
     _load(warehouse, judged, warehouse.rejected_products, PRODUCT_KEY, load_id)
 
-    history = warehouse.history.read()
-    _, platforms = run_together(
-        spark, lambda: export.export_feeds(history, warehouse.delivery), platform_totals(history).collect
+    export.export_changes(warehouse)
+    platforms, delivered = run_together(
+        spark,
+        platform_totals(warehouse.daily_totals.read()).collect,
+        export.audit(warehouse.delivery).groupBy("feed").sum("row_count").collect,
     )
-    delivered = export.audit(warehouse.delivery).groupBy("feed").sum("row_count")
-    report = RunReport(sorted(platforms), dict(delivered.collect()))
+    report = RunReport(sorted(platforms), dict(delivered))
     log.info("Load %s: %d rows in the history, delivered %s", load_id, report.total_rows, report.delivered_rows)
     for platform in report.platforms:
         log.info("Load %s: %s", load_id, platform.asDict())

@@ -1,5 +1,6 @@
 """Keeping the history and the hot price table: set-up, merges, repairs and layout."""
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,11 +20,11 @@ from shelfpulse.sources.warehouse import Warehouse, upgraded
 COMPRESS_AFTER = timedelta(days=14)
 
 
-def upgrade_history(warehouse: Warehouse) -> None:
-    """Create the stored history, or rewrite those of its dates that hold rows of an older schema."""
+def upgrade_history(warehouse: Warehouse, dates: Collection[str] | None = None) -> None:
+    """Create the stored history, or rewrite those of ``dates``, by default all, with rows of an older schema."""
     table = warehouse.history
     if table.exists():
-        table.rewrite(table.partitions_of(table.read().where(F.isnull("ts"))), upgraded)
+        table.rewrite(table.partitions_of(table.read(dates).where(F.isnull("ts"))), upgraded)
     else:
         table.create()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.numbers import parse_number, percent
 from shelfpulse.functions.text import is_blank
-from shelfpulse.functions.zscore import OutlierRule
+from shelfpulse.functions.zscore import OutlierRule, median_price, std_price, z_score
 from shelfpulse.operators.keyed import lookup
 
 PASSED = "Passed"
@@ -40,10 +40,18 @@ class Guardrails:
 
     def judge(self, products: DataFrame, baselines: DataFrame) -> DataFrame:
         """Add ``reason``: the first rule that a row with text prices breaks, or 'Passed'."""
+        return self._with_figures(products, baselines).select(*products.columns, "reason")
+
+    def rejections(self, products: DataFrame, baselines: DataFrame) -> DataFrame:
+        """The rejected rows with their ``reason``, their product's baseline and, where it has one, a z-score."""
+        figures = [median_price(), std_price(), z_score(F.col("tested_price"))]
+        return self._with_figures(products, baselines).where(~passed()).select(*products.columns, "reason", *figures)
+
+    def _with_figures(self, products: DataFrame, baselines: DataFrame) -> DataFrame:
         price = F.col("tested_price")
         priced = products.withColumn("tested_price", parse_number("discount_price"))
         reason = F.coalesce(self.fault(price), F.when(self.outliers.flags(price), OUTLIER), F.lit(PASSED))
-        return lookup(priced, baselines, ["product_id"]).select(*products.columns, reason.alias("reason"))
+        return lookup(priced, baselines, ["product_id"]).withColumn("reason", reason)
 
 
 def passed() -> Column:

@@ -39,7 +39,7 @@ def category_totals(records: DataFrame, *by: Column | str) -> DataFrame:
     )
 
 
-def _mean_where(condition: Column) -> Column:
+def mean_where(condition: Column) -> Column:
     """Aggregate: the mean price behind the totals that meet a condition."""
     price_sum, priced = (F.sum(F.when(condition, F.col(name))) for name in ("price_sum", "priced_count"))
     return F.try_divide(price_sum.cast("double"), priced)
@@ -53,8 +53,8 @@ def sector_prices(records: DataFrame, basket: Sequence[Sector] = BASKET) -> Data
         .agg(
             F.sum("record_count").alias("record_count"),
             F.sum("priced_count").alias("priced_count"),
-            _mean_where(F.lit(True)).alias("avg_price"),
-            _mean_where(F.col("stock_status")).alias("in_stock_avg_price"),
+            mean_where(F.lit(True)).alias("avg_price"),
+            mean_where(F.col("stock_status")).alias("in_stock_avg_price"),
         )
     )
 
@@ -70,8 +70,8 @@ def weighted_index(
     """
     sector = F.col("sector")
     daily = totals.groupBy(*by, "observed_date").agg(
-        *(_mean_where(sector == part.label).alias(part.price_column) for part in basket),
-        _mean_where(F.lit(True)).alias("overall_price"),
+        *(mean_where(sector == part.label).alias(part.price_column) for part in basket),
+        mean_where(F.lit(True)).alias("overall_price"),
         F.bool_or(sector != OTHER_SECTOR).alias("in_basket"),
     )
     falls_back, last = F.col("falls_back"), basket[-1].price_column
@@ -89,8 +89,14 @@ def inflation_index(
     records: DataFrame, by: Sequence[str] = (), basket: Sequence[Sector] = BASKET, fallback: bool = True
 ) -> DataFrame:
     """The inflation feed: the basket index over all records, with its day-over-day change."""
-    totals = category_totals(records, *by).select("*", sector_of(basket=basket))
-    index = weighted_index(totals, by, basket, fallback)
+    return inflation_of_totals(category_totals(records, *by), by, basket, fallback)
+
+
+def inflation_of_totals(
+    totals: DataFrame, by: Sequence[str] = (), basket: Sequence[Sector] = BASKET, fallback: bool = True
+) -> DataFrame:
+    """The inflation feed from ``category_totals``, which a job can keep up to date one date at a time."""
+    index = weighted_index(totals.select("*", sector_of(basket=basket)), by, basket, fallback)
     return index.withColumn("inflation_dod", day_drift("index_value", by))
 
 

@@ -4,20 +4,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import observed_date
-from shelfpulse.functions.numbers import mean_price
-from shelfpulse.operators.price_index import staples_index
+from shelfpulse.operators.price_index import category_totals, mean_where, staples_index
 from shelfpulse.schemas import HISTORY, LISTING_KEY, RECORD_KEY, with_default_ts
 
 SPOT_CHECK_ROWS = 20
 FEED_ROWS = 100
 
 
-def platform_totals(history: DataFrame) -> DataFrame:
-    """Records, in-stock records and mean price per platform, beside the size of the whole history."""
-    platforms = history.groupBy("platform_name").agg(
-        F.count("*").alias("total_records"),
-        F.count_if("stock_status").alias("in_stock_count"),
-        mean_price("discount_price").alias("avg_discount_price"),
+def daily_totals(history: DataFrame) -> DataFrame:
+    """Counts and price sums per date, platform, category and stock flag: a history in miniature."""
+    return category_totals(history, "platform_name", "stock_status")
+
+
+def platform_totals(totals: DataFrame) -> DataFrame:
+    """From ``daily_totals``: records, in-stock records and mean price per platform, and all records."""
+    records = F.col("record_count")
+    platforms = totals.groupBy("platform_name").agg(
+        F.sum(records).alias("total_records"),
+        F.sum(F.when(F.col("stock_status"), records).otherwise(0)).alias("in_stock_count"),
+        mean_where(F.lit(True)).alias("avg_discount_price"),
     )
     return platforms.withColumn("all_records", F.sum("total_records").over(Window.partitionBy()))
 

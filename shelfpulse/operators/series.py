@@ -6,17 +6,23 @@ row is the previous date that has a row: gaps are not filled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.literals import is_among
 from shelfpulse.functions.numbers import is_finite
 
 # Within one block of a moving average, the weights span at most this many powers of ten.
 _EMA_BLOCK_DECADES = 100
 
 
+def with_other_dates(recounted: DataFrame, stored: DataFrame, dates: Iterable[str]) -> DataFrame:
+    """The recounted rows of some dates, given as YYYY-MM-DD, and the stored rows of all others."""
+    return recounted.union(stored.where(~is_among("observed_date", dates)).select(*recounted.columns))
+
+
 def by_date(by: Sequence[str] = ()) -> WindowSpec:
     """Each series in date order."""
     return Window.partitionBy(*by).orderBy("observed_date")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.jobs import heartbeat, ingest
 from shelfpulse.operators import records
 from shelfpulse.operators.baselines import price_baselines
-from shelfpulse.operators.reports import platform_totals
+from shelfpulse.operators.reports import daily_totals, platform_totals
 from shelfpulse.plans.common import LOAD_ID, read_history, read_tickers, trial_warehouse
 from shelfpulse.schemas import RECORD
 from shelfpulse.sources.tables import read_payloads, read_table
@@ -48,4 +48,4 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def platform_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, in-stock records and mean price per platform."""
-    return platform_totals(read_history(spark, data_dir))
+    return platform_totals(daily_totals(read_history(spark, data_dir)))

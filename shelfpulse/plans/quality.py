@@ -23,6 +23,14 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reason_counts(sort_items(warehouse, read_table(spark, data_dir, "parsed_items"), LOAD_ID))
 
 
+def quarantine_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rejected item with its reason, its price as sent and its product's usual price, for triage."""
+    items, history = read_tables(spark, data_dir, "parsed_items", "catalog_history")
+    rejected = Guardrails().rejections(items, baselines.price_baselines(history))
+    described = ["item_id", "run_ts", "product_id", "product_name", "discount_price"]
+    return rejected.select(*described, "reason", "median_price", "std_price", "z_score").distinct()
+
+
 def guardrail_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge a backlog run by run, with accepted prices feeding the next run's outlier test."""
     return replay_backlog(*read_tables(spark, data_dir, "parsed_items", "catalog_history"))

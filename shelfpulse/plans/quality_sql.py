@@ -55,6 +55,12 @@ QUARANTINE_REPORT = f"""
     FROM {judged(ITEMS)} GROUP BY run_ts, platform_name, reason
 """
 
+QUARANTINE_DETAILS = f"""
+    SELECT item_id, run_ts, product_id, product_name, discount_price, reason, median_price, std_price,
+        abs(price - median_price) / nullif(std_price, 0) AS z_score
+    FROM {judged(ITEMS)} LEFT JOIN {_BASELINES} USING (product_id) WHERE reason <> 'Passed'
+"""
+
 SKU_PRICE_STATS = f"""
     SELECT product_id, history_count AS price_count, median_price, std_price, testable FROM {_BASELINES}
 """

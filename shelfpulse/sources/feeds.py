@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.schemas import BRAND_STOCKOUT_FEED, INFLATION_FEED, TEXT, conform, schema
 from shelfpulse.sources.files import Files
+from shelfpulse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -48,18 +49,15 @@ class Feed:
 
         ``rows`` is the whole feed, or all of it for the given ``dates``; other dates are not touched.
         """
-        earlier, withdrawn = {day for day in self.dates() if dates is None or day in dates}, self.withdrawn()
-        written = Observation()
+        rows, withdrawn = conform(rows, self._columns), self.withdrawn()
+        outdated = withdrawn | {day for day in self.dates() if dates is None or day in dates}
+        if outdated:
+            rows = materialize(rows, self.name)
+            outdated -= {day for (day,) in rows.select("observed_date").distinct().collect()}
+
         levels = {level: F.split("observed_date", "-")[position] for position, level in enumerate(_LEVELS)}
-        (
-            conform(rows, self._columns)
-            .withColumns(levels)
-            .hint("rebalance", *_LEVELS)
-            .observe(written, F.collect_set("observed_date").alias("dates"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=list(_LEVELS))
-        )
-        outdated = (earlier | withdrawn).difference(written.get["dates"])
+        writer = rows.withColumns(levels).hint("rebalance", *_LEVELS).write.partitionBy(*_LEVELS)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         if outdated != withdrawn:
             log.warning("Withdrawn dates of feed %s: %s", self.name, sorted(outdated))
             self._files.write_json(self._withdrawn_path, sorted(outdated))

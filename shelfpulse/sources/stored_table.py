@@ -61,13 +61,22 @@ class StoredTable:
         self._compression = compression
         self._files = Files(spark)
 
+    def version(self) -> int:
+        """The number of commits so far."""
+        names = self._files.names(f"{self.path}/versions", "v")
+        return int(names[-1].removeprefix("v").removesuffix(".json")) if names else 0
+
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return self._latest()[0] > 0
+        return self.version() > 0
+
+    def changed_since(self, version: int) -> set[str]:
+        """The partitions that were written or emptied after a version."""
+        return set(map(_partition_of, set(self.folders()) ^ set(self._folders_at(version))))
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, relative to the table."""
-        return self._latest()[1]
+        return self._folders_at(self.version())
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version does not use, for the operator's retention policy."""
@@ -115,11 +124,11 @@ class StoredTable:
 
     def publish(self, folders: list[str]) -> None:
         """Make staged folders the whole table."""
-        self._commit(self._latest()[0] + 1, folders)
+        self._commit(self.version() + 1, folders)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole table."""
-        self._commit(self._latest()[0] + 1, self.stage(rows))
+        self._commit(self.version() + 1, self.stage(rows))
 
     def create(self) -> None:
         """Store the seed, or an empty table, unless the table exists."""
@@ -185,13 +194,15 @@ class StoredTable:
         names = self._files.names(f"{self.path}/data/{write}", f"{PARTITION_COLUMN}=")
         return [f"data/{write}/{name}" for name in names]
 
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/versions/v{version:09d}.json"
+
+    def _folders_at(self, version: int) -> list[str]:
+        return self._files.read_json(self._version_file(version))["folders"] if version else []
+
     def _latest(self) -> tuple[int, list[str]]:
-        names = self._files.names(f"{self.path}/versions", "v")
-        if not names:
-            return 0, []
-        content = self._files.read_json(f"{self.path}/versions/{names[-1]}")
-        return content["version"], content["folders"]
+        version = self.version()
+        return version, self._folders_at(version)
 
     def _commit(self, version: int, folders: list[str]) -> None:
-        content = {"version": version, "folders": folders}
-        self._files.publish_json(f"{self.path}/versions/v{version:09d}.json", content)
+        self._files.publish_json(self._version_file(version), {"folders": folders})

@@ -3,11 +3,23 @@
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
-from shelfpulse import schemas
 from shelfpulse.functions.dates import utc_date
-from shelfpulse.schemas import HISTORY, LONG, PARSED_ITEMS, PRICES, SCANNED, TEXT, TIME, schema
+from shelfpulse.schemas import (
+    DATE,
+    HISTORY,
+    LONG,
+    PARSED_ITEMS,
+    PRICES,
+    SCANNED,
+    TEXT,
+    TIME,
+    conform,
+    schema,
+    subset,
+    with_default_ts,
+)
 from shelfpulse.sources.feeds import Delivery
 from shelfpulse.sources.stored_table import StoredTable
 
@@ -20,10 +32,20 @@ JUDGED_ITEMS = schema(PARSED_ITEMS, reason=TEXT)
 REJECTED_PRODUCTS = schema(JUDGED_PRODUCTS, quarantined_at=TIME)
 REJECTED_ITEMS = schema(JUDGED_ITEMS, quarantined_at=TIME)
 
+# Each row also names the version of the history up to which the totals and the feeds are complete.
+DAILY_TOTALS = schema(
+    subset(HISTORY, "platform_name", "stock_status", "category"),
+    observed_date=DATE,
+    record_count=LONG,
+    priced_count=LONG,
+    price_sum=DecimalType(20, 2),
+    history_version=LONG,
+)
+
 
 def upgraded(history: DataFrame) -> DataFrame:
     """History rows of any earlier schema in the stored one. A missing ``ts`` becomes ``observed_at``."""
-    return schemas.with_default_ts(schemas.conform(history, STORED_HISTORY))
+    return with_default_ts(conform(history, STORED_HISTORY))
 
 
 class Warehouse:
@@ -54,5 +76,6 @@ class Warehouse:
         self.rejected_products = table("rejected_products", REJECTED_PRODUCTS, scanned)
         self.rejected_items = table("rejected_items", REJECTED_ITEMS, scanned)
         self.accepted_items = table("accepted_items", PARSED_ITEMS, scanned)
+        self.daily_totals = StoredTable(spark, f"{root}/daily_totals", DAILY_TOTALS)
         self.delivery = Delivery(spark, f"{root}/delivery")
         self.heartbeat_path = f"{root}/heartbeat.json"

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import is_on_time, observed_date, utc_date
-from shelfpulse.functions.literals import is_among
 from shelfpulse.operators.areas import AreaRules
 from shelfpulse.operators.records import latest_updates
+from shelfpulse.operators.series import with_other_dates
 from shelfpulse.operators.stockouts import stockout_rate, with_velocity, zone_counts
 from shelfpulse.schemas import DATE, LONG, REAL, RECORD_KEY, TEXT, UPDATES, conform, schema, subset
 from shelfpulse.sources.stored_table import StoredTable
@@ -21,11 +21,6 @@ DEADLINE_RATES = schema(_ZONE_DAY, oos_products=LONG, sr=REAL, late_rows=LONG)
 VELOCITY = schema(_ZONE_DAY, in_stock_products=LONG, oos_products=LONG, sr=REAL, svv=REAL, svv_ema=REAL)
 
 
-def _with_other_days(recounted: DataFrame, stored: DataFrame, days: list[str]) -> DataFrame:
-    """The recounted rows of ``days``, and the stored rows of all other dates."""
-    return recounted.union(stored.where(~is_among("observed_date", days)).select(*recounted.columns))
-
-
 class DeadlineRates(Consumer):
     """Keeps ``rates``: each zone's daily stockout rate over the updates that met the delivery deadline.
 
@@ -55,7 +50,7 @@ class DeadlineRates(Consumer):
                 F.count_if(~on_time).alias("late_rows"),
             )
         )
-        self.rates.overwrite(_with_other_days(counts, self.rates.read(), days).withColumn("sr", stockout_rate()))
+        self.rates.overwrite(with_other_dates(counts, self.rates.read(), days).withColumn("sr", stockout_rate()))
 
 
 class ZoneVelocity(Consumer):
@@ -77,5 +72,5 @@ class ZoneVelocity(Consumer):
         updates = conform(batch, self._ledger.schema)
         self._ledger.rewrite(days, lambda stored: latest_updates(stored.union(updates)))
 
-        counts = _with_other_days(zone_counts(self._ledger.read(days), self._areas), self.series.read(), days)
+        counts = with_other_dates(zone_counts(self._ledger.read(days), self._areas), self.series.read(), days)
         self.series.overwrite(with_velocity(counts, ["zone"]))

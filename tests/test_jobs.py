@@ -205,6 +205,27 @@ def test_exporting_again_replaces_the_files(spark, tmp_path):
     assert delivery.inflation.dates() == ["2026-02-01"]
 
 
+def test_exporting_changes_equals_exporting_everything(spark, tmp_path, warehouse_of):
+    warehouse = warehouse_of([record(0, 10), record(1, 20), record(2, 30)])
+    warehouse.history.create()
+    export.export_changes(warehouse)
+    first_date = parquet_files(Path(warehouse.delivery.stockouts.path, "year=2026/month=02/day=01"))
+
+    storage.merge_into_history(warehouse, frame(spark, [record(1, 40, stock_status=False)]), "correction")
+    with stop_before_commit(warehouse.daily_totals), pytest.raises(Stopped):
+        export.export_changes(warehouse)
+    assert export.undelivered_dates(warehouse) == {"2026-02-02"}
+    export.export_changes(warehouse)
+    assert export.undelivered_dates(warehouse) == set()
+    export.export_changes(warehouse)
+
+    whole = Delivery(spark, str(tmp_path / "whole"))
+    export.export_feeds(warehouse.history.read(), whole)
+    assert values(warehouse.delivery.stockouts.read()) == values(whole.stockouts.read())
+    assert values(warehouse.delivery.inflation.read()) == values(whole.inflation.read())
+    assert first_date and first_date.items() <= parquet_files(warehouse.delivery.stockouts.path).items()
+
+
 def test_a_refresh_touches_only_affected_dates_and_can_empty_one(spark, tmp_path):
     history, feed = frame(spark, [record(0), record(1), record(2)]), Delivery(spark, str(tmp_path)).stockouts
     updates = [record(1, update_id=1, stock_status=False), record(2, update_id=2, brand_name=None)]

@@ -1,7 +1,11 @@
-"""Every query that has a DuckDB statement beside it must give exactly that statement's rows."""
+"""Every query that has a DuckDB statement beside it must give exactly that statement's rows.
+
+On empty tables the other queries are run too, and must give no rows.
+"""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,25 +25,38 @@ def statement_of(name):
 
 
 WITH_SQL = {name for name in QUERIES if statement_of(name)}
+CASES = [(folder, name) for folder in ("data_dir", "awkward_dir") for name in sorted(WITH_SQL)]
+CASES += [("empty_dir", name) for name in sorted(set(QUERIES) - SUPERVISED)]
+
+
+def check(spark, folder, name, is_empty):
+    if is_empty and name in NEED_DATA:
+        with pytest.raises(NoDataError):
+            QUERIES[name](spark, folder)
+    elif name in WITH_SQL:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, statement_of(name))
+    else:
+        assert QUERIES[name](spark, folder).collect() == []
+
 
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, running a few at a time, because one small query leaves most cores idle."""
+    selected = [item.callspec.params["case"] for item in request.session.items if "checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (folder, name): pool.submit(check, spark, request.getfixturevalue(folder), name, folder == "empty_dir")
+        for folder, name in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", sorted(WITH_SQL))
-def test_query_matches_its_sql(spark, any_dir, name):
-    assert_matches_sql(QUERIES[name](spark, any_dir), any_dir, statement_of(name))
 
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()
 
-def test_delivery_audit_matches_its_sql(spark, any_dir):
+
+def test_delivery_audit(spark, any_dir):
     audit = feeds.signal_export(spark, any_dir)
     assert_matches_sql(audit.drop("size_kb"), any_dir, feeds_sql.DELIVERY_AUDIT)
     assert audit.where("size_kb > 0").count() == audit.count()
-
-
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - SUPERVISED))
-def test_query_on_empty_tables(spark, empty_dir, name):
-    if name in NEED_DATA:
-        with pytest.raises(NoDataError):
-            QUERIES[name](spark, empty_dir)
-    elif name in WITH_SQL:
-        assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, statement_of(name))
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
