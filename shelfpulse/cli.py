@@ -79,7 +79,8 @@ def _nightly(call: Call) -> None:
     def attempt() -> ingest.RunReport:
         payloads = tables.spread_payloads(call.source("raw_payloads"))
         tickers = read_tickers(call.spark, call.options.data)
-        return ingest.run_daily(call.warehouse, payloads, tickers, call.options.load_id)
+        since = call.options.baselines_since
+        return ingest.run_daily(call.warehouse, payloads, tickers, call.options.load_id, baselines_since=since)
 
     heartbeat.supervise(call.spark, attempt, call.warehouse.heartbeat_path, call.options.retries)
 
@@ -195,6 +196,7 @@ _OPTIONS = {
     "--format": {"default": "parquet", "help": "the format of source and output files (default: parquet)"},
     "--output": {"help": "a new folder for the report (default: print its first rows)"},
     "--now": {"type": _instant, "help": "an ISO 8601 time, UTC unless it says otherwise (default: the clock)"},
+    "--baselines-since": {"type": _instant, "help": "judge outliers by prices from this date on (default: all)"},
     "--retries": {"type": int, "default": heartbeat.RETRIES, "help": "attempts after the first (default: 3)"},
     "--every": {"help": "keep running, with a micro-batch at this interval, such as '5 minutes'"},
 }
@@ -204,7 +206,7 @@ _REPORTS = ("--warehouse", "--output", "--format")
 _COMMANDS: dict[str, tuple[Callable[[Call], None], tuple[str, ...]]] = {
     "query": (_query, ("query", "--output", "--format")),
     "init": (_init, ("--warehouse",)),
-    "nightly": (_nightly, (*_LOADS, "--retries")),
+    "nightly": (_nightly, (*_LOADS, "--retries", "--baselines-since")),
     "load-items": (_load_items, _LOADS),
     "merge-updates": (_merge_updates, _LOADS),
     "restate": (_restate, _REPORTS),

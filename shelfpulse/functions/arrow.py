@@ -1,6 +1,6 @@
 """The bridge to Python workers, for the few steps that no Spark expression can state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +27,15 @@ def map_values(function: Callable[..., Any], returns: str, *inputs: Column | str
     return F.arrow_udf(over_batch, spark_type)(*inputs)
 
 
-def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
-    """``function`` of each Arrow batch of the rows, with the same columns. Spark bounds a batch's size."""
-    return rows.mapInArrow(lambda batches: map(function, batches), rows.schema)
+def map_chunks(rows: DataFrame, function: Callable[[pa.Table], pa.Table], chunk_rows: int) -> DataFrame:
+    """``function`` of each partition's rows, about ``chunk_rows`` at a time, with the same columns."""
+
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in batches:
+            chunk, size = [first], len(first)
+            while size < chunk_rows and (batch := next(batches, None)) is not None:
+                chunk.append(batch)
+                size += len(batch)
+            yield from function(pa.Table.from_batches(chunk)).to_batches()
+
+    return rows.mapInArrow(over_partition, rows.schema)

@@ -7,6 +7,7 @@ merged, and a restart takes them up again. So a load is never judged against its
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -85,12 +86,15 @@ def run_daily(
     tickers: TickerRules,
     load_id: str,
     guardrails: Guardrails = Guardrails(),
+    baselines_since: datetime | None = None,
 ) -> RunReport:
     """Turn landed responses into validated records, merge them, deliver the feeds and report.
 
-    The outlier baselines read two columns of the whole history. The other steps read only its changed dates.
+    The outlier baselines read two columns of the history from the date of ``baselines_since`` on, by
+    default all of it. The other steps read only its changed dates.
     """
-    spark, baselines = warehouse.spark, price_baselines(warehouse.history.read())
+    spark, history = warehouse.spark, warehouse.history
+    baselines = price_baselines(history.read_since(baselines_since) if baselines_since else history.read())
 
     def judge() -> DataFrame:
         return judge_payloads(payloads, tickers, baselines, guardrails).where(F.isnotnull("position"))

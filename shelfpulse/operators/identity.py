@@ -6,11 +6,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.arrow import map_batches
+from shelfpulse.functions.arrow import map_chunks
 from shelfpulse.functions.text import text_key
 from shelfpulse.operators.keyed import lookup
 from shelfpulse.sources.scratch import materialize
 
+# A task holds about this many edges in memory at a time.
+CHUNK_EDGES = 500_000
+
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     """Add ``least``: the smallest of ``node`` and all its neighbours."""
@@ -27,8 +30,8 @@ def _contract(edges: DataFrame) -> DataFrame:
     return small_star.where(F.col("node") != F.col("neighbour")).distinct()
 
 
-def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
-    """The stars that connect the same nodes as one Arrow batch of edges, by union-find."""
+def _as_stars(edges: pa.Table) -> pa.Table:
+    """The stars that connect the same nodes as a chunk of edges, by union-find."""
     parent = {}
 
     def root(node: Hashable) -> Hashable:
@@ -42,12 +45,7 @@ def _as_stars(edges: pa.RecordBatch) -> pa.RecordBatch:
         if least != other:
             parent[other] = least
     nodes = list(parent)
-    return pa.record_batch([nodes, list(map(root, nodes))], schema=edges.schema)
-
-
-def _shortened(edges: DataFrame) -> DataFrame:
-    """The edges, stored, with the chains that happen to lie within one batch already collapsed."""
-    return materialize(map_batches(edges, _as_stars), "edges")
+    return pa.table([nodes, list(map(root, nodes))], schema=edges.schema)
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -57,17 +55,21 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("points AND edges > 1").isEmpty()
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
     """Each linked ``node`` with the ``root``, the smallest node, of its component; roots have no row.
 
     ``links`` has two columns. This is the alternating star algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014): a chain of n links takes about log n steps, and a
-    node's neighbours are only ever aggregated or joined, never gathered in one place.
+    node's neighbours are only ever aggregated or joined, never gathered in one place. To save steps,
+    each task also collapses the chains that happen to lie within a chunk of its own edges.
     """
-    ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("neighbour"))
-    edges = _shortened(ends.where(F.col("node") != F.col("neighbour")).distinct())
+
+    def shortened(edges: DataFrame) -> DataFrame:
+        return materialize(map_chunks(edges, _as_stars, chunk_edges), "edges")
+
+    edges = shortened(links.toDF("node", "neighbour").where(F.col("node") != F.col("neighbour")).distinct())
     while not _are_stars(edges):
-        edges = _shortened(_contract(edges))
+        edges = shortened(_contract(edges))
     return edges.toDF("node", "root")
 
 

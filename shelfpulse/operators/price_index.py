@@ -14,6 +14,7 @@ from shelfpulse.operators.series import (
     by_date,
     day_drift,
     filled,
+    on_every_day,
     previous_distinct_date,
     rolling_volatility,
     so_far,
@@ -106,12 +107,17 @@ def staples_index(
     basket: Sequence[Sector] = BASKET,
     fallback: bool = True,
     volatility_rows: int = VOLATILITY_ROWS,
+    every_day: bool = False,
 ) -> DataFrame:
-    """The drift signal: the basket index over in-stock records, with its drift and rolling volatility."""
+    """The drift signal: the basket index over in-stock records, with its drift and rolling volatility.
+
+    With ``every_day``, a day without a scan repeats the last index, so the volatility spans calendar days.
+    """
     in_stock_sector = F.when(F.col("stock_status"), sector_of(basket=basket)).otherwise(OTHER_SECTOR)
     totals = category_totals(records, *by, "stock_status").withColumn("sector", in_stock_sector)
+    index = weighted_index(totals, by, basket, fallback)
     return (
-        weighted_index(totals, by, basket, fallback)
+        (on_every_day(index, by) if every_day else index)
         .withColumn("drift_dod", day_drift("index_value", by))
         .withColumn("volatility_7d", rolling_volatility("drift_dod", volatility_rows, by))
     )

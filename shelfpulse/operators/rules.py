@@ -124,9 +124,8 @@ class RuleBook:
         tagged, firsts = rows, []
         for matcher in self._matchers:
             if (compiled := self._compiled.get(matcher)) is not None:
-                # Coming out of a generator, the text is normalised once and not again for every phrase.
-                text = F.explode(F.array(matcher.normalize(matcher.column)))
-                tagged = tagged.withColumn(f"{matcher.kind}_text", text)
+                # As a column of its own, the text is normalised once and not again for every phrase.
+                tagged = tagged.withColumn(f"{matcher.kind}_text", matcher.normalize(matcher.column))
                 firsts.append(compiled)
             else:
                 tagged = lookup(tagged, materialize(self._matches(rows, matcher), "rules"), [matcher.column])

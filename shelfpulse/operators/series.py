@@ -2,7 +2,7 @@
 
 A series has one row per ``observed_date`` within the ``by`` columns. Callers aggregate first, so a
 window here holds at most one row per calendar day, however many records lie behind it. The previous
-row is the previous date that has a row: gaps are not filled.
+row is the previous date that has a row: gaps are not filled, unless by ``on_every_day``.
 """
 
 import math
@@ -44,6 +44,13 @@ def previous_distinct_date(column: str, by: Sequence[str]) -> Column:
     return F.max(column).over(earlier)
 
 
+def on_every_day(series: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The series with each row repeated on the calendar days that follow it and have none."""
+    day_before_next = F.date_sub(F.lead("observed_date").over(by_date(by)), 1)
+    periods = series.withColumn("held_until", F.coalesce(day_before_next, "observed_date"))
+    return periods.withColumn("observed_date", F.explode(F.sequence("observed_date", "held_until"))).drop("held_until")
+
+
 def filled(column: str, by: Sequence[str] = ()) -> Column:
     """The value, else the nearest earlier one, else the nearest later one, else 0."""
     earlier = F.last(column, ignorenulls=True).over(so_far(by))

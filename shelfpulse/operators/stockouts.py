@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import observed_date
 from shelfpulse.functions.numbers import percent
 from shelfpulse.operators.areas import AreaRules
-from shelfpulse.operators.series import day_change, with_ema
+from shelfpulse.operators.series import day_change, on_every_day, with_ema
 
 EMA_SPAN = 3
 WATCHED_ZONES = ("Ketmoor Park", "Jubrin Cross", "Fazgate Docks")
@@ -72,10 +72,14 @@ def zone_counts(records: DataFrame, areas: AreaRules, by: Sequence[str] = ()) ->
 
 
 def zone_velocity(
-    records: DataFrame, areas: AreaRules, by: Sequence[str] = (), span: float = EMA_SPAN
+    records: DataFrame, areas: AreaRules, by: Sequence[str] = (), span: float = EMA_SPAN, every_day: bool = False
 ) -> DataFrame:
-    """The depletion signal: each zone's daily stockout rate, its velocity and the smoothed velocity."""
-    return with_velocity(zone_counts(records, areas, by), [*by, "zone"], span)
+    """The depletion signal: each zone's daily stockout rate, its velocity and the smoothed velocity.
+
+    With ``every_day``, a day without a scan repeats the last counts, so the smoothing fades by calendar time.
+    """
+    counts, series = zone_counts(records, areas, by), [*by, "zone"]
+    return with_velocity(on_every_day(counts, series) if every_day else counts, series, span)
 
 
 def store_brand_velocity(records: DataFrame, span: float = EMA_SPAN) -> DataFrame:

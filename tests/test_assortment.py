@@ -25,12 +25,12 @@ def test_runs_do_not_depend_on_the_slice_length(spark, small_dir, time_slice):
     assert_matches_sql(versions, small_dir, assortment_sql.LISTING_PRICE_VERSIONS)
 
 
-@pytest.mark.parametrize("batch_rows", ["5", "10000"])
-def test_long_chains_and_large_stars_become_one_component_each(spark, batch_rows):
+@pytest.mark.parametrize("chunk_edges", [5, 10_000])
+def test_long_chains_and_large_stars_become_one_component_each(spark, chunk_edges):
     chain = random.Random(3).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 2000)), (5000, 5000)]
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        roots = dict(values(connected_components(spark.createDataFrame(links, "a long, b long"))))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        roots = dict(values(connected_components(spark.createDataFrame(links, "a long, b long"), chunk_edges)))
     assert roots == {**dict.fromkeys(range(1, 300), 0), **dict.fromkeys(range(1001, 2001), 1000)}
 
 

@@ -87,6 +87,13 @@ def test_a_run_without_valid_records_merges_nothing_until_some_arrive(spark, war
     assert warehouse.rejected_products.read().count() == 1
 
 
+def test_old_prices_can_be_left_out_of_the_baselines(spark, warehouse_of, tickers):
+    warehouse = warehouse_of([record(day, price) for day, price in enumerate([90, 9, 10, 11])])
+    with pytest.raises(NoDataError):
+        ingest.run_daily(warehouse, responses(spark, 90), tickers, "tonight", baselines_since=at(1))
+    assert values(warehouse.rejected_products.read(), "reason") == [("Z-Score outlier violation",)]
+
+
 def test_supervision_gives_up_after_three_retries(spark, tmp_path):
     path, waits = tmp_path / "heartbeat.json", []
     with pytest.raises(Stopped):

@@ -15,6 +15,8 @@ from shelfpulse.operators.anomalies import drift_spikes
 from shelfpulse.operators.point_in_time import index_vintages
 from shelfpulse.operators.price_index import inflation_index, matched_index, staples_index
 from shelfpulse.operators.series import with_ema
+from shelfpulse.operators.stockouts import zone_velocity
+from shelfpulse.plans.common import read_areas
 from tests.support import at, frame, money, record, values
 
 
@@ -77,6 +79,15 @@ def test_moving_average_equals_the_recursion_over_years(spark, span):
     assert series_of(smoothed, "ema") == pytest.approx(list(expected), abs=1e-10)
 
 
+def test_days_without_a_scan_count_only_on_request(spark, awkward_dir):
+    rows = frame(spark, [record(0, 10), record(1, 20, stock_status=False), record(3, 20, stock_status=False)])
+    areas = read_areas(spark, awkward_dir)
+    assert series_of(zone_velocity(rows, areas), "svv_ema") == [0, 50, 25]
+    assert series_of(zone_velocity(rows, areas, every_day=True), "svv_ema") == [0, 50, 25, 12.5]
+    index = staples_index(frame(spark, [record(0, 10), record(2, 20)]), every_day=True)
+    assert series_of(index, "drift_dod") == [0, 0, 1]
+
+
 def test_a_new_dear_listing_does_not_move_the_matched_index(spark):
     rows = [record(0, 10), record(3, 11), record(3, 500, product_id="new"), record(4, 7, product_id="newer")]
     assert series_of(matched_index(frame(spark, rows)), "index_value") == pytest.approx([100, 110, 110])
