@@ -17,7 +17,6 @@ from shelfpulse.plans.common import read_areas, read_tickers
 from shelfpulse.schemas import PAYLOADS, UPDATES
 from shelfpulse.session import build_session
 from shelfpulse.sources import tables
-from shelfpulse.sources.files import Files
 from shelfpulse.sources.scratch import scratch_scope
 from shelfpulse.sources.warehouse import Warehouse
 from shelfpulse.streaming.dedup import FirstSightings
@@ -41,12 +40,9 @@ class Call:
     @functools.cached_property
     def warehouse(self) -> Warehouse:
         """The stored tables. One that does not exist yet starts as the data folder's, if there is one."""
-        data_dir, files = self.options.data, Files(self.spark)
-        seeds = {
-            name: tables.read_table(self.spark, data_dir, name)
-            for name in ("catalog_history", "hot_prices", "cold_prices")
-            if files.exists(f"{data_dir}/{name}.parquet")
-        }
+        data_dir = self.options.data
+        names = tables.existing_tables(self.spark, data_dir, "catalog_history", "hot_prices", "cold_prices")
+        seeds = {name: tables.read_table(self.spark, data_dir, name) for name in names}
         return Warehouse(self.spark, self.options.warehouse or data_dir, **seeds)
 
     def source(self, name: str) -> DataFrame:

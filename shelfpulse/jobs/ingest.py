@@ -17,7 +17,7 @@ from shelfpulse.errors import NoDataError
 from shelfpulse.jobs import export, storage
 from shelfpulse.operators.baselines import price_baselines
 from shelfpulse.operators.guardrails import PASSED, Guardrails, passed
-from shelfpulse.operators.records import accepted_records, judge_payloads
+from shelfpulse.operators.records import accepted_records, judge_against, resolved_products
 from shelfpulse.operators.reports import platform_totals
 from shelfpulse.operators.tickers import TickerRules, resolve_scanned
 from shelfpulse.session import run_together
@@ -93,11 +93,12 @@ def run_daily(
     The outlier baselines read two columns of the history from the date of ``baselines_since`` on, by
     default all of it. The other steps read only its changed dates.
     """
-    spark, history = warehouse.spark, warehouse.history
-    baselines = price_baselines(history.read_since(baselines_since) if baselines_since else history.read())
+    spark = warehouse.spark
+    history = warehouse.history.read_since(baselines_since) if baselines_since else warehouse.history.read()
 
     def judge() -> DataFrame:
-        return judge_payloads(payloads, tickers, baselines, guardrails).where(F.isnotnull("position"))
+        rows = judge_against(history, lambda: resolved_products(payloads, tickers), guardrails)
+        return rows.where(F.isnotnull("position"))
 
     *_, judged = run_together(
         spark,
@@ -130,7 +131,7 @@ def load_items(
     """Resolve, validate and merge items that are already parsed."""
 
     def judge() -> DataFrame:
-        return guardrails.judge(resolve_scanned(items, tickers), price_baselines(warehouse.history.read()))
+        return judge_against(warehouse.history.read(), lambda: resolve_scanned(items, tickers), guardrails)
 
     judged = _stored_verdicts(warehouse, f"{load_id}/items", JUDGED_ITEMS, judge)
     _load(warehouse, judged, warehouse.rejected_items, ITEM_KEY, load_id)

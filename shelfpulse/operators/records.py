@@ -1,31 +1,42 @@
 """From scanned products to history records, and how records merge into a history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.numbers import parse_price
+from shelfpulse.operators.baselines import price_baselines
 from shelfpulse.operators.flatten import screen_and_flatten
 from shelfpulse.operators.guardrails import Guardrails, passed
 from shelfpulse.operators.keyed import first_per_key, last_per_key
 from shelfpulse.operators.screening import USABLE
 from shelfpulse.operators.tickers import TickerRules, resolve_scanned
 from shelfpulse.schemas import LISTING_KEY, PRICES, RECORD, RECORD_KEY, conform
+from shelfpulse.session import run_together
 from shelfpulse.sources.scratch import materialize
 
 PRICE_COLUMNS = ("listed_price", "discount_price")
 
 
-def judge_payloads(
-    payloads: DataFrame, tickers: TickerRules, baselines: DataFrame, guardrails: Guardrails = Guardrails()
-) -> DataFrame:
-    """Screen and flatten payloads, then resolve and judge their products.
+def resolved_products(payloads: DataFrame, tickers: TickerRules) -> DataFrame:
+    """Screen and flatten payloads, and resolve their products. Prices become text, as a parser gives them.
 
     As in ``screen_and_flatten``, a payload without products leaves one row with a null ``position``.
     The products are written out first, so that no body is parsed twice.
     """
     as_text = {name: F.col(name).cast("string") for name in PRICE_COLUMNS}
-    products = materialize(screen_and_flatten(payloads).withColumns(as_text), "products")
-    return guardrails.judge(resolve_scanned(products, tickers), baselines)
+    return resolve_scanned(materialize(screen_and_flatten(payloads).withColumns(as_text), "products"), tickers)
+
+
+def judge_against(
+    history: DataFrame, prepare: Callable[[], DataFrame], guardrails: Guardrails = Guardrails()
+) -> DataFrame:
+    """Judge the rows that ``prepare`` gives, computing the history's baselines in the meantime."""
+    rows, baselines = run_together(
+        history.sparkSession, prepare, lambda: materialize(price_baselines(history), "baselines")
+    )
+    return guardrails.judge(rows, baselines)
 
 
 def accepted_records(judged: DataFrame, arrival: str) -> DataFrame:
@@ -64,7 +75,7 @@ def during_runs(history: DataFrame, scans: DataFrame) -> DataFrame:
 
 
 def funnel(judged: DataFrame, history: DataFrame) -> DataFrame:
-    """Per run and platform, what is left at each step from the rows of ``judge_payloads`` to the history."""
+    """Per run and platform, what is left at each step from judged ``resolved_products`` to the history."""
     is_product, usable = F.isnotnull("position"), F.col("verdict") == USABLE
     opens_payload = F.coalesce("position", F.lit(0)) == 0
     steps = {

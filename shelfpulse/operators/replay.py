@@ -84,7 +84,7 @@ def _replay_in_jobs(entries: DataFrame, rule: OutlierRule) -> DataFrame:
     offers = entries.where(F.isnotnull("item_id"))
     histogram = entries.where(F.isnull("item_id")).select("product_id", "cents", "n")
     runs = []
-    for (run,) in offers.select("run").distinct().orderBy("run").toLocalIterator():
+    for (run,) in sorted(offers.select("run").distinct().collect()):
         tested = lookup(offers.where(F.col("run") == run), summarize(histogram), ["product_id"])
         runs.append(materialize(tested.withColumn("outlier", rule.flags(F.col("price"))), "replayed-run"))
         winners = first_per_key(runs[-1].where("fault IS NULL AND NOT outlier"), ["product_id", *_SLOT], "item_id")

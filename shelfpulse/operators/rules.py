@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.literals import constant
 from shelfpulse.functions.text import NON_WORD_CHAR, WORD_CHAR, text_key, words
 from shelfpulse.operators.keyed import lookup
+from shelfpulse.session import run_together
 from shelfpulse.sources.scratch import materialize
 
 # Up to this many rules may be compiled into expressions; a larger rule table is always joined.
@@ -121,25 +122,26 @@ class RuleBook:
 
     def with_winner(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the winning rule's rank, kind and label as the struct ``name``; null without a match."""
-        tagged, firsts = rows, []
-        for matcher in self._matchers:
-            if (compiled := self._compiled.get(matcher)) is not None:
-                # As a column of its own, the text is normalised once and not again for every phrase.
-                tagged = tagged.withColumn(f"{matcher.kind}_text", matcher.normalize(matcher.column))
-                firsts.append(compiled)
-            else:
-                tagged = lookup(tagged, materialize(self._matches(rows, matcher), "rules"), [matcher.column])
-                firsts.append(F.get(f"{matcher.kind}_rules", 0))
+        joined = [matcher for matcher in self._matchers if matcher not in self._compiled]
+        # As a column of its own, a text is normalised once and not again for every phrase.
+        texts = {f"{matcher.kind}_text": matcher.normalize(matcher.column) for matcher in self._compiled}
+        firsts = [*self._compiled.values(), *(F.get(f"{matcher.kind}_rules", 0) for matcher in joined)]
+        tagged = self._join_matches(rows, joined).withColumns(texts)
         return tagged.select(*rows.columns, F.least(*firsts, F.lit(None)).alias(name))
 
     def with_matches(self, rows: DataFrame, name: str) -> DataFrame:
         """Add all the rules that match, the winner first, as the array ``name``."""
-        tagged = rows
-        for matcher in self._matchers:
-            tagged = lookup(tagged, self._matches(rows, matcher), [matcher.column])
         found = F.array_compact(F.array(*(f"{matcher.kind}_rules" for matcher in self._matchers)))
+        tagged = self._join_matches(rows, self._matchers)
         return tagged.select(*rows.columns, F.sort_array(F.flatten(found)).alias(name))
 
+    def _join_matches(self, rows: DataFrame, matchers: Sequence[Matcher]) -> DataFrame:
+        """Add each kind's matching rules. They are written out first, so Spark knows if it may broadcast them."""
+        writes = [functools.partial(materialize, self._matches(rows, matcher), "rules") for matcher in matchers]
+        for matcher, matches in zip(matchers, run_together(rows.sparkSession, *writes)):
+            rows = lookup(rows, matches, [matcher.column])
+        return rows
+
     def _matches(self, rows: DataFrame, matcher: Matcher) -> DataFrame:
         """Each distinct text that rules of one kind match, with those rules in rank order."""
         text, phrase = F.col("text"), F.col("phrase")
@@ -156,12 +158,13 @@ class RuleBook:
         )
 
     @functools.cached_property
-    def _compiled(self) -> dict[Matcher, Column | None]:
-        """For each kind, the expression that gives its first matching rule, if there is one."""
+    def _compiled(self) -> dict[Matcher, Column]:
+        """For the kinds that need no join, the expression that gives their first matching rule."""
         rules = sorted(self._rules.take(self._max_compiled + 1))
         if len(rules) > self._max_compiled:
             return {}
-        return {m: _first_rule(m, [rule for rule in rules if rule.rule_kind == m.kind]) for m in self._matchers}
+        firsts = {m: _first_rule(m, [rule for rule in rules if rule.rule_kind == m.kind]) for m in self._matchers}
+        return {matcher: first for matcher, first in firsts.items() if first is not None}
 
 
 def _first_rule(matcher: Matcher, rules: list[Row]) -> Column | None:

@@ -1,4 +1,4 @@
-"""Approximate statistics and learned predictions. They are tested by their error, not against SQL."""
+"""Approximate statistics and learned predictions."""
 
 from datetime import UTC, date, datetime
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.jobs import heartbeat, ingest
 from shelfpulse.operators import records
-from shelfpulse.operators.baselines import price_baselines
 from shelfpulse.operators.reports import daily_totals, platform_totals
 from shelfpulse.plans.common import LOAD_ID, read_history, read_tickers, trial_warehouse
 from shelfpulse.schemas import RECORD
@@ -42,7 +41,7 @@ def parsed_items_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run that shows where each run loses data, from responses down to history rows."""
     payloads, history = read_payloads(spark, data_dir), read_history(spark, data_dir)
-    judged = records.judge_payloads(payloads, read_tickers(spark, data_dir), price_baselines(history))
+    judged = records.judge_against(history, lambda: records.resolved_products(payloads, read_tickers(spark, data_dir)))
     return records.funnel(judged, records.during_runs(history, payloads))
 
 

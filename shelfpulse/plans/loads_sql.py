@@ -3,14 +3,15 @@
 from shelfpulse.plans.common_sql import LISTING, RECORD, RECORD_KEY, RESOLVED_ITEMS
 from shelfpulse.plans.quality_sql import judged, number_text
 
+LOAD_VERDICTS = f"SELECT * FROM {judged(f'(SELECT * REPLACE (ticker AS parent_ticker) FROM {RESOLVED_ITEMS})')}"
+
 PARSED_ITEMS_LOAD = f"""
     WITH winners AS (
         SELECT run_ts AS observed_at, run_ts AS effective_at, {LISTING}, product_name, category, brand_name,
             TRY_CAST({number_text("listed_price")} AS DECIMAL(10, 2)) AS listed_price,
             TRY_CAST({number_text("discount_price")} AS DECIMAL(10, 2)) AS discount_price,
             stock_status, parent_ticker
-        FROM {judged(f"(SELECT * REPLACE (ticker AS parent_ticker) FROM {RESOLVED_ITEMS})")}
-        WHERE reason = 'Passed'
+        FROM ({LOAD_VERDICTS}) WHERE reason = 'Passed'
         QUALIFY row_number() OVER (PARTITION BY run_ts, {LISTING} ORDER BY item_id) = 1
     )
     SELECT {RECORD}, 'kept' AS load_action FROM catalog_history ANTI JOIN winners USING ({RECORD_KEY})
@@ -18,6 +19,10 @@ PARSED_ITEMS_LOAD = f"""
     UNION ALL SELECT {RECORD}, 'inserted' FROM winners ANTI JOIN catalog_history USING ({RECORD_KEY})
 """
 
+# With the payloads' products as the parsed items, these are the results of the nightly run and its stream.
+LOADED_HISTORY = f"SELECT {RECORD} FROM ({PARSED_ITEMS_LOAD})"
+LOADED_RECORDS = f"{LOADED_HISTORY} WHERE load_action <> 'kept'"
+
 PLATFORM_SUMMARY = """
     SELECT platform_name, count(*) AS total_records, count(*) FILTER (stock_status) AS in_stock_count,
         avg(discount_price) AS avg_discount_price, (SELECT count(*) FROM catalog_history) AS all_records

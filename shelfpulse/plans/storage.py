@@ -10,12 +10,12 @@ from shelfpulse.operators.records import price_rows
 from shelfpulse.plans.common import LOAD_ID, NOW, read_federated, read_history, trial_warehouse
 from shelfpulse.schemas import HISTORY, RECORD
 from shelfpulse.sources.scratch import new_folder
-from shelfpulse.sources.tables import read_table, read_tables
+from shelfpulse.sources.tables import existing_tables, read_table, read_tables
 
 
 def storage_initialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the stored tables and back-fill the hot one from the history; gives the hot table."""
-    warehouse = trial_warehouse(spark, data_dir, "catalog_history", "hot_prices")
+    warehouse = trial_warehouse(spark, data_dir, *existing_tables(spark, data_dir, "catalog_history", "hot_prices"))
     storage.initialize(warehouse)
     return warehouse.hot.read()
 

@@ -32,6 +32,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     One step's tasks fill the cores that another leaves idle. Every step has ended by the time the
     first error is raised, so a retry never overlaps with a write that is still running.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At 8 bytes per key, with the hash table around them, this many take about 200 MB.
+# With the hash table around them, this many 8-byte hashes take about 250 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 
 

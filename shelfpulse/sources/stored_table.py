@@ -11,6 +11,7 @@ Until that file appears readers see the old table, and a DataFrame keeps seeing
 which it was read. Nothing is ever deleted. A table expects one writer at a time.
 """
 
+import bisect
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import UTC, datetime
@@ -62,9 +63,15 @@ class StoredTable:
         self._files = Files(spark)
 
     def version(self) -> int:
-        """The number of commits so far."""
-        names = self._files.names(f"{self.path}/versions", "v")
-        return int(names[-1].removeprefix("v").removesuffix(".json")) if names else 0
+        """The number of commits so far. It is searched for, as a stream makes too many to list each time."""
+
+        def is_unused(version: int) -> bool:
+            return not self._files.exists(self._version_file(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(1, beyond), True, key=is_unused)
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""

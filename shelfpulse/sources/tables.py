@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfpulse import schemas
 from shelfpulse.session import run_together
+from shelfpulse.sources.files import Files
 from shelfpulse.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -42,9 +43,13 @@ def read_files(spark: SparkSession, path: str, schema: StructType, file_format:
     return spark.read.load(path, file_format, schema)
 
 
+def _stored(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    return StoredTable(spark, f"{data_dir}/{name}", TABLES[name])
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder. Once jobs keep it there as a stored table, that is what is read."""
-    stored = StoredTable(spark, f"{data_dir}/{name}", TABLES[name])
+    stored = _stored(spark, data_dir, name)
     return stored.read() if stored.exists() else read_files(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
@@ -53,6 +58,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def existing_tables(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """Those of the named tables that a data folder has, in either form."""
+    return [
+        name
+        for name in names
+        if Files(spark).exists(f"{data_dir}/{name}.parquet") or _stored(spark, data_dir, name).exists()
+    ]
+
+
 def spread_payloads(payloads: DataFrame) -> DataFrame:
     """Deal freshly read payloads out to all cores if their files are too small to occupy most of them.
 

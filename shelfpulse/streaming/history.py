@@ -10,7 +10,7 @@ from shelfpulse.jobs.ingest import PRODUCT_KEY, quarantine
 from shelfpulse.jobs.storage import load_records
 from shelfpulse.operators.baselines import price_baselines
 from shelfpulse.operators.guardrails import Guardrails
-from shelfpulse.operators.records import accepted_records, judge_payloads, latest_updates
+from shelfpulse.operators.records import accepted_records, latest_updates, resolved_products
 from shelfpulse.operators.tickers import TickerRules
 from shelfpulse.schemas import RECORD_KEY, conform
 from shelfpulse.session import run_together
@@ -71,9 +71,11 @@ class PayloadConsumer(Consumer):
         self._baselines.overwrite(price_baselines(self.warehouse.history.read()))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._baselines.create()
-        rows = judge_payloads(spread_payloads(batch), self._tickers, self._baselines.read(), self._guardrails)
-        judged = materialize(conform(rows.where(F.isnotnull("position")), JUDGED_PRODUCTS), "verdicts")
+        products, _ = run_together(
+            self.spark, lambda: resolved_products(spread_payloads(batch), self._tickers), self._baselines.create
+        )
+        verdicts = self._guardrails.judge(products.where(F.isnotnull("position")), self._baselines.read())
+        judged = materialize(conform(verdicts, JUDGED_PRODUCTS), "verdicts")
         records = accepted_records(judged, "payload_id")
         run_together(
             self.spark,

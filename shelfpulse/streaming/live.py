@@ -23,7 +23,8 @@ def first_sightings(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
 def closed_zone_days(updates: DataFrame, areas: AreaRules, lateness: str = LATENESS) -> DataFrame:
     """Each zone's stockout rate over a date's distinct updates, emitted once when the date closes.
 
-    A date closes when the stream has reached ``lateness`` past its end.
+    A date closes when the stream has reached ``lateness`` past its end. The area rules must be few
+    enough to compile, because a stream cannot be passed over twice.
     """
     return (
         areas.with_zone(updates)

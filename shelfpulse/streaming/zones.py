@@ -37,8 +37,8 @@ class DeadlineRates(Consumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         days = self._ledger.partitions_of(batch)
-        updates = conform(batch, self._ledger.schema).distinct()
-        self._ledger.append(updates.join(self._ledger.read(days), "update_id", "left_anti"))
+        updates = conform(batch, self._ledger.schema)
+        self._ledger.rewrite(days, lambda stored: stored.union(updates).distinct())
 
         on_time = is_on_time()
         counts = (

@@ -10,9 +10,8 @@ from shelfpulse.models.brand_model import suggest_tickers
 from shelfpulse.models.sector_model import classify_products
 from shelfpulse.models.stockout_model import forecast
 from shelfpulse.operators.tickers import MAKER_KINDS, TickerRules, uncovered_brands
-from shelfpulse.plans import estimates
+from shelfpulse.plans import estimates, estimates_sql
 from shelfpulse.plans.common import read_history, read_tickers
-from shelfpulse.plans.common_sql import DAY, LISTING, RECORD_KEY, SECTOR, WEEK, WHOLE_HISTORY
 from shelfpulse.schemas import TICKER_RULES
 from tests.support import assert_matches_sql, at, frame, record, rows_of, run_sql, table_rows, values
 
@@ -36,46 +35,31 @@ def assert_is_quantile(value, prices, share):
 
 
 def test_approximate_median_is_within_one_percent_in_rank(spark, folder):
-    sql = """SELECT product_id, list(discount_price::DOUBLE) AS prices, stddev_pop(discount_price) AS std
-        FROM catalog_history WHERE discount_price IS NOT NULL GROUP BY product_id"""
-    for row, exact in paired(estimates.approx_sku_stats(spark, folder), folder, sql, "product_id"):
+    sketch = estimates.approx_sku_stats(spark, folder)
+    for row, exact in paired(sketch, folder, estimates_sql.PRODUCT_PRICES, "product_id"):
         assert (row["price_count"], row["std_price"]) == (len(exact["prices"]), pytest.approx(exact["std"]))
         assert_is_quantile(row["approx_median"], exact["prices"], 0.5)
 
 
 def test_price_bands_are_within_one_percent_in_rank(spark, folder):
-    sql = f"""SELECT {DAY} AS observed_date, city, {SECTOR} AS sector, list(discount_price::DOUBLE) AS prices
-        FROM {WHOLE_HISTORY} WHERE stock_status AND discount_price > 0 GROUP BY ALL"""
     bands = estimates.approx_price_quantiles(spark, folder)
-    for row, exact in paired(bands, folder, sql, "observed_date", "city", "sector"):
+    for row, exact in paired(bands, folder, estimates_sql.CITY_SECTOR_PRICES, "observed_date", "city", "sector"):
         assert row["price_count"] == len(exact["prices"])
         for percent in (10, 50, 90):
             assert_is_quantile(row[f"p{percent}"], exact["prices"], percent / 100)
 
 
 def test_distinct_counts_are_within_five_percent(spark, folder):
-    sql = f"""SELECT {WEEK} AS week_start, brand_name, count(*) AS records, count(DISTINCT product_id) AS products,
-            count(DISTINCT ({LISTING})) AS listings,
-            count(DISTINCT ({LISTING})) FILTER (NOT stock_status) AS oos_listings
-        FROM catalog_history WHERE brand_name IS NOT NULL GROUP BY ALL"""
-    for row, exact in paired(estimates.approx_brand_stockouts(spark, folder), folder, sql, "week_start", "brand_name"):
+    sketch = estimates.approx_brand_stockouts(spark, folder)
+    for row, exact in paired(sketch, folder, estimates_sql.WEEKLY_BRAND_COUNTS, "week_start", "brand_name"):
         assert row["record_count"] == exact["records"]
         for name in ("products", "listings", "oos_listings"):
             assert row[f"approx_{name}"] == pytest.approx(exact[name], rel=0.05)
 
 
 def test_products_are_labelled_and_split_by_their_latest_and_first_rows(spark, folder):
-    sql = f"""
-        SELECT product_id, CASE WHEN known_sector IS NULL THEN 'unlabelled'
-            WHEN first_seen < TIMESTAMPTZ '2026-02-01 00:00:00+00' THEN 'train' ELSE 'test' END AS data_split,
-            known_sector
-        FROM (
-            SELECT product_id, min(observed_at) OVER product AS first_seen,
-                CASE WHEN category NOT IN ('', 'General') THEN {SECTOR} END AS known_sector
-            FROM catalog_history WINDOW product AS (PARTITION BY product_id)
-            QUALIFY row_number() OVER (product ORDER BY observed_at DESC, platform_name DESC, store_id DESC) = 1
-        )"""
-    assert_matches_sql(estimates.sector_classifier(spark, folder).drop("predicted_sector"), folder, sql)
+    labels = estimates.sector_classifier(spark, folder).drop("predicted_sector")
+    assert_matches_sql(labels, folder, estimates_sql.PRODUCT_LABELS)
 
 
 def test_sectors_of_held_out_products_are_mostly_right(spark, large_dir):
@@ -91,13 +75,11 @@ def test_sector_model_learns_nothing_from_held_out_products(spark):
 
 def test_forecast_covers_every_recent_record(spark, folder):
     predicted = estimates.stockout_forecast(spark, folder).where("oos_probability BETWEEN 0 AND 1")
-    sql = f"SELECT {RECORD_KEY}, NOT stock_status AS is_oos FROM catalog_history WHERE {DAY} >= DATE '2026-02-15'"
-    assert_matches_sql(predicted.drop("oos_probability"), folder, sql)
+    assert_matches_sql(predicted.drop("oos_probability"), folder, estimates_sql.FORECAST_OUTCOMES)
 
 
 def test_forecast_beats_the_overall_stockout_share(spark, large_dir):
-    sql = f"SELECT avg((NOT stock_status)::INT) AS share FROM catalog_history WHERE {DAY} < DATE '2026-02-15'"
-    guesses = [F.col("oos_probability"), run_sql(large_dir, sql)["share"][0].as_py()]
+    guesses = [F.col("oos_probability"), run_sql(large_dir, estimates_sql.TRAINING_STOCKOUT_SHARE)["share"][0].as_py()]
     errors = [F.avg((F.col("is_oos").cast("int") - guess) ** 2) for guess in guesses]
     model, constant = estimates.stockout_forecast(spark, large_dir).agg(*errors).first()
     assert model <= 0.8 * constant

@@ -8,7 +8,6 @@ import pytest
 from shelfpulse.operators.baselines import clipped_baselines
 from shelfpulse.operators.replay import replay_backlog
 from shelfpulse.plans import loads, loads_sql, payloads, quality, quality_sql, streams
-from shelfpulse.plans.common_sql import RECORD, RESOLVED_ITEMS
 from shelfpulse.sources.tables import read_table, read_tables
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, table_rows, write_tables
@@ -43,26 +42,24 @@ def flattened_dir(any_dir, tmp_path):
 
 
 def test_daily_run(spark, any_dir, flattened_dir):
-    merged = f"SELECT {RECORD} FROM ({loads_sql.PARSED_ITEMS_LOAD})"
-    assert_matches_sql(loads.daily_ingest_run(spark, any_dir), flattened_dir, merged)
+    assert_matches_sql(loads.daily_ingest_run(spark, any_dir), flattened_dir, loads_sql.LOADED_HISTORY)
 
 
 def test_streamed_ingest(spark, any_dir, flattened_dir):
-    written = f"SELECT {RECORD} FROM ({loads_sql.PARSED_ITEMS_LOAD}) WHERE load_action <> 'kept'"
-    assert_matches_sql(streams.stream_ingest(spark, any_dir).drop("payload_id"), flattened_dir, written)
+    written = streams.stream_ingest(spark, any_dir).drop("payload_id")
+    assert_matches_sql(written, flattened_dir, loads_sql.LOADED_RECORDS)
 
 
 def test_funnel(spark, any_dir, flattened_dir):
     raw = table_rows(any_dir, "raw_payloads")
     productive = {product["payload_id"] for product in brute_force.scanned_items(raw)}
-    verdicts = quality_sql.judged(f"(SELECT * REPLACE (ticker AS parent_ticker) FROM {RESOLVED_ITEMS})")
     expected = Counter()
     for row in {row["payload_id"]: row for row in raw}.values():
         scan, usable = (row["run_ts"], row["platform_name"]), brute_force.verdict(row) == "usable"
         expected[*scan, "payloads"] += 1
         expected[*scan, "usable_payloads"] += usable
         expected[*scan, "empty_payloads"] += usable and row["payload_id"] not in productive
-    for row in run_sql(flattened_dir, f"FROM {verdicts}").to_pylist():
+    for row in run_sql(flattened_dir, loads_sql.LOAD_VERDICTS).to_pylist():
         expected[row["run_ts"], row["platform_name"], "products"] += 1
         expected[row["run_ts"], row["platform_name"], "passed" if row["reason"] == "Passed" else "quarantined"] += 1
     for row in run_sql(flattened_dir, loads_sql.PARSED_ITEMS_LOAD).to_pylist():

@@ -75,6 +75,12 @@ def test_a_writer_that_was_overtaken_fails(spark, table):
     assert prices(table.read()) == [1, 2, 3, 50]
 
 
+def test_every_commit_is_the_next_version(table):
+    for commits in range(20):
+        assert table.version() == commits
+        table.publish([])
+
+
 def test_insert_missing_leaves_stored_rows_alone(spark, table):
     for _ in range(2):
         table.insert_missing(frame(spark, [record(1, 20), record(2, 40)]), RECORD_KEY)
@@ -103,6 +109,10 @@ def test_a_lost_tier_counts_as_empty(spark, tmp_path, damage):
     assert_matches_sql(storage.federate_tiers(spark, str(tmp_path)), whole, storage_sql.FEDERATE_TIERS)
 
 
+def test_start_up_creates_tables_that_the_data_folder_lacks(spark, tmp_path):
+    assert storage.storage_initialize(spark, str(tmp_path)).collect() == []
+
+
 def session_on(master, checkpoint_dir):
     session = mock.Mock()
     session.conf.get.return_value = checkpoint_dir
