@@ -32,9 +32,7 @@ def _views(records: DataFrame, areas: AreaRules) -> dict[str, DataFrame]:
     }
 
 
-def refresh(
-    hot: DataFrame, cold: DataFrame, areas: AreaRules, cutoff: datetime, root: str
-) -> dict[str, DataFrame]:
+def refresh(hot: DataFrame, cold: DataFrame, areas: AreaRules, cutoff: datetime, root: str) -> dict[str, DataFrame]:
     """Store every view as a table under ``root``, and return the stored views by name.
 
     The tiers are federated once for all views. The view ``sources`` records which tiers contributed.

@@ -49,9 +49,7 @@ class RunReport:
         return sum(self.platform_rows.values())
 
 
-def _stored_verdicts(
-    warehouse: Warehouse, name: str, columns: StructType, judge: Callable[[], DataFrame]
-) -> DataFrame:
+def _stored_verdicts(warehouse: Warehouse, name: str, columns: StructType, judge: Callable[[], DataFrame]) -> DataFrame:
     """The verdicts stored under a name; ``judge`` computes them unless an earlier attempt did.
 
     An attempt in which nothing passed has merged nothing, so its input, which may have grown, is judged anew.

@@ -72,9 +72,7 @@ def _lookback_baselines(suspects: DataFrame, histogram: DataFrame, days: int) ->
     return summarize(pooled, suspects.columns)
 
 
-def rolling_outliers(
-    history: DataFrame, rule: OutlierRule = OutlierRule(), days: int = LOOKBACK_DAYS
-) -> DataFrame:
+def rolling_outliers(history: DataFrame, rule: OutlierRule = OutlierRule(), days: int = LOOKBACK_DAYS) -> DataFrame:
     """The stored prices that are outliers against their product's prices of the previous ``days`` dates."""
     priced = history.where(F.isnotnull("discount_price")).select(*RECORD_KEY, "discount_price", observed_date())
     histogram = materialize(price_histogram(priced, "observed_date"), "daily-prices")

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import (
@@ -83,53 +83,54 @@ def stockout_revisions(history: DataFrame) -> DataFrame:
     )
 
 
-def _median_lags(lags: DataFrame, buckets: DataFrame, group: list[str]) -> DataFrame:
-    """Each group's exact median lag. Only lags in the buckets that hold the middle are ever ordered."""
-    counted = buckets.select(
-        *group,
-        "bucket",
-        "records",
-        (F.sum("records").over(Window.partitionBy(*group).orderBy("bucket")) - F.col("records")).alias("below"),
-        F.sum("records").over(Window.partitionBy(*group)).alias("total"),
+def _middle_buckets(lags: DataFrame, group: list[str]) -> DataFrame:
+    """Per group, the one or two lag buckets that hold its middle, each with the group's totals."""
+    buckets = lags.groupBy(*group, "bucket").agg(
+        F.count("*").alias("records"),
+        F.count_if(~is_on_time()).alias("late"),
+        F.max("lag").alias("lag"),
+        F.max("effective_at").alias("effective_at"),
     )
-    holds_middle = F.col("total").between(F.col("below") * 2, (F.col("below") + F.col("records")) * 2)
-    middle = lags.join(counted.where(holds_middle), [*group, "bucket"])
-    in_bucket = Window.partitionBy(*group, "below").orderBy("lag")
-    return (
-        middle.groupBy(*group, "below", "total", "lag")
-        .count()
-        .withColumn("through", F.col("below") + F.sum("count").over(in_bucket))
-        .groupBy(*group)
-        .agg(_seconds(twice_median("lag", "through", "total") / 2).alias("median_lag_seconds"))
+    whole_group = Window.partitionBy(*group)
+    counted = buckets.withColumns(
+        {
+            "below": F.sum("records").over(whole_group.orderBy("bucket")) - F.col("records"),
+            "record_count": F.sum("records").over(whole_group),
+            "late_count": F.sum("late").over(whole_group),
+            "max_lag": F.max("lag").over(whole_group),
+            "complete_at": F.max("effective_at").over(whole_group),
+        }
     )
-
-
-def _seconds(micros: Column) -> Column:
-    return micros / MICROS_PER_SECOND
+    holds_middle = F.col("record_count").between(F.col("below") * 2, (F.col("below") + F.col("records")) * 2)
+    return counted.where(holds_middle).drop("records", "late", "lag", "effective_at")
 
 
 def lateness(history: DataFrame) -> DataFrame:
-    """Per date and platform, the records that missed the delivery deadline, and the commit lag."""
+    """Per date and platform, the records that missed the delivery deadline, and the commit lag.
+
+    The median is exact although all lags may differ. A first pass finds the buckets that hold the
+    middle, and a second orders only the lags in those.
+    """
     group = ["observed_date", "platform_name"]
     lags = history.select("*", observed_date(), micros_between("observed_at", "effective_at").alias("lag"))
     lags = lags.withColumn("bucket", F.shiftright("lag", _LAG_BUCKET_BITS))
-    buckets = lags.groupBy(*group, "bucket").agg(
-        F.count("*").alias("records"),
-        F.count_if(~is_on_time()).alias("late"),
-        F.max("lag").alias("lag"),
-        F.max("effective_at").alias("effective_at"),
-    )
-    buckets = materialize(buckets, "lag-buckets")
+    middle = materialize(_middle_buckets(lags, group), "middle-lags")
+    in_bucket = Window.partitionBy(*group, "bucket").orderBy("lag")
     return (
-        buckets.join(_median_lags(lags, buckets, group), group)
-        .groupBy(*group)
-        .agg(
-            F.sum("records").alias("record_count"),
-            F.sum("late").alias("late_count"),
-            percent(F.sum("late"), F.sum("records")).alias("late_pct"),
-            F.first("median_lag_seconds").alias("median_lag_seconds"),
-            _seconds(F.max("lag")).alias("max_lag_seconds"),
-            F.max("effective_at").alias("complete_at"),
+        lags.join(middle, [*group, "bucket"])
+        .groupBy(*middle.columns, "lag")
+        .count()
+        .withColumn("through", F.col("below") + F.sum("count").over(in_bucket))
+        .groupBy(*group, "record_count", "late_count", "max_lag", "complete_at")
+        .agg((twice_median("lag", "through", "record_count") / 2).alias("median_lag"))
+        .select(
+            *group,
+            "record_count",
+            "late_count",
+            percent("late_count", "record_count").alias("late_pct"),
+            (F.col("median_lag") / MICROS_PER_SECOND).alias("median_lag_seconds"),
+            (F.col("max_lag") / MICROS_PER_SECOND).alias("max_lag_seconds"),
+            "complete_at",
         )
     )
 

@@ -125,9 +125,7 @@ def widest_spreads(spreads: DataFrame, count: int = TOP_COUNT, alert_pct: float
     )
 
 
-def spread_history(
-    records: DataFrame, cities: Sequence[str] = CITIES, alert_pct: float = ALERT_PCT
-) -> DataFrame:
+def spread_history(records: DataFrame, cities: Sequence[str] = CITIES, alert_pct: float = ALERT_PCT) -> DataFrame:
     """The spread screen's totals as they stood on every observed date, from records with a ``city``.
 
     A product's spread is computed only on dates when it was seen, and holds until the next such date.

@@ -36,9 +36,9 @@ ALERTS = schema(
 class LatestShelf(Consumer):
     """Keeps ``shelf``: each listing's newest price and stock flag, and when it was first observed."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
         super().__init__(spark, root)
-        self.shelf = StoredTable(spark, f"{root}/shelf", SHELF, hash_partitions(LISTING_KEY, BUCKETS))
+        self.shelf = StoredTable(spark, f"{root}/shelf", SHELF, hash_partitions(LISTING_KEY, buckets))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = conform(batch.withColumn("first_observed_at", F.col("observed_at")), SHELF)
@@ -58,9 +58,11 @@ class StandingAlerts(Consumer):
     from its prices, which withdraws those that no longer hold.
     """
 
-    def __init__(self, spark: SparkSession, root: str, areas: AreaRules, cities: Sequence[str] = CITIES) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, areas: AreaRules, cities: Sequence[str] = CITIES, buckets: int = BUCKETS
+    ) -> None:
         super().__init__(spark, root)
-        bucket = hash_partitions(PRODUCT, BUCKETS)
+        bucket = hash_partitions(PRODUCT, buckets)
         self._prices = StoredTable(spark, f"{root}/prices", CITY_PRICES, bucket)
         self._areas = areas
         self._cities = cities
