@@ -127,7 +127,8 @@ class RuleBook:
         texts = {f"{matcher.kind}_text": matcher.normalize(matcher.column) for matcher in self._compiled}
         firsts = [*self._compiled.values(), *(F.get(f"{matcher.kind}_rules", 0) for matcher in joined)]
         tagged = self._join_matches(rows, joined).withColumns(texts)
-        return tagged.select(*rows.columns, F.least(*firsts, F.lit(None)).alias(name))
+        # A later filter would copy a plain expression and test all rules again. It cannot copy a generator.
+        return tagged.select(*rows.columns, F.explode(F.array(F.least(*firsts, F.lit(None)))).alias(name))
 
     def with_matches(self, rows: DataFrame, name: str) -> DataFrame:
         """Add all the rules that match, the winner first, as the array ``name``."""
