@@ -8,8 +8,10 @@ import json
 import re
 import sys
 from collections.abc import Iterable, Iterator
+from decimal import Decimal
 from typing import Any
 
+from shelfpulse.functions import deep_json
 from shelfpulse.functions.numbers import DECIMAL_NUMBER
 
 CONTAINERS = {dict, list}
@@ -20,15 +22,20 @@ WRAPPED_AMOUNT_KEYS = ("offerPrice", "value", "price", "mrp", "sellingPrice", "o
 _NUMERIC_TEXT = re.compile(DECIMAL_NUMBER)
 
 
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _loads(text: str) -> Any:
+    try:
+        return json.loads(text, parse_constant=deep_json.refuse_constant)
+    except json.JSONDecodeError:
+        raise
+    except (ValueError, RecursionError):
+        return deep_json.loads(text)
 
 
 def parse(text: str | None) -> dict | list | None:
     """The document, if the whole text is a strict JSON object or list."""
     try:
-        document = json.loads(text or "", parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
+        document = _loads(text or "")
+    except ValueError:
         return None
     return document if type(document) in CONTAINERS else None
 
@@ -65,7 +72,7 @@ def as_text(value: Any) -> str | None:
         return value if value.isascii() else value.encode("utf-8", "replace").decode()
     if value is None:
         return None
-    return str(value) if kind is int else json.dumps(value)
+    return str(value) if kind is int else deep_json.dumps(value)
 
 
 def first_set(node: dict, keys: Iterable[str]) -> Any:
@@ -79,7 +86,7 @@ def first_set(node: dict, keys: Iterable[str]) -> Any:
 def first_label(values: Iterable[Any]) -> str | None:
     """The first non-empty text or non-zero number, as text."""
     for value in filter(None, values):
-        if type(value) in (str, int, float):
+        if type(value) in (str, int, float, Decimal):
             return as_text(value)
     return None
 

@@ -6,6 +6,7 @@ dropped after parsing where the findings are smaller to shuffle than the bodies,
 
 from collections import Counter
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ _TYPE_NAMES = {
     str: "string",
     int: "number",
     float: "number",
+    Decimal: "number",
     bool: "boolean",
     type(None): "null",
 }

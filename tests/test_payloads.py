@@ -3,6 +3,10 @@
 import dataclasses
 import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from shelfpulse.functions import deep_json
 from shelfpulse.operators.flatten import flatten, screen_and_flatten
 from shelfpulse.operators.payload_profile import key_paths, product_like_objects
 from shelfpulse.operators.screening import screen
@@ -85,6 +89,39 @@ def test_products_are_found_thousands_of_levels_down(spark):
     assert values(product_like_objects(payloads), "depth") == [(2000,)]
 
 
+def test_no_limit_of_the_interpreter_costs_a_product(spark):
+    deep = '{"data": [' * 10_000 + json.dumps(product("deep", mrp=5)) + "]}" * 10_000
+    digits = "7" * 5_000
+    long_numbers = '{"items": [{"id": %s, "name": "x", "mrp": 5, "checksum": %s}]}' % (digits, digits)
+    payloads = frame(spark, [payload(n, body) for n, body in enumerate([deep, long_numbers, deep + "]"])], PAYLOADS)
+    found = values(screen_and_flatten(payloads), "payload_id", "product_id", "verdict")
+    assert found == [(0, "deep", "usable"), (1, digits, "usable"), (2, None, "bad_json")]
+    assert values(product_like_objects(payloads), "depth") == [(2,), (20_000,)]
+
+
+def outcome(parse, text):
+    try:
+        return json.dumps(parse(text))
+    except ValueError:
+        return "refused"
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.recursive(
+        st.none() | st.booleans() | st.integers() | st.floats() | st.text(max_size=3),
+        lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner, max_size=3),
+    ),
+    st.sampled_from(["", " ", *'{}[],:"1']),
+)
+def test_the_parser_for_deep_bodies_agrees_with_the_standard_one(document, intruder):
+    text, standard = json.dumps(document), json.JSONDecoder(parse_constant=deep_json.refuse_constant).decode
+    assert deep_json.dumps(document) == text
+    for place in range(len(text) + 1):
+        altered = text[:place] + intruder + text[place + 1 :]
+        assert outcome(deep_json.loads, altered) == outcome(standard, altered)
+
+
 def test_hostile_bodies_do_not_stop_the_job(spark):
     bodies = [
         r'{"items": [{"id": "a\ud800", "name": {"en": "x"}, "mrp": 1e999, "\udc00": 1}]}',
