@@ -1,8 +1,15 @@
 """The UTC calendar and the delivery deadline, whatever the session's time zone is."""
 
-from pyspark.sql import Column
+import functools
+import operator
+from collections.abc import Iterable
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.literals import is_among
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
@@ -10,6 +17,9 @@ MICROS_PER_SECOND = 1_000_000
 # A date's feeds are final at 01:30 UTC on the following date.
 DEADLINE_SECOND_OF_DAY = 5_400
 
+# A scan is given at most this many time ranges to skip by.
+_MAX_RANGES = 32
+
 
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar date of a timestamp."""
@@ -21,6 +31,26 @@ def observed_date() -> Column:
     return utc_date("observed_at").alias("observed_date")
 
 
+def with_observed_at(rows: DataFrame) -> DataFrame:
+    """The rows with ``observed_at``, which those of the price tiers call ``ts``."""
+    return rows if "observed_at" in rows.columns else rows.withColumn("observed_at", F.col("ts"))
+
+
+def on_dates(instant: str, dates: Iterable[str]) -> Column:
+    """Whether a timestamp column falls on one of the UTC dates, given as YYYY-MM-DD.
+
+    Runs of dates become literal time ranges, by which a Parquet scan can skip.
+    """
+    dates, day = sorted(dates), timedelta(days=1)
+    midnights = {datetime.fromisoformat(text).replace(tzinfo=UTC) for text in dates}
+    starts = sorted(midnight for midnight in midnights if midnight - day not in midnights)
+    ends = sorted(midnight + day for midnight in midnights if midnight + day not in midnights)
+    if len(starts) > _MAX_RANGES:
+        return (F.col(instant) >= starts[0]) & (F.col(instant) < ends[-1]) & is_among(utc_date(instant), dates)
+    ranges = ((F.col(instant) >= start) & (F.col(instant) < end) for start, end in zip(starts, ends))
+    return functools.reduce(operator.or_, ranges, F.lit(False))
+
+
 def week_start(instant: Column | str = "observed_at") -> Column:
     """The Monday of a timestamp's UTC week, named ``week_start``."""
     return F.trunc(utc_date(instant), "week").alias("week_start")

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import (
@@ -13,19 +13,21 @@ from shelfpulse.functions.dates import (
     observed_date,
 )
 from shelfpulse.functions.numbers import percent
-from shelfpulse.functions.sectors import sector_of
+from shelfpulse.functions.sectors import BASKET, OTHER_SECTOR, sector_of
 from shelfpulse.operators.baselines import twice_median
 from shelfpulse.operators.keyed import last_per_key
 from shelfpulse.operators.price_index import TOTALS, category_totals, weighted_index
-from shelfpulse.operators.series import day_drift
+from shelfpulse.operators.series import day_drift, drift, so_far
 from shelfpulse.operators.stockouts import branded
 from shelfpulse.schemas import LISTING_KEY, LISTING_SORT_KEY, RECORD, RECORD_KEY
-from shelfpulse.sources.matching import split_by_batch
+from shelfpulse.sources.matching import broadcast_if_few, split_by_batch
 from shelfpulse.sources.scratch import materialize
 
 # Commit lags are first counted in buckets of 2^20 microseconds, about a second.
 _LAG_BUCKET_BITS = 20
 
+_ALL_SECTORS = "All sectors"
+
 
 def known_at(history: DataFrame, updates: DataFrame, moment: datetime) -> DataFrame:
     """Each record in the version that had last taken effect by ``moment``.
@@ -117,7 +119,7 @@ def lateness(history: DataFrame) -> DataFrame:
     middle = materialize(_middle_buckets(lags, group), "middle-lags")
     in_bucket = Window.partitionBy(*group, "bucket").orderBy("lag")
     return (
-        lags.join(middle, [*group, "bucket"])
+        lags.join(broadcast_if_few(middle, middle.count()), [*group, "bucket"])
         .groupBy(*middle.columns, "lag")
         .count()
         .withColumn("through", F.col("below") + F.sum("count").over(in_bucket))
@@ -135,11 +137,69 @@ def lateness(history: DataFrame) -> DataFrame:
     )
 
 
+def _mean_versions(totals: DataFrame) -> DataFrame:
+    """Each date's ``mean`` price per sector, and over all, as every delivery that learned more of it saw it."""
+    known = Window.partitionBy("observed_date", "sector").orderBy("known_from")
+    mean = F.try_divide(F.sum("price_sum").over(known).cast("double"), F.sum("priced_count").over(known))
+    return totals.withColumn("sector", F.explode(F.array("sector", F.lit(_ALL_SECTORS)))).withColumn("mean", mean)
+
+
+def _first_figures(totals: DataFrame) -> DataFrame:
+    """The index and drift that each date's own delivery could give.
+
+    Of each sector, a delivery needs only three known means: the latest up to its date, the latest before
+    it, and the earliest of all, which fills in for the other two. A version of a mean can play each role
+    from some delivery on, so the role's holder is a running maximum over the calendar.
+    """
+    day, sector = F.col("observed_date"), F.col("sector")
+    roles = {
+        "current": (F.greatest(day, "known_from"), F.unix_date(day)),
+        "previous": (F.greatest(day + 1, "known_from"), F.unix_date(day)),
+        "earliest": (F.col("known_from"), -F.unix_date(day)),
+    }
+    bids = (
+        F.struct(F.lit(role).alias("role"), start.alias("delivery"), rank.alias("rank"))
+        for role, (start, rank) in roles.items()
+    )
+    # The first two tell which dates count at all; the others hold prices.
+    series = {"any": F.lit(True), "basket": ~sector.isin(OTHER_SECTOR, _ALL_SECTORS)}
+    labels = {"overall": _ALL_SECTORS, **{part.price_column: part.label for part in BASKET}}
+    series |= {name: (sector == label) & F.isnotnull("mean") for name, label in labels.items()}
+    holders = {
+        f"{role}_{name}": F.max(F.when((F.col("role") == role) & belongs, F.struct("rank", "known_from", "mean")))
+        for role in roles
+        for name, belongs in series.items()
+    }
+    deliveries = (
+        _mean_versions(totals)
+        .select("sector", "known_from", "mean", F.inline(F.array(*bids)))
+        .groupBy(F.col("delivery").alias("observed_date"))
+        .agg(*(holder.alias(name) for name, holder in holders.items()))
+        .withColumns({name: F.max(name).over(so_far()) for name in holders})
+    )
+    falls_back = F.isnull("earliest_basket")
+
+    def counted_day(role: str) -> Column:
+        return F.when(falls_back, F.col(f"{role}_any.rank")).otherwise(F.col(f"{role}_basket.rank"))
+
+    def index(role: str) -> Column:
+        def price(name: str) -> Column:
+            return F.coalesce(f"{role}_{name}.mean", f"earliest_{name}.mean", F.lit(0.0))
+
+        weighted = sum(price(part.price_column) * part.weight for part in BASKET)
+        value = F.when(falls_back, price("overall") * BASKET[-1].weight).otherwise(weighted)
+        return F.when(counted_day(role).isNotNull(), value)
+
+    return deliveries.where(counted_day("current") == F.unix_date(day)).select(
+        day, index("current").alias("first_index"), drift(index("current"), index("previous")).alias("first_dod")
+    )
+
+
 def index_vintages(history: DataFrame) -> DataFrame:
     """Each date's inflation figures as they could have been delivered the next morning, and as they are now.
 
-    The history is reduced to totals per date, sector and first delivery that knew them. Every later
-    delivery is a series of its own over these totals, so what follows grows only with the calendar.
+    The history is reduced to totals per date, sector and first delivery that knew them. What follows
+    grows in proportion to these.
     """
     totals = (
         category_totals(history, first_delivery_date().alias("known_from"))
@@ -147,15 +207,7 @@ def index_vintages(history: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in TOTALS))
     )
     totals = materialize(totals, "sector-totals")
-
-    def index_as(prefix: str, rows: DataFrame, by: list[str]) -> DataFrame:
-        figures = [F.col("index_value").alias(f"{prefix}_index"), day_drift("index_value", by).alias(f"{prefix}_dod")]
-        return weighted_index(rows, by).select(*by, "observed_date", *figures)
-
-    deliveries = (
-        totals.withColumn("dates", totals.agg(F.collect_set("observed_date")).scalar())
-        .withColumn("delivery", F.explode(F.filter("dates", lambda day: day >= F.col("known_from"))))
-        .drop("dates")
+    final = weighted_index(totals).select(
+        "observed_date", F.col("index_value").alias("final_index"), day_drift("index_value").alias("final_dod")
     )
-    first = index_as("first", deliveries, ["delivery"]).where(F.col("delivery") == F.col("observed_date"))
-    return first.drop("delivery").join(index_as("final", totals, []), "observed_date", "left")
+    return _first_figures(totals).join(final, "observed_date", "left")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import observed_date
+from shelfpulse.functions.dates import observed_date, with_observed_at
 from shelfpulse.functions.numbers import is_finite, mean_price
 from shelfpulse.functions.sectors import BASKET, OTHER_SECTOR, Sector, sector_of
 from shelfpulse.operators.series import (
@@ -33,7 +33,7 @@ def category_totals(records: DataFrame, *by: Column | str) -> DataFrame:
 
     This is the only step of an index that sees every record; sectors are mapped after it.
     """
-    return records.groupBy(*by, observed_date(), "category").agg(
+    return with_observed_at(records).groupBy(*by, observed_date(), "category").agg(
         F.count("*").alias("record_count"),
         F.count("discount_price").alias("priced_count"),
         F.sum("discount_price").alias("price_sum"),
@@ -129,7 +129,7 @@ def basket_vwap(records: DataFrame, weights: DataFrame, basket: Sequence[Sector]
     Products are averaged per day before the weights are joined, so frequent polling adds neither
     weight nor skew.
     """
-    priced = records.where(F.isnotnull("discount_price") & (sector_of(basket=basket) != OTHER_SECTOR))
+    priced = with_observed_at(records).where(F.isnotnull("discount_price") & (sector_of(basket=basket) != OTHER_SECTOR))
     products = priced.groupBy(observed_date(), "product_id").agg(mean_price("discount_price").alias("price"))
     weight = F.col("basket_weight")
     return (
@@ -146,7 +146,7 @@ def basket_vwap(records: DataFrame, weights: DataFrame, basket: Sequence[Sector]
 
 def on_sale(records: DataFrame) -> DataFrame:
     """The records of products that could be bought: in stock, at a price above 0."""
-    return records.where(F.col("stock_status") & (F.col("discount_price") > 0))
+    return with_observed_at(records).where(F.col("stock_status") & (F.col("discount_price") > 0))
 
 
 def listing_moves(records: DataFrame, basket: Sequence[Sector] = BASKET) -> DataFrame:

@@ -64,11 +64,15 @@ def day_change(column: str, by: Sequence[str] = ()) -> Column:
 
 
 def day_drift(column: str, by: Sequence[str] = ()) -> Column:
-    """The value over the previous row's, minus 1.
+    """The ``drift`` of the value from the previous row's."""
+    return drift(F.col(column), F.lag(column).over(by_date(by)))
 
-    It is 0 in the first row and for 0/0, and signed infinity if only the previous value is 0.
+
+def drift(current: Column, previous: Column) -> Column:
+    """One value over the other, minus 1.
+
+    It is 0 without a previous value and for 0/0, and signed infinity if only the previous value is 0.
     """
-    current, previous = F.col(column), F.lag(column).over(by_date(by))
     from_zero = F.when((previous == 0) & (current != 0), F.signum(current) * math.inf)
     return F.coalesce(F.try_divide(current, previous) - 1, from_zero, F.lit(0.0))
 

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import observed_date
+from shelfpulse.functions.dates import observed_date, with_observed_at
 from shelfpulse.functions.numbers import cents, percent
 from shelfpulse.functions.text import is_blank, text_key
 from shelfpulse.operators.areas import OTHER_AREA
@@ -36,7 +36,7 @@ def _price_column(city: str) -> str:
 
 def comparable(records: DataFrame) -> DataFrame:
     """The records that have a brand and a price."""
-    return records.where(F.isnotnull("brand_name") & F.isnotnull("discount_price"))
+    return with_observed_at(records).where(F.isnotnull("brand_name") & F.isnotnull("discount_price"))
 
 
 def _latest_prices(cities: Sequence[str]) -> list[Column]:
@@ -48,17 +48,21 @@ def _latest_prices(cities: Sequence[str]) -> list[Column]:
     ]
 
 
-def price_matrix(records: DataFrame, cities: Sequence[str] = (*CITIES, OTHER_AREA)) -> DataFrame:
-    """Each product's latest price in each city, side by side, from records with a ``city``.
+def last_listed(records: DataFrame, *by: str) -> DataFrame:
+    """Each listing's last comparable price under each of its names, keeping the columns ``by``.
 
-    Within a listing the time alone decides, which Spark aggregates without sorting. Only the listings'
-    last rows need the tie-break on text.
+    Within a listing the time alone decides, which Spark aggregates without sorting. Only these rows
+    need a city and the tie-break on text.
     """
-    listings = comparable(records).groupBy(*PRODUCT, "city", *LISTING_KEY)
-    last_rows = listings.agg(
+    listings = comparable(records).groupBy(*PRODUCT, *LISTING_KEY, *by)
+    return listings.agg(
         F.max("observed_at").alias("observed_at"), F.max_by("discount_price", "observed_at").alias("discount_price")
     )
-    return last_rows.groupBy(*PRODUCT).agg(*_latest_prices(cities))
+
+
+def price_matrix(records: DataFrame, cities: Sequence[str] = (*CITIES, OTHER_AREA)) -> DataFrame:
+    """Each product's latest price in each city, side by side, from records or ``last_listed`` rows with a ``city``."""
+    return comparable(records).groupBy(*PRODUCT).agg(*_latest_prices(cities))
 
 
 def _with_spread(matrix: DataFrame, cities: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.functions.dates import observed_date
+from shelfpulse.functions.dates import observed_date, with_observed_at
 from shelfpulse.functions.numbers import percent
 from shelfpulse.operators.areas import AreaRules
 from shelfpulse.operators.series import day_change, on_every_day, with_ema
@@ -26,7 +26,7 @@ def stockout_rate() -> Column:
 
 def branded(records: DataFrame) -> DataFrame:
     """The records that have a brand. '' and 'Unknown' are brands like any other."""
-    return records.where(F.isnotnull("brand_name"))
+    return with_observed_at(records).where(F.isnotnull("brand_name"))
 
 
 def brand_rates(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +59,7 @@ def with_velocity(counts: DataFrame, series: Sequence[str], span: float = EMA_SP
 
 def zone_counts(records: DataFrame, areas: AreaRules, by: Sequence[str] = ()) -> DataFrame:
     """Stock counts per date and zone. Stores are counted first, so the rules run once per store and day."""
-    stores = records.groupBy(*by, observed_date(), "store_id").agg(*stock_counts())
+    stores = with_observed_at(records).groupBy(*by, observed_date(), "store_id").agg(*stock_counts())
     return (
         areas.with_zone(stores)
         .groupBy(*by, "observed_date", "zone")
@@ -76,10 +76,18 @@ def zone_velocity(
 ) -> DataFrame:
     """The depletion signal: each zone's daily stockout rate, its velocity and the smoothed velocity.
 
-    With ``every_day``, a day without a scan repeats the last counts, so the smoothing fades by calendar time.
+    With ``every_day``, a day without a scan between a zone's first and last gets a row too, so that the
+    smoothing fades by calendar time. It is marked as ``filled``, counts no products and carries the last rate.
     """
     counts, series = zone_counts(records, areas, by), [*by, "zone"]
-    return with_velocity(on_every_day(counts, series) if every_day else counts, series, span)
+    if not every_day:
+        return with_velocity(counts, series, span)
+    days = on_every_day(counts.withColumn("scanned_on", F.col("observed_date")), series)
+    filled = F.col("scanned_on") < F.col("observed_date")
+    own_counts = {
+        name: F.when(filled, 0).otherwise(F.col(name)) for name in ("total_products", "in_stock_products", "oos_products")
+    }
+    return with_velocity(days, series, span).withColumns({**own_counts, "filled": filled}).drop("scanned_on")
 
 
 def store_brand_velocity(records: DataFrame, span: float = EMA_SPAN) -> DataFrame:

@@ -7,6 +7,10 @@ from shelfpulse.operators.areas import store_directory
 from shelfpulse.plans.common import history_with_city, read_areas, read_history
 
 
+def _listings_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_areas(spark, data_dir).with_city(spreads.last_listed(read_history(spark, data_dir)))
+
+
 def store_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store id with its zone and city, and its numbers of records and products."""
     return store_directory(read_history(spark, data_dir), read_areas(spark, data_dir))
@@ -14,12 +18,12 @@ def store_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest price of every product in each city, side by side."""
-    return spreads.price_matrix(history_with_city(spark, data_dir))
+    return spreads.price_matrix(_listings_with_city(spark, data_dir))
 
 
 def regional_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's cheapest and dearest city by latest price, and the spread between them."""
-    return spreads.city_spreads(history_with_city(spark, data_dir))
+    return spreads.city_spreads(_listings_with_city(spark, data_dir))
 
 
 def spread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def stockout_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockouts.zone_velocity(read_history(spark, data_dir), read_areas(spark, data_dir))
 
 
+def calendar_filled_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's stockout velocity over calendar days, with days that lack a scan filled in and marked."""
+    return stockouts.zone_velocity(read_history(spark, data_dir), read_areas(spark, data_dir), every_day=True)
+
+
 def store_brand_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stockout velocity with one smoothed series for every brand in every store."""
     return stockouts.store_brand_velocity(read_history(spark, data_dir))

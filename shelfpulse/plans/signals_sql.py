@@ -28,6 +28,22 @@ STOCKOUT_VELOCITY = f"""
     FROM {velocity(WHOLE_HISTORY, "zone")}
 """
 
+CALENDAR_FILLED_VELOCITY = f"""
+    WITH scanned AS ({STOCKOUT_VELOCITY}), calendar AS (
+        SELECT zone, unnest(generate_series(min(observed_date), max(observed_date), INTERVAL 1 DAY))::DATE AS day
+        FROM scanned GROUP BY zone
+    ), days AS (
+        SELECT day, scanned.*, day > observed_date AS filled, if(filled, 0, svv) AS change
+        FROM calendar ASOF JOIN scanned ON calendar.zone = scanned.zone AND day >= observed_date
+    )
+    SELECT day AS observed_date, zone, if(filled, 0, total_products) AS total_products,
+        if(filled, 0, in_stock_products) AS in_stock_products, if(filled, 0, oos_products) AS oos_products,
+        sr, change AS svv,
+        list_reduce(list(change) OVER (PARTITION BY zone ORDER BY day), lambda ema, x: 0.5 * x + 0.5 * ema) AS svv_ema,
+        filled
+    FROM days
+"""
+
 STORE_BRAND_VELOCITY = f"""
     SELECT * EXCLUDE (in_stock_products) FROM {velocity("catalog_history", "store_id, brand_name")}
     WHERE brand_name IS NOT NULL

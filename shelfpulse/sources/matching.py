@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 4_000_000
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """A table of ``count`` rows of short values, marked for broadcast if that is safe."""
+    return F.broadcast(rows) if count * len(rows.columns) <= MAX_BROADCAST_KEYS else rows
+
+
 def split_by_batch(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,6 @@
 """Indexes, velocities and spreads on series small enough to work out by hand."""
 
+import functools
 import math
 import random
 from datetime import date, timedelta
@@ -15,9 +16,11 @@ from shelfpulse.operators.anomalies import drift_spikes
 from shelfpulse.operators.point_in_time import index_vintages
 from shelfpulse.operators.price_index import inflation_index, matched_index, staples_index
 from shelfpulse.operators.series import with_ema
-from shelfpulse.operators.stockouts import zone_velocity
+from shelfpulse.operators.stockouts import brand_rates, zone_velocity
+from shelfpulse.plans import backtests_sql
 from shelfpulse.plans.common import read_areas
-from tests.support import at, frame, money, record, values
+from shelfpulse.schemas import PRICES
+from tests.support import assert_matches_sql, at, frame, money, record, values, write_tables
 
 
 def series_of(result, column):
@@ -106,6 +109,30 @@ def test_first_delivery_compares_with_the_previous_date_as_known_then(spark):
     assert series_of(vintages, "final_index") == pytest.approx([8.0, 8.8])
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_first_deliveries_of_sparse_early_and_late_rows(spark, tmp_path, seed):
+    draw = random.Random(seed)
+    rows = [
+        record(
+            day,
+            draw.choice([None, 0, 5, 12, 30]),
+            product_id=str(number),
+            category=draw.choice(["Dairy", "Fruit", "Rice", *["Toys"] * (1 + 3 * seed)]),
+            effective_at=at(day + draw.choice([-6, -1, 0, 0, 0, 1, 3, 9])),
+        )
+        for number, day in enumerate(draw.choices(range(25), k=70))
+    ]
+    folder = write_tables(tmp_path, catalog_history=rows)
+    assert_matches_sql(index_vintages(frame(spark, rows)), folder, backtests_sql.POINT_IN_TIME_INDEX)
+
+
+def test_signals_accept_price_rows_that_have_only_ts(spark, awkward_dir):
+    rows = [record(0, 10), record(0, 12, product_id="other", stock_status=False), record(3, 20)]
+    by_calendar = functools.partial(zone_velocity, areas=read_areas(spark, awkward_dir), every_day=True)
+    for signal in (staples_index, inflation_index, matched_index, brand_rates, by_calendar):
+        assert values(signal(frame(spark, rows, PRICES))) == values(signal(frame(spark, rows)))
+
+
 def spreads_of(spark, offers):
     rows = [record(day, price, product_name=name, store_id=city) for day, (name, city, price) in enumerate(offers)]
     return spreads.city_spreads(frame(spark, rows).withColumn("city", F.col("store_id")))
