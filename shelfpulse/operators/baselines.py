@@ -47,8 +47,8 @@ def twice_median(value: str, through: str, count: str) -> Column:
     return F.min(F.when(surplus >= 0, F.col(value))) + F.min(F.when(surplus > 0, F.col(value)))
 
 
-def summarize(histogram: DataFrame, key: Sequence[str] = ("product_id",)) -> DataFrame:
-    """The baseline columns for each key of a histogram."""
+def summarize(histogram: DataFrame, key: Sequence[str] = ("product_id",), extremes: Sequence[Column] = ()) -> DataFrame:
+    """The baseline columns for each key of a histogram, and the aggregates in ``extremes``."""
     ascending = Window.partitionBy(*key).orderBy("cents")
     ranked = histogram.select(
         "*",
@@ -59,6 +59,7 @@ def summarize(histogram: DataFrame, key: Sequence[str] = ("product_id",)) -> Dat
         F.sum("n").alias("price_count"),
         twice_median("cents", "through", "of").alias("twice_median"),
         scatter(**moments()),
+        *extremes,
     )
 
 
@@ -112,12 +113,20 @@ def clipped_baselines(
 ) -> DataFrame:
     """Baselines from which outliers are removed pass by pass, until a pass finds none.
 
-    Products do not influence each other, so one with at most ``max_per_task`` different prices runs
-    all its passes inside a task. The others take one distributed step per pass.
+    The first pass settles most products. Of the rest, one with at most ``max_per_task`` different prices
+    runs all its passes inside a task, and the others take one distributed step per pass.
     """
-    histogram = price_histogram(history.where(F.isnotnull("discount_price")))
-    light, heavy = split_heavy_keys(histogram, "product_id", max_per_task)
+    histogram = materialize(price_histogram(history.where(F.isnotnull("discount_price"))), "price-counts")
+    # The prices farthest from the median are the lowest and the highest, so only those need testing.
+    first = summarize(histogram, extremes=[F.min("cents").alias("lowest"), F.max("cents").alias("highest")])
+    has_outlier = rule.flags(F.col("lowest") / 100) | rule.flags(F.col("highest") / 100)
+    first = materialize(first.withColumn("has_outlier", has_outlier), "first-pass")
+    settled = first.where("NOT has_outlier").withColumns({"original_count": F.col("price_count"), "rounds": F.lit(0)})
+
+    unsettled = histogram.join(first.where("has_outlier"), "product_id", "left_semi")
+    light, heavy = split_heavy_keys(unsettled, "product_id", max_per_task)
     clipped = _clip_in_tasks(light, rule)
+    clipped = clipped.union(settled.select(*clipped.columns))
     if heavy is not None:
         clipped = clipped.unionByName(_clip_in_jobs(heavy, rule))
     return clipped.select(

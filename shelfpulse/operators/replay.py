@@ -103,17 +103,21 @@ def replay_backlog(
 ) -> DataFrame:
     """Each item's ``reason`` and ``history_count`` as if every run had been loaded on its own day.
 
-    Products do not influence each other, so one with at most ``max_per_task`` items and different
-    prices is replayed inside a task, at the cost of one shuffle however many runs there are. The
-    others take one distributed step per run.
+    Only a product with a sound item before its last run needs replaying; the others are judged by the
+    history alone. One with at most ``max_per_task`` items and different prices is replayed inside a task,
+    at the cost of one shuffle however many runs there are. The rest take one distributed step per run.
     """
     rule = guardrails.outliers
-    histogram = price_histogram(history.where(F.isnotnull("discount_price")))
-    offers = _offers(items.where(F.isnotnull("product_id")), history, guardrails)
-    entries = offers.unionByName(histogram, allowMissingColumns=True)
+    offers = materialize(_offers(items.where(F.isnotnull("product_id")), history, guardrails), "offers")
+    feeds_back = F.min(F.when(F.isnull("fault"), F.col("run"))) < F.max("run")
+    offered = offers.groupBy("product_id").agg(feeds_back.eqNullSafe(True).alias("replayed"))
+    histogram = price_histogram(history.where(F.isnotnull("discount_price"))).join(offered, "product_id")
+    histogram, offers = materialize(histogram, "price-counts"), lookup(offers, offered, ["product_id"])
+
+    at_once = lookup(offers.where("NOT replayed"), summarize(histogram.where("NOT replayed")), ["product_id"])
+    entries = offers.unionByName(histogram, allowMissingColumns=True).where("replayed")
     light, heavy = split_heavy_keys(entries, "product_id", max_per_task)
-
-    parts = [_replay_in_tasks(light, rule)]
+    parts = [at_once.withColumn("outlier", rule.flags(F.col("price"))), _replay_in_tasks(light, rule)]
     if heavy is not None and not heavy.where(F.isnotnull("item_id")).isEmpty():
         parts.append(_replay_in_jobs(heavy, rule))
     reason = F.coalesce("fault", F.when(F.col("outlier"), OUTLIER).otherwise(PASSED)).alias("reason")
