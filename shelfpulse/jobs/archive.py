@@ -1,16 +1,19 @@
-"""Moving old price rows from the hot table to the archive, and checking the tiers."""
+"""Moving old price rows from the hot table to the archive, freeing their space, and checking the tiers."""
 
 import logging
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import CheckFailedError
-from shelfpulse.operators.tiers import is_hot, reconcile
+from shelfpulse.functions.dates import utc_date
+from shelfpulse.operators.tiers import both_tiers, is_hot, reconcile
 from shelfpulse.schemas import PRICE_KEY, PRICES
 from shelfpulse.session import run_together
 from shelfpulse.sources.matching import split_by_batch
+from shelfpulse.sources.stored_table import StoredTable
 from shelfpulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,6 +49,60 @@ def offload(warehouse: Warehouse, cutoff: datetime) -> int:
     return sent.row_count
 
 
+class Superseded(NamedTuple):
+    """A folder that its table no longer uses."""
+
+    path: str
+    file_count: int
+    byte_count: int
+    freed: bool = False
+
+
+SUPERSEDED = "path string, file_count bigint, byte_count bigint, freed boolean"
+
+
+def superseded(*tables: StoredTable) -> list[Superseded]:
+    """The folders of purged rows, replaced versions and stopped writes."""
+    return [
+        Superseded(f"{table.path}/{folder}", *table.size_of(folder))
+        for table in tables
+        for folder in table.superseded_folders()
+    ]
+
+
+def offload_and_reclaim(warehouse: Warehouse, cutoff: datetime) -> list[Superseded]:
+    """Archive old rows and, once the archive is checked, free both tiers' superseded folders; reports them all.
+
+    Only folders that were written through this ``warehouse`` object are freed. Those of earlier runs are
+    reported as not freed, and the operator can remove them while no job is running.
+    """
+    tiers = warehouse.hot, warehouse.cold
+    offload(warehouse, cutoff)
+    run_together(warehouse.spark, *(table.create for table in tiers))
+    found = superseded(*tiers)
+    removed = {f"{table.path}/{folder}" for table in tiers for folder in table.reclaim()}
+    report = [folder._replace(freed=folder.path in removed) for folder in found]
+    freed, left = (sum(folder.byte_count for folder in report if folder.freed == state) for state in (True, False))
+    log.info("Of %d superseded folders, %d bytes were freed and %d are left", len(report), freed, left)
+    return report
+
+
+def tier_inventory(warehouse: Warehouse) -> DataFrame:
+    """Control totals per tier and date, and the ``stored_rows`` in all its files, whether in use or not."""
+
+    def on_disk(table: StoredTable) -> DataFrame:
+        unused = table.read_folders(table.superseded_folders())
+        return table.read().withColumn("in_use", F.lit(True)).union(unused.withColumn("in_use", F.lit(False)))
+
+    in_use, rows = F.col("in_use"), both_tiers(on_disk(warehouse.hot), on_disk(warehouse.cold))
+    return rows.groupBy("tier", utc_date("ts").alias("observed_date")).agg(
+        F.count_if(in_use).alias("record_count"),
+        F.count_if(in_use & ~F.col("stock_status")).alias("oos_count"),
+        F.coalesce(F.sum(F.when(in_use, F.col("discount_price"))), F.lit(0)).cast("decimal(24,2)").alias("price_sum"),
+        F.count("*").alias("stored_rows"),
+    )
+
+
 def check_tiers(history: DataFrame, hot: DataFrame, cold: DataFrame) -> tuple[bool, DataFrame]:
     """Whether the check passes, which needs a hot table with rows, and the reconciliation report."""
     passed = not hot.isEmpty()

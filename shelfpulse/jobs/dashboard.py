@@ -6,46 +6,52 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.literals import constant
 from shelfpulse.operators.areas import AreaRules, by_region
 from shelfpulse.operators.keyed import last_per_key
 from shelfpulse.operators.price_index import inflation_index, staples_index
-from shelfpulse.operators.spreads import city_spreads, is_alert
+from shelfpulse.operators.spreads import city_spreads, is_alert, last_listed
 from shelfpulse.operators.stockouts import brand_rates, zone_velocity
 from shelfpulse.operators.tiers import federate, source_label
+from shelfpulse.schemas import PRICE_KEY
 from shelfpulse.session import run_together
+from shelfpulse.sources.salvage import Tier
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.stored_table import StoredTable
 
 _SHOWN_VALUES = ("product_name", "category", "brand_name", "discount_price", "stock_status")
+NEEDED_COLUMNS = (*PRICE_KEY, *_SHOWN_VALUES)
 
 
-def _views(records: DataFrame, areas: AreaRules) -> dict[str, DataFrame]:
+def _views(records: DataFrame, areas: AreaRules, skipped: list[str]) -> dict[str, DataFrame]:
     regional, region = by_region(records), ["region"]
     tier_rows = [F.count_if(F.col("tier") == tier).alias(f"{tier}_rows") for tier in ("hot", "cold")]
+    left_out = constant(skipped, "array<string>").alias("skipped")
     return {
-        "sources": records.agg(*tier_rows).select("*", source_label()),
+        "sources": records.agg(*tier_rows).select("*", source_label(), left_out),
         "brand_stockouts": brand_rates(regional, region),
         "inflation_index": inflation_index(regional, region),
         "staples_index": staples_index(regional, region),
         "stockout_velocity": zone_velocity(regional, areas, region),
-        "regional_spreads": city_spreads(records).withColumn("is_alert", is_alert()),
+        "regional_spreads": city_spreads(last_listed(records, "city")).withColumn("is_alert", is_alert()),
     }
 
 
-def refresh(hot: DataFrame, cold: DataFrame, areas: AreaRules, cutoff: datetime, root: str) -> dict[str, DataFrame]:
+def refresh(hot: Tier, cold: Tier, areas: AreaRules, cutoff: datetime, root: str) -> dict[str, DataFrame]:
     """Store every view as a table under ``root``, and return the stored views by name.
 
-    The tiers are federated once for all views. The view ``sources`` records which tiers contributed.
+    The tiers are federated once for all views. The view ``sources`` records which tiers contributed,
+    and names the missing tiers and unreadable files that were ``skipped``.
     """
-    spark = hot.sparkSession
+    spark = hot.rows.sparkSession
 
     def store(name: str, view: DataFrame) -> DataFrame:
         table = StoredTable(spark, f"{root}/{name}", view.schema)
         table.overwrite(view)
         return table.read()
 
-    records = areas.with_city(federate(hot, cold, cutoff, _SHOWN_VALUES))
-    views = _views(materialize(records, "federated"), areas)
+    records = areas.with_city(federate(hot.rows, cold.rows, cutoff, _SHOWN_VALUES))
+    views = _views(materialize(records, "federated"), areas, [*hot.skipped, *cold.skipped])
     stored = run_together(spark, *(functools.partial(store, *named) for named in views.items()))
     return dict(zip(views, stored))
 

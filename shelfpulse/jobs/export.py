@@ -1,10 +1,13 @@
 """Delivering the customer feeds."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.errors import NoDataError
-from shelfpulse.functions.dates import utc_date
+from shelfpulse.functions.dates import observed_date, on_dates
+from shelfpulse.functions.literals import is_among
 from shelfpulse.operators.price_index import inflation_index, inflation_of_totals
 from shelfpulse.operators.records import latest_updates, merge_records
 from shelfpulse.operators.reports import daily_totals, newest_first, subscriber_rows
@@ -40,33 +43,50 @@ def undelivered_dates(warehouse: Warehouse) -> set[str]:
     return warehouse.history.changed_since(delivered.history_version if delivered else 0)
 
 
-def export_changes(warehouse: Warehouse) -> None:
-    """Bring both feeds up to date with the stored history, reading only its dates that changed.
+def export_changes(warehouse: Warehouse) -> set[str]:
+    """Bring both feeds up to date with the stored history, reading only its dates that changed; returns these.
 
-    A change can move the inflation figures of other dates too, so that feed is derived anew from the
-    daily totals. These are stored last: after a stop, the same dates still count as changed.
+    A change can move the inflation figures of other dates too. So that feed is derived anew from the daily
+    totals, and such dates are delivered as well; all other files stay as they are. The totals are stored
+    last: after a stop, the same dates still count as changed.
     """
     delivery, version = warehouse.delivery, warehouse.history.version()
     dates = undelivered_dates(warehouse)
     changed = warehouse.history.read(dates)
 
-    def deliver_inflation() -> DataFrame:
-        totals = materialize(with_other_dates(daily_totals(changed), warehouse.daily_totals.read(), dates), "totals")
-        delivery.inflation.deliver(inflation_of_totals(totals))
-        return totals
+    def deliver_inflation() -> list[str]:
+        totals = with_other_dates(daily_totals(changed), warehouse.daily_totals.read(), dates)
+        staged = warehouse.daily_totals.stage(totals.withColumn("history_version", F.lit(version)))
+        index = materialize(inflation_of_totals(warehouse.daily_totals.read_folders(staged)), "inflation")
+        due = dates | delivery.inflation.differing_dates(index)
+        delivery.inflation.deliver(index.where(is_among("observed_date", due)), due)
+        return staged
 
-    totals, _ = run_together(
+    staged_totals, _ = run_together(
         warehouse.spark, deliver_inflation, lambda: delivery.stockouts.deliver(brand_rates(changed), dates)
     )
-    warehouse.daily_totals.overwrite(totals.withColumn("history_version", F.lit(version)))
-
-
-def audit(delivery: Delivery) -> DataFrame:
-    """What a customer finds per feed and date: the folder, its rows, a control sum and its size."""
-    stockouts = delivery.stockouts.files(F.sum("oos_rate").alias("value_sum"))
-    inflation = delivery.inflation.files(F.sum("index_value").alias("value_sum"))
-    dates = stockouts.union(inflation).groupBy("feed", "observed_date", "partition_path")
-    return dates.agg(*(F.sum(name).alias(name) for name in ("row_count", "value_sum", "size_kb")))
+    warehouse.daily_totals.publish(staged_totals)
+    return dates
+
+
+def audit(delivery: Delivery, dates: Collection[str] | None = None) -> DataFrame:
+    """What a customer finds per feed on all or the given ``dates``: the folder, its rows, a control sum and size."""
+    stockouts = delivery.stockouts.files(F.sum("oos_rate").alias("value_sum"), dates=dates)
+    inflation = delivery.inflation.files(F.sum("index_value").alias("value_sum"), dates=dates)
+    folders = stockouts.union(inflation).groupBy("feed", "observed_date", "partition_path")
+    return folders.agg(*(F.sum(name).alias(name) for name in ("row_count", "value_sum", "size_kb")))
+
+
+def daily_digest(delivery: Delivery) -> DataFrame:
+    """For each date in either feed, the totals of its stockout rows beside its inflation row."""
+    stockouts = delivery.stockouts.read().groupBy("observed_date")
+    totals = stockouts.agg(
+        F.count("*").alias("brand_rows"),
+        F.sum("total_products").alias("total_products"),
+        F.sum("oos_products").alias("oos_products"),
+        F.sum("oos_rate").alias("oos_rate_sum"),
+    )
+    return totals.join(delivery.inflation.read(), "observed_date", "full").fillna(0, totals.columns)
 
 
 def refresh_stockouts(history: DataFrame, updates: DataFrame, feed: Feed) -> list[str]:
@@ -74,14 +94,12 @@ def refresh_stockouts(history: DataFrame, updates: DataFrame, feed: Feed) -> lis
 
     The outcome is the same whether or not the updates were already merged into the history.
     """
-    day = utc_date("observed_at")
-    dates = sorted(value for (value,) in updates.select(day).distinct().collect())
+    dates = sorted(day for (day,) in updates.select(observed_date().cast("string")).distinct().collect())
     needed = [*RECORD_KEY, "brand_name", "stock_status"]
     winners = latest_updates(updates.select("update_id", *needed))
-    merged = merge_records(history.where(day.isin(dates)).select(*needed), winners)
-    refreshed = [value.isoformat() for value in dates]
-    feed.deliver(brand_rates(merged), refreshed)
-    return refreshed
+    merged = merge_records(history.where(on_dates("observed_at", dates)).select(*needed), winners)
+    feed.deliver(brand_rates(merged), dates)
+    return dates
 
 
 def publish_subscriber_feed(history: DataFrame, path: str) -> DataFrame:

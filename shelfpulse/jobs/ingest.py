@@ -1,9 +1,11 @@
 """Loading scans into the warehouse: the nightly run over raw responses, and loads of parsed items.
 
-A load has an id, such as its scheduled date. Its verdicts are stored under that id before anything is
-merged, and a restart takes them up again. So a load is never judged against its own rows.
+A load has an id, such as its scheduled date. Its price baselines and its verdicts are stored under that id
+before anything is merged. A restart takes them up again and judges only what has landed since, by the
+same baselines. So a load is never judged against its own rows.
 """
 
+import functools
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,8 +18,8 @@ from pyspark.sql.types import StructType
 from shelfpulse.errors import NoDataError
 from shelfpulse.jobs import export, storage
 from shelfpulse.operators.baselines import price_baselines
-from shelfpulse.operators.guardrails import PASSED, Guardrails, passed
-from shelfpulse.operators.records import accepted_records, judge_against, resolved_products
+from shelfpulse.operators.guardrails import FIGURES, OUTLIER, PASSED, Guardrails, passed
+from shelfpulse.operators.records import accepted_records, resolved_products
 from shelfpulse.operators.reports import platform_totals
 from shelfpulse.operators.tickers import TickerRules, resolve_scanned
 from shelfpulse.session import run_together
@@ -33,7 +35,7 @@ ITEM_KEY = ["item_id"]
 
 @dataclass(frozen=True)
 class RunReport:
-    """The state after a nightly run: one summary row per platform, and the rows delivered per feed."""
+    """The state after a nightly run: one summary row per platform, and each feed's rows on changed dates."""
 
     platforms: list[Row]
     delivered_rows: dict[str, int]
@@ -49,23 +51,46 @@ class RunReport:
         return sum(self.platform_rows.values())
 
 
-def _stored_verdicts(warehouse: Warehouse, name: str, columns: StructType, judge: Callable[[], DataFrame]) -> DataFrame:
-    """The verdicts stored under a name; ``judge`` computes them unless an earlier attempt did.
-
-    An attempt in which nothing passed has merged nothing, so its input, which may have grown, is judged anew.
-    """
-    table = StoredTable(warehouse.spark, f"{warehouse.root}/loads/{name}", columns)
-    if table.read().where(passed()).isEmpty():
-        table.overwrite(judge())
-    return table.read()
+def _stored_verdicts(
+    folder: str,
+    columns: StructType,
+    arrivals: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    history: DataFrame,
+    guardrails: Guardrails,
+) -> DataFrame:
+    """The verdicts on what ``prepare`` makes of the arrivals, whose id is the first of the ``columns``."""
+    spark, statistics = arrivals.sparkSession, price_baselines(history)
+    baselines = StoredTable(spark, f"{folder}-baselines", statistics.schema, seed=statistics)
+    verdicts = StoredTable(spark, folder, columns)
+    unjudged = arrivals.join(verdicts.read(), columns.names[0], "left_anti")
+    rows, _ = run_together(spark, lambda: prepare(unjudged), baselines.create)
+    verdicts.append(guardrails.judge(rows, baselines.read()))
+    return verdicts.read()
 
 
 def quarantine(table: StoredTable, judged: DataFrame, key: list[str]) -> None:
-    """Append the rejected rows with their reason and the time, each once however often it comes."""
+    """Append the rejected rows with their reason, figures and the time, each once however often it comes."""
     rejected = judged.where(~passed()).distinct()
     table.insert_missing(rejected.withColumn("quarantined_at", F.current_timestamp()), key)
 
 
+def rejection_log(warehouse: Warehouse) -> DataFrame:
+    """The records that nightly runs rejected, each with its price and, for an outlier, the baseline of that night."""
+    price, *baseline = FIGURES
+    return warehouse.rejected_products.read().select(
+        *PRODUCT_KEY,
+        F.col("run_ts").alias("observed_at"),
+        "platform_name",
+        "store_id",
+        "product_name",
+        "reason",
+        price,
+        *(F.when(F.col("reason") == OUTLIER, F.col(name)).alias(name) for name in baseline),
+        "quarantined_at",
+    )
+
+
 def _load(warehouse: Warehouse, judged: DataFrame, rejects: StoredTable, key: list[str], load_id: str) -> None:
     """Quarantine the rejected rows and merge the others. The key's first column is their order of arrival."""
 
@@ -89,28 +114,30 @@ def run_daily(
     """Turn landed responses into validated records, merge them, deliver the feeds and report.
 
     The outlier baselines read two columns of the history from the date of ``baselines_since`` on, by
-    default all of it. The other steps read only its changed dates.
+    default all of it. The other steps read only its changed dates. A table that is not stored yet is
+    created by the merge itself, so that its first rows are written once.
     """
     spark = warehouse.spark
+    if warehouse.history.exists():
+        storage.upgrade_history(warehouse, export.undelivered_dates(warehouse))
     history = warehouse.history.read_since(baselines_since) if baselines_since else warehouse.history.read()
 
-    def judge() -> DataFrame:
-        rows = judge_against(history, lambda: resolved_products(payloads, tickers), guardrails)
-        return rows.where(F.isnotnull("position"))
+    def products_of(unjudged: DataFrame) -> DataFrame:
+        return resolved_products(unjudged, tickers).where(F.isnotnull("position"))
 
-    *_, judged = run_together(
-        spark,
-        lambda: storage.upgrade_history(warehouse, export.undelivered_dates(warehouse)),
-        warehouse.hot.create,
-        lambda: _stored_verdicts(warehouse, f"{load_id}/products", JUDGED_PRODUCTS, judge),
-    )
-    _load(warehouse, judged, warehouse.rejected_products, PRODUCT_KEY, load_id)
+    folder = f"{warehouse.root}/loads/{load_id}/products"
+    judged = _stored_verdicts(folder, JUDGED_PRODUCTS, payloads, products_of, history, guardrails)
+    try:
+        _load(warehouse, judged, warehouse.rejected_products, PRODUCT_KEY, load_id)
+    except NoDataError:
+        run_together(spark, warehouse.history.create, warehouse.hot.create)
+        raise
 
-    export.export_changes(warehouse)
+    changed_dates = export.export_changes(warehouse)
     platforms, delivered = run_together(
         spark,
         platform_totals(warehouse.daily_totals.read()).collect,
-        export.audit(warehouse.delivery).groupBy("feed").sum("row_count").collect,
+        export.audit(warehouse.delivery, changed_dates).groupBy("feed").sum("row_count").collect,
     )
     report = RunReport(sorted(platforms), dict(delivered))
     log.info("Load %s: %d rows in the history, delivered %s", load_id, report.total_rows, report.delivered_rows)
@@ -127,12 +154,16 @@ def load_items(
     guardrails: Guardrails = Guardrails(),
 ) -> None:
     """Resolve, validate and merge items that are already parsed."""
+    folder, history = f"{warehouse.root}/loads/{load_id}/items", warehouse.history.read()
+    resolve = functools.partial(resolve_scanned, tickers=tickers)
+    judged = _stored_verdicts(folder, JUDGED_ITEMS, items, resolve, history, guardrails)
+    _load(warehouse, judged, warehouse.rejected_items, ITEM_KEY, load_id)
 
-    def judge() -> DataFrame:
-        return judge_against(warehouse.history.read(), lambda: resolve_scanned(items, tickers), guardrails)
 
-    judged = _stored_verdicts(warehouse, f"{load_id}/items", JUDGED_ITEMS, judge)
-    _load(warehouse, judged, warehouse.rejected_items, ITEM_KEY, load_id)
+def load_updates(warehouse: Warehouse, updates: DataFrame, load_id: str) -> set[str]:
+    """Merge validated records and corrections, bring both feeds up to date, and return the changed dates."""
+    storage.load_records(warehouse, storage.winning_updates(updates), load_id)
+    return export.export_changes(warehouse)
 
 
 def with_load_action(history: DataFrame, load_id: str) -> DataFrame:
@@ -144,16 +175,19 @@ def with_load_action(history: DataFrame, load_id: str) -> DataFrame:
 def sort_items(
     warehouse: Warehouse, items: DataFrame, load_id: str, guardrails: Guardrails = Guardrails()
 ) -> DataFrame:
-    """Put each item, unchanged, into the accepted set or the quarantine; return both with their reasons."""
-
-    def judge() -> DataFrame:
-        return guardrails.judge(items, price_baselines(warehouse.history.read()))
+    """Put each item, unchanged, into the accepted set or the quarantine; return both with their reasons.
 
-    judged = _stored_verdicts(warehouse, f"{load_id}/unresolved-items", JUDGED_ITEMS, judge)
+    An item that either set holds already stays there, whatever its verdict would be now.
+    """
+    folder, history = f"{warehouse.root}/loads/{load_id}/unresolved-items", warehouse.history.read()
+    unsorted = _stored_verdicts(folder, JUDGED_ITEMS, items, lambda rows: rows, history, guardrails)
+    dates = warehouse.accepted_items.partitions_of(unsorted)
+    for table in (warehouse.accepted_items, warehouse.rejected_items):
+        unsorted = unsorted.join(table.read(dates), ITEM_KEY, "left_anti")
     run_together(
         warehouse.spark,
-        lambda: warehouse.accepted_items.insert_missing(judged.where(passed()).distinct(), ITEM_KEY),
-        lambda: quarantine(warehouse.rejected_items, judged, ITEM_KEY),
+        lambda: warehouse.accepted_items.append(unsorted.where(passed()).distinct()),
+        lambda: quarantine(warehouse.rejected_items, unsorted, ITEM_KEY),
     )
     accepted = warehouse.accepted_items.read().withColumn("reason", F.lit(PASSED))
     return accepted.unionByName(warehouse.rejected_items.read(), allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """Keeping the history and the hot price table: set-up, merges, repairs and layout."""
 
+import operator
 from collections.abc import Collection
 from datetime import datetime, timedelta
 
@@ -48,6 +49,30 @@ def backfill(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     return added
 
 
+def look_up_prices(
+    warehouse: Warehouse,
+    since: datetime | None = None,
+    before: datetime | None = None,
+    store_id: str | None = None,
+    ticker: str | None = None,
+) -> DataFrame:
+    """The hot rows that meet every condition that is given. Text compares exactly.
+
+    Only the folders of the dates in the span are opened. Their files are sorted by store and ticker, so
+    Parquet's statistics skip the row groups and pages without a match.
+    """
+    rows = warehouse.hot.read_since(since, before)
+    for column, compare, value in (
+        ("ts", operator.ge, since),
+        ("ts", operator.lt, before),
+        ("store_id", operator.eq, store_id),
+        ("parent_ticker", operator.eq, ticker),
+    ):
+        if value is not None:
+            rows = rows.where(compare(F.col(column), value))
+    return rows
+
+
 def merge_into_history(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
     """Insert records, one per key, or replace the stored rows of their keys. Only their dates are rewritten.
 
@@ -63,6 +88,8 @@ def merge_into_history(warehouse: Warehouse, records: DataFrame, load_id: str) -
         "ts": F.coalesce("before.ts", "observed_at"),
         "price_index_value": F.col("before.price_index_value"),
         "daily_drift_velocity": F.col("before.daily_drift_velocity"),
+        "payload_id": F.coalesce("payload_id", "before.payload_id"),
+        "last_update_id": F.coalesce("last_update_id", "before.last_update_id"),
         "load_id": F.lit(load_id),
         "load_action": action,
     }

@@ -17,6 +17,8 @@ OUTLIER = "Z-Score outlier violation"
 MANDATORY = ("product_name", "store_id", "discount_price", "parent_ticker")
 NOT_BLANK = ("product_name", "store_id", "parent_ticker")
 
+FIGURES = ("price", "median_price", "std_price", "z_score")
+
 
 @dataclass(frozen=True)
 class Guardrails:
@@ -39,19 +41,17 @@ class Guardrails:
         return F.coalesce(*(F.when(broken, reason) for reason, broken in checks.items()))
 
     def judge(self, products: DataFrame, baselines: DataFrame) -> DataFrame:
-        """Add ``reason``: the first rule that a row with text prices breaks, or 'Passed'."""
-        return self._with_figures(products, baselines).select(*products.columns, "reason")
-
-    def rejections(self, products: DataFrame, baselines: DataFrame) -> DataFrame:
-        """The rejected rows with their ``reason``, their product's baseline and, where it has one, a z-score."""
-        figures = [median_price(), std_price(), z_score(F.col("tested_price"))]
-        return self._with_figures(products, baselines).where(~passed()).select(*products.columns, "reason", *figures)
+        """Add ``reason``, the first rule that a row with text prices breaks or 'Passed', and the ``FIGURES``.
 
-    def _with_figures(self, products: DataFrame, baselines: DataFrame) -> DataFrame:
-        price = F.col("tested_price")
-        priced = products.withColumn("tested_price", parse_number("discount_price"))
+        They are the sale price as it was read and, as far as the product has a baseline, its median, its
+        deviation and the price's z-score. Only rejected rows get them.
+        """
+        price = F.col("price")
         reason = F.coalesce(self.fault(price), F.when(self.outliers.flags(price), OUTLIER), F.lit(PASSED))
-        return lookup(priced, baselines, ["product_id"]).withColumn("reason", reason)
+        priced = products.withColumn("price", parse_number("discount_price"))
+        judged = lookup(priced, baselines, ["product_id"]).withColumn("reason", reason)
+        figures = zip(FIGURES, (price, median_price(), std_price(), z_score(price)))
+        return judged.select(*products.columns, "reason", *(F.when(~passed(), f).alias(name) for name, f in figures))
 
 
 def passed() -> Column:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.operators.areas import AreaRules
 from shelfpulse.operators.tickers import TickerRules
 from shelfpulse.operators.tiers import VALUES, federate, hot_cutoff
+from shelfpulse.schemas import PRICE_KEY
+from shelfpulse.sources.salvage import read_tiers
 from shelfpulse.sources.scratch import new_folder
-from shelfpulse.sources.tables import read_table, read_tiers
+from shelfpulse.sources.tables import read_table
 from shelfpulse.sources.warehouse import Warehouse
 
 # The default "now" of queries that depend on one. The clock is never read, so results can be reproduced.
@@ -41,7 +43,8 @@ def history_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_federated(spark: SparkSession, data_dir: str, now: datetime, values: Sequence[str] = VALUES) -> DataFrame:
     """Both price tiers as one table of records, with their key and the given ``values``."""
-    return federate(*read_tiers(spark, data_dir), hot_cutoff(now), values)
+    hot, cold = read_tiers(spark, data_dir, [*PRICE_KEY, *values])
+    return federate(hot.rows, cold.rows, hot_cutoff(now), values)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:

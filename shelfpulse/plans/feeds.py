@@ -5,13 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.functions.literals import is_among
-from shelfpulse.jobs import dashboard, export
+from shelfpulse.jobs import dashboard, export, ingest
 from shelfpulse.operators.stockouts import brand_rates
 from shelfpulse.operators.tiers import hot_cutoff
-from shelfpulse.plans.common import NOW, read_areas, read_history
+from shelfpulse.plans.common import LOAD_ID, NOW, read_areas, read_history, trial_warehouse
 from shelfpulse.sources.feeds import Delivery
+from shelfpulse.sources.salvage import read_tiers
 from shelfpulse.sources.scratch import new_folder
-from shelfpulse.sources.tables import read_tables, read_tiers
+from shelfpulse.sources.tables import read_table, read_tables
 
 
 def signal_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,15 @@ def feed_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read().withColumn("refreshed", is_among("observed_date", refreshed))
 
 
+def nightly_incremental_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver both feeds, merge the updates and refresh the feeds from the changed dates; gives each date's totals."""
+    warehouse = trial_warehouse(spark, data_dir, "catalog_history")
+    warehouse.history.create()
+    export.export_changes(warehouse)
+    updated = ingest.load_updates(warehouse, read_table(spark, data_dir, "catalog_updates"), LOAD_ID)
+    return export.daily_digest(warehouse.delivery).withColumn("has_updates", is_among("observed_date", updated))
+
+
 def alpha_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the latest 100 records with their day's staples index and drift as JSON; gives them."""
     return export.publish_subscriber_feed(read_history(spark, data_dir), new_folder(spark, "subscriber-feed"))
@@ -37,6 +47,6 @@ def alpha_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Store every analyst view for all cities and for each city; gives the headline figures."""
-    hot, cold = read_tiers(spark, data_dir)
+    hot, cold = read_tiers(spark, data_dir, dashboard.NEEDED_COLUMNS)
     areas, root = read_areas(spark, data_dir), new_folder(spark, "dashboard")
     return dashboard.headlines(dashboard.refresh(hot, cold, areas, hot_cutoff(now), root))

@@ -21,6 +21,22 @@ FEED_INCREMENTAL_REFRESH = f"""
     FROM {brand_rates(MERGED_HISTORY)} AS rates
 """
 
+NIGHTLY_INCREMENTAL_EXPORT = f"""
+    WITH brands AS (
+        SELECT observed_date, count(*) AS brand_rows, sum(total_products)::BIGINT AS total_products,
+            sum(oos_products)::BIGINT AS oos_products, sum(oos_rate) AS oos_rate_sum
+        FROM {brand_rates(MERGED_HISTORY)} GROUP BY observed_date
+    ), dates AS (
+        SELECT observed_date AS day, * EXCLUDE (observed_date)
+        FROM brands FULL JOIN {basket_index(f"(SELECT *, 0 AS grp FROM {MERGED_HISTORY})")} USING (observed_date)
+    )
+    SELECT day::VARCHAR AS observed_date, coalesce(brand_rows, 0) AS brand_rows,
+        coalesce(total_products, 0) AS total_products, coalesce(oos_products, 0) AS oos_products,
+        coalesce(oos_rate_sum, 0) AS oos_rate_sum, dairy_avg_price, produce_avg_price, staples_avg_price, index_value,
+        drift_dod AS inflation_dod, day IN (SELECT {DAY} FROM catalog_updates) AS has_updates
+    FROM dates
+"""
+
 ALPHA_FEED = f"""
     SELECT ts, {RECORD_KEY}, category,
         TRY_CAST(index_value::VARCHAR AS DECIMAL(10, 2)) AS price_index_value,

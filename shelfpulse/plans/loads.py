@@ -23,6 +23,13 @@ def daily_ingest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.history.read().select(*RECORD.names)
 
 
+def ingest_quarantine_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly run; gives the rejections that it stored, with the figures by which they were judged."""
+    warehouse = trial_warehouse(spark, data_dir, "catalog_history", "hot_prices")
+    _run_daily(warehouse, data_dir)
+    return ingest.rejection_log(warehouse)
+
+
 def scheduled_run_heartbeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run with retries; gives the heartbeat that it left, one row per platform."""
     warehouse = trial_warehouse(spark, data_dir, "catalog_history", "hot_prices")

@@ -22,6 +22,18 @@ PARSED_ITEMS_LOAD = f"""
 # With the payloads' products as the parsed items, these are the results of the nightly run and its stream.
 LOADED_HISTORY = f"SELECT {RECORD} FROM ({PARSED_ITEMS_LOAD})"
 LOADED_RECORDS = f"{LOADED_HISTORY} WHERE load_action <> 'kept'"
+LOAD_REJECTIONS = f"""
+    WITH usual AS (
+        SELECT product_id, 'Z-Score outlier violation' AS reason,
+            median(discount_price::DOUBLE) AS median_price, stddev_pop(discount_price) AS std_price
+        FROM catalog_history GROUP BY product_id
+    ), rejected AS (
+        SELECT item_id, product_id, run_ts AS observed_at, platform_name, store_id, product_name, reason,
+            TRY_CAST({number_text("discount_price")} AS DOUBLE) AS price
+        FROM ({LOAD_VERDICTS}) WHERE reason <> 'Passed'
+    )
+    SELECT *, abs(price - median_price) / std_price AS z_score FROM rejected LEFT JOIN usual USING (product_id, reason)
+"""
 
 PLATFORM_SUMMARY = """
     SELECT platform_name, count(*) AS total_records, count(*) FILTER (stock_status) AS in_stock_count,

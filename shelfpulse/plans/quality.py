@@ -25,10 +25,10 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rejected item with its reason, its price as sent and its product's usual price, for triage."""
-    items, history = read_tables(spark, data_dir, "parsed_items", "catalog_history")
-    rejected = Guardrails().rejections(items, baselines.price_baselines(history))
+    warehouse = trial_warehouse(spark, data_dir, "catalog_history")
+    sort_items(warehouse, read_table(spark, data_dir, "parsed_items"), LOAD_ID)
     described = ["item_id", "run_ts", "product_id", "product_name", "discount_price"]
-    return rejected.select(*described, "reason", "median_price", "std_price", "z_score").distinct()
+    return warehouse.rejected_items.read().select(*described, "reason", "median_price", "std_price", "z_score")
 
 
 def guardrail_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Keeping the history, the hot price table and the cold archive."""
 
-from datetime import datetime
+import functools
+import warnings
+from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfpulse.jobs import archive, storage
 from shelfpulse.operators import tiers
@@ -12,6 +16,13 @@ from shelfpulse.schemas import HISTORY, RECORD
 from shelfpulse.sources.scratch import new_folder
 from shelfpulse.sources.tables import existing_tables, read_table, read_tables
 
+_SINGLE_LOOKUPS = {
+    "dates": {"since": datetime(2026, 2, 20, tzinfo=UTC), "before": datetime(2026, 2, 22, tzinfo=UTC)},
+    "store": {"store_id": "tarrop_VLM_KET"},
+    "ticker": {"ticker": "TARROPHLD"},
+}
+LOOKUPS = {**_SINGLE_LOOKUPS, "combined": functools.reduce(dict.__or__, _SINGLE_LOOKUPS.values())}
+
 
 def storage_initialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the stored tables and back-fill the hot one from the history; gives the hot table."""
@@ -60,6 +71,25 @@ def cold_archive_offload(spark: SparkSession, data_dir: str, now: datetime = NOW
     return tiers.both_tiers(warehouse.hot.read(), warehouse.cold.read())
 
 
+def storage_reclaim(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Sync the updates, archive old rows and free the space of what they replaced; gives each tier's daily totals."""
+    warehouse = trial_warehouse(spark, data_dir, "hot_prices", "cold_prices")
+    storage.sync_hot(warehouse, storage.winning_updates(read_table(spark, data_dir, "catalog_updates")))
+    archive.offload_and_reclaim(warehouse, tiers.hot_cutoff(now))
+    return archive.tier_inventory(warehouse)
+
+
+def hot_price_lookup(spark: SparkSession, data_dir: str, lookups: Mapping[str, Mapping] = LOOKUPS) -> DataFrame:
+    """Store the hot prices once and look them up by dates, by store, by ticker and by all three."""
+    warehouse = trial_warehouse(spark, data_dir, "hot_prices")
+    warehouse.hot.create()
+    answers = (
+        storage.look_up_prices(warehouse, **conditions).select(F.lit(name).alias("lookup"), "*")
+        for name, conditions in lookups.items()
+    )
+    return functools.reduce(DataFrame.union, answers)
+
+
 def history_compaction(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Store the history by week, compressing weeks older than 14 days; gives each week's totals."""
     return storage.compact_history(read_history(spark, data_dir), new_folder(spark, "weekly-history"), now)
@@ -78,5 +108,7 @@ def federate_sources(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 def tier_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and platform, the hot rows that are stale or orphaned and the records in neither tier."""
-    _, report = archive.check_tiers(*read_tables(spark, data_dir, "catalog_history", "hot_prices", "cold_prices"))
+    passed, report = archive.check_tiers(*read_tables(spark, data_dir, "catalog_history", "hot_prices", "cold_prices"))
+    if not passed:
+        warnings.warn("Tier check failed: the hot price table is empty", RuntimeWarning, stacklevel=2)
     return report

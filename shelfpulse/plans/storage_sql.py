@@ -48,6 +48,26 @@ COLD_ARCHIVE_OFFLOAD = f"""
     UNION ALL SELECT DISTINCT 'cold', * FROM cold_prices ANTI JOIN moved USING ({PRICE_KEY})
 """
 
+STORAGE_RECLAIM = f"""
+    WITH synced AS ({PRICES_SYNC}), moved AS (SELECT * FROM synced WHERE ts < {HOT_CUTOFF}), tiers AS (
+        SELECT if(ts < {HOT_CUTOFF}, 'cold', 'hot') AS tier, * FROM synced
+        UNION ALL SELECT DISTINCT 'cold', * FROM cold_prices ANTI JOIN moved USING ({PRICE_KEY})
+    )
+    SELECT tier, {utc_date("ts")} AS observed_date, count(*) AS record_count,
+        count(*) FILTER (NOT stock_status) AS oos_count,
+        CAST(coalesce(sum(discount_price), 0) AS DECIMAL(24, 2)) AS price_sum, count(*) AS stored_rows
+    FROM tiers GROUP BY tier, observed_date
+"""
+
+HOT_PRICE_LOOKUP = f"""
+    WITH dates AS (FROM hot_prices WHERE {utc_date("ts")} IN ('2026-02-20', '2026-02-21')),
+    store AS (FROM hot_prices WHERE store_id = 'tarrop_VLM_KET'),
+    ticker AS (FROM hot_prices WHERE parent_ticker = 'TARROPHLD')
+    SELECT 'dates' AS lookup, * FROM dates UNION ALL SELECT 'store', * FROM store
+    UNION ALL SELECT 'ticker', * FROM ticker
+    UNION ALL SELECT 'combined', * FROM (FROM dates INTERSECT FROM store INTERSECT FROM ticker)
+"""
+
 HISTORY_COMPACTION = f"""
     SELECT week_start, week_start + 7 <= DATE '2026-03-01' - 14 AS aged, count(*) AS record_count,
         count(*) FILTER (NOT stock_status) AS oos_count,

@@ -3,11 +3,15 @@
 import logging
 from collections.abc import Collection
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfpulse.schemas import BRAND_STOCKOUT_FEED, INFLATION_FEED, TEXT, conform, schema
+from shelfpulse.functions.literals import is_among
+from shelfpulse.schemas import BRAND_STOCKOUT_FEED, INFLATION_FEED, TEXT, conform, no_rows, schema
 from shelfpulse.sources.files import Files
 from shelfpulse.sources.scratch import materialize
 
@@ -17,12 +21,15 @@ _LEVELS = ("year", "month", "day")
 _FOLDER = "/".join(f"{level}=%s" for level in _LEVELS)
 
 
+def _dates_of(rows: DataFrame) -> set[str]:
+    return {day for (day,) in rows.select("observed_date").distinct().collect()}
+
+
 class Feed:
     """One feed, delivered under ``<root>/<name>``.
 
-    A date's files are only ever replaced by newer ones. In the rare case that corrections leave a
-    delivered date without any rows, the date is listed in the feed's ``_withdrawn.json`` and is no
-    longer read. Taking its folder away from customers is left to the operator.
+    A date's files are only ever replaced. In the rare case that corrections leave a delivered date
+    without any rows, its files are written again without rows, so any Parquet reader finds none.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, columns: StructType) -> None:
@@ -31,44 +38,45 @@ class Feed:
         self._spark = spark
         self._columns = columns
         self._files = Files(spark)
-        self._withdrawn_path = f"{self.path}/_withdrawn.json"
 
     def dates(self) -> list[str]:
-        """The delivered dates that still stand, as YYYY-MM-DD."""
-        found = [()]
-        for level in _LEVELS:
-            found = [(*at, name) for at in found for name in self._files.names("/".join((self.path, *at)), level)]
-        return sorted({"-".join(name.partition("=")[2] for name in folders) for folders in found} - self.withdrawn())
-
-    def withdrawn(self) -> set[str]:
-        """The dates that were delivered once and have no rows any more."""
-        return set(self._files.read_json(self._withdrawn_path)) if self._files.exists(self._withdrawn_path) else set()
+        """The dates that have rows, as YYYY-MM-DD."""
+        return sorted(_dates_of(self.read()))
+
+    def differing_dates(self, rows: DataFrame) -> set[str]:
+        """The dates on which the delivery is not what ``rows``, the whole feed, says."""
+        rows = conform(rows, self._columns)
+        if not (folders := self._folders()):
+            return _dates_of(rows)
+        delivered = self._scan(ignoreCorruptFiles=True).select(*rows.columns)
+        differing = rows.exceptAll(delivered).union(delivered.exceptAll(rows))
+        return _dates_of(differing) | (folders.keys() - _dates_of(rows))
 
     def deliver(self, rows: DataFrame, dates: Collection[str] | None = None) -> None:
         """Deliver rows in place of the earlier files of their dates.
 
         ``rows`` is the whole feed, or all of it for the given ``dates``; other dates are not touched.
         """
-        rows, withdrawn = conform(rows, self._columns), self.withdrawn()
-        outdated = withdrawn | {day for day in self.dates() if dates is None or day in dates}
-        if outdated:
+        rows, folders = conform(rows, self._columns), self._folders()
+        emptied = {day for day in folders if dates is None or day in dates}
+        if emptied:
             rows = materialize(rows, self.name)
-            outdated -= {day for (day,) in rows.select("observed_date").distinct().collect()}
+            emptied -= _dates_of(rows)
 
         levels = {level: F.split("observed_date", "-")[position] for position, level in enumerate(_LEVELS)}
         writer = rows.withColumns(levels).hint("rebalance", *_LEVELS).write.partitionBy(*_LEVELS)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        if outdated != withdrawn:
-            log.warning("Withdrawn dates of feed %s: %s", self.name, sorted(outdated))
-            self._files.write_json(self._withdrawn_path, sorted(outdated))
+        for day in sorted(emptied):
+            self._write_without_rows(folders[day])
 
     def read(self) -> DataFrame:
         """The delivered rows."""
         return self._scan().select(*self._columns.names)
 
-    def files(self, *measures: Column) -> DataFrame:
-        """Each data file that holds rows, with its date, folder, size, row count and any ``measures``."""
-        files = self._scan().groupBy(
+    def files(self, *measures: Column, dates: Collection[str] | None = None) -> DataFrame:
+        """Each file with rows, of all or the given ``dates``: its date, folder, size, rows and any ``measures``."""
+        scan = self._scan() if dates is None else self._scan().where(is_among(F.concat_ws("-", *_LEVELS), dates))
+        files = scan.groupBy(
             F.lit(self.name).alias("feed"),
             "observed_date",
             F.format_string(_FOLDER, *_LEVELS).alias("partition_path"),
@@ -77,10 +85,27 @@ class Feed:
         )
         return files.agg(F.count("*").alias("row_count"), *measures)
 
-    def _scan(self) -> DataFrame:
+    def _folders(self) -> dict[str, str]:
+        """The folder of each date that was ever delivered."""
+        found = [()]
+        for level in _LEVELS:
+            found = [(*at, name) for at in found for name in self._files.names("/".join((self.path, *at)), level)]
+        return {"-".join(name.partition("=")[2] for name in at): "/".join((self.path, *at)) for at in found}
+
+    def _write_without_rows(self, folder: str) -> None:
+        sink = pa.BufferOutputStream()
+        pq.ParquetWriter(sink, to_arrow_schema(self._columns), store_schema=False).close()
+        blank = sink.getvalue().to_pybytes()
+        for name in self._files.names(folder, "part-"):
+            if self._files.size(f"{folder}/{name}")[1] != len(blank):
+                log.warning("Feed %s has no rows any more in %s", self.name, folder)
+                self._files.write_bytes(f"{folder}/{name}", blank)
+
+    def _scan(self, **options: bool) -> DataFrame:
         with_folders = schema(self._columns, **dict.fromkeys(_LEVELS, TEXT))
-        delivered = self._spark.read.schema(with_folders).parquet(self.path)
-        return delivered.where(~F.col("observed_date").isin(self.withdrawn()))
+        if not self._files.exists(self.path):
+            return no_rows(self._spark, with_folders)
+        return self._spark.read.schema(with_folders).options(**options).parquet(self.path)
 
 
 class Delivery:

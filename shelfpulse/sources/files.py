@@ -31,6 +31,12 @@ class Files:
         entries = system.listStatus(located) if system.exists(located) else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def size(self, path: str) -> tuple[int, int]:
+        """The number of files at or below a path, and their bytes."""
+        system, located = self.locate(path)
+        summary = system.getContentSummary(located)
+        return summary.getFileCount(), summary.getLength()
+
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
         system, located = self.locate(path)
@@ -40,15 +46,19 @@ class Files:
         finally:
             stream.close()
 
-    def write_json(self, path: str, content: Any) -> None:
-        """Write a small JSON file on one line."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file."""
         system, located = self.locate(path)
         stream = system.create(located)
         try:
-            stream.write(json.dumps(content).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, path: str, content: Any) -> None:
+        """Write a small JSON file on one line."""
+        self.write_bytes(path, json.dumps(content).encode() + b"\n")
+
     def publish_json(self, path: str, content: Any) -> None:
         """Create a JSON file that appears whole or not at all; fail if the name is taken."""
         draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")

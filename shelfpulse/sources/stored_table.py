@@ -8,13 +8,14 @@ folders that make up the table::
     <table>/versions/v000000007.json
 
 Until that file appears readers see the old table, and a DataFrame keeps seeing the version from
-which it was read. Nothing is ever deleted. A table expects one writer at a time.
+which it was read. No write deletes anything. A table expects one writer at a time.
 """
 
 import bisect
+import itertools
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
-from datetime import UTC, datetime
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,8 @@ from shelfpulse.sources.files import Files
 from shelfpulse.sources.matching import split_by_batch
 
 PARTITION_COLUMN = "part"
-
-
-def hash_partitions(columns: Iterable[str], count: int) -> Column:
-    """Partitioning for a table whose key holds no date."""
-    return F.pmod(F.xxhash64(*columns), F.lit(count))
+# A partition with this many folders has its smallest folded into the next append.
+FOLD_FROM = 8
 
 
 def _partition_of(folder: str) -> str:
@@ -41,7 +39,8 @@ class StoredTable:
     """A table at ``path``, split by the date or number that ``partition`` gives for each row.
 
     ``seed`` is what the table holds before its first write. That write copies the seed along with
-    the change, in the same pass; from then on the seed is ignored.
+    the change, in the same pass; from then on the seed is ignored. Files are sorted by the columns of
+    ``order``, so that a filter on those can skip row groups and pages.
     """
 
     def __init__(
@@ -52,6 +51,7 @@ class StoredTable:
         partition: Column | None = None,
         seed: DataFrame | None = None,
         compression: str = "snappy",
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
@@ -60,7 +60,9 @@ class StoredTable:
         self._is_partitioned = partition is not None
         self._seed = None if seed is None else conform(seed, schema)
         self._compression = compression
+        self._order = order
         self._files = Files(spark)
+        self._own_folders: set[str] = set()
 
     def version(self) -> int:
         """The number of commits so far. It is searched for, as a stream makes too many to list each time."""
@@ -90,17 +92,35 @@ class StoredTable:
         writes = self._files.names(f"{self.path}/data")
         return sorted({folder for write in writes for folder in self._folders_of(write)} - set(self.folders()))
 
+    def size_of(self, folder: str) -> tuple[int, int]:
+        """The number of files in one of the table's folders, and their bytes."""
+        return self._files.size(f"{self.path}/{folder}")
+
+    def reclaim(self) -> list[str]:
+        """Remove the folders that this very object wrote and that are superseded by now, and return them.
+
+        Folders of earlier runs stay, for the operator to remove. DataFrames read from the removed
+        folders are no longer usable.
+        """
+        unused = sorted(self._own_folders - set(self.folders()))
+        for folder in unused:
+            system, own_folder = self._files.locate(f"{self.path}/{folder}")
+            system.delete(own_folder, True)
+            self._own_folders.remove(folder)
+        return unused
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only of the given ones."""
         return self._read(*self._latest(), partitions)
 
-    def read_since(self, moment: datetime) -> DataFrame:
-        """Of a table partitioned by UTC date, the rows from the date of ``moment`` on."""
+    def read_since(self, moment: datetime | None, before: datetime | None = None) -> DataFrame:
+        """Of a table partitioned by UTC date, the whole dates that reach into a span of time with optional ends."""
         version, folders = self._latest()
-        day = moment.astimezone(UTC).date()
+        first = moment.astimezone(UTC).date() if moment else datetime.min.date()
+        last = (before.astimezone(UTC) - timedelta.resolution).date() if before else datetime.max.date()
         if self._is_seed(version):
-            return self._seed.where(self._partition >= day)
-        return self.read_folders([folder for folder in folders if _partition_of(folder) >= day.isoformat()])
+            return self._seed.where(self._partition.between(first.isoformat(), last.isoformat()))
+        return self.read_folders([f for f in folders if first.isoformat() <= _partition_of(f) <= last.isoformat()])
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some of the table's folders, committed or only staged."""
@@ -109,25 +129,13 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
-        """The partitions into which the rows fall, at most one per date or hash bucket, with row counts."""
+        """The partitions into which the rows fall, at most one per date, with row counts."""
         counts = rows.groupBy(self._partition.alias(PARTITION_COLUMN)).count()
         return dict(counts.select(F.col(PARTITION_COLUMN).cast("string"), "count").collect())
 
     def stage(self, rows: DataFrame, compression: str | None = None) -> list[str]:
-        """Write rows without showing them to readers, and return their folders.
-
-        The rebalance lets Spark spread a large partition over many tasks and pack small ones together.
-        """
-        write = uuid.uuid4().hex
-        laid_out = conform(rows, self.schema).withColumn(PARTITION_COLUMN, self._partition)
-        if self._is_partitioned:
-            laid_out = laid_out.hint("rebalance", PARTITION_COLUMN)
-        laid_out.write.parquet(
-            f"{self.path}/data/{write}",
-            partitionBy=PARTITION_COLUMN,
-            compression=compression or self._compression,
-        )
-        return self._folders_of(write)
+        """Write rows without showing them to readers, and return their folders."""
+        return self._write(self._gathered(rows), compression)
 
     def publish(self, folders: list[str]) -> None:
         """Make staged folders the whole table."""
@@ -147,26 +155,24 @@ class StoredTable:
 
         A seed is given to ``change`` whole, so it must pass on rows of other partitions as they are.
         """
-        if not partitions:
-            self.create()
-            return
-        version, folders = self._latest()
-        rows = self._seed if self._is_seed(version) else self._read(version, folders, partitions)
-        untouched = [folder for folder in folders if _partition_of(folder) not in partitions]
-        self._commit(version + 1, untouched + self.stage(change(rows)))
+        self._replace(partitions, lambda stored: self._gathered(change(stored)))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, leaving every stored file as it is."""
+        """Add rows. So that folders do not pile up, small ones are now and then written again with them."""
         version, folders = self._latest()
-        if self._is_seed(version):
-            rows = self._seed.unionByName(conform(rows, self.schema))
-        self._commit(version + 1, folders + self.stage(rows))
+        folded = self._small_folders(folders)
+        rows = self._read(version, folded).unionByName(conform(rows, self.schema))
+        self._commit(version + 1, [name for name in folders if name not in folded] + self.stage(self.combine(rows)))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """What ``append`` stores of rows that it writes together: all of them, unless a subclass knows better."""
+        return rows
 
     def upsert(self, rows: DataFrame, key: list[str], overrides: Mapping[str, Column] | None = None) -> None:
         """Let rows with distinct keys replace the stored rows of those keys, or be added.
 
         ``overrides`` sets columns of the incoming rows. It may use the struct ``before``: the stored row
-        that is replaced, null for a new key.
+        that is replaced, null for a new key. Stored rows that stay go from file to file without a shuffle.
         """
         rows, names = conform(rows, self.schema), self.schema.names
         counts = self.partitions_of(rows)
@@ -179,9 +185,11 @@ class StoredTable:
                 .withColumns(dict(overrides or {}))
                 .select(F.when(F.col("incoming"), F.struct(*names)).otherwise(F.col("before")).alias("after"))
             )
-            return others.union(merged.select("after.*"))
+            if not self.exists():
+                return self._gathered(others.union(merged.select("after.*")))
+            return self._placed(others).union(self._gathered(merged.select("after.*")))
 
-        self.rewrite(counts, merge)
+        self._replace(counts, merge)
 
     def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Append those of the rows, which have distinct keys, whose key is not stored yet."""
@@ -189,6 +197,44 @@ class StoredTable:
             rows = rows.join(self.read(self.partitions_of(rows)), key, "left_anti")
         self.append(rows)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.schema).withColumn(PARTITION_COLUMN, self._partition)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rebalance lets Spark spread a large partition over many tasks and pack small ones together."""
+        return self._placed(rows).hint("rebalance", PARTITION_COLUMN) if self._is_partitioned else self._placed(rows)
+
+    def _write(self, placed: DataFrame, compression: str | None = None) -> list[str]:
+        write = uuid.uuid4().hex
+        if self._order:
+            placed = placed.sortWithinPartitions(PARTITION_COLUMN, *self._order)
+        writer = placed.write.partitionBy(PARTITION_COLUMN)
+        writer.parquet(f"{self.path}/data/{write}", compression=compression or self._compression)
+        folders = self._folders_of(write)
+        self._own_folders.update(folders)
+        return folders
+
+    def _replace(self, partitions: Collection[str], place: Callable[[DataFrame], DataFrame]) -> None:
+        if not partitions:
+            self.create()
+            return
+        version, folders = self._latest()
+        rows = self._seed if self._is_seed(version) else self._read(version, folders, partitions)
+        untouched = [folder for folder in folders if _partition_of(folder) not in partitions]
+        self._commit(version + 1, untouched + self._write(place(rows)))
+
+    def _small_folders(self, folders: list[str]) -> list[str]:
+        """Of each crowded partition, the newest folders back to the oldest that those after it outweigh.
+
+        A folded row so lands in a folder of at least twice the size, and is rewritten only log n times.
+        """
+        small = []
+        for _, group in itertools.groupby(sorted(folders, key=_partition_of), _partition_of):
+            if len(own := list(group)) >= FOLD_FROM:
+                sizes = [self.size_of(folder)[1] for folder in own]
+                small += next((own[at:] for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), [])
+        return small
+
     def _is_seed(self, version: int) -> bool:
         return version == 0 and self._seed is not None
 

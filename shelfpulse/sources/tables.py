@@ -1,20 +1,12 @@
 """Input tables, always read with a declared schema so that no file is opened to infer one."""
 
-import logging
-from collections.abc import Callable
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfpulse import schemas
-from shelfpulse.session import run_together
 from shelfpulse.sources.files import Files
 from shelfpulse.sources.stored_table import StoredTable
 
-log = logging.getLogger(__name__)
-
 # The tables of a data folder. Each is the Parquet file or folder ``<name>.parquet``.
 TABLES = {
     "catalog_history": schemas.HISTORY,
@@ -34,9 +26,6 @@ TABLES = {
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 2**30
 
-# Spark's error conditions for files that are absent or damaged.
-_UNREADABLE = ("PATH_NOT_FOUND", "FAILED_READ_FILE")
-
 
 def read_files(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The files at a path: Parquet, JSON Lines or any other format that Spark reads."""
@@ -82,32 +71,6 @@ def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_payloads(read_table(spark, data_dir, "raw_payloads"))
 
 
-def tier_or_empty(spark: SparkSession, name: str, read: Callable[[], DataFrame]) -> DataFrame:
-    """The price rows that ``read`` gives, or none if their files are absent or damaged.
-
-    Counting opens every file's footer without decoding a column. Any other error, such as a failing
-    cluster, is raised: it says nothing about the tier.
-    """
-    try:
-        rows = read()
-        log.info("Tier %s holds %d rows", name, rows.count())
-        return rows
-    except (PySparkException, Py4JJavaError) as error:
-        if not any(condition in str(error) for condition in _UNREADABLE):
-            raise
-        log.warning("Tier %s is missing or unreadable and is treated as empty", name)
-        return schemas.no_rows(spark, schemas.PRICES)
-
-
-def read_tiers(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The hot and the cold tier of a data folder; a missing or unreadable one has no rows."""
-
-    def tier(name: str) -> DataFrame:
-        return tier_or_empty(spark, name, lambda: read_table(spark, data_dir, name))
-
-    return run_together(spark, lambda: tier("hot_prices"), lambda: tier("cold_prices"))
-
-
 def stream_files(
     spark: SparkSession,
     path: str,

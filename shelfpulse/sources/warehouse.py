@@ -12,6 +12,7 @@ from shelfpulse.schemas import (
     LONG,
     PARSED_ITEMS,
     PRICES,
+    REAL,
     SCANNED,
     TEXT,
     TIME,
@@ -27,8 +28,10 @@ from shelfpulse.sources.stored_table import StoredTable
 # a load be repeated, and a stream be replayed in any order, with the same outcome.
 STORED_HISTORY = schema(HISTORY, load_id=TEXT, load_action=TEXT, payload_id=LONG, last_update_id=LONG)
 
-JUDGED_PRODUCTS = schema(schema(payload_id=LONG), SCANNED, reason=TEXT)
-JUDGED_ITEMS = schema(PARSED_ITEMS, reason=TEXT)
+# A rejection keeps the figures that it was judged by, so they outlast changes to the history.
+_VERDICT = schema(reason=TEXT, price=REAL, median_price=REAL, std_price=REAL, z_score=REAL)
+JUDGED_PRODUCTS = schema(schema(payload_id=LONG), SCANNED, _VERDICT)
+JUDGED_ITEMS = schema(PARSED_ITEMS, _VERDICT)
 REJECTED_PRODUCTS = schema(JUDGED_PRODUCTS, quarantined_at=TIME)
 REJECTED_ITEMS = schema(JUDGED_ITEMS, quarantined_at=TIME)
 
@@ -71,7 +74,7 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.history = table("catalog_history", STORED_HISTORY, observed, seed=first_history)
-        self.hot = table("hot_prices", PRICES, priced, seed=hot_prices)
+        self.hot = table("hot_prices", PRICES, priced, seed=hot_prices, order=["store_id", "parent_ticker"])
         self.cold = table("cold_prices", PRICES, priced, seed=first_archive, compression="gzip")
         self.rejected_products = table("rejected_products", REJECTED_PRODUCTS, scanned)
         self.rejected_items = table("rejected_items", REJECTED_ITEMS, scanned)
@@ -79,3 +82,7 @@ class Warehouse:
         self.daily_totals = StoredTable(spark, f"{root}/daily_totals", DAILY_TOTALS)
         self.delivery = Delivery(spark, f"{root}/delivery")
         self.heartbeat_path = f"{root}/heartbeat.json"
+
+    def tables(self) -> list[StoredTable]:
+        """All of the warehouse's stored tables."""
+        return [table for table in vars(self).values() if isinstance(table, StoredTable)]

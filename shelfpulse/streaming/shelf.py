@@ -1,10 +1,10 @@
 """Live views of the shelf: the newest state of every listing, and the standing price alerts.
 
-Both keep the greatest row per key, which does not depend on order or repeats. Their tables are
-split into hash buckets, and a micro-batch rewrites only the buckets that it touches.
+Both keep the greatest row per key, which does not depend on order or repeats. A micro-batch appends only
+its own winners, so it shuffles and writes in proportion to what it holds, however large the view is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from shelfpulse.operators.areas import AreaRules
 from shelfpulse.operators.keyed import last_per_key
 from shelfpulse.operators.spreads import CITIES, PRODUCT, RECENCY, city_spreads, comparable, is_alert
-from shelfpulse.schemas import LISTING_KEY, PRICE, REAL, TEXT, TIME, UPDATES, conform, schema, subset
-from shelfpulse.sources.stored_table import StoredTable, hash_partitions
+from shelfpulse.schemas import LISTING_KEY, LONG, PRICE, REAL, TEXT, TIME, UPDATES, conform, schema, subset
+from shelfpulse.sources.matching import split_by_batch
+from shelfpulse.sources.scratch import materialize
+from shelfpulse.sources.stored_table import StoredTable
 from shelfpulse.streaming.consumer import Consumer
 
-# A bucket is written by as many tasks as its size asks for. The number is fixed once a table exists.
-BUCKETS = 16
-
 _NEWEST = ["observed_at", "update_id", "product_name", "discount_price", "stock_status"]
 SHELF = schema(subset(UPDATES, *LISTING_KEY, *_NEWEST), first_observed_at=TIME)
 CITY_PRICES = schema(subset(UPDATES, *PRODUCT, *RECENCY, "update_id", "discount_price"), city=TEXT)
@@ -30,50 +29,69 @@ ALERTS = schema(
     dearest_price=PRICE,
     spread=PRICE,
     spread_pct=REAL,
+    revision=LONG,
 )
 
 
+class _Log(StoredTable):
+    """A table whose appends may repeat a key. ``combine`` leaves one row per key, in a read or a fold."""
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        folders = self.folders()
+        rows = self.read_folders(folders)
+        return conform(self.combine(rows), self.schema) if len(folders) > 1 else rows
+
+
+class _ShelfLog(_Log):
+    def combine(self, rows: DataFrame) -> DataFrame:
+        newest, first = F.max(F.struct(*_NEWEST)), F.min("first_observed_at")
+        listings = rows.groupBy(*LISTING_KEY).agg(newest.alias("newest"), first.alias("first_observed_at"))
+        return listings.select("*", "newest.*")
+
+
+class _CityPriceLog(_Log):
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, [*PRODUCT, "city"], *RECENCY, "update_id")
+
+
+class _AlertLog(_Log):
+    """A product's last ``revision`` stands. One without a spread withdraws its alert."""
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, PRODUCT, "revision")
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return super().read().where(F.isnotnull("spread")).drop("revision")
+
+
 class LatestShelf(Consumer):
     """Keeps ``shelf``: each listing's newest price and stock flag, and when it was first observed."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.shelf = StoredTable(spark, f"{root}/shelf", SHELF, hash_partitions(LISTING_KEY, buckets))
+        self.shelf = _ShelfLog(spark, f"{root}/shelf", SHELF)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = conform(batch.withColumn("first_observed_at", F.col("observed_at")), SHELF)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            listings = stored.union(arrivals).groupBy(*LISTING_KEY)
-            first = F.min("first_observed_at").alias("first_observed_at")
-            return listings.agg(F.max(F.struct(*_NEWEST)).alias("newest"), first).select("*", "newest.*")
-
-        self.shelf.rewrite(self.shelf.partitions_of(arrivals), merge)
+        self.shelf.append(batch.withColumn("first_observed_at", F.col("observed_at")))
 
 
 class StandingAlerts(Consumer):
     """Keeps ``alerts``: the products whose current cross-city spread is above the alert threshold.
 
-    A product's prices and its alert share a bucket. The alerts of a touched bucket are derived anew
-    from its prices, which withdraws those that no longer hold.
+    Only the products of a batch are judged anew. Their stored prices are picked out in a scan.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, areas: AreaRules, cities: Sequence[str] = CITIES, buckets: int = BUCKETS
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, areas: AreaRules, cities: Sequence[str] = CITIES) -> None:
         super().__init__(spark, root)
-        bucket = hash_partitions(PRODUCT, buckets)
-        self._prices = StoredTable(spark, f"{root}/prices", CITY_PRICES, bucket)
+        self._prices = _CityPriceLog(spark, f"{root}/prices", CITY_PRICES)
         self._areas = areas
         self._cities = cities
-        self.alerts = StoredTable(spark, f"{root}/alerts", ALERTS, bucket)
+        self.alerts = _AlertLog(spark, f"{root}/alerts", ALERTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        located = self._areas.with_city(comparable(batch))
-        arrivals = conform(located.where(F.col("city").isin(*self._cities)), CITY_PRICES)
-        buckets = self._prices.partitions_of(arrivals)
-        self._prices.rewrite(
-            buckets, lambda stored: last_per_key(stored.union(arrivals), [*PRODUCT, "city"], *RECENCY, "update_id")
-        )
-        standing = city_spreads(self._prices.read(buckets), self._cities).where(is_alert())
-        self.alerts.rewrite(buckets, lambda _: standing)
+        arrivals = self._areas.with_city(comparable(batch)).where(F.col("city").isin(*self._cities))
+        self._prices.append(arrivals)
+        touched = materialize(arrivals.select(*PRODUCT).distinct(), "touched-products")
+        prices, _ = split_by_batch(self._prices.read_folders(self._prices.folders()), touched, PRODUCT, touched.count())
+        standing = city_spreads(self._prices.combine(prices), self._cities).where(is_alert())
+        self.alerts.append(touched.join(standing, PRODUCT, "left").withColumn("revision", F.lit(self.alerts.version())))

@@ -16,6 +16,7 @@ from shelfpulse.plans import loads
 from shelfpulse.plans.common import read_areas, read_tickers
 from shelfpulse.schemas import HISTORY, PARSED_ITEMS, PAYLOADS, PRICES, RECORD, UPDATES
 from shelfpulse.sources.feeds import Delivery
+from shelfpulse.sources.salvage import Tier
 from shelfpulse.sources.stored_table import StoredTable
 from shelfpulse.sources.tables import read_table
 from shelfpulse.sources.warehouse import Warehouse
@@ -87,6 +88,21 @@ def test_a_run_without_valid_records_merges_nothing_until_some_arrive(spark, war
     assert warehouse.rejected_products.read().count() == 1
 
 
+def test_payloads_that_land_before_a_retry_are_judged_by_the_same_baselines(spark, warehouse_of, tickers):
+    warehouse = warehouse_of([record()])
+    with stop_before_commit(warehouse.hot), pytest.raises(Stopped):
+        ingest.run_daily(warehouse, responses(spark, 9, 10, 11), tickers, "tonight")
+    assert ingest.run_daily(warehouse, responses(spark, 9, 10, 11, 90), tickers, "tonight").total_rows == 5
+
+
+def test_a_rejection_keeps_its_figures_when_the_history_changes(spark, warehouse_of, tickers):
+    warehouse = warehouse_of([record(day, price) for day, price in enumerate([9, 9, 11, 11])])
+    for load_id in ("tonight", "tonight", "again"):
+        ingest.run_daily(warehouse, responses(spark, 12, 90, 0), tickers, load_id)
+    logged = values(ingest.rejection_log(warehouse), "payload_id", "price", "median_price", "std_price", "z_score")
+    assert logged == [(1, 90.0, 10.0, 1.0, 80.0), (2, 0.0, None, None, None)]
+
+
 def test_old_prices_can_be_left_out_of_the_baselines(spark, warehouse_of, tickers):
     warehouse = warehouse_of([record(day, price) for day, price in enumerate([90, 9, 10, 11])])
     with pytest.raises(NoDataError):
@@ -130,6 +146,15 @@ def test_quarantined_items_are_kept_unchanged_and_once(spark, warehouse_of):
     assert values(rejected, *PARSED_ITEMS.names) == values(items)[2:]
 
 
+def test_an_item_is_never_both_accepted_and_quarantined(spark, warehouse_of):
+    warehouse = warehouse_of([record(day, price) for day, price in enumerate([9, 10, 11])])
+    items = frame(spark, [item(1, "10"), item(2, "90")], PARSED_ITEMS)
+    ingest.sort_items(warehouse, items, "first")
+    warehouse.history.overwrite(frame(spark, [record(day, price) for day, price in enumerate([89, 90, 91])]))
+    again = ingest.sort_items(warehouse, items, "again")
+    assert values(again, "item_id", "reason") == [(1, "Passed"), (2, "Z-Score outlier violation")]
+
+
 def test_a_second_start_changes_nothing(warehouse_of):
     warehouse = warehouse_of([record(0, 1, ts=None), record(1, 2, ts=at(9))], hot=[record(0, 5)])
     for _ in range(2):
@@ -186,6 +211,30 @@ def test_nothing_is_purged_unless_the_archive_holds_it(warehouse_of):
     assert warehouse.hot.read().count() == 1
 
 
+@pytest.mark.parametrize("stopped_tier", ["cold", "hot"])
+def test_reclaiming_leaves_only_current_rows_on_disk(warehouse_of, stopped_tier):
+    warehouse = warehouse_of(hot=[record(0, 1), record(1, 2)], cold=[record(-5, 7), record(-5, 7), record(0, 9)])
+    warehouse.hot.create()
+    warehouse.cold.create()
+    with stop_before_commit(getattr(warehouse, stopped_tier)), pytest.raises(Stopped):
+        archive.offload_and_reclaim(warehouse, at(1))
+
+    report = archive.offload_and_reclaim(warehouse, at(1))
+    assert report and all(folder.freed and folder.byte_count and not Path(folder.path).exists() for folder in report)
+    assert archive.offload_and_reclaim(warehouse, at(1)) == []
+    for table, prices in ((warehouse.hot, [2]), (warehouse.cold, [1, 7])):
+        assert sorted(pq.read_table(f"{table.path}/data")["discount_price"].to_pylist()) == prices
+
+
+def test_folders_of_earlier_runs_are_reported_but_not_removed(warehouse_of):
+    warehouse_of(hot=[record(0), record(1)]).hot.create()
+    later = warehouse_of()
+    (folder,) = archive.offload_and_reclaim(later, at(1))
+    assert not folder.freed and Path(folder.path).is_dir()
+    inventory = values(archive.tier_inventory(later), "tier", "record_count", "stored_rows")
+    assert inventory == [("cold", 1, 1), ("hot", 0, 1), ("hot", 1, 1)]
+
+
 def test_only_aged_weeks_are_compressed_with_zstd(spark, tmp_path):
     # The first of February is a Sunday, so its week ends six hours after that night's scan.
     weeks = storage.compact_history(frame(spark, [record(0), record(1)]), str(tmp_path), at(14, hours=6))
@@ -240,12 +289,35 @@ def test_a_refresh_touches_only_affected_dates_and_can_empty_one(spark, tmp_path
     untouched = parquet_files(Path(feed.path, "year=2026/month=02/day=01"))
     for _ in range(2):
         export.refresh_stockouts(history, frame(spark, updates, UPDATES), feed)
-        assert values(feed.read(), "observed_date", "oos_rate") == [("2026-02-01", 0.0), ("2026-02-02", 100.0)]
+        found = values(spark.read.parquet(feed.path), "observed_date", "oos_rate")
+        assert found == [("2026-02-01", 0.0), ("2026-02-02", 100.0)]
     assert untouched and untouched.items() <= parquet_files(feed.path).items()
-    assert (feed.dates(), feed.withdrawn()) == (["2026-02-01", "2026-02-02"], {"2026-02-03"})
+    assert feed.dates() == ["2026-02-01", "2026-02-02"]
 
     feed.deliver(brand_rates(history))
-    assert (feed.read().count(), feed.withdrawn()) == (3, set())
+    assert spark.read.parquet(feed.path).count() == 3
+
+
+def test_corrections_reach_both_feeds_as_any_reader_finds_them(spark, tmp_path, warehouse_of):
+    warehouse = warehouse_of([record(day, 10 + day) for day in range(5)])
+    warehouse.history.create()
+    export.export_changes(warehouse)
+    before = parquet_files(tmp_path / "delivery")
+
+    # The second date loses its only row in both feeds, which changes the inflation of the third.
+    updates = frame(spark, [record(1, update_id=1, brand_name=None, category="Toys")], UPDATES)
+    with stop_before_commit(warehouse.daily_totals), pytest.raises(Stopped):
+        ingest.load_updates(warehouse, updates, "correction")
+    assert ingest.load_updates(warehouse, updates, "correction") == {"2026-02-02"}
+
+    whole = Delivery(spark, str(tmp_path / "whole"))
+    export.export_feeds(warehouse.history.read(), whole)
+    for name, kept_days in (("stockouts", "1345"), ("inflation", "145")):
+        feed, expected = getattr(warehouse.delivery, name), getattr(whole, name).read()
+        assert values(spark.read.parquet(feed.path), *expected.columns) == values(expected)
+        assert pq.read_table(feed.path).num_rows == 4
+        unchanged = [path for path, _ in parquet_files(feed.path).items() & before.items()]
+        assert sorted(path.parent.name for path in unchanged) == [f"day=0{day}" for day in kept_days]
 
 
 def test_subscriber_feed_is_one_json_file_with_the_newest_first(spark, tmp_path):
@@ -258,7 +330,7 @@ def test_subscriber_feed_is_one_json_file_with_the_newest_first(spark, tmp_path)
 
 def test_dashboard_records_which_tiers_contributed(spark, tmp_path, awkward_dir):
     hot, cold = frame(spark, [], PRICES), frame(spark, [record(0)], PRICES)
-    views = dashboard.refresh(hot, cold, read_areas(spark, awkward_dir), at(1), str(tmp_path))
-    assert values(views["sources"]) == [(0, 1, "cold_only")]
+    views = dashboard.refresh(Tier(hot), Tier(cold), read_areas(spark, awkward_dir), at(1), str(tmp_path))
+    assert values(views["sources"]) == [(0, 1, "cold_only", [])]
     assert values(views["staples_index"], "region", "index_value") == [("All Cities", 4.0), ("Velmora", 4.0)]
     assert {folder.name for folder in tmp_path.iterdir()} == set(views)

@@ -45,6 +45,17 @@ def test_daily_run(spark, any_dir, flattened_dir):
     assert_matches_sql(loads.daily_ingest_run(spark, any_dir), flattened_dir, loads_sql.LOADED_HISTORY)
 
 
+def test_quarantine_log(spark, any_dir, flattened_dir):
+    items = brute_force.scanned_items(table_rows(any_dir, "raw_payloads"))
+    payload_of = {item["item_id"]: item["payload_id"] for item in items}
+    expected = run_sql(flattened_dir, loads_sql.LOAD_REJECTIONS).to_pylist()
+    for row in expected:
+        row["payload_id"] = payload_of[row.pop("item_id")]
+    logged = loads.ingest_quarantine_log(spark, any_dir).where("quarantined_at IS NOT NULL")
+    assert expected
+    assert_same_rows(rows_of(logged.drop("quarantined_at")), expected)
+
+
 def test_streamed_ingest(spark, any_dir, flattened_dir):
     written = streams.stream_ingest(spark, any_dir).drop("payload_id")
     assert_matches_sql(written, flattened_dir, loads_sql.LOADED_RECORDS)

@@ -15,7 +15,7 @@ from shelfpulse.plans.catalog import QUERIES
 from tests.support import assert_matches_sql
 
 # These refuse to run without data. The supervised run would also wait between its attempts.
-NEED_DATA = {"daily_ingest_run", "parsed_items_load", "signal_export"}
+NEED_DATA = {"daily_ingest_run", "ingest_quarantine_log", "parsed_items_load", "signal_export"}
 SUPERVISED = {"scheduled_run_heartbeat"}
 
 

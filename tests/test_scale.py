@@ -3,20 +3,32 @@
 import contextlib
 import io
 import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.dates import on_dates
+from shelfpulse.jobs import export, storage
 from shelfpulse.operators.keyed import lookup, split_heavy_keys
 from shelfpulse.plans.catalog import QUERIES
-from shelfpulse.plans.common import history_with_city
+from shelfpulse.plans.common import history_with_city, read_history, trial_warehouse
+from shelfpulse.schemas import UPDATES
+from shelfpulse.sources.feeds import Delivery
 from shelfpulse.sources.matching import MAX_BROADCAST_KEYS, split_by_batch
 from shelfpulse.sources.tables import spread_payloads
-from tests.support import session_settings
+from tests.support import at, frame, record, session_settings
 
-# Their result is a scan of what they stored, which says nothing about their work.
+# A join without equal keys, Python row by row, or a whole column gathered into one value.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|keys=\[\], functions=\[.*collect_(set|list)")
+
+# Their work is in what they write; their result is only a scan of that.
 JOB_MODULES = ("feeds", "loads", "storage", "streams")
-ANALYSES = sorted(name for name, query in QUERIES.items() if not query.__module__.endswith(JOB_MODULES))
+JOBS = sorted(name for name, query in QUERIES.items() if query.__module__.endswith(JOB_MODULES))
+ANALYSES = sorted(QUERIES.keys() - JOBS)
 ITERATED_IN_TASKS = {"clipped_price_baselines", "guardrail_replay"}
 
 
@@ -40,14 +52,67 @@ def large_tables(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_plan_has_only_equi_joins_and_at_most_one_arrow_pass(spark, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert not UNSCALABLE.search(plan)
     needs_python = QUERIES[name].__module__.endswith("payloads") or name in ITERATED_IN_TASKS
     assert plan.count("ArrowEvalPython") == needs_python
 
 
+def test_jobs_and_streams_write_by_scalable_plans(spark, small_dir, written_plans):
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda name: QUERIES[name](spark, small_dir), JOBS))
+    assert len(written_plans) > len(JOBS)
+    assert not list(filter(UNSCALABLE.search, written_plans))
+
+
+def test_a_refresh_pushes_its_dates_into_the_scan(spark, small_dir, tmp_path, written_plans):
+    updates = frame(spark, [record(day, update_id=day) for day in (0, 1, 9)], UPDATES)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        export.refresh_stockouts(read_history(spark, small_dir), updates, Delivery(spark, str(tmp_path)).stockouts)
+    pushed = re.findall(r"(GreaterThanOrEqual|LessThan)\(observed_at,", written_plans[-1])
+    assert pushed == ["GreaterThanOrEqual", "LessThan"] * 2
+
+
+@pytest.mark.parametrize("days", [[], [3], [0, 1, 2, 7], list(range(0, 100, 2))])
+def test_date_ranges_select_exactly_their_dates(spark, days):
+    rows = frame(spark, [record(observed_at=at(day, hours=hours)) for day in range(100) for hours in (-18, 5.99)])
+    assert rows.where(on_dates("observed_at", [f"{at(day):%F}" for day in days])).count() == 2 * len(days)
+
+
+def test_a_lookup_opens_only_its_dates_and_finds_them_sorted(spark, small_dir):
+    warehouse = trial_warehouse(spark, small_dir, "hot_prices")
+    warehouse.hot.create()
+    found = storage.look_up_prices(warehouse, at(19, hours=-18), at(21, hours=-18), "a store", "A TICKER")
+    files = [Path(name.removeprefix("file://")) for name in found.inputFiles()]
+    assert {file.parent.name for file in files} == {"part=2026-02-20", "part=2026-02-21"}
+    assert "EqualTo(store_id,a store), EqualTo(parent_ticker,A TICKER)" in plan_of(found, "formatted")
+    stores = pq.read_table(files[0])["store_id"].to_pylist()
+    assert stores == sorted(stores)
+
+
+def test_a_merge_does_not_shuffle_the_stored_rows_that_stay(spark, small_dir, written_plans):
+    warehouse = trial_warehouse(spark, small_dir, "catalog_history")
+    warehouse.history.create()
+    storage.merge_into_history(warehouse, frame(spark, [record(3)]), "correction")
+    above_first_scan = written_plans[-1].partition("FileScan")[0]
+    assert "LeftAnti" in above_first_scan and "Exchange" not in above_first_scan
+
+
 def test_scans_read_only_the_rows_and_columns_they_need(spark, small_dir):
     stockouts = plan_of(QUERIES["brand_stockouts"](spark, small_dir), "formatted")
     assert "struct<observed_at:timestamp,platform_name:string,brand_name:string,stock_status:boolean>" in stockouts

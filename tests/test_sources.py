@@ -4,18 +4,23 @@ import time
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfpulse.functions.dates import observed_date
-from shelfpulse.plans import storage, storage_sql
-from shelfpulse.schemas import HISTORY, RECORD_KEY
+from shelfpulse.jobs import dashboard
+from shelfpulse.plans import feeds, feeds_sql, storage, storage_sql
+from shelfpulse.plans.common import read_areas
+from shelfpulse.schemas import HISTORY, PRICES, RECORD_KEY
 from shelfpulse.session import run_together
 from shelfpulse.sources import matching
+from shelfpulse.sources.salvage import read_tiers
 from shelfpulse.sources.scratch import materialize, new_folder, scratch_scope
-from shelfpulse.sources.stored_table import StoredTable
+from shelfpulse.sources.stored_table import FOLD_FROM, StoredTable
 from shelfpulse.sources.tables import read_table
 from tests.support import (
     Stopped,
+    arrow_table,
     assert_matches_sql,
     at,
     frame,
@@ -87,6 +92,16 @@ def test_insert_missing_leaves_stored_rows_alone(spark, table):
     assert prices(table.read()) == [1, 2, 3, 40]
 
 
+def test_small_appends_are_folded_and_large_folders_left_alone(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), spark.range(0).schema)
+    table.append(spark.range(100, 100_000, numPartitions=1))
+    (large,) = table.folders()
+    for number in range(20):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        assert large in table.folders() and len(table.folders()) <= FOLD_FROM
+    assert values(table.read().where("id < 100")) == [(number,) for number in range(20)]
+
+
 def test_reading_recent_dates_opens_no_older_file(table):
     assert prices(table.read_since(at(1))) == [2, 3]
     table.create()
@@ -109,6 +124,30 @@ def test_a_lost_tier_counts_as_empty(spark, tmp_path, damage):
     assert_matches_sql(storage.federate_tiers(spark, str(tmp_path)), whole, storage_sql.FEDERATE_TIERS)
 
 
+def test_damaged_files_are_skipped_and_named_and_the_others_kept(spark, tmp_path):
+    good = [record(-40, 7), record(-41, 8)]
+    whole = write_tables(tmp_path / "whole", cold_prices=good)
+    archive = tmp_path / "cold_prices.parquet"
+    archive.mkdir()
+    pq.write_table(arrow_table(good, PRICES), archive / "good [1] 100%.parquet")
+    pq.write_table(arrow_table([], PRICES), archive / "without-rows.parquet")
+    (tmp_path / "area_rules.parquet").write_bytes(Path(whole, "area_rules.parquet").read_bytes())
+
+    # The damage is made up: one file is no Parquet, and one has a sound footer but a ruined last page.
+    (archive / "junk.parquet").write_bytes(b"junk" * 50)
+    pq.write_table(arrow_table([record(-50), record(-51)], PRICES), archive / "pages.parquet", row_group_size=1)
+    chunk = pq.read_metadata(archive / "pages.parquet").row_group(1).column(PRICES.names.index("discount_price"))
+    with open(archive / "pages.parquet", "r+b") as ruined:
+        ruined.seek(chunk.dictionary_page_offset)
+        ruined.write(b"\xff" * chunk.total_compressed_size)
+
+    assert_matches_sql(storage.federate_tiers(spark, str(tmp_path)), whole, storage_sql.FEDERATE_TIERS)
+    assert_matches_sql(feeds.dashboard_refresh(spark, str(tmp_path)), whole, feeds_sql.DASHBOARD_REFRESH)
+    tiers = read_tiers(spark, str(tmp_path), dashboard.NEEDED_COLUMNS)
+    sources = dashboard.refresh(*tiers, read_areas(spark, whole), at(), str(tmp_path / "views"))["sources"].first()
+    assert [Path(name).name for name in sources.skipped] == ["hot_prices", "junk.parquet", "pages.parquet"]
+
+
 def test_start_up_creates_tables_that_the_data_folder_lacks(spark, tmp_path):
     assert storage.storage_initialize(spark, str(tmp_path)).collect() == []
 
