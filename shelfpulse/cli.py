@@ -17,12 +17,13 @@ from shelfpulse.plans.common import read_areas, read_tickers
 from shelfpulse.schemas import PAYLOADS, UPDATES
 from shelfpulse.session import build_session
 from shelfpulse.sources import tables
+from shelfpulse.sources.salvage import salvage
 from shelfpulse.sources.scratch import scratch_scope
 from shelfpulse.sources.warehouse import Warehouse
 from shelfpulse.streaming.dedup import FirstSightings
 from shelfpulse.streaming.history import PayloadConsumer, UpdateConsumer
 from shelfpulse.streaming.shelf import LatestShelf, StandingAlerts
-from shelfpulse.streaming.zones import DeadlineRates, ZoneVelocity
+from shelfpulse.streaming.zones import ClosingVelocity, DeadlineRates, ZoneVelocity
 
 log = logging.getLogger(__name__)
 
@@ -88,11 +89,8 @@ def _load_items(call: Call) -> None:
 
 
 def _merge_updates(call: Call) -> None:
-    """Merge validated records and corrections, and deliver the stockout feed of their dates again."""
-    warehouse, updates = call.warehouse, call.source("catalog_updates")
-    storage.load_records(warehouse, storage.winning_updates(updates), call.options.load_id)
-    touched = warehouse.history.read(warehouse.history.partitions_of(updates))
-    export.refresh_stockouts(touched, updates, warehouse.delivery.stockouts)
+    """Merge validated records and corrections, and bring both feeds up to date."""
+    ingest.load_updates(call.warehouse, call.source("catalog_updates"), call.options.load_id)
 
 
 def _restate(call: Call) -> None:
@@ -109,8 +107,20 @@ def _backfill(call: Call) -> None:
 
 
 def _archive(call: Call) -> None:
-    """Move hot rows older than 30 days to the compressed archive."""
-    archive.offload(call.warehouse, hot_cutoff(call.options.now))
+    """Move hot rows older than 30 days to the compressed archive, and report the tiers' superseded folders."""
+    folders = archive.offload_and_reclaim(call.warehouse, hot_cutoff(call.options.now))
+    call.report(call.spark.createDataFrame(folders, archive.SUPERSEDED))
+
+
+def _superseded(call: Call) -> None:
+    """Report the folders that the warehouse's tables no longer use, with their files and bytes."""
+    call.report(call.spark.createDataFrame(archive.superseded(*call.warehouse.tables()), archive.SUPERSEDED))
+
+
+def _lookup(call: Call) -> None:
+    """Report the hot prices of a span of time, a store or a ticker, without reading the whole table."""
+    options = call.options
+    call.report(storage.look_up_prices(call.warehouse, options.since, options.before, options.store, options.ticker))
 
 
 def _compact(call: Call) -> None:
@@ -146,8 +156,8 @@ def _subscriber_feed(call: Call) -> None:
 def _dashboard(call: Call) -> None:
     """Refresh the analysts' views from both price tiers, and report the headline figures."""
     spark, warehouse, cutoff = call.spark, call.warehouse, hot_cutoff(call.options.now)
-    hot = tables.tier_or_empty(spark, "hot_prices", lambda: warehouse.hot.read_since(cutoff))
-    cold = tables.tier_or_empty(spark, "cold_prices", warehouse.cold.read)
+    hot = salvage(spark, "hot_prices", lambda: warehouse.hot.read_since(cutoff), dashboard.NEEDED_COLUMNS)
+    cold = salvage(spark, "cold_prices", warehouse.cold.read, dashboard.NEEDED_COLUMNS)
     areas = read_areas(spark, call.options.data)
     call.report(dashboard.headlines(dashboard.refresh(hot, cold, areas, cutoff, f"{warehouse.root}/dashboard")))
 
@@ -160,6 +170,7 @@ _STREAMS = {
     "shelf": lambda call, root: LatestShelf(call.spark, root),
     "deadline-rates": lambda call, root: DeadlineRates(call.spark, root, read_areas(call.spark, call.options.data)),
     "velocity": lambda call, root: ZoneVelocity(call.spark, root, read_areas(call.spark, call.options.data)),
+    "closing": lambda call, root: ClosingVelocity(call.spark, root, read_areas(call.spark, call.options.data)),
     "alerts": lambda call, root: StandingAlerts(call.spark, root, read_areas(call.spark, call.options.data)),
 }
 
@@ -193,6 +204,10 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the report (default: print its first rows)"},
     "--now": {"type": _instant, "help": "an ISO 8601 time, UTC unless it says otherwise (default: the clock)"},
     "--baselines-since": {"type": _instant, "help": "judge outliers by prices from this date on (default: all)"},
+    "--since": {"type": _instant, "help": "the first instant to look up (default: any)"},
+    "--before": {"type": _instant, "help": "the instant at which the lookup ends (default: none)"},
+    "--store": {"help": "the exact store id to look up (default: all)"},
+    "--ticker": {"help": "the exact stored ticker to look up (default: all)"},
     "--retries": {"type": int, "default": heartbeat.RETRIES, "help": "attempts after the first (default: 3)"},
     "--every": {"help": "keep running, with a micro-batch at this interval, such as '5 minutes'"},
 }
@@ -207,7 +222,9 @@ _COMMANDS: dict[str, tuple[Callable[[Call], None], tuple[str, ...]]] = {
     "merge-updates": (_merge_updates, _LOADS),
     "restate": (_restate, _REPORTS),
     "backfill": (_backfill, (*_REPORTS, "--now")),
-    "archive": (_archive, ("--warehouse", "--now")),
+    "archive": (_archive, (*_REPORTS, "--now")),
+    "superseded": (_superseded, _REPORTS),
+    "lookup": (_lookup, (*_REPORTS, "--since", "--before", "--store", "--ticker")),
     "compact": (_compact, (*_REPORTS, "--now")),
     "reconcile": (_reconcile, _REPORTS),
     "export": (_export, _REPORTS),

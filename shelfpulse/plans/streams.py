@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from shelfpulse.plans.common import read_areas, read_tickers, trial_warehouse
 from shelfpulse.schemas import RECORD, RECORD_KEY
 from shelfpulse.sources.scratch import new_folder
-from shelfpulse.sources.tables import read_files, stream_files, stream_table
-from shelfpulse.streaming import live
+from shelfpulse.sources.tables import stream_table
 from shelfpulse.streaming.dedup import FirstSightings
 from shelfpulse.streaming.history import PayloadConsumer, UpdateConsumer
 from shelfpulse.streaming.shelf import LatestShelf, StandingAlerts
-from shelfpulse.streaming.zones import DeadlineRates, ZoneVelocity
+from shelfpulse.streaming.zones import ClosingVelocity, DeadlineRates, ZoneVelocity
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +68,7 @@ def stream_spread_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_zone_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's stockout velocity, published once and never revised when the watermark closes a date."""
-    days = live.closed_zone_days(_updates(spark, data_dir), read_areas(spark, data_dir))
-    days_folder = live.drain_to_files(days, new_folder(spark, "closed-days"))
-    velocity = live.running_velocity(stream_files(spark, days_folder, days.schema))
-    return read_files(spark, live.drain_to_files(velocity, new_folder(spark, "closed-velocity")), velocity.schema)
+    """Each zone's stockout velocity with every date closed two days after its end, and later updates counted apart."""
+    consumer = ClosingVelocity(spark, new_folder(spark, "closing-velocity"), read_areas(spark, data_dir))
+    consumer.drain(_updates(spark, data_dir))
+    return consumer.series.read().drop("last_effective_date")

@@ -1,6 +1,15 @@
 """DuckDB statements of what the streaming jobs hold once their input is drained."""
 
-from shelfpulse.plans.common_sql import DAY, LAST_UPDATES, RECORD_KEY, by_deadline_of, located, spreads, velocity
+from shelfpulse.plans.common_sql import (
+    DAY,
+    LAST_UPDATES,
+    RECORD_KEY,
+    by_deadline_of,
+    located,
+    spreads,
+    utc_date,
+    velocity,
+)
 from shelfpulse.plans.storage_sql import MERGED_HISTORY
 
 _UPDATES = located("(SELECT DISTINCT *, 0 AS grp FROM catalog_updates)")
@@ -35,7 +44,15 @@ STREAM_LATEST_SHELF = """
 
 STREAM_SPREAD_ALERTS = f"SELECT * EXCLUDE (grp) FROM {spreads(_UPDATES, 'update_id')} WHERE spread_pct > 15"
 
-_CLOSED_DAYS = f"(SELECT * FROM {_UPDATES} WHERE {DAY} < (SELECT max({DAY}) - 2 FROM catalog_updates))"
-
-# Holds if all updates come in one micro-batch. Otherwise the watermark may drop late ones.
-STREAM_CLOSED_ZONE_VELOCITY = f"SELECT observed_date, zone, sr, svv, svv_ema FROM {velocity(_CLOSED_DAYS, 'zone')}"
+STREAM_CLOSED_ZONE_VELOCITY = f"""
+    WITH updates AS (SELECT *, {utc_date("effective_at")} > {DAY} + 2 AS late FROM {_UPDATES}), counted AS (
+        SELECT * FROM updates WHERE NOT late QUALIFY update_id = max(update_id) OVER (PARTITION BY {RECORD_KEY})
+    ), arrivals AS (
+        SELECT {DAY} AS observed_date, zone, count(*) FILTER (NOT late) AS timely, count(*) FILTER (late) AS late_rows
+        FROM updates GROUP BY observed_date, zone
+    )
+    SELECT observed_date, zone, coalesce(total_products, 0) AS total_products, coalesce(oos_products, 0) AS oos_products,
+        timely - coalesce(total_products, 0) AS replaced_rows, late_rows, sr, svv, svv_ema,
+        observed_date + 2 < (SELECT max({utc_date("effective_at")}) FROM updates) AS is_closed
+    FROM arrivals LEFT JOIN {velocity("counted", "zone")} USING (observed_date, zone)
+"""

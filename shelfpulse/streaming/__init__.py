@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Corrections arrive weeks late and must still count, so most of these keep their state in stored
-tables, of which a micro-batch reads only the partitions it touches. ``live`` has the watermarked
-counterparts for when a fast answer matters more than a late row.
+Corrections arrive weeks late and must still count, so these keep their state in stored tables, of which
+a micro-batch reads only what it touches. No job has a watermark: which rows one drops would depend on
+how the stream is cut into batches.
 """

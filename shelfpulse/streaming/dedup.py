@@ -10,6 +10,7 @@ from shelfpulse.operators.keyed import first_per_key
 from shelfpulse.operators.tiers import HOT_WINDOW
 from shelfpulse.schemas import RECORD_KEY, UPDATES
 from shelfpulse.session import run_together
+from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.stored_table import StoredTable
 from shelfpulse.streaming.consumer import Consumer
 
@@ -17,7 +18,7 @@ log = logging.getLogger(__name__)
 
 
 class FirstSightings(Consumer):
-    """Appends the first update of each record key to ``output``, whose rows are never rewritten.
+    """Appends the first update of each record key to ``output``, whose rows never change.
 
     An update that took effect more than ``max_delay`` after its observation goes to ``set_aside``
     instead. The output is its own memory of the keys seen, so a repeat is caught however late it is.
@@ -35,9 +36,10 @@ class FirstSightings(Consumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_key(batch.where(~self._too_late), RECORD_KEY, "update_id")
+        late = materialize(batch.where(self._too_late).distinct(), "late-updates")
         run_together(
             self.spark,
             lambda: self.output.insert_missing(firsts, RECORD_KEY),
-            lambda: self.set_aside.insert_missing(batch.where(self._too_late).distinct(), ["update_id"]),
+            lambda: self.set_aside.insert_missing(late, ["update_id"]),
         )
-        log.info("After batch %d, %d updates are set aside as too late", batch_id, self.set_aside_count())
+        log.info("Batch %d holds %d updates that are set aside as too late", batch_id, late.count())

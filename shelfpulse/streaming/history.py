@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.jobs.ingest import PRODUCT_KEY, quarantine
-from shelfpulse.jobs.storage import load_records
+from shelfpulse.jobs.storage import merge_into_history, sync_hot
 from shelfpulse.operators.baselines import price_baselines
 from shelfpulse.operators.guardrails import Guardrails
 from shelfpulse.operators.records import accepted_records, latest_updates, resolved_products
 from shelfpulse.operators.tickers import TickerRules
-from shelfpulse.schemas import RECORD_KEY, conform
+from shelfpulse.schemas import RECORD, RECORD_KEY, conform
 from shelfpulse.session import run_together
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.stored_table import StoredTable
@@ -21,22 +21,30 @@ from shelfpulse.sources.warehouse import JUDGED_PRODUCTS, Warehouse
 from shelfpulse.streaming.consumer import Consumer
 
 
-def _load_unless_beaten(
+def _load_if_better(
     warehouse: Warehouse,
     records: DataFrame,
     version: str,
     beats: Callable[[Column, Column], Column],
     load_id: str,
 ) -> None:
-    """Load the records, except where the stored row's ``version`` column ``beats`` the record's.
+    """Load the records whose ``version`` column ``beats`` the best that their key has had.
 
-    An equal version is loaded again. That completes a batch which reached only one of the two tables.
+    A stored row remembers that version even after another writer has replaced its values, so a record
+    that comes again changes nothing. The hot table gets the history's row for every key of the batch,
+    which completes a batch that had reached only one of the two.
     """
-    history = warehouse.history
+    history, whole = warehouse.history, F.struct(*RECORD.names)
     stored = history.read(history.partitions_of(records)).where(F.isnotnull(version))
-    rivals = records.join(stored.select(*RECORD_KEY, F.col(version).alias("rival")), RECORD_KEY, "left")
-    fresh = rivals.where(F.isnull("rival") | ~beats(F.col("rival"), F.col(version))).drop("rival")
-    load_records(warehouse, materialize(fresh, "fresh-records"), load_id)
+    rivals = stored.select(*RECORD_KEY, F.col(version).alias("rival"), whole.alias("stored"))
+    contest = materialize(records.join(rivals, RECORD_KEY, "left"), "contested-records")
+    wins = F.isnull("rival") | beats(F.col(version), F.col("rival"))
+    standing = contest.select(F.when(wins, whole).otherwise(F.col("stored")).alias("row")).select("row.*")
+    run_together(
+        warehouse.spark,
+        lambda: merge_into_history(warehouse, contest.where(wins), load_id),
+        lambda: sync_hot(warehouse, standing),
+    )
 
 
 class UpdateConsumer(Consumer):
@@ -48,7 +56,7 @@ class UpdateConsumer(Consumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = latest_updates(batch).withColumnRenamed("update_id", "last_update_id")
-        _load_unless_beaten(self.warehouse, records, "last_update_id", operator.gt, f"updates-{batch_id}")
+        _load_if_better(self.warehouse, records, "last_update_id", operator.gt, f"updates-{batch_id}")
 
 
 class PayloadConsumer(Consumer):
@@ -80,5 +88,5 @@ class PayloadConsumer(Consumer):
         run_together(
             self.spark,
             lambda: quarantine(self.warehouse.rejected_products, judged, PRODUCT_KEY),
-            lambda: _load_unless_beaten(self.warehouse, records, "payload_id", operator.lt, f"payloads-{batch_id}"),
+            lambda: _load_if_better(self.warehouse, records, "payload_id", operator.lt, f"payloads-{batch_id}"),
         )

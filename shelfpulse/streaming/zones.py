@@ -10,15 +10,28 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import is_on_time, observed_date, utc_date
 from shelfpulse.operators.areas import AreaRules
 from shelfpulse.operators.records import latest_updates
-from shelfpulse.operators.series import with_other_dates
+from shelfpulse.operators.series import whole_series, with_other_dates
 from shelfpulse.operators.stockouts import stockout_rate, with_velocity, zone_counts
-from shelfpulse.schemas import DATE, LONG, REAL, RECORD_KEY, TEXT, UPDATES, conform, schema, subset
+from shelfpulse.schemas import DATE, FLAG, LONG, REAL, RECORD_KEY, TEXT, UPDATES, conform, schema, subset
 from shelfpulse.sources.stored_table import StoredTable
 from shelfpulse.streaming.consumer import Consumer
 
 _ZONE_DAY = schema(observed_date=DATE, zone=TEXT, total_products=LONG)
 DEADLINE_RATES = schema(_ZONE_DAY, oos_products=LONG, sr=REAL, late_rows=LONG)
 VELOCITY = schema(_ZONE_DAY, in_stock_products=LONG, oos_products=LONG, sr=REAL, svv=REAL, svv_ema=REAL)
+CLOSING_VELOCITY = schema(
+    _ZONE_DAY,
+    oos_products=LONG,
+    replaced_rows=LONG,
+    late_rows=LONG,
+    last_effective_date=DATE,
+    sr=REAL,
+    svv=REAL,
+    svv_ema=REAL,
+    is_closed=FLAG,
+)
+
+GRACE_DAYS = 2
 
 
 class DeadlineRates(Consumer):
@@ -74,3 +87,55 @@ class ZoneVelocity(Consumer):
 
         counts = with_other_dates(zone_counts(self._ledger.read(days), self._areas), self.series.read(), days)
         self.series.overwrite(with_velocity(counts, ["zone"]))
+
+
+class ClosingVelocity(Consumer):
+    """Keeps ``series``: each zone's stockout velocity over the updates that took effect before their date closed.
+
+    A date closes ``grace_days`` after its end. Of a key's updates from before then the highest
+    ``update_id`` counts, and the others are ``replaced_rows``. Later ones are kept, counted as
+    ``late_rows`` and revise nothing. A date ``is_closed`` once the stream has seen any update from after
+    its close. All this follows from the rows alone, not from how they are ordered or cut into batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, areas: AreaRules, grace_days: int = GRACE_DAYS) -> None:
+        super().__init__(spark, root)
+        counted = subset(UPDATES, *RECORD_KEY, "update_id", "effective_at", "stock_status")
+        self._ledger = StoredTable(spark, f"{root}/ledger", counted, utc_date("observed_at"))
+        self._areas = areas
+        self._grace_days = grace_days
+        self._is_late = utc_date("effective_at") > utc_date("observed_at") + grace_days
+        self.series = StoredTable(spark, f"{root}/series", CLOSING_VELOCITY)
+
+    def late_updates(self) -> DataFrame:
+        """The updates that took effect after their date had closed."""
+        return self._ledger.read().where(self._is_late)
+
+    def _recount(self, updates: DataFrame) -> DataFrame:
+        records = updates.groupBy(*RECORD_KEY).agg(
+            F.max_by("stock_status", F.when(~self._is_late, F.col("update_id"))).alias("stock_status"),
+            F.count_if(~self._is_late).alias("timely_rows"),
+            F.count_if(self._is_late).alias("late_rows"),
+            F.max("effective_at").alias("effective_at"),
+        )
+        zone_days = self._areas.with_zone(records).groupBy(observed_date(), "zone")
+        return zone_days.agg(
+            F.count("stock_status").alias("total_products"),
+            F.count_if(~F.col("stock_status")).alias("oos_products"),
+            (F.sum("timely_rows") - F.count("stock_status")).alias("replaced_rows"),
+            F.sum("late_rows").alias("late_rows"),
+            utc_date(F.max("effective_at")).alias("last_effective_date"),
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        days = self._ledger.partitions_of(batch)
+        updates = conform(batch, self._ledger.schema)
+        self._ledger.rewrite(days, lambda stored: stored.union(updates).distinct())
+
+        counts = with_other_dates(self._recount(self._ledger.read(days)), self.series.read(), days)
+        reached = F.max("last_effective_date").over(whole_series())
+        # A day with only late rows has no rate, and is no step in its zone's series.
+        has_rate = F.col("total_products") > 0
+        flags = {"is_closed": reached > F.col("observed_date") + self._grace_days, "has_rate": has_rate}
+        series = with_velocity(counts.withColumns(flags), ["zone", "has_rate"])
+        self.series.overwrite(series.withColumns({name: F.when(has_rate, F.col(name)) for name in ("svv", "svv_ema")}))

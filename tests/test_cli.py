@@ -1,6 +1,7 @@
 """The command line, from an empty warehouse through a first night's work. All input is made up."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,9 +45,12 @@ def test_a_nights_commands(spark, folder, tmp_path):
         ["nightly", "--load-id", "one", "--source", str(landed), "--format", "json", "--retries", "0"],
         ["load-items", "--load-id", "two"],
         ["merge-updates", "--load-id", "three"],
+        ["stream", "closing", str(arrivals)],
         ["stream", "updates", str(arrivals)],
         ["restate"],
         ["archive", *now],
+        ["superseded", "--output", str(tmp_path / "superseded")],
+        ["lookup", "--since", "2026-02-24", "--store", "quivvo_VLM_KET", "--output", str(tmp_path / "found")],
         ["backfill", *now],
         ["compact", *now],
         ["reconcile"],
@@ -62,3 +66,6 @@ def test_a_nights_commands(spark, folder, tmp_path):
     assert values(warehouse.hot.read(), "ts") == [(at(day),) for day in (20, 21, 22, 23)]
     assert len(warehouse.delivery.stockouts.dates()) == 5
     assert values(spark.read.parquet(str(tmp_path / "summary")), "all_records") == [(5,)]
+    assert values(spark.read.parquet(str(tmp_path / "found")), "ts") == [(at(23),)]
+    unused = spark.read.parquet(str(tmp_path / "superseded")).collect()
+    assert unused and all(Path(row.path).is_dir() and row.byte_count > 0 for row in unused)

@@ -7,20 +7,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfpulse.operators.areas import AreaRules
 from shelfpulse.plans import loads, storage_sql, streams, streams_sql
 from shelfpulse.plans.common import read_areas, read_tickers
-from shelfpulse.schemas import PAYLOADS, RECORD, RECORD_KEY, UPDATES
-from shelfpulse.sources.tables import read_files, read_tables, stream_files
+from shelfpulse.schemas import AREA_RULES, PAYLOADS, RECORD, RECORD_KEY, UPDATES
+from shelfpulse.sources.tables import read_tables, stream_files
 from shelfpulse.sources.warehouse import Warehouse
-from shelfpulse.streaming import live
 from shelfpulse.streaming.dedup import FirstSightings
 from shelfpulse.streaming.history import PayloadConsumer, UpdateConsumer
 from shelfpulse.streaming.shelf import LatestShelf, StandingAlerts
-from shelfpulse.streaming.zones import DeadlineRates, ZoneVelocity
+from shelfpulse.streaming.zones import ClosingVelocity, DeadlineRates, ZoneVelocity
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     at,
+    frame,
+    money,
+    parquet_files,
     payload,
     record,
     rows_of,
@@ -144,19 +147,43 @@ def test_each_key_is_passed_on_once(spark, tmp_path, landing, updates):
     assert consumer.output.superseded_folders() == []
 
 
-def test_watermarked_dedup_drops_repeats_and_very_late_rows(spark, tmp_path, landing):
-    for batch in ([record(5), record(5)], [record(5), record(6)], [record(0), record(4), record(7)]):
-        landing.land(batch)
-        output = live.drain_to_files(live.first_sightings(landing.stream, "60 hours"), str(tmp_path / "job"))
-    assert values(read_files(spark, output, UPDATES), "observed_at") == [(at(day),) for day in (4, 5, 6, 7)]
-
-
-def test_running_velocity_keeps_its_state_across_restarts(spark, tmp_path, awkward_dir, landing):
-    days = live.closed_zone_days(landing.stream, read_areas(spark, awkward_dir), lateness="1 hour")
-    out_of_50 = [10, 12, 11, 15, 0]
-    for landed in ([0, 1, 2], [3, 4]):
-        landing.land(record(d, update_id=n, stock_status=n >= out_of_50[d]) for d in landed for n in [0, *range(50)])
-        closed = stream_files(spark, live.drain_to_files(days, str(tmp_path / "days")), days.schema)
-        output = live.drain_to_files(live.running_velocity(closed), str(tmp_path / "velocity"))
-    figures = [row[2:] for row in values(spark.read.parquet(output))]
-    assert figures == [(20.0, 0.0, 0.0), (24.0, 4.0, 2.0), (22.0, -2.0, 0.0), (30.0, 8.0, 4.0)]
+def test_closing_velocity_accounts_for_every_update_under_any_number_of_rules(spark, tmp_path, data_dir, landing):
+    unused = [{"rule_rank": -n, "rule_kind": "zone", "needle": f"none{n}", "area_name": "X"} for n in range(1, 1_002)]
+    areas = AreaRules(frame(spark, table_rows(data_dir, "area_rules") + unused, AREA_RULES))
+    updates = table_rows(data_dir, "catalog_updates")
+    consumer = run_with_a_stop(lambda: ClosingVelocity(spark, str(tmp_path), areas), lambda c: c.series, landing, updates)
+
+    series = consumer.series.read().drop("last_effective_date")
+    assert_matches_sql(series, data_dir, streams_sql.STREAM_CLOSED_ZONE_VELOCITY)
+    counted, replaced, late = series.groupBy().sum("total_products", "replaced_rows", "late_rows").first()
+    assert counted + replaced + late == len({row["update_id"] for row in updates})
+    assert replaced > 0 and late == consumer.late_updates().count() > 0
+
+
+def test_redelivery_is_harmless_when_two_streams_share_a_warehouse(spark, tmp_path, awkward_dir):
+    warehouse = Warehouse(spark, str(tmp_path))
+    scans, corrections = PayloadConsumer(warehouse, read_tickers(spark, awkward_dir)), UpdateConsumer(warehouse)
+    # A made-up response.
+    response = frame(spark, [payload(1, json.dumps({"items": [{"id": "p1", "name": "Milk", "mrp": 10}]}))], PAYLOADS)
+    for number, (consumer, batch, price) in enumerate(
+        [
+            (scans, response, 10),
+            (corrections, frame(spark, [record(20, 12, update_id=9)], UPDATES), 12),
+            (scans, response, 12),
+            (corrections, frame(spark, [record(20, 11, update_id=3)], UPDATES), 12),
+        ]
+    ):
+        consumer.apply(batch, number)
+        for table in (warehouse.history, warehouse.hot):
+            assert values(table.read(), "discount_price") == [(money(price),)]
+
+
+@pytest.mark.parametrize(("job", "tables"), [(LatestShelf, 1), (StandingAlerts, 2), (FirstSightings, 1)])
+def test_a_small_batch_writes_little_however_large_the_state(spark, tmp_path, data_dir, job, tables):
+    consumer = job(spark, str(tmp_path), *[read_areas(spark, data_dir)] * (job is StandingAlerts))
+    updates = table_rows(data_dir, "catalog_updates")
+    consumer.apply(frame(spark, updates[:-100], UPDATES), 0)
+    before = parquet_files(tmp_path)
+    consumer.apply(frame(spark, updates[-100:], UPDATES), 1)
+    written = sum(pq.read_metadata(path).num_rows for path in parquet_files(tmp_path).keys() - before.keys())
+    assert 0 < written <= 100 * tables
