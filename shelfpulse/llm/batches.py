@@ -133,3 +133,10 @@ def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def lists_of(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One list for each pair of consecutive ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+def offsets_and_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The buffers of a freshly built array of large strings or binaries."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1)
+    return offsets, np.frombuffer(data, np.uint8, offsets[-1])

@@ -1,6 +1,5 @@
 """SentencePiece encoding, decoding and token counts as column functions. Nothing is shuffled."""
 
-import functools
 import itertools
 import re
 from collections.abc import Callable, Iterator
@@ -11,70 +10,85 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.batches import lists_of, spans, text_slices, texts_of
-from shelfpulse.llm.piece_model import BYTE, CONTROL, UNKNOWN, PieceModel
+from shelfpulse.llm.batches import lists_of, offsets_and_bytes, spans, text_slices, texts_of
+from shelfpulse.llm.lockstep import Lockstep
+from shelfpulse.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from shelfpulse.llm.viterbi import Viterbi
 
 SLICE_BYTES = 2**22
-CACHED_WORDS = 2**19
-LONGEST_CACHED_WORD = 40
 
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def _offsets_and_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buffers of a freshly built array of large strings or binaries."""
-    _, offsets, data = strings.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1)
-    return offsets, np.frombuffer(data, np.uint8, offsets[-1])
+def _seams(model: PieceModel) -> np.ndarray:
+    """For each pair of bytes, whether a text may be cut between them."""
+    is_seam = np.full((256, 256), model.merges_pairs)
+    is_seam[:, _CONTINUATION_BYTES] = False
+    pieces = model.ids_of(NORMAL)
+    if BYTE not in model.kinds:
+        # A run of unknown characters is then one id, so it must stay in one part.
+        is_seam[:, [byte for byte in range(256) if byte >= 0x80 or chr(byte) not in pieces]] = False
+    for pair in {pair for piece in pieces for pair in itertools.pairwise(piece.encode())}:
+        is_seam[pair] = False
+    return is_seam
 
 
 class _Splitter:
     """Applies the search to the parts of texts that do not influence each other, once per distinct part.
 
-    Under BPE those are words, unless a piece spans two. A unigram model's ties depend on the rounding
-    of the score so far, so there a part is a whole text.
+    Under BPE a text falls apart between any two characters that are adjacent in no piece, so parts are
+    about words. A unigram model's ties depend on the rounding of the score so far, so there a part is a
+    whole text.
     """
 
-    def __init__(self, model: PieceModel, search: Callable[[Viterbi, str], object]) -> None:
+    def __init__(self, model: PieceModel) -> None:
         self._normalize = model.normalizer()
-        self._by_word = model.merges_pairs and not any(" " in piece.lstrip(" ") for piece in model.pieces)
-        self._search = functools.partial(search, Viterbi(model))
-        self._cached = functools.lru_cache(CACHED_WORDS)(self._search)
-
-    def results(self, texts: list[bytes], result_type: pa.DataType) -> tuple[pa.Array, np.ndarray]:
+        self._is_seam = _seams(model)
+        self._search = Viterbi(model)
+        self._lockstep = Lockstep(model, self._search)
+        self._merges_pairs = model.merges_pairs
+
+    def _results(
+        self, texts: list[bytes], of_many: Callable[[pa.Array], pa.Array], of_one: Callable[[str], object]
+    ) -> tuple[pa.Array, np.ndarray]:
         """The result of each part in order, and the bounds of each text's parts among them."""
-        text_starts, data = _offsets_and_bytes(pa.array(map(self._normalize, texts), pa.large_string()))
+        text_starts, data = offsets_and_bytes(pa.array(map(self._normalize, texts), pa.large_string()))
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        is_cut[1:-1] = self._is_seam.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         parts = parts.dictionary_encode()
-        cached, search = self._cached, self._search
-        found = [
-            cached(part) if len(part) <= LONGEST_CACHED_WORD else search(part)
-            for part in parts.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        return pa.array(found, result_type).take(parts.indices), np.searchsorted(cuts, text_starts)
-
-
-def _search_column(
-    text: Column | str,
-    model: PieceModel,
-    search: Callable[[Viterbi, str], object],
-    assemble: Callable[[_Splitter, list[bytes]], pa.Array],
-    returns: str,
+
+        is_word = self._lockstep.accepts(parts.dictionary).to_numpy(zero_copy_only=False) & self._merges_pairs
+        words = of_many(parts.dictionary.filter(is_word))
+        others = pa.array(map(of_one, parts.dictionary.filter(~is_word).to_pylist()), words.type)
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([words, others]).take(places[parts.indices]), np.searchsorted(cuts, text_starts)
+
+    def encode(self, texts: list[bytes]) -> pa.Array:
+        """Each text's ids."""
+        ids, bounds = self._results(texts, self._lockstep.encode, self._search.encode)
+        return lists_of(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds])
+
+    def count(self, texts: list[bytes]) -> pa.Array:
+        """Each text's number of ids."""
+        counts, bounds = self._results(texts, self._lockstep.count, self._search.count)
+        return pa.array(np.diff(np.cumulative_sum(counts.to_numpy(), include_initial=True)[bounds]))
+
+
+def _split_column(
+    text: Column | str, model: PieceModel, apply: Callable[[_Splitter, list[bytes]], pa.Array], returns: str
 ) -> Column:
-    # A Python worker keeps its copy of a broadcast value between tasks, and with it the automaton and caches.
+    # A Python worker keeps its copy of a broadcast value between tasks, and with it the automaton.
     worker_store = SparkSession.active().sparkContext.broadcast([])
 
     def over_batch(texts: pa.Array) -> pa.Array:
         if not worker_store.value:
-            worker_store.value.append(_Splitter(model, search))
+            worker_store.value.append(_Splitter(model))
         slices = text_slices([pa.record_batch([texts], ["text"])], SLICE_BYTES)
-        return pa.concat_arrays([assemble(worker_store.value[0], texts_of(batch)) for batch in slices])
+        return pa.concat_arrays([apply(worker_store.value[0], texts_of(batch)) for batch in slices])
 
     return F.arrow_udf(over_batch, returns)(text)
 
@@ -84,23 +98,12 @@ def encode(text: Column | str, model: PieceModel) -> Column:
 
     Null and empty texts have no ids. Control strings such as ``<s>`` in a text are ordinary text.
     """
-
-    def assemble(splitter: _Splitter, texts: list[bytes]) -> pa.Array:
-        packed, bounds = splitter.results(texts, pa.large_binary())
-        offsets, data = _offsets_and_bytes(packed)
-        return lists_of(data.view(np.int32), offsets[bounds] // 4)
-
-    return _search_column(text, model, Viterbi.encode, assemble, "array<int>")
+    return _split_column(text, model, _Splitter.encode, "array<int>")
 
 
 def token_count(text: Column | str, model: PieceModel) -> Column:
     """How many ids ``encode`` would give, without building them; 0 for null and empty texts."""
-
-    def assemble(splitter: _Splitter, texts: list[bytes]) -> pa.Array:
-        counts, bounds = splitter.results(texts, pa.int64())
-        return pa.array(np.diff(np.cumulative_sum(counts.to_numpy(), include_initial=True)[bounds]))
-
-    return _search_column(text, model, Viterbi.count, assemble, "bigint")
+    return _split_column(text, model, _Splitter.count, "bigint")
 
 
 def _surface(model: PieceModel, piece: str, kind: int) -> bytes:
@@ -133,7 +136,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     def texts(arrays: pa.Array, lengths: np.ndarray) -> Iterator[str]:
         flat = pc.list_flatten(arrays).fill_null(unknown_id).to_numpy()
         flat = np.where((flat >= 0) & (flat < len(surfaces)), flat, unknown_id)
-        offsets, data = _offsets_and_bytes(surfaces.take(flat))
+        offsets, data = offsets_and_bytes(surfaces.take(flat))
         for first, stop in itertools.pairwise(np.cumulative_sum(lengths, include_initial=True)):
             while first < stop and is_control[flat[first]]:
                 first += 1

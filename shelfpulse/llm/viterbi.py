@@ -22,7 +22,7 @@ from shelfpulse.llm.piece_model import BYTE, NORMAL, UNKNOWN, WORD_MARK, PieceMo
 
 UNKNOWN_PENALTY = 10
 SCORE_RESET = 100_000
-CACHED_PAIRS = 2**19
+CACHED_PAIRS = 2**16
 
 # A best path as its score, its number of ids and its last piece.
 Cell = tuple[float, int, str]
@@ -47,26 +47,26 @@ class Automaton:
             ending[state] = piece
 
         self._failures = [0] * len(self._moves)
-        self._outputs: list[tuple | None] = [None] * len(self._moves)
+        self.outputs: list[tuple | None] = [None] * len(self._moves)
         queue = deque(self._moves[0].values())
         while queue:
             state = queue.popleft()
-            link = self._outputs[self._failures[state]]
-            self._outputs[state] = (ending[state], link) if state in ending else link
+            link = self.outputs[self._failures[state]]
+            self.outputs[state] = (ending[state], link) if state in ending else link
             for character, child in self._moves[state].items():
-                self._failures[child] = self._step(self._failures[state], character)
+                self._failures[child] = self.step(self._failures[state], character)
                 queue.append(child)
 
-    def _step(self, state: int, character: str) -> int:
+    def step(self, state: int, character: str) -> int:
         while state and character not in self._moves[state]:
             state = self._failures[state]
         return self._moves[state].get(character, 0)
 
     def scan(self, text: str) -> Iterator[tuple | None]:
         """For each character, the longest output that ends with it."""
-        moves, outputs, state = self._moves, self._outputs, 0
+        moves, outputs, state = self._moves, self.outputs, 0
         for character in text:
-            state = moves[state].get(character) or self._step(state, character)
+            state = moves[state].get(character) or self.step(state, character)
             yield outputs[state]
 
 
@@ -76,15 +76,15 @@ class Viterbi:
     def __init__(self, model: PieceModel) -> None:
         self._ids = model.ids_of(NORMAL)
         self._scores = {piece: model.scores[number] for piece, number in self._ids.items()}
-        self._automaton = Automaton(self._ids)
+        self.automaton = Automaton(self._ids)
         self._unknown_id = model.kinds.index(UNKNOWN)
         self._unknown_score = _single(min(self._scores.values(), default=0) - UNKNOWN_PENALTY)
         self._byte_ids = {int(piece[1:-1], 16): number for piece, number in model.ids_of(BYTE).items()}
         self._reach = max(map(len, self._ids), default=1)
-        self._may_follow = functools.lru_cache(CACHED_PAIRS)(self._stay_apart)
+        self._may_follow = functools.lru_cache(CACHED_PAIRS)(self.stay_apart)
         self._relax = self._relax_by_merge_order if model.merges_pairs else self._relax_by_score
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def stay_apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of two pieces, best rank first, gives just those two."""
         symbols, rank = list(left + right), self._scores.get
         while ranks := [rank(first + second, -math.inf) for first, second in zip(symbols, symbols[1:])]:
@@ -130,7 +130,7 @@ class Viterbi:
     def _best_paths(self, text: str, cells: MutableSequence[Cell]) -> None:
         """Append the best path to each position of the text to ``cells``, beginning with the empty path."""
         cells.append((0.0, 0, ""))
-        for character, output in zip(text, self._automaton.scan(text)):
+        for character, output in zip(text, self.automaton.scan(text)):
             cells.append(self._relax(cells, character, output))
 
     def count(self, text: str) -> int:
@@ -139,9 +139,9 @@ class Viterbi:
         self._best_paths(text, cells)
         return cells[-1][1]
 
-    def encode(self, text: str) -> bytes:
-        """The ids as packed 32-bit integers."""
-        cells, ids = [], array("i")
+    def encode(self, text: str) -> list[int]:
+        """The ids, traced back along the best path."""
+        cells, ids = [], []
         self._best_paths(text, cells)
         position = len(text)
         while position:
@@ -151,5 +151,4 @@ class Viterbi:
                 ids.append(self._ids[piece])
             else:
                 ids.extend(reversed(self._unknown_ids(piece, cells[position][2])))
-        ids.reverse()
-        return ids.tobytes()
+        return ids[::-1]

@@ -4,7 +4,6 @@ import itertools
 import os
 import random
 import struct
-from array import array
 from pathlib import Path
 
 import pytest
@@ -67,7 +66,7 @@ def test_ties_and_rounding_follow_the_library(model_type, levels):
         for _ in range(25):
             text = "".join(draw.choices("aaabbb x", k=draw.randint(0, 80)))
             expected = library.encode(text)
-            assert array("i", search.encode(normalize(text.encode()))).tolist() == expected
+            assert search.encode(normalize(text.encode())) == expected
             assert search.count(normalize(text.encode())) == len(expected)
 
 
@@ -84,6 +83,25 @@ def test_columns_match_the_library_on_odd_and_long_texts(spark, small_dir, publi
         assert (found, count, decoded) == (expected, len(expected), (text or "").replace("▁", " "))
 
 
+@pytest.mark.parametrize("longer", [["ab", "ba", "aa", "aab", "▁a", "▁ab", "abab"], ["a▁", "▁b", "a▁b", "bb", "bbb"]])
+def test_columns_match_the_library_when_merges_tie_or_span_words(spark, longer):
+    draw = random.Random(3)
+    proto = model_file({piece: draw.choice([-1, -2]) for piece in [*"ab▁", *longer]}, BPE)
+    model, library = PieceModel.parse(proto), SentencePieceProcessor(model_proto=proto)
+    texts = ["".join(draw.choices("aaaabbbb x", k=draw.randint(0, 200))) for _ in range(300)]
+    rows = documents_of(spark, texts).coalesce(1).select(encode("text", model), token_count("text", model))
+    assert rows.collect() == [(ids, len(ids)) for ids in library.encode(texts)]
+
+
+@pytest.mark.parametrize("text", [None, "\n"])
+def test_a_batch_without_any_ordinary_word(spark, public_model, text):
+    model = PieceModel.parse(public_model)
+    expected = SentencePieceProcessor(model_proto=public_model).encode(text or "")
+    ids = encode("text", model)
+    row = documents_of(spark, [text]).select(ids, token_count("text", model), decode(ids, model)).first()
+    assert row == (expected, len(expected), text or "")
+
+
 def test_decoding_any_ids_follows_the_library(spark, public_model):
     model, library = PieceModel.parse(public_model), SentencePieceProcessor(model_proto=public_model)
     draw = random.Random(2)
