@@ -11,7 +11,7 @@ from shelfpulse.llm.packing import pack_sequences
 from shelfpulse.llm.piece_model import PieceModel
 from shelfpulse.llm.simhash import near_duplicate_classes
 from shelfpulse.llm.tables import held_out, read_corpus
-from shelfpulse.llm.tokenizer import decode, encode, token_count
+from shelfpulse.llm.tokenizer import encode_and_verify, token_count
 from shelfpulse.llm.top_k import top_k
 from shelfpulse.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from shelfpulse.llm.vectors import quantized
@@ -59,12 +59,9 @@ def packed_sequences(spark: SparkSession, data_dir: str, model_path: str | None
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's token ids, their number, and whether decoding them gives its text again."""
-    model = piece_model(model_path)
-    documents = read_corpus(spark, data_dir, "documents")
-    encoded = documents.select("doc_id", "text", encode("text", model).alias("token_ids"))
-    round_trip = decode("token_ids", model) == F.coalesce("text", F.lit(""))
-    n_tokens = F.size("token_ids").cast("bigint")
-    return encoded.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
+    verified = encode_and_verify("text", piece_model(model_path))
+    encoded = read_corpus(spark, data_dir, "documents").select("doc_id", verified.alias("encoded"))
+    return encoded.select("doc_id", "encoded.*").withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

@@ -119,13 +119,7 @@ def _text_of(encoded: bytes) -> str:
         return _INVALID_BYTE.sub("\ufffd", encoded.decode(errors="surrogateescape"))
 
 
-def decode(ids: Column | str, model: PieceModel) -> Column:
-    """The text of an array of ids; empty for a null or empty array.
-
-    Control ids vanish, ids that are null or out of range read as the unknown piece, and each byte that
-    is not valid UTF-8 as U+FFFD. With byte fallback and no normalisation this undoes ``encode``, except
-    that SentencePiece's word mark U+2581 in a text comes back as a space.
-    """
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     entries = list(zip(model.pieces, model.kinds))
     surfaces = pa.array([_surface(model, *entry) for entry in entries], pa.large_binary())
     is_control = np.array(model.kinds) == CONTROL
@@ -150,4 +144,26 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
         slices = spans(lengths, SLICE_BYTES // 4)
         return pa.concat_arrays([pa.array(texts(arrays[span], lengths[span]), pa.string()) for span in slices])
 
-    return F.arrow_udf(over_batch, "string")(ids)
+    return over_batch
+
+
+def decode(ids: Column | str, model: PieceModel) -> Column:
+    """The text of an array of ids; empty for a null or empty array.
+
+    Control ids vanish, ids that are null or out of range read as the unknown piece, and each byte that
+    is not valid UTF-8 as U+FFFD. With byte fallback and no normalisation this undoes ``encode``, except
+    that SentencePiece's word mark U+2581 in a text comes back as a space.
+    """
+    return F.arrow_udf(_decoder(model), "string")(ids)
+
+
+def encode_and_verify(text: Column | str, model: PieceModel) -> Column:
+    """The ``token_ids`` of ``encode``, and as ``round_trip`` whether ``decode`` gives the text again, in one pass."""
+    decoder = _decoder(model)
+
+    def verified(splitter: _Splitter, texts: list[bytes]) -> pa.Array:
+        ids = splitter.encode(texts)
+        round_trip = pc.equal(decoder(ids).cast(pa.binary()), pa.array(texts, pa.binary()))
+        return pa.StructArray.from_arrays([ids, round_trip], ["token_ids", "round_trip"])
+
+    return _split_column(text, model, verified, "struct<token_ids: array<int>, round_trip: boolean>")

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from shelfpulse.llm.piece_model import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
 from shelfpulse.llm.queries import PIECE_MODEL_FILE, encoded_documents, token_counts
 from shelfpulse.llm.tables import read_corpus
-from shelfpulse.llm.tokenizer import decode, encode, token_count
+from shelfpulse.llm.tokenizer import decode, encode, encode_and_verify, token_count
 from shelfpulse.llm.viterbi import Automaton, Viterbi
 from tests.llm.support import documents_of
 
@@ -111,6 +111,12 @@ def test_decoding_any_ids_follows_the_library(spark, public_model):
     assert [text for (text,) in rows.select(decode("ids", model)).collect()] == expected
 
 
+def test_a_text_that_does_not_come_back_is_flagged(spark, public_model):
+    verified = encode_and_verify("text", PieceModel.parse(public_model))
+    rows = documents_of(spark, ODD_TEXTS).coalesce(1).where(~verified["round_trip"])
+    assert [row.text for row in rows.collect()] == ["a▁b"]
+
+
 def test_models_that_cannot_be_reproduced_are_refused():
     for proto in (model_file({"a": -1}, model_type=3), model_file({"a": -1}, UNIGRAM, USER_DEFINED)):
         with pytest.raises(ValueError):
@@ -121,6 +127,6 @@ def test_sample_documents_match_the_library(spark, data_dir, public_model):
     library = SentencePieceProcessor(model_proto=public_model)
     expected = {row.doc_id: library.encode(row.text) for row in read_corpus(spark, data_dir, "documents").collect()}
     assert sorted(encoded_documents(spark, data_dir).collect()) == sorted(
-        (doc_id, ids, len(ids), True) for doc_id, ids in expected.items()
+        (doc_id, ids, True, len(ids)) for doc_id, ids in expected.items()
     )
     assert dict(token_counts(spark, data_dir).collect()) == {doc_id: len(ids) for doc_id, ids in expected.items()}
