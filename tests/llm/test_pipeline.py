@@ -24,7 +24,8 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, tmp_path):
     labels = [(number, None, int(number in toxic)) for number in range(0, 300) if number % 5]
     folder = write_corpus(spark, tmp_path, documents=[*rows, rows[3]], labels=labels)
 
-    docs = with_clashing_columns(read_corpus(spark, folder, "documents"), "score", "rejected", "component_id", "n_tokens")
+    docs = read_corpus(spark, folder, "documents")
+    docs = with_clashing_columns(docs, "score", "rejected", "component_id", "n_tokens")
     columns, expected = docs.columns, set(texts)
     for (name, stage), removed in zip(corpus_pipeline.STAGES, [toxic, {400, 401, 402, 403}, {500, 501}, set()]):
         assert docs.columns == columns

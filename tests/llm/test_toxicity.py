@@ -26,7 +26,8 @@ def test_the_machine_adds_up_every_pair_and_its_gradients_are_right():
     entries = [(0, 0.5), (2, -1.0), (3, 0.3)]
     rows = SparseRows(np.array([0, 0, 3]), *map(np.array, zip(*entries)))
     logit = machine.bias[0] + sum(machine.weights[i] * x for i, x in entries)
-    logit += sum(machine.factors[i] @ machine.factors[j] * x * y for (i, x), (j, y) in itertools.combinations(entries, 2))
+    for (i, x), (j, y) in itertools.combinations(entries, 2):
+        logit += machine.factors[i] @ machine.factors[j] * x * y
     assert machine.probabilities(rows) == pytest.approx(1 / (1 + np.exp([-machine.bias[0], -logit])))
 
     def loss():
