@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import Columns, map_groups, run_starts, spans
 from shelfpulse.llm.forest import Forest
-from shelfpulse.llm.skew import broadcast_if_few, tiled
+from shelfpulse.llm.skew import tiled
+from shelfpulse.sources.matching import broadcast_if_few
 from shelfpulse.sources.scratch import materialize
 
 BYTES = 8

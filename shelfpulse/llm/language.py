@@ -10,10 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.literals import constant
 from shelfpulse.llm.batches import Columns, lists_of, map_batches, map_texts, text_slices, texts_of
+from shelfpulse.llm.skew import among_lowest
 from shelfpulse.llm.terms import SparseRows, character_grams, count_terms
 
 HASH_BITS = 16
@@ -132,7 +134,8 @@ def fit_languages(
     """
     labelled = documents.select(F.xxhash64(id_column), F.col(language_column).cast("string"), text_column)
     labelled = labelled.toDF("lot", "language", "text").dropna(subset="language")
-    if labelled.select("language").distinct().count() * clusters > MAX_CENTROIDS:
+    sizes = dict(labelled.groupBy("language").count().limit(MAX_CENTROIDS + 1).collect())
+    if len(sizes) * clusters > MAX_CENTROIDS:
         raise ValueError(f"There are too many languages for {clusters} centroids each")
     idf = _inverse_document_frequencies(labelled.select("text"))
 
@@ -141,15 +144,14 @@ def fit_languages(
         return lists_of(vectors.columns, vectors.bounds), lists_of(vectors.values, vectors.bounds), grams
 
     def fit_language(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("lot")
+        rows = rows.sort_by("lot").slice(0, rows_per_language)
         vectors = SparseRows.of_lists(rows["columns"], rows["values"])
         centroids, noise = _cluster(vectors, rows["grams"].to_numpy(), clusters)
         shared = {"language": rows["language"][0].as_py(), "noise": noise}
         return pa.Table.from_pylist([{**shared, "centroid": centroid.tobytes()} for centroid in centroids])
 
-    place = F.row_number().over(Window.partitionBy("language").orderBy("lot"))
-    drawn = labelled.select("language", "lot", place.alias("place")).where(F.col("place") <= rows_per_language)
-    sample = labelled.join(F.broadcast(drawn), ["language", "lot"], "left_semi")
+    size = F.try_element_at(constant(sizes, "map<string, bigint>"), F.col("language"))
+    sample = labelled.where(among_lowest(F.col("lot"), size, rows_per_language))
     sample = sample.groupBy(F.struct("language", "lot").alias("key")).agg(F.max("text").alias("text"))
     vectors = map_texts(sample, "key", "text", vectorize, "columns array<int>, values array<float>, grams bigint")
     fitted = (

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import map_texts, windows
 from shelfpulse.llm.byte_index import LIST_LIMIT, spanning_links
-from shelfpulse.llm.skew import broadcast_if_few, collapse_copies, spread_to_copies
+from shelfpulse.llm.skew import collapse_copies, spread_to_copies
 from shelfpulse.operators.identity import connected_components
 from shelfpulse.operators.keyed import first_per_key
+from shelfpulse.sources.matching import broadcast_if_few
 from shelfpulse.sources.scratch import materialize
 
 SHINGLE_WORDS = 4

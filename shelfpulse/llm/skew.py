@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.sources.matching import MAX_BROADCAST_KEYS
-
 SALTS = 1024
 
 
@@ -47,6 +45,9 @@ def tiled(rows: DataFrame, member: str, group_size: Column, side: int) -> DataFr
     )
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """A table of ``count`` short keys, marked for broadcast if that is safe."""
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+def among_lowest(lot: Column, group_size: Column | int, rows: int) -> Column:
+    """Whether a 64-bit hash is among the lowest of its group; true of a tenth more than ``rows`` of them.
+
+    Hashes are spread evenly, so a sample can be drawn by this bound without ranking the whole group.
+    """
+    return (lot / 2.0**64 + 0.5) * group_size <= 1.1 * rows
