@@ -158,6 +158,7 @@ def _dashboard(call: Call) -> None:
     spark, warehouse, cutoff = call.spark, call.warehouse, hot_cutoff(call.options.now)
     hot = salvage(spark, "hot_prices", lambda: warehouse.hot.read_since(cutoff), dashboard.NEEDED_COLUMNS)
     cold = salvage(spark, "cold_prices", warehouse.cold.read, dashboard.NEEDED_COLUMNS)
+    cold = cold._replace(is_unique=warehouse.cold.exists())
     areas = read_areas(spark, call.options.data)
     call.report(dashboard.headlines(dashboard.refresh(hot, cold, areas, cutoff, f"{warehouse.root}/dashboard")))
 

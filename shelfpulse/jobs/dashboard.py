@@ -50,7 +50,7 @@ def refresh(hot: Tier, cold: Tier, areas: AreaRules, cutoff: datetime, root: str
         table.overwrite(view)
         return table.read()
 
-    records = areas.with_city(federate(hot.rows, cold.rows, cutoff, _SHOWN_VALUES))
+    records = areas.with_city(federate(hot.rows, cold.rows, cutoff, _SHOWN_VALUES, cold.is_unique))
     views = _views(materialize(records, "federated"), areas, [*hot.skipped, *cold.skipped])
     stored = run_together(spark, *(functools.partial(store, *named) for named in views.items()))
     return dict(zip(views, stored))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfpulse.errors import NoDataError
 from shelfpulse.functions.dates import observed_date, on_dates
-from shelfpulse.functions.literals import is_among
 from shelfpulse.operators.price_index import inflation_index, inflation_of_totals
 from shelfpulse.operators.records import latest_updates, merge_records
 from shelfpulse.operators.reports import daily_totals, newest_first, subscriber_rows
@@ -16,7 +15,6 @@ from shelfpulse.operators.stockouts import brand_rates
 from shelfpulse.schemas import RECORD_KEY
 from shelfpulse.session import run_together
 from shelfpulse.sources.feeds import Delivery, Feed
-from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.warehouse import Warehouse
 
 _JSON_OPTIONS = {
@@ -57,9 +55,7 @@ def export_changes(warehouse: Warehouse) -> set[str]:
     def deliver_inflation() -> list[str]:
         totals = with_other_dates(daily_totals(changed), warehouse.daily_totals.read(), dates)
         staged = warehouse.daily_totals.stage(totals.withColumn("history_version", F.lit(version)))
-        index = materialize(inflation_of_totals(warehouse.daily_totals.read_folders(staged)), "inflation")
-        due = dates | delivery.inflation.differing_dates(index)
-        delivery.inflation.deliver(index.where(is_among("observed_date", due)), due)
+        delivery.inflation.deliver_changes(inflation_of_totals(warehouse.daily_totals.read_folders(staged)), dates)
         return staged
 
     staged_totals, _ = run_together(

@@ -84,9 +84,8 @@ def zone_velocity(
         return with_velocity(counts, series, span)
     days = on_every_day(counts.withColumn("scanned_on", F.col("observed_date")), series)
     filled = F.col("scanned_on") < F.col("observed_date")
-    own_counts = {
-        name: F.when(filled, 0).otherwise(F.col(name)) for name in ("total_products", "in_stock_products", "oos_products")
-    }
+    counted = ("total_products", "in_stock_products", "oos_products")
+    own_counts = {name: F.when(filled, 0).otherwise(F.col(name)) for name in counted}
     return with_velocity(days, series, span).withColumns({**own_counts, "filled": filled}).drop("scanned_on")
 
 

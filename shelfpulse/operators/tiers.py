@@ -32,15 +32,18 @@ def both_tiers(hot: DataFrame, cold: DataFrame) -> DataFrame:
     return hot.select(F.lit("hot").alias("tier"), "*").unionByName(cold.withColumn("tier", F.lit("cold")))
 
 
-def federate(hot: DataFrame, cold: DataFrame, cutoff: datetime, values: Sequence[str] = VALUES) -> DataFrame:
+def federate(
+    hot: DataFrame, cold: DataFrame, cutoff: datetime, values: Sequence[str] = VALUES, cold_is_unique: bool = False
+) -> DataFrame:
     """The hot rows since the cutoff and the whole archive as records, one per key; the hot row wins.
 
     Only archived rows since the cutoff can meet a hot row, so the bulk of the archive skips the join.
-    Its repeats must still be shuffled away; asking for fewer ``values`` makes that cheaper.
+    Its repeats are shuffled away, unless it is known to have none, as a stored archive is.
     """
     recent, cold = hot.where(is_hot(cutoff)).select(*PRICE_KEY, *values), cold.select(*PRICE_KEY, *values)
     unshadowed = cold.where(is_hot(cutoff)).join(recent, PRICE_KEY, "left_anti")
-    archived = cold.where(~is_hot(cutoff)).union(unshadowed).distinct()
+    archived = cold.where(~is_hot(cutoff)).union(unshadowed)
+    archived = archived if cold_is_unique else archived.distinct()
     return both_tiers(recent, archived).withColumnRenamed("ts", "observed_at").select(*RECORD_KEY, *values, "tier")
 
 

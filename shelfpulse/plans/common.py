@@ -44,7 +44,7 @@ def history_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_federated(spark: SparkSession, data_dir: str, now: datetime, values: Sequence[str] = VALUES) -> DataFrame:
     """Both price tiers as one table of records, with their key and the given ``values``."""
     hot, cold = read_tiers(spark, data_dir, [*PRICE_KEY, *values])
-    return federate(hot.rows, cold.rows, hot_cutoff(now), values)
+    return federate(hot.rows, cold.rows, hot_cutoff(now), values, cold.is_unique)
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:

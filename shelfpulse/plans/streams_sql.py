@@ -51,8 +51,9 @@ STREAM_CLOSED_ZONE_VELOCITY = f"""
         SELECT {DAY} AS observed_date, zone, count(*) FILTER (NOT late) AS timely, count(*) FILTER (late) AS late_rows
         FROM updates GROUP BY observed_date, zone
     )
-    SELECT observed_date, zone, coalesce(total_products, 0) AS total_products, coalesce(oos_products, 0) AS oos_products,
-        timely - coalesce(total_products, 0) AS replaced_rows, late_rows, sr, svv, svv_ema,
+    SELECT observed_date, zone, coalesce(total_products, 0) AS total_products,
+        coalesce(oos_products, 0) AS oos_products, timely - coalesce(total_products, 0) AS replaced_rows,
+        late_rows, sr, svv, svv_ema,
         observed_date + 2 < (SELECT max({utc_date("effective_at")}) FROM updates) AS is_closed
     FROM arrivals LEFT JOIN {velocity("counted", "zone")} USING (observed_date, zone)
 """

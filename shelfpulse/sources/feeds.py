@@ -26,31 +26,33 @@ def _dates_of(rows: DataFrame) -> set[str]:
 
 
 class Feed:
-    """One feed, delivered under ``<root>/<name>``.
+    """One feed, delivered under ``<root>/<name>``. A ``daily`` feed has one row per date.
 
     A date's files are only ever replaced. In the rare case that corrections leave a delivered date
     without any rows, its files are written again without rows, so any Parquet reader finds none.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, columns: StructType) -> None:
+    def __init__(self, spark: SparkSession, root: str, name: str, columns: StructType, daily: bool = False) -> None:
         self.name = name
         self.path = f"{root}/{name}"
         self._spark = spark
         self._columns = columns
+        self._daily = daily
         self._files = Files(spark)
 
     def dates(self) -> list[str]:
         """The dates that have rows, as YYYY-MM-DD."""
         return sorted(_dates_of(self.read()))
 
-    def differing_dates(self, rows: DataFrame) -> set[str]:
-        """The dates on which the delivery is not what ``rows``, the whole feed, says."""
-        rows = conform(rows, self._columns)
+    def deliver_changes(self, rows: DataFrame, dates: Collection[str]) -> None:
+        """Of ``rows``, the whole feed, deliver the given dates and any other on which the delivery differs."""
         if not (folders := self._folders()):
-            return _dates_of(rows)
+            self.deliver(rows)
+            return
+        rows = materialize(conform(rows, self._columns), self.name)
         delivered = self._scan(ignoreCorruptFiles=True).select(*rows.columns)
-        differing = rows.exceptAll(delivered).union(delivered.exceptAll(rows))
-        return _dates_of(differing) | (folders.keys() - _dates_of(rows))
+        unchanged = _dates_of(rows) - _dates_of(rows.exceptAll(delivered).union(delivered.exceptAll(rows))) - set(dates)
+        self.deliver(rows.where(~is_among("observed_date", unchanged)), folders.keys() - unchanged)
 
     def deliver(self, rows: DataFrame, dates: Collection[str] | None = None) -> None:
         """Deliver rows in place of the earlier files of their dates.
@@ -64,7 +66,10 @@ class Feed:
             emptied -= _dates_of(rows)
 
         levels = {level: F.split("observed_date", "-")[position] for position, level in enumerate(_LEVELS)}
-        writer = rows.withColumns(levels).hint("rebalance", *_LEVELS).write.partitionBy(*_LEVELS)
+        dated, cores = rows.withColumns(levels), self._spark.sparkContext.defaultParallelism
+        # Spark sizes tasks by bytes, and would leave all the tiny files of a daily feed to one task.
+        dealt = dated.repartition(cores, *_LEVELS) if self._daily else dated.hint("rebalance", *_LEVELS)
+        writer = dealt.write.partitionBy(*_LEVELS)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         for day in sorted(emptied):
             self._write_without_rows(folders[day])
@@ -113,4 +118,4 @@ class Delivery:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.stockouts = Feed(spark, root, "brand_stockouts", BRAND_STOCKOUT_FEED)
-        self.inflation = Feed(spark, root, "food_inflation_index", INFLATION_FEED)
+        self.inflation = Feed(spark, root, "food_inflation_index", INFLATION_FEED, daily=True)

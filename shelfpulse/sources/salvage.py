@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from shelfpulse.schemas import PRICES, no_rows
 from shelfpulse.session import run_together
-from shelfpulse.sources.tables import read_table
+from shelfpulse.sources.tables import is_stored, read_table
 
 log = logging.getLogger(__name__)
 
 
 class Tier(NamedTuple):
-    """A tier's readable rows, and the files that were skipped."""
+    """A tier's readable rows, the files that were skipped, and whether it is known to repeat no row."""
 
     rows: DataFrame
     skipped: Sequence[str] = ()
+    is_unique: bool = False
 
 
 def _unless_unreadable[T](action: Callable[[], T]) -> T | None:
@@ -46,9 +47,9 @@ def _suspects(spark: SparkSession, files: Sequence[str], columns: Sequence[str])
     if not files:
         return []
     by_file = _scan(spark, files, lenient=True).groupBy("_metadata.file_path")
-    decoded = by_file.agg(F.count(F.when(F.xxhash64(*columns) <= 2**63 - 1, 1)))
-    promised, found = run_together(spark, by_file.count().collect, decoded.collect)
-    sound = {urlsplit(uri).path for uri, _ in set(promised) & set(found)}
+    decoded = by_file.agg(F.count("*"), F.max(F.xxhash64(*columns)))
+    promised, found = run_together(spark, lambda: dict(by_file.count().collect()), decoded.collect)
+    sound = {urlsplit(uri).path for uri, rows, _ in found if rows == promised.get(uri)}
     return [uri for uri in files if urlsplit(uri).path not in sound]
 
 
@@ -79,6 +80,7 @@ def read_tiers(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> li
     """The hot and the cold tier of a data folder, as far as their ``columns`` are readable."""
 
     def tier(name: str) -> Tier:
-        return salvage(spark, name, lambda: read_table(spark, data_dir, name), columns)
+        readable = salvage(spark, name, lambda: read_table(spark, data_dir, name), columns)
+        return readable._replace(is_unique=is_stored(spark, data_dir, name))
 
     return run_together(spark, lambda: tier("hot_prices"), lambda: tier("cold_prices"))

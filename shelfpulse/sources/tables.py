@@ -42,6 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.read() if stored.exists() else read_files(spark, f"{data_dir}/{name}.parquet", TABLES[name])
 
 
+def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether jobs keep a table of the data folder as a stored table."""
+    return _stored(spark, data_dir, name).exists()
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of a data folder."""
     return [read_table(spark, data_dir, name) for name in names]
@@ -49,11 +54,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def existing_tables(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
     """Those of the named tables that a data folder has, in either form."""
-    return [
-        name
-        for name in names
-        if Files(spark).exists(f"{data_dir}/{name}.parquet") or _stored(spark, data_dir, name).exists()
-    ]
+    files = Files(spark)
+    return [name for name in names if files.exists(f"{data_dir}/{name}.parquet") or is_stored(spark, data_dir, name)]
 
 
 def spread_payloads(payloads: DataFrame) -> DataFrame:

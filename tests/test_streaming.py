@@ -1,5 +1,6 @@
 """Streaming results must not depend on order, batch boundaries, repeats or a stop in between."""
 
+import functools
 import json
 import random
 
@@ -151,7 +152,8 @@ def test_closing_velocity_accounts_for_every_update_under_any_number_of_rules(sp
     unused = [{"rule_rank": -n, "rule_kind": "zone", "needle": f"none{n}", "area_name": "X"} for n in range(1, 1_002)]
     areas = AreaRules(frame(spark, table_rows(data_dir, "area_rules") + unused, AREA_RULES))
     updates = table_rows(data_dir, "catalog_updates")
-    consumer = run_with_a_stop(lambda: ClosingVelocity(spark, str(tmp_path), areas), lambda c: c.series, landing, updates)
+    start = functools.partial(ClosingVelocity, spark, str(tmp_path), areas)
+    consumer = run_with_a_stop(start, lambda c: c.series, landing, updates)
 
     series = consumer.series.read().drop("last_effective_date")
     assert_matches_sql(series, data_dir, streams_sql.STREAM_CLOSED_ZONE_VELOCITY)
