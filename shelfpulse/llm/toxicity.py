@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import Columns, lists_of, map_batches, map_texts, text_slices, texts_of
 from shelfpulse.llm.factorization import FactorizationMachine, Training, fit_machine
+from shelfpulse.llm.skew import among_lowest
 from shelfpulse.llm.terms import SparseRows, count_terms, words_and_stems
 from shelfpulse.sources.scratch import materialize
 
@@ -91,6 +92,8 @@ def _choose_terms(sample: DataFrame, terms: int) -> tuple[np.ndarray, np.ndarray
     error = F.sqrt(clean_squares / clean**2 + toxic_squares / toxic**2)
     salience = F.greatest(F.abs(F.log(toxic / toxic_rows * clean_rows / clean)) - 2 * error, F.lit(0.0))
     rated = totals.select("bucket", salience.alias("salience"), (clean + toxic).alias("weight"))
+    # There is at most one row per hash bucket, and every partition sends its own best to one task.
+    rated = rated.coalesce(8)
 
     salient, common = (rated.orderBy(F.desc(by), "bucket").limit(terms // 2) for by in ("salience", "weight"))
     chosen = salient.union(common).toArrow()
@@ -116,12 +119,15 @@ def fit_toxicity(
     """
     marked = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label").where("label IN (0, 1)")
     marked = marked.dropna().groupBy("id").agg(F.max("label").alias("label"))
-    clean, toxic = (
-        marked.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(rows_per_label) for label in (0, 1)
-    )
+    lot, sizes = F.xxhash64("id"), dict(marked.groupBy("label").count().collect())
+
+    def drawn(label: int) -> DataFrame:
+        own = marked.where((F.col("label") == label) & among_lowest(lot, sizes.get(label, 0), rows_per_label))
+        return own.orderBy(lot).limit(rows_per_label)
+
     texts = documents.select(id_column, text_column).toDF("id", "text")
-    sample = texts.join(F.broadcast(clean.union(toxic)), "id").groupBy("id", "label").agg(F.max("text").alias("text"))
-    sample = materialize(sample, "toxicity-sample")
+    sample = texts.join(F.broadcast(drawn(0).union(drawn(1))), "id")
+    sample = materialize(sample.groupBy("id", "label").agg(F.max("text").alias("text")), "toxicity-sample")
     buckets, salience = _choose_terms(sample.select("label", "text"), terms)
 
     def featurize(texts: list[bytes]) -> Columns:
