@@ -55,7 +55,7 @@ def conform(rows: DataFrame, target: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, target: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return conform(spark.range(0), target).limit(0)
+    return conform(spark.range(1), target).where(F.lit(False))
 
 
 def with_default_ts(history: DataFrame) -> DataFrame:
