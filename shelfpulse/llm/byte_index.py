@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import Columns, map_groups, run_starts, spans
 from shelfpulse.llm.forest import Forest
-from shelfpulse.llm.skew import tiled
+from shelfpulse.llm.skew import chunk_of, tiled
 from shelfpulse.sources.matching import broadcast_if_few
 from shelfpulse.sources.scratch import materialize
 
@@ -107,7 +107,7 @@ def _bounded_lists(distinct: DataFrame, max_distance: int, limit: int) -> Iterat
         long_lists = broadcast_if_few(long_lists, count)
         yield postings.join(long_lists, _LIST, "left_anti").withColumns(untiled)
         postings = postings.join(long_lists, _LIST)
-    yield tiled(postings, "fingerprint", F.col("count"), max(1, limit // 2))
+    yield tiled(postings, *chunk_of("fingerprint", F.col("count"), max(1, limit // 2)))
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, list_limit: int = LIST_LIMIT) -> DataFrame:

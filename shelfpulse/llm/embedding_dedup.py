@@ -1,5 +1,6 @@
 """Near-duplicate embeddings: the components of a neighbour graph's edges above a cosine threshold."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,16 +10,21 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import Columns, map_groups
 from shelfpulse.llm.nn_descent import CHUNK_ROWS, Descent, list_states, neighbour_graph
-from shelfpulse.llm.skew import collapse_copies, spread_to_copies, tiled
-from shelfpulse.llm.vectors import is_finite, unit_rows
+from shelfpulse.llm.skew import chunk_of, collapse_copies, spread_to_copies, tiled, with_group_totals
+from shelfpulse.llm.vectors import cosine, is_finite, unit_rows
 from shelfpulse.operators.identity import connected_components
 from shelfpulse.sources.scratch import materialize
 
 TILE_SIDE = 2048
+ROUNDING_MARGIN = 1e-9
 
 
 def _counted_in_tiles(members: DataFrame, threshold: float, tile_side: int) -> DataFrame:
-    """Partial counts of the ``linked`` vectors of each node, from comparing all nodes of its component."""
+    """Partial counts of the ``linked`` vectors of each node, exact within its component.
+
+    The members ``in_core`` all link with each other and need no comparing, so a tight group of near
+    copies costs time in proportion to its size. The others are compared with every member, tile by tile.
+    """
 
     def count(tiles: pa.Table, starts: np.ndarray) -> Iterator[Columns]:
         unit = unit_rows(tiles["vector"])
@@ -30,22 +36,40 @@ def _counted_in_tiles(members: DataFrame, threshold: float, tile_side: int) -> D
             counts[left], counts[right] = linked @ copies[right], copies[left] @ linked
         yield tiles["node"].to_numpy(), counts
 
-    tiles = tiled(members, "node", F.col("size"), tile_side)
-    return map_groups(tiles, ["component_id", "low", "high"], count, "node bigint, linked bigint", CHUNK_ROWS)
+    in_core = F.col("in_core")
+    sized = with_group_totals(
+        members.withColumnRenamed("node", "id"),
+        "component_id",
+        F.count_if(in_core).alias("core"),
+        F.count_if(~in_core).alias("fringe"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+    )
+    sized = materialize(sized.withColumnRenamed("id", "node"), "sized-components")
+    (inner, cores), (outer, fringes) = (chunk_of("node", F.col(part), tile_side) for part in ("core", "fringe"))
+    chunk = F.when(in_core, fringes + inner).otherwise(outer)
+    tiles = tiled(sized, chunk, F.when(in_core, fringes).otherwise(fringes + cores))
+    compared = map_groups(tiles, ["component_id", "low", "high"], count, "node bigint, linked bigint", CHUNK_ROWS)
+    return compared.union(sized.where(in_core).select("node", F.col("core_copies") - F.col("copies")))
 
 
 def _link_counts(nodes: DataFrame, graph: DataFrame, classes: DataFrame, threshold: float, tile_side: int) -> DataFrame:
     """For each node with links, how many vectors are ``linked`` to it, copies of its neighbours included.
 
     Where a list is crowded, it cannot tell; the whole component is then counted exactly, without
-    storing its pairs.
+    storing its pairs. Its core is what lies within half the threshold's angle of one crowded node.
     """
-    crowded = classes.where("crowded").select("component_id").distinct()
+    hubs = classes.where("crowded").groupBy("component_id").agg(F.min("node").alias("node"))
+    hubs = hubs.join(nodes, "node").select("component_id", F.col("vector").alias("hub"))
     members = classes.select(F.col("node").alias("id"), "component_id")
-    sizes = collapse_copies(members, "component_id").join(crowded, "component_id")
-    sizes = sizes.select("component_id", "salts", F.col("copies").alias("size"))
-    dense = spread_to_copies(members, sizes, "component_id").dropna(subset="size").withColumnRenamed("id", "node")
-    dense = materialize(dense.join(nodes.select("node", "copies", "vector"), "node"), "dense-components")
+    hubs = collapse_copies(members, "component_id").select("component_id", "salts").join(hubs, "component_id")
+    in_core = cosine("vector", "hub") >= math.sqrt((1 + threshold) / 2) + ROUNDING_MARGIN
+    dense = (
+        spread_to_copies(members, hubs, "component_id")
+        .dropna(subset="hub")
+        .join(nodes, F.col("id") == F.col("node"))
+        .select("node", "component_id", "copies", "vector", in_core.alias("in_core"))
+    )
+    dense = materialize(dense, "dense-components")
 
     listed = (
         graph.where(F.col("cosine") >= threshold)
@@ -53,7 +77,7 @@ def _link_counts(nodes: DataFrame, graph: DataFrame, classes: DataFrame, thresho
         .join(nodes.select(F.col("node").alias("neighbour"), F.col("copies").alias("linked")), "neighbour")
         .select("node", "linked")
     )
-    counts = listed.union(_counted_in_tiles(dense, threshold, tile_side))
+    counts = listed if dense.isEmpty() else listed.union(_counted_in_tiles(dense, threshold, tile_side))
     return counts.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
@@ -88,7 +112,8 @@ def near_duplicate_vectors(
     graph, recall = neighbour_graph(nodes, threshold, descent)
     roots = connected_components(graph.where(F.isnull("cosine")).select("node", "neighbour"))
     classes = list_states(graph, threshold, descent).where("links > 0").join(roots, "node", "left")
-    classes = materialize(classes.select("node", "crowded", F.coalesce("root", "node").alias("component_id")), "classes")
+    classes = classes.select("node", "crowded", F.coalesce("root", "node").alias("component_id"))
+    classes = materialize(classes, "classes")
 
     verdicts = (
         nodes.select("node", "digest", "salts", "copies")

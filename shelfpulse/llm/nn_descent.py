@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import Columns, map_batches, map_groups, run_starts
 from shelfpulse.llm.forest import Forest
+from shelfpulse.llm.skew import among_lowest
 from shelfpulse.llm.vectors import inner_products, unit_rows
 from shelfpulse.sources.scratch import materialize
 
@@ -183,7 +184,8 @@ def audit_recall(nodes: DataFrame, graph: DataFrame, threshold: float, descent:
 
     The sample is compared with every node. Recall is 1 if none of it has a link.
     """
-    probes = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(descent.audit_probes).toArrow()
+    lot, wanted = F.xxhash64("node", F.lit(seed)), descent.audit_probes
+    probes = nodes.where(among_lowest(lot, nodes.count(), wanted)).orderBy(lot).limit(wanted).toArrow()
     ids, unit, spaces = probes["node"].to_numpy(), unit_rows(probes["vector"]), probes["space"].combine_chunks()
 
     def space_numbers(names: pa.Array) -> np.ndarray:

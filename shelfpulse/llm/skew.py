@@ -31,15 +31,23 @@ def spread_to_copies(rows: DataFrame, collapsed: DataFrame, key: str) -> DataFra
     return rows.withColumn("salt", own_salt).join(salted, [key, "salt"], "left").drop("salt")
 
 
-def tiled(rows: DataFrame, member: str, group_size: Column, side: int) -> DataFrame:
-    """Deal a group's members into chunks of about ``side``, and send each ``chunk`` to the tiles that it is in.
+def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Rows that have an ``id``, each with aggregates of its group: a window that needs no group in one task."""
+    return spread_to_copies(rows, rows.groupBy(key).agg(F.collect_set(_salt()).alias("salts"), *totals), key)
 
-    Every two members of a group meet in exactly one tile (``low``, ``high``) as members of those chunks.
-    """
+
+def chunk_of(member: str, group_size: Column, side: int) -> tuple[Column, Column]:
+    """A member's chunk when its group is dealt into chunks of about ``side``, and the number of these."""
     chunks = F.ceil(group_size / side)
+    return F.pmod(F.xxhash64(member), F.greatest(chunks, F.lit(1))), chunks
+
+
+def tiled(rows: DataFrame, chunk: Column, partners: Column) -> DataFrame:
+    """Each row once per tile (``low``, ``high``) where its ``chunk`` meets one of the first ``partners`` chunks."""
     return (
-        rows.withColumn("chunk", F.pmod(F.xxhash64(member), chunks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+        rows.where(partners > 0)
+        .withColumn("chunk", chunk)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
         .drop("other")
     )

@@ -27,6 +27,15 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """The cosine of two finite, non-zero vectors of one length."""
+
+    def over_batch(first: pa.Array, second: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("ij,ij->i", unit_rows(first), unit_rows(second)))
+
+    return F.arrow_udf(over_batch, "double")(left, right)
+
+
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Every row of ``left`` times every row of ``right``; components that one side lacks count as zero."""
     width = min(left.shape[1], right.shape[1])

@@ -41,6 +41,16 @@ def test_planted_groups_match_brute_force(spark):
     assert sorted(tuple(row[:4]) for row in found.collect()) == brute_force(rows)
 
 
+def test_a_tight_group_with_a_third_of_the_rows_is_counted_without_comparing_its_pairs(spark):
+    draw = np.random.default_rng(8)
+    vectors = np.concatenate([1 + 0.01 * draw.normal(size=(3_000, 32)), draw.normal(size=(6_000, 32))])
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    # With tiles of one vector, comparing the group would take millions of them.
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMAS["embeddings"]), tile_side=1)
+    summary = found.groupBy("n_links", "kept").count().collect()
+    assert sorted(summary) == [(0, True, 6_000), (2_999, False, 2_999), (2_999, True, 1)]
+
+
 def test_descent_finds_what_the_seed_missed_and_the_audit_measures_it(spark):
     vectors = np.random.default_rng(1).normal(size=(1_000, 3))
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
