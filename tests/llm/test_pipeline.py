@@ -45,6 +45,16 @@ def test_sample_documents_lose_the_toxic_and_keep_the_clean(spark, data_dir):
     assert len(kept_texts & toxic) < 0.1 * len(toxic) and len(kept_texts & clean) > 0.95 * len(clean)
 
 
+@pytest.mark.parametrize(
+    "query", [queries.encoded_documents, queries.token_counts, queries.toxicity_scores, queries.document_languages]
+)
+def test_scoring_reads_two_columns_and_passes_them_to_python_once_without_a_shuffle(spark, small_dir, capsys, query):
+    query(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("over_batch(") == 1
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
