@@ -2,8 +2,9 @@
 
 import hashlib
 import itertools
+import operator
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from urllib.parse import unquote_plus
 
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import SLICE_ROWS, Columns, map_batches, text_slices
+from shelfpulse.sources.matching import broadcast_if_few
+from shelfpulse.sources.scratch import materialize
 
 BLOCK_TURNS = 4096
 PART_CHARS = 2**20
@@ -115,23 +118,36 @@ def _digest(parts: Iterable[dict], template: Template) -> tuple:
     return n_turns, turns.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
 
 
-def read_back(chats: DataFrame, template: Template = Template()) -> DataFrame:
-    """One row per conversation of ``format_chats``, with digests to hold against the source data.
-
-    ``n_turns`` and ``turns_sha256`` cover the role and text, each ended by a line break, of the turns parsed
-    from the text. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. A digest is
-    sequential, so a conversation's parts stream through one task, which holds only a few at a time.
-    """
+def _digests(chats: DataFrame, template: Template, key: Callable[[dict], object]) -> DataFrame:
+    """One row of digests for each run of parts with the same ``key``."""
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         parts = itertools.chain.from_iterable(batch.to_pylist() for batch in text_slices(batches))
-        conversations = itertools.groupby(parts, lambda part: part["conv_id"])
-        digests = ((conv_id, *_digest(own, template)) for conv_id, own in conversations)
+        runs = itertools.groupby(parts, lambda part: (part["conv_id"], key(part)))
+        digests = ((conv_id, *_digest(own, template)) for (conv_id, _), own in runs)
         return (list(zip(*rows)) for rows in itertools.batched(digests, SLICE_ROWS))
 
-    ordered = chats.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
     returns = (
         f"conv_id {chats.schema['conv_id'].dataType.simpleString()}, n_turns bigint, turns_sha256 string,"
         " loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     )
-    return map_batches(ordered.select("conv_id", "loss_spans", "formatted"), over_partition, returns)
+    return map_batches(chats.select("conv_id", "block", "part", "loss_spans", "formatted"), over_partition, returns)
+
+
+def read_back(chats: DataFrame, template: Template = Template()) -> DataFrame:
+    """One row per conversation of ``format_chats``, with digests to hold against the source data.
+
+    ``n_turns`` and ``turns_sha256`` cover the role and text, each ended by a line break, of the turns parsed
+    from the text. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask.
+
+    A conversation of one part is digested where it lies. The others are read once more: a digest is
+    sequential, so their parts stream through one task each, which holds only a few at a time.
+    """
+    parts = materialize(_digests(chats, template, operator.itemgetter("block", "part")), "part-digests")
+    split = parts.groupBy(F.col("conv_id").alias("split_id")).count().where("count > 1").select("split_id")
+    if not (count := split.count()):
+        return parts
+    split, is_split = broadcast_if_few(split, count), F.equal_null("conv_id", "split_id")
+    ordered = chats.join(split, is_split, "left_semi").repartition("conv_id")
+    joined = _digests(ordered.sortWithinPartitions("conv_id", "block", "part"), template, lambda _: None)
+    return parts.join(split, is_split, "left_anti").union(joined)
