@@ -1,6 +1,7 @@
-"""The Viterbi pass of a BPE model over many short words at once, with one array operation per position."""
+"""The Viterbi pass over many short words at once, with one array operation per position."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,12 @@ import pyarrow.compute as pc
 
 from shelfpulse.llm.batches import lists_of, offsets_and_bytes
 from shelfpulse.llm.piece_model import NORMAL, PieceModel
-from shelfpulse.llm.viterbi import Viterbi
+from shelfpulse.llm.viterbi import SCORE_RESET, Viterbi
 
 MEMO_BITS = 21
 LONGEST_WORD = 48
+# The most by which adding one piece's score is rounded, however large the score so far has become.
+ROUNDING = float(np.spacing(np.float32(SCORE_RESET))) / 2
 
 # 2^64 divided by the golden ratio, as a signed number.
 _SPREAD = np.int64(-0x61C8864680B583EB)
@@ -40,12 +43,33 @@ class _Memo:
         return values
 
 
+class Paths(NamedTuple):
+    """The best paths through some words, which have a cell for each position and end in the cells ``ends``.
+
+    A cell holds its path's ``last`` piece and its count of pieces. Under a unigram model it also holds the
+    path's score, and whether the path won any choice so narrowly that rounding could turn it.
+    """
+
+    ends: np.ndarray
+    last: np.ndarray
+    counts: np.ndarray
+    scores: np.ndarray | None = None
+    is_narrow: np.ndarray | None = None
+
+    def swings(self) -> np.ndarray:
+        """The farthest that the score moves within each word; infinite if its path is a narrow choice."""
+        farthest = np.maximum.reduceat(np.abs(self.scores), np.r_[0, self.ends + 1][:-1])
+        return np.where(self.is_narrow[self.ends], np.inf, farthest)
+
+
 class Lockstep:
     """Gives the results of a ``Viterbi`` search, by the same automaton and rule, for the words that it ``accepts``."""
 
     def __init__(self, model: PieceModel, search: Viterbi) -> None:
         ids, pieces = model.ids_of(NORMAL), [*model.pieces, ""]
         self._start = len(model.pieces)
+        self._scores = np.array(model.scores)
+        self._relax = self._relax_by_merge_order if model.merges_pairs else self._relax_by_score
         self._lengths = np.array(list(map(len, pieces)))
         self._longest = np.array([ids[output[0]] if output else -1 for output in search.automaton.outputs], np.int32)
         self._shorter = np.full(len(pieces), -1, np.int32)
@@ -61,32 +85,57 @@ class Lockstep:
         is_short = pc.less_equal(pc.utf8_length(words), LONGEST_WORD)
         return pc.and_(is_short, pc.match_substring_regex(words, self._known_characters))
 
-    def _paths(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The last piece and the piece count of the path to each position, and each word's final position."""
+    def _matches(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each position, its cell in every word that is long enough and the longest piece that ends there."""
         sizes = pc.utf8_length(words).to_numpy()
         codes = np.frombuffer(offsets_and_bytes(words)[1].tobytes().decode().encode("utf-32-le"), np.uint32)
         order = np.argsort(-sizes.astype(np.int8), kind="stable")
-        first_codes = (np.cumsum(sizes) - sizes)[order]
-        last = np.full(len(codes) + len(words), self._start, np.int32)
-        counts, states = np.zeros(len(last), np.int8), np.zeros(len(words), np.int32)
+        first_codes, states = (np.cumsum(sizes) - sizes)[order], np.zeros(len(words), np.int32)
         for position, active in enumerate(len(words) - np.cumsum(np.bincount(sizes))[:-1]):
             states = self._step(states[:active], codes[first_codes[:active] + position])
-            cells, matches = first_codes[:active] + order[:active] + position + 1, self._longest[states]
+            yield first_codes[:active] + order[:active] + position + 1, self._longest[states]
+
+    def _relax_by_merge_order(self, words: pa.Array, paths: Paths) -> Paths:
+        last, counts = paths.last, paths.counts
+        for cells, matches in self._matches(words):
             while len(cells):
                 origins = cells - self._lengths[matches]
                 last[cells], counts[cells] = matches, counts[origins] + 1
                 refused = np.flatnonzero(self._may_follow(last[origins], matches) == 0)
                 cells, matches = cells[refused], self._shorter[matches[refused]]
-        return last, counts, np.cumsum(sizes + 1) - 1
-
-    def count(self, words: pa.Array) -> pa.Array:
+        return paths
+
+    def _relax_by_score(self, words: pa.Array, paths: Paths) -> Paths:
+        scores, is_narrow = np.zeros(len(paths.last)), np.zeros(len(paths.last), bool)
+        for position, (cells, matches) in enumerate(self._matches(words), 1):
+            best, second = np.full((2, len(cells)), -np.inf)
+            rows, pieces = np.arange(len(cells)), matches.copy()
+            while len(rows):
+                offered, held = scores[cells[rows] - self._lengths[matches]] + self._scores[matches], best[rows]
+                pieces[rows[offered > held]] = matches[offered > held]
+                best[rows] = np.maximum(offered, held)
+                second[rows] = np.maximum(second[rows], np.minimum(offered, held))
+                matches = self._shorter[matches]
+                rows, matches = rows[matches >= 0], matches[matches >= 0]
+            origins = cells - self._lengths[pieces]
+            paths.last[cells], paths.counts[cells], scores[cells] = pieces, paths.counts[origins] + 1, best
+            # The winner was rounded once per piece, and a rival at most once per character.
+            is_narrow[cells] = is_narrow[origins] | (best - second <= (paths.counts[cells] + position) * ROUNDING)
+        return paths._replace(scores=scores, is_narrow=is_narrow)
+
+    def search(self, words: pa.Array) -> Paths:
+        """The best paths through the words."""
+        sizes = pc.utf8_length(words).to_numpy() + 1
+        last, counts = np.full(sizes.sum(), self._start, np.int32), np.zeros(sizes.sum(), np.int8)
+        return self._relax(words, Paths(np.cumsum(sizes) - 1, last, counts))
+
+    def count(self, paths: Paths) -> pa.Array:
         """Each word's number of ids."""
-        _, counts, ends = self._paths(words)
-        return pa.array(counts[ends], pa.int64())
+        return pa.array(paths.counts[paths.ends], pa.int64())
 
-    def encode(self, words: pa.Array) -> pa.Array:
+    def encode(self, paths: Paths) -> pa.Array:
         """Each word's ids."""
-        last, counts, cells = self._paths(words)
+        cells, last, counts = paths.ends, paths.last, paths.counts
         bounds = np.cumulative_sum(counts[cells], dtype=np.int64, include_initial=True)
         ids, places = np.empty(bounds[-1], np.int32), bounds[1:] - 1
         while len(cells):

@@ -11,19 +11,23 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import lists_of, offsets_and_bytes, spans, text_slices, texts_of
-from shelfpulse.llm.lockstep import Lockstep
+from shelfpulse.llm.lockstep import Lockstep, Paths
 from shelfpulse.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from shelfpulse.llm.running_score import follow_score, is_in_doubt
 from shelfpulse.llm.viterbi import Viterbi
 
 SLICE_BYTES = 2**22
 
+# From a part of a text and the score before it to the part's result and the score after it.
+Search = Callable[[str, float], tuple[object, float]]
+
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def _seams(model: PieceModel) -> np.ndarray:
     """For each pair of bytes, whether a text may be cut between them."""
-    is_seam = np.full((256, 256), model.merges_pairs)
+    is_seam = np.ones((256, 256), bool)
     is_seam[:, _CONTINUATION_BYTES] = False
     pieces = model.ids_of(NORMAL)
     if BYTE not in model.kinds:
@@ -37,9 +41,9 @@ def _seams(model: PieceModel) -> np.ndarray:
 class _Splitter:
     """Applies the search to the parts of texts that do not influence each other, once per distinct part.
 
-    Under BPE a text falls apart between any two characters that are adjacent in no piece, so parts are
-    about words. A unigram model's ties depend on the rounding of the score so far, so there a part is a
-    whole text.
+    A text falls apart between any two characters that are adjacent in no piece, so parts are about words.
+    A unigram model's near ties depend on the rounding of the score so far; such parts are searched again
+    at each place where they stand.
     """
 
     def __init__(self, model: PieceModel) -> None:
@@ -48,24 +52,59 @@ class _Splitter:
         self._search = Viterbi(model)
         self._lockstep = Lockstep(model, self._search)
         self._merges_pairs = model.merges_pairs
+        self._scores = np.array(model.scores, np.float32)
 
-    def _results(
-        self, texts: list[bytes], of_many: Callable[[pa.Array], pa.Array], of_one: Callable[[str], object]
-    ) -> tuple[pa.Array, np.ndarray]:
-        """The result of each part in order, and the bounds of each text's parts among them."""
+    def _parts(self, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The parts in order, and the bounds of each text's parts among them."""
         text_starts, data = offsets_and_bytes(pa.array(map(self._normalize, texts), pa.large_string()))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = self._is_seam.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        parts = parts.dictionary_encode()
+        return parts.dictionary_encode(), np.searchsorted(cuts, text_starts)
+
+    def _searched_in_place(
+        self, parts: pa.Array, bounds: np.ndarray, places: np.ndarray, paths: Paths, others: list[str], of_one: Search
+    ) -> dict[int, object]:
+        """The results of the parts that may depend on the score so far, by their number.
+
+        ``places`` tells where each part is among the words of ``paths`` followed by the ``others``. Of
+        those, only a lone unknown character has no choice to make.
+        """
+        unknown, results = self._search.unknown_score, {}
+        swings = np.r_[paths.swings(), [abs(unknown) if len(part) == 1 else np.inf for part in others]][places]
+        texts = [range(start, stop) for start, stop in itertools.pairwise(bounds) if is_in_doubt(swings[start:stop])]
+        if not texts:
+            return results
+        ids = self._lockstep.encode(paths)
+        steps = lists_of(self._scores[ids.values], ids.offsets)
+        steps = pa.concat_arrays([steps, pa.array([[unknown]] * len(others), steps.type)]).take(places)
+
+        def search(part: int, score: float) -> float:
+            results[part], score = of_one(parts[part].as_py(), score)
+            return score
+
+        for text in texts:
+            follow_score(text, steps, swings, search)
+        return results
 
-        is_word = self._lockstep.accepts(parts.dictionary).to_numpy(zero_copy_only=False) & self._merges_pairs
-        words = of_many(parts.dictionary.filter(is_word))
-        others = pa.array(map(of_one, parts.dictionary.filter(~is_word).to_pylist()), words.type)
-        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
-        return pa.concat_arrays([words, others]).take(places[parts.indices]), np.searchsorted(cuts, text_starts)
+    def _results(
+        self, texts: list[bytes], of_many: Callable[[Paths], pa.Array], of_one: Search
+    ) -> tuple[pa.Array, np.ndarray]:
+        """The result of each part in order, and the bounds of each text's parts among them."""
+        parts, bounds = self._parts(texts)
+        is_word = self._lockstep.accepts(parts.dictionary).to_numpy(zero_copy_only=False)
+        paths = self._lockstep.search(parts.dictionary.filter(is_word))
+        words, others = of_many(paths), parts.dictionary.filter(~is_word).to_pylist()
+        places = (np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1)[parts.indices]
+
+        results = [of_one(part, 0.0)[0] if self._merges_pairs or len(part) == 1 else None for part in others]
+        if not self._merges_pairs:
+            for part, result in self._searched_in_place(parts, bounds, places, paths, others, of_one).items():
+                places[part] = len(words) + len(results)
+                results.append(result)
+        return pa.concat_arrays([words, pa.array(results, words.type)]).take(places), bounds
 
     def encode(self, texts: list[bytes]) -> pa.Array:
         """Each text's ids."""

@@ -78,7 +78,7 @@ class Viterbi:
         self._scores = {piece: model.scores[number] for piece, number in self._ids.items()}
         self.automaton = Automaton(self._ids)
         self._unknown_id = model.kinds.index(UNKNOWN)
-        self._unknown_score = _single(min(self._scores.values(), default=0) - UNKNOWN_PENALTY)
+        self.unknown_score = _single(min(self._scores.values(), default=0) - UNKNOWN_PENALTY)
         self._byte_ids = {int(piece[1:-1], 16): number for piece, number in model.ids_of(BYTE).items()}
         self._reach = max(map(len, self._ids), default=1)
         self._may_follow = functools.lru_cache(CACHED_PAIRS)(self.stay_apart)
@@ -111,7 +111,7 @@ class Viterbi:
                 score, ids = _single(score + self._scores[match]), 1
             elif length == 1:
                 match = character
-                score, ids = _single(score + self._unknown_score), len(self._unknown_ids(character, before))
+                score, ids = _single(score + self.unknown_score), len(self._unknown_ids(character, before))
             else:
                 continue
             if piece is None or score > best_score:
@@ -125,24 +125,27 @@ class Viterbi:
             if self._may_follow(before, piece):
                 return score + self._scores[piece], count + 1, piece
         score, count, before = cells[-1]
-        return score + self._unknown_score, count + len(self._unknown_ids(character, before)), character
+        return score + self.unknown_score, count + len(self._unknown_ids(character, before)), character
 
-    def _best_paths(self, text: str, cells: MutableSequence[Cell]) -> None:
+    def _best_paths(self, text: str, score: float, cells: MutableSequence[Cell]) -> None:
         """Append the best path to each position of the text to ``cells``, beginning with the empty path."""
-        cells.append((0.0, 0, ""))
+        cells.append((score, 0, ""))
         for character, output in zip(text, self.automaton.scan(text)):
             cells.append(self._relax(cells, character, output))
 
-    def count(self, text: str) -> int:
-        """The number of ids. No path is kept or traced: only the positions that a piece can reach back to."""
+    def count(self, text: str, score: float = 0.0) -> tuple[int, float]:
+        """The number of ids of a text that is reached with ``score``, and the score at its end.
+
+        No path is kept or traced: only the positions that a piece can reach back to.
+        """
         cells = deque(maxlen=self._reach)
-        self._best_paths(text, cells)
-        return cells[-1][1]
+        self._best_paths(text, score, cells)
+        return cells[-1][1], cells[-1][0]
 
-    def encode(self, text: str) -> list[int]:
-        """The ids, traced back along the best path."""
+    def encode(self, text: str, score: float = 0.0) -> tuple[list[int], float]:
+        """The ids along the best path through a text that is reached with ``score``, and the score at its end."""
         cells, ids = [], []
-        self._best_paths(text, cells)
+        self._best_paths(text, score, cells)
         position = len(text)
         while position:
             piece = cells[position][2]
@@ -151,4 +154,4 @@ class Viterbi:
                 ids.append(self._ids[piece])
             else:
                 ids.extend(reversed(self._unknown_ids(piece, cells[position][2])))
-        return ids[::-1]
+        return ids[::-1], cells[-1][0]

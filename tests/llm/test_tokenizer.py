@@ -1,17 +1,21 @@
 """Encoding, decoding and counting against the SentencePiece library."""
 
 import itertools
+import math
 import os
 import random
 import struct
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from shelfpulse.llm.piece_model import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, PieceModel
+from shelfpulse.llm.lockstep import Lockstep
+from shelfpulse.llm.piece_model import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, WORD_MARK, PieceModel
 from shelfpulse.llm.queries import PIECE_MODEL_FILE, encoded_documents, token_counts
 from shelfpulse.llm.tables import read_corpus
 from shelfpulse.llm.tokenizer import decode, encode, encode_and_verify, token_count
@@ -31,11 +35,23 @@ def of_type(model_type):
     return message(2, bytes([3 << 3, model_type]))
 
 
+def vocabulary(entries):
+    pieces = [message(1, piece.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for piece, score, kind in entries]
+    return b"".join(message(1, piece) for piece in pieces)
+
+
 def model_file(scores, model_type, kind=NORMAL):
     """A model with a vocabulary that is made up for the test. It squeezes spaces and has no byte fallback."""
     entries = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), *((piece, score, kind) for piece, score in scores.items())]
-    pieces = [message(1, piece.encode()) + struct.pack("<BfBB", 21, score, 24, kind) for piece, score, kind in entries]
-    return b"".join(message(1, piece) for piece in pieces) + of_type(model_type)
+    return vocabulary(entries) + of_type(model_type)
+
+
+def with_zipf_scores(model):
+    """A unigram model file with the pieces of ``model`` and log probabilities that are made up from their ranks."""
+    scores = [-math.log(10 * rank) for rank in range(1, len(model.pieces) + 1)]
+    entries = zip((piece.replace(" ", WORD_MARK) for piece in model.pieces), scores, model.kinds)
+    byte_fallback, spaces_kept = message(2, b"\x98\x02\x01"), message(3, b"\x20\x00")
+    return vocabulary(entries) + of_type(UNIGRAM) + byte_fallback + spaces_kept
 
 
 @pytest.fixture(scope="module")
@@ -66,8 +82,8 @@ def test_ties_and_rounding_follow_the_library(model_type, levels):
         for _ in range(25):
             text = "".join(draw.choices("aaabbb x", k=draw.randint(0, 80)))
             expected = library.encode(text)
-            assert search.encode(normalize(text.encode())) == expected
-            assert search.count(normalize(text.encode())) == len(expected)
+            assert search.encode(normalize(text.encode()))[0] == expected
+            assert search.count(normalize(text.encode()))[0] == len(expected)
 
 
 @pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
@@ -93,10 +109,39 @@ def test_columns_match_the_library_when_merges_tie_or_span_words(spark, longer):
     assert rows.collect() == [(ids, len(ids)) for ids in library.encode(texts)]
 
 
+@pytest.mark.parametrize("levels", [[-0.1, -0.2, -0.3], [-70.1, -140.203, -210.3], [-0.3, -7.7, -40_000.1, -1e9]])
+def test_the_score_so_far_breaks_near_ties_within_words(spark, levels):
+    draw = random.Random(5)
+    longer = ["".join(letters) for size in (1, 2, 3) for letters in itertools.product("ab▁", *["ab"] * size)]
+    proto = model_file({piece: draw.choice(levels) for piece in [*"ab▁", *draw.sample(longer, 25)]}, UNIGRAM)
+    model, library = PieceModel.parse(proto), SentencePieceProcessor(model_proto=proto)
+    texts = ["".join(draw.choices("ab x", [20, 20, 8, 1], k=size)) for size in [*range(200), 20_000, 50_000]]
+    rows = documents_of(spark, texts).coalesce(1).select(encode("text", model), token_count("text", model))
+    assert rows.collect() == [(ids, len(ids)) for ids in library.encode(texts)]
+    assert library.encode(texts[-1]) != [number for ids in library.encode(texts[-1].split()) for number in ids]
+
+
+def test_only_words_with_a_narrow_choice_are_left_in_doubt():
+    model = PieceModel.parse(model_file({"a": -2, "b": -3, "aa": -3, "ab": -1, "bb": -6.001}, UNIGRAM))
+    words = pa.array(["a", "ab", "aab", "aaa", "bb", "aaab"], pa.large_string())
+    assert Lockstep(model, Viterbi(model)).search(words).swings().tolist() == [2, 2, 3, np.inf, np.inf, 5]
+
+
+def test_log_probabilities_give_the_ids_of_the_library(spark, data_dir, public_model):
+    proto = with_zipf_scores(PieceModel.parse(public_model))
+    model, library = PieceModel.parse(proto), SentencePieceProcessor(model_proto=proto)
+    texts = [row.text for row in read_corpus(spark, data_dir, "documents").collect()]
+    texts += [*ODD_TEXTS, " ".join(texts)]
+    rows = documents_of(spark, texts).coalesce(2).select(encode("text", model), token_count("text", model))
+    assert rows.collect() == [(ids, len(ids)) for ids in library.encode([text or "" for text in texts])]
+
+
+@pytest.mark.parametrize("model_type", [UNIGRAM, BPE])
 @pytest.mark.parametrize("text", [None, "\n"])
-def test_a_batch_without_any_ordinary_word(spark, public_model, text):
-    model = PieceModel.parse(public_model)
-    expected = SentencePieceProcessor(model_proto=public_model).encode(text or "")
+def test_a_batch_without_any_ordinary_word(spark, public_model, text, model_type):
+    proto = public_model + of_type(model_type)
+    model = PieceModel.parse(proto)
+    expected = SentencePieceProcessor(model_proto=proto).encode(text or "")
     ids = encode("text", model)
     row = documents_of(spark, [text]).select(ids, token_count("text", model), decode(ids, model)).first()
     assert row == (expected, len(expected), text or "")
