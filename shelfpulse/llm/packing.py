@@ -2,7 +2,8 @@
 
 As in Ding et al., "Fewer Truncations Improve Language Modeling" (2024), only a document longer than the
 longest sequence is cut. Pieces are dealt into shards by hash, so every shard sees the corpus's mix of
-lengths and no source or group of copies can overload one. Shards are packed independently.
+lengths and no source or group of copies can overload one. The pieces of a repeated row, which all hash
+alike, are counted and dealt to the shards in turn. Shards are packed independently.
 """
 
 import bisect
@@ -55,6 +56,7 @@ def _best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list[int],
 
 def _pack_shard(pieces: pa.Table, costs: Mapping[int, float]) -> Columns:
     pieces = pieces.sort_by([("n_tokens", "descending"), ("id", "ascending"), ("token_start", "ascending")])
+    pieces = pieces.take(np.repeat(np.arange(len(pieces)), pieces["copies"].to_numpy()))
     sizes = pieces["n_tokens"].to_numpy()
     bins, offsets, loads = _best_fit(sizes[sizes > 0].tolist(), costs)
     downsized = [min((cost, length) for length, cost in costs.items() if length >= load)[1] for load in loads]
@@ -66,6 +68,24 @@ def _pack_shard(pieces: pa.Table, costs: Mapping[int, float]) -> Columns:
     return *own, *(column + unplaced for column in placement)
 
 
+def _dealt_pieces(documents: DataFrame, longest: int, shard_pieces: int) -> DataFrame:
+    """The documents' pieces with their ``shard``, and how many ``copies`` of the piece that shard gets."""
+    last_start, copies, turn = F.greatest(F.col("total") - 1, F.lit(0)), F.col("copies"), F.col("turn")
+    piece_count = documents.agg(F.sum(copies * (F.floor(last_start / longest) + 1))).first()[0]
+    shards = F.lit(math.ceil((piece_count or 1) / shard_pieces))
+    return (
+        documents.withColumn("token_start", F.explode(F.sequence(F.lit(0), last_start, F.lit(longest))))
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(copies, shards) - 1)))
+        .select(
+            "id",
+            "token_start",
+            F.least(F.col("total") - F.col("token_start"), F.lit(longest)).alias("n_tokens"),
+            ((F.pmod(F.xxhash64("id", "total", "token_start"), shards) + turn) % shards).alias("shard"),
+            F.ceil((copies - turn) / shards).alias("copies"),
+        )
+    )
+
+
 def pack_sequences(
     lengths: DataFrame,
     costs: Mapping[int, float] | None = None,
@@ -87,19 +107,10 @@ def pack_sequences(
     costs = dict(costs or training_costs())
     if min(costs) < 1:
         raise ValueError("Sequence lengths must be positive")
-    longest = max(costs)
     total = F.greatest(F.col(length_column).cast("bigint"), F.lit(0))
-    documents = materialize(lengths.select(id_column, total).toDF("id", "total"), "lengths")
-
-    last_start = F.greatest(F.col("total") - 1, F.lit(0))
-    piece_count = documents.agg(F.sum(F.floor(last_start / longest) + 1)).first()[0]
-    shards = math.ceil((piece_count or 1) / shard_pieces)
-    pieces = documents.withColumn("token_start", F.explode(F.sequence(F.lit(0), last_start, F.lit(longest)))).select(
-        "id",
-        "token_start",
-        F.least(F.col("total") - F.col("token_start"), F.lit(longest)).alias("n_tokens"),
-        F.pmod(F.xxhash64("id", "total", "token_start"), F.lit(shards)).alias("shard"),
-    )
+    documents = lengths.select(id_column, total).toDF("id", "total")
+    documents = materialize(documents.groupBy("id", "total").agg(F.count("*").alias("copies")), "lengths")
+    pieces = _dealt_pieces(documents, max(costs), shard_pieces)
 
     def pack(table: pa.Table, starts: np.ndarray) -> Iterator[Columns]:
         for start, size in zip(starts, np.diff(starts, append=len(table))):

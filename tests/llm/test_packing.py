@@ -1,7 +1,7 @@
 """Variable-capacity best fit."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from shelfpulse.llm.packing import SEQUENCE_LENGTHS, pack_sequences
 from shelfpulse.llm.queries import packed_sequences, token_counts
@@ -68,6 +68,14 @@ def test_many_shards_pack_every_token_once_however_the_input_is_partitioned(spar
     assert sum(capacity for capacity, _ in bins_of(plans[0])) < 1.03 * sum(size for _, size in rows)
 
 
+def test_a_row_that_is_repeated_very_often_overloads_no_shard(spark):
+    rows = [(number, 1 + number % 32) for number in range(1_000)] + [(-1, 5)] * 1_003 + [(None, 7)] * 997
+    plan = pack_sequences(lengths_of(spark, rows), COSTS, shard_pieces=200).collect()
+    assert Counter((row.doc_id, row.n_tokens) for row in plan) == Counter(rows)
+    assert sum(len(ids) for _, ids in bins_of(plan)) == len(rows)
+    assert max(Counter(row.bin_id >> 32 for row in plan).values()) < 250
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, 0), (3, -4), (None, 3), (4, 2), (4, 2)]
     plan = pack_sequences(with_clashing_columns(lengths_of(spark, rows), "id", "shard", "bin_id"), COSTS).collect()
