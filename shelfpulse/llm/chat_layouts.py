@@ -9,6 +9,7 @@ do when Spark reads mixed JSON Lines files. All of this is Spark expressions and
 import functools
 import hashlib
 import itertools
+import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -165,16 +166,38 @@ def _turns(source: Said | Messages, record: Column, present: set[str]) -> Column
     return F.coalesce(F.transform(_descend(record, source.items)[0], message), F.array())
 
 
+def _despite_stray_fields(layouts: Sequence[Layout], present: set[str]) -> Column:
+    """The first layout whose messages a ``record`` holds, or else the only one whose required paths it fills."""
+
+    def filled(paths: Iterable[str | None]) -> list[Column]:
+        return [_is_filled(F.col("record"), path) for path in paths if path in present]
+
+    holding = [
+        F.when(functools.reduce(operator.or_, filled([*source.paths, layout.position])), layout.name)
+        for layout in layouts
+        for source in layout.sources
+        if isinstance(source, Messages) and present.issuperset(source.paths)
+    ]
+    satisfied = [
+        F.when(functools.reduce(operator.and_, filled(layout.required)), layout.name)
+        for layout in layouts
+        if layout.required and present.issuperset(layout.required)
+    ]
+    names = F.array_compact(F.array(*satisfied).cast("array<string>"))
+    return F.coalesce(*holding, F.when(F.size(names) == 1, F.get(names, 0)))
+
+
 def _recognised(records: DataFrame, layouts: Sequence[Layout], *carried: Column) -> DataFrame:
     """Each ``record`` with its filled ``paths``, their ``fingerprint`` and its ``layout``, null if there is none."""
     present = set(field_paths(records.schema))
     known = sorted(present & {path for layout in layouts for path in layout.paths})
     filled = F.array(*(F.when(_is_filled(F.col("record"), path), path) for path in known))
+    registered = _translated(F.col("fingerprint"), _registry(layouts, present))
     return (
         records.select(F.struct("*").alias("record"), *carried)
         .withColumn("paths", F.concat_ws(",", filled.cast("array<string>")))
         .withColumn("fingerprint", F.substring(F.sha2("paths", 256), 1, 16))
-        .withColumn("layout", _translated(F.col("fingerprint"), _registry(layouts, present)))
+        .withColumn("layout", F.coalesce(registered, _despite_stray_fields(layouts, present)))
     )
 
 
@@ -188,7 +211,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, id_
 
     Null ids, turn numbers, roles and texts stay null, and repeated records give their turns again. A
     record without a turn gives no row. Neither does one that fits no layout, which
-    ``layout_inventory`` reports. Fields that no layout reads are ignored.
+    ``layout_inventory`` reports. Fields that no layout reads are ignored. So are stray fields of another
+    layout, unless the record has no messages and could be read in two ways, as a prompt or a question, say.
     """
     present = set(field_paths(records.schema))
     possible = set(_registry(layouts, present).values())

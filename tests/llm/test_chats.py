@@ -72,6 +72,20 @@ def test_mixed_layouts_become_the_same_turns(spark, tmp_path):
     assert unknown == [(fingerprint_of(["question", "prompt"]), "prompt,question", None, 1)]
 
 
+def test_a_stray_field_of_another_layout_loses_no_record(spark, tmp_path):
+    records = [
+        {"messages": [{"role": "user", "content": "hi"}], "question": "stray", "answer": "stray"},
+        {"prompt": "hi", "completion": "ho", "context": "stray", "text": "stray"},
+    ]
+    assert turns_by_conversation(canonical_turns(records_of(spark, tmp_path, records))) == {
+        (0, "messages"): [("user", "hi")],
+        (1, "prompt"): [("user", "hi"), ("assistant", "ho")],
+    }
+    rows = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, None, None)], SCHEMAS["conversations"])
+    turns = canonical_turns(with_clashing_columns(rows, "prompt", "system", "input", "messages"))
+    assert turns_by_conversation(turns) == {(1, "turn_rows"): [("user", "hi"), (None, None)]}
+
+
 def test_a_new_nested_layout_is_only_a_declaration(spark, tmp_path):
     log = Messages("data.log", "who.name", "said", {"client": "user"})
     layout = Layout("tickets", log.paths, (Said("system", ("data.topic",)), log))
