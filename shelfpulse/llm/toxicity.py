@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import Columns, lists_of, map_batches, map_texts, text_slices, texts_of
 from shelfpulse.llm.factorization import FactorizationMachine, Training, fit_machine
+from shelfpulse.llm.simhash import fingerprints
 from shelfpulse.llm.skew import among_lowest
 from shelfpulse.llm.terms import SparseRows, count_terms, words_and_stems
 from shelfpulse.sources.scratch import materialize
@@ -25,6 +26,8 @@ PADDING_TERMS = 100
 # The weight that every term is taken to have in either label before any text is seen.
 PRIOR_WEIGHT = 0.1
 NEUTRAL_LEEWAY = 0.1
+# Training texts whose SimHashes differ in no more bits are copies. Of unrelated pairs, one in 10^8 is so close.
+COPY_DISTANCE = 10
 
 
 def _term_weights(texts: list[bytes]) -> SparseRows:
@@ -101,6 +104,26 @@ def _choose_terms(sample: DataFrame, terms: int) -> tuple[np.ndarray, np.ndarray
     return buckets, chosen["salience"].to_numpy()[first]
 
 
+def _keyed(sample: DataFrame) -> DataFrame:
+    return sample.select(F.struct("id", "label").alias("key"), "text")
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """A bounded sample without the texts that nearly repeat one with the same label and a smaller id.
+
+    Every harmless word of a toxic text that is copied very often would otherwise be learned as toxic.
+    """
+    table = fingerprints(_keyed(sample), id_column="key").select("key.*", "fingerprint").toArrow().sort_by("id")
+    bits, labels = table["fingerprint"].to_numpy().view(np.uint64), table["label"].to_numpy()
+    is_copy = np.zeros(len(table), bool)
+    for row in range(len(table)):
+        is_copy[row] = labels[row] in labels[:row][np.bitwise_count(bits[:row] ^ bits[row]) <= COPY_DISTANCE]
+    if not is_copy.any():
+        return sample
+    copies = sample.sparkSession.createDataFrame(table.select(["id"]).filter(is_copy))
+    return sample.join(F.broadcast(copies), "id", "left_anti")
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -115,7 +138,8 @@ def fit_toxicity(
 
     The model is fitted on at most ``rows_per_label`` documents of each label, chosen by a hash of the id,
     and has parameters for at most ``terms`` terms. Their product bounds what is collected. Repeated rows
-    count once, and the highest of a document's labels holds. Without labels no text scores as toxic.
+    count once, and so do near copies with the same label. The highest of a document's labels holds.
+    Without labels no text scores as toxic.
     """
     marked = labels.select(id_column, F.col(label_column).cast("int")).toDF("id", "label").where("label IN (0, 1)")
     marked = marked.dropna().groupBy("id").agg(F.max("label").alias("label"))
@@ -128,14 +152,14 @@ def fit_toxicity(
     texts = documents.select(id_column, text_column).toDF("id", "text")
     sample = texts.join(F.broadcast(drawn(0).union(drawn(1))), "id")
     sample = materialize(sample.groupBy("id", "label").agg(F.max("text").alias("text")), "toxicity-sample")
+    sample = _without_copies(sample)
     buckets, salience = _choose_terms(sample.select("label", "text"), terms)
 
     def featurize(texts: list[bytes]) -> Columns:
         rows = _features(texts, buckets)
         return lists_of(rows.columns, rows.bounds), lists_of(rows.values, rows.bounds)
 
-    keyed = sample.select(F.struct("id", "label").alias("key"), "text")
-    table = map_texts(keyed, "key", "text", featurize, "columns array<int>, values array<float>")
+    table = map_texts(_keyed(sample), "key", "text", featurize, "columns array<int>, values array<float>")
     table = table.select("key.*", "columns", "values").toArrow().sort_by("id")
     rows = SparseRows.of_lists(table["columns"], table["values"])
     leeway = np.square(salience) + NEUTRAL_LEEWAY

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfpulse.llm.factorization import FactorizationMachine, Training
 from shelfpulse.llm.queries import toxicity_scores
@@ -60,6 +61,19 @@ def test_held_out_documents_are_judged_right(spark, large_dir):
     assert caught / toxic > 0.95 and caught / flagged > 0.95
 
 
+def test_near_copies_with_a_third_of_the_rows_do_not_mislead_the_model(spark, large_dir):
+    labelled = read_corpus(spark, large_dir, "documents").join(read_corpus(spark, large_dir, "labels"), "doc_id")
+    labelled = labelled.select("doc_id", "text", "toxic")
+    original = labelled.where("toxic = 1 AND length(text) BETWEEN 1000 AND 2500").orderBy("doc_id").first().text
+    ending = F.translate(F.col("id").cast("string"), "0123456789", "aeioustrnm")
+    copies = spark.range(-5_000, 0).select("id", F.concat_ws(" ", F.lit(original), ending), F.lit(1))
+    training = labelled.where(~held_out()).union(copies)
+    predicted = (fit_toxicity(training, training).score("text") >= THRESHOLD).cast("int")
+    judged = labelled.where(held_out()).withColumn("predicted", predicted)
+    caught, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
+    assert caught / toxic > 0.95 and caught / flagged > 0.95
+
+
 def test_held_out_labels_and_other_columns_change_no_score(spark, small_dir, tmp_path):
     labels = read_corpus(spark, small_dir, "labels").withColumn("held_out", held_out())
     labels = labels.selectExpr("doc_id", "1 - quality", "IF(held_out, 1 - toxic, toxic)")
