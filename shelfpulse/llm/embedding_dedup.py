@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import Columns, map_groups
+from shelfpulse.llm.forest import Forest
 from shelfpulse.llm.nn_descent import CHUNK_ROWS, Descent, list_states, neighbour_graph
 from shelfpulse.llm.skew import chunk_of, collapse_copies, spread_to_copies, tiled, with_group_totals
 from shelfpulse.llm.vectors import cosine, is_finite, unit_rows
@@ -52,25 +53,113 @@ def _counted_in_tiles(members: DataFrame, threshold: float, tile_side: int) -> D
     return compared.union(sized.where(in_core).select("node", F.col("core_copies") - F.col("copies")))
 
 
-def _link_counts(nodes: DataFrame, graph: DataFrame, classes: DataFrame, threshold: float, tile_side: int) -> DataFrame:
-    """For each node with links, how many vectors are ``linked`` to it, copies of its neighbours included.
+def _crossed(insiders: DataFrame, outsiders: DataFrame, key: str, tile_side: int) -> DataFrame:
+    """Each row once per tile (``low``, ``high``) where a chunk of a key's insiders meets one of its outsiders."""
+    inside, other = F.col("inside"), F.col("other")
+    rows = insiders.withColumn("inside", F.lit(True))
+    rows = rows.unionByName(outsiders.withColumn("inside", F.lit(False)), allowMissingColumns=True)
+    sizes = F.count_if(inside).alias("insiders"), F.count_if(~inside).alias("outsiders")
+    (low, lows), (high, highs) = (chunk_of("node", F.col(side), tile_side) for side in ("insiders", "outsiders"))
+    return (
+        with_group_totals(rows.withColumn("id", F.col("node")), key, *sizes)
+        .where("insiders > 0 AND outsiders > 0")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, highs).otherwise(lows) - 1)))
+        .withColumns({"low": F.when(inside, low).otherwise(other), "high": F.when(inside, other).otherwise(high)})
+        .select(*rows.columns, "low", "high")
+    )
+
+
+def _cosines_across(tiles: pa.Table, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tile of ``_crossed``, the rows of its insiders, those of its outsiders and the cosines between them."""
+    unit, inside = unit_rows(tiles["vector"]), tiles["inside"].to_numpy()
+    for rows in np.split(np.arange(len(tiles)), starts[1:]):
+        left, right = rows[inside[rows]], rows[~inside[rows]]
+        yield left, right, unit[left] @ unit[right].T
 
-    Where a list is crowded, it cannot tell; the whole component is then counted exactly, without
-    storing its pairs. Its core is what lies within half the threshold's angle of one crowded node.
+
+def _leaving_links(
+    nodes: DataFrame, classes: DataFrame, members: DataFrame, threshold: float, tile_side: int
+) -> DataFrame:
+    """Edges that connect the given dense members with every node of another component that links with one of them.
+
+    Angles obey the triangle inequality, so such a node lies within the members' radius plus the threshold's
+    angle of their hub. Core and fringe are separate shells, so that a long tail does not widen the core's reach.
+    """
+
+    def within_reach(tiles: pa.Table, starts: np.ndarray) -> Iterator[Columns]:
+        ids, component, shell, reach = (tiles[name].to_numpy() for name in ("node", "component_id", "shell", "reach"))
+        for hubs, others, cosines in _cosines_across(tiles, starts):
+            hub, other = np.nonzero((cosines >= reach[hubs, None]) & (component[hubs, None] != component[others]))
+            yield shell[hubs[hub]], ids[others[other]]
+
+    def connect(tiles: pa.Table, starts: np.ndarray) -> Iterator[Columns]:
+        forest = Forest(tiles["node"].to_numpy())
+        for own, others, cosines in _cosines_across(tiles, starts):
+            left, right = np.nonzero(cosines >= threshold)
+            forest.link(own[left], others[right])
+        yield forest.stars()
+
+    members = members.withColumn("shell", F.concat_ws(":", "component_id", "in_core"))
+    bounds = F.min("to_hub"), F.lit(threshold)
+    radius, step = (F.acos(F.greatest(bound - ROUNDING_MARGIN, F.lit(-1))) for bound in bounds)
+    reach = F.cos(F.least(radius + step, F.pi())) - ROUNDING_MARGIN
+    placed = nodes.join(classes, "node").select("node", "space", "component_id", "vector")
+    hubs = members.groupBy("shell", F.col("hub_id").alias("node")).agg(reach.alias("reach")).join(placed, "node")
+    tiles = _crossed(materialize(hubs, "hubs"), placed, "space", tile_side)
+    near = map_groups(tiles, ["space", "low", "high"], within_reach, "shell string, node bigint", CHUNK_ROWS)
+    near = materialize(near, "within-reach").join(nodes.select("node", "vector"), "node")
+    tiles = _crossed(members.select("shell", "node", "vector"), near, "shell", tile_side)
+    edges = map_groups(tiles, ["shell", "low", "high"], connect, "node bigint, neighbour bigint", CHUNK_ROWS)
+    return materialize(edges, "leaving-links")
+
+
+def _dense_members(nodes: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """The members of the components with a crowded node, each with its cosine ``to_hub``, the first such node.
+
+    The core is what lies within half the threshold's angle of the hub.
     """
     hubs = classes.where("crowded").groupBy("component_id").agg(F.min("node").alias("node"))
-    hubs = hubs.join(nodes, "node").select("component_id", F.col("vector").alias("hub"))
+    hubs = hubs.join(nodes, "node").select("component_id", F.col("node").alias("hub_id"), F.col("vector").alias("hub"))
     members = classes.select(F.col("node").alias("id"), "component_id")
     hubs = collapse_copies(members, "component_id").select("component_id", "salts").join(hubs, "component_id")
-    in_core = cosine("vector", "hub") >= math.sqrt((1 + threshold) / 2) + ROUNDING_MARGIN
     dense = (
         spread_to_copies(members, hubs, "component_id")
         .dropna(subset="hub")
         .join(nodes, F.col("id") == F.col("node"))
-        .select("node", "component_id", "copies", "vector", in_core.alias("in_core"))
+        .select("node", "component_id", "copies", "vector", "hub_id", cosine("vector", "hub").alias("to_hub"))
+        .withColumn("in_core", F.col("to_hub") >= math.sqrt((1 + threshold) / 2) + ROUNDING_MARGIN)
     )
-    dense = materialize(dense, "dense-components")
+    return materialize(dense, "dense-components")
+
 
+def _components(
+    nodes: DataFrame, graph: DataFrame, threshold: float, descent: Descent, tile_side: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every node with its ``component_id``, and the members of the dense components, which no link leaves.
+
+    The descent cannot lead through crowded nodes, so the surroundings of their components are searched
+    exactly. What joins a component that way is searched in turn, until nothing joins.
+    """
+    states = nodes.select("node").join(list_states(graph, threshold, descent), "node", "left")
+    crowded, component_id = F.col("crowded").eqNullSafe(True), F.coalesce("root", "node")
+    edges, searched = graph.where(F.isnull("cosine")).select("node", "neighbour"), nodes.limit(0)
+    while True:
+        roots = connected_components(edges)
+        classes = states.join(roots, "node", "left")
+        classes = classes.select("node", crowded.alias("crowded"), component_id.alias("component_id"))
+        classes = materialize(classes, "classes")
+        dense = _dense_members(nodes, classes, threshold)
+        joined = dense.join(searched, "node", "left_anti")
+        if joined.isEmpty() or (leaving := _leaving_links(nodes, classes, joined, threshold, tile_side)).isEmpty():
+            return classes, dense
+        edges, searched = roots.union(leaving), dense
+
+
+def _link_counts(nodes: DataFrame, graph: DataFrame, dense: DataFrame, threshold: float, tile_side: int) -> DataFrame:
+    """For each node with links, how many vectors are ``linked`` to it, copies of its neighbours included.
+
+    Where a list is crowded, it cannot tell; the whole component is then counted exactly, without storing its pairs.
+    """
     listed = (
         graph.where(F.col("cosine") >= threshold)
         .join(dense, "node", "left_anti")
@@ -96,6 +185,7 @@ def near_duplicate_vectors(
     precision; pass no ``label_column`` to compare across labels. ``n_links`` counts the other rows linked
     directly. A component is named by its smallest id, and that row is ``kept``. Every link is verified,
     but the search can miss some, and not the same ones each run; ``audited_recall`` is the share found.
+    A component in which some vector fills the largest list with links is exact, in its members and their counts.
 
     Exact copies always link and are searched once; so it is with repeated rows. A row links with nothing
     if its id, label or vector is null, or its vector is empty, zero or has a null or non-finite component.
@@ -110,15 +200,12 @@ def near_duplicate_vectors(
 
     nodes = materialize(collapse_copies(rows.dropna(subset="space"), "digest").dropDuplicates(["node"]), "vectors")
     graph, recall = neighbour_graph(nodes, threshold, descent)
-    roots = connected_components(graph.where(F.isnull("cosine")).select("node", "neighbour"))
-    classes = list_states(graph, threshold, descent).where("links > 0").join(roots, "node", "left")
-    classes = classes.select("node", "crowded", F.coalesce("root", "node").alias("component_id"))
-    classes = materialize(classes, "classes")
+    classes, dense = _components(nodes, graph, threshold, descent, tile_side)
 
     verdicts = (
         nodes.select("node", "digest", "salts", "copies")
         .join(classes, "node", "left")
-        .join(_link_counts(nodes, graph, classes, threshold, tile_side), "node", "left")
+        .join(_link_counts(nodes, graph, dense, threshold, tile_side), "node", "left")
     )
     component_id = F.coalesce("component_id", "node", "id")
     return spread_to_copies(rows.select("id", "digest"), verdicts, "digest").select(

@@ -30,6 +30,42 @@ def planted_vectors():
     return [(number, vector.tolist(), int(number % 7 == 0)) for number, vector in enumerate(vectors)]
 
 
+def brute_force_in_blocks(vectors, threshold=0.98):
+    """Like ``brute_force``, for vectors of one label that are numbered in order and have too many links to list."""
+    unit = vectors.astype(np.float32).astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = np.concatenate([np.packbits(block @ unit.T >= threshold, axis=1) for block in np.array_split(unit, 40)])
+    roots = np.full(len(unit), -1)
+    for root in range(len(unit)):
+        reached = [root] if roots[root] < 0 else []
+        while len(reached):
+            roots[reached] = root
+            around = np.unpackbits(np.bitwise_or.reduce(linked[reached]), count=len(unit))
+            reached = np.flatnonzero(around & (roots < 0))
+    links = (np.bitwise_count(linked).sum(axis=1) - 1).tolist()
+    return [(node, links[node], root, root == node) for node, root in enumerate(roots.tolist())]
+
+
+def group_with_rim_and_bridge():
+    """20,000 near copies, rim vectors that link with one of them, tails behind those, and a bridge to 60 more."""
+    draw, centre, step = np.random.default_rng(3), np.eye(64)[0], np.arccos(0.98) - 0.002
+    offsets = 0.004 * draw.normal(size=(20_000, 64)) * (1 - centre)
+
+    def beyond(members, angle):
+        lengths = np.linalg.norm(members, axis=1, keepdims=True)
+        angles = np.arctan(lengths) + angle
+        return np.cos(angles) * centre + np.sin(angles) * members / lengths
+
+    rim, tails = beyond(offsets[:41], step), beyond(offsets[:10], 2 * step)
+    second_group = beyond(offsets[40:41], step + 0.03) + 0.001 * draw.normal(size=(60, 64))
+    return draw.permutation(np.concatenate([centre + offsets, rim, tails, second_group, draw.normal(size=(500, 64))]))
+
+
+def embeddings_of(spark, vectors):
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    return spark.createDataFrame(rows, SCHEMAS["embeddings"])
+
+
 def nodes_of(spark, vectors):
     rows = [(number, "one", vector.tolist()) for number, vector in enumerate(vectors)]
     return spark.createDataFrame(rows, "node bigint, space string, vector array<double>").coalesce(2).cache()
@@ -51,6 +87,14 @@ def test_a_tight_group_with_a_third_of_the_rows_is_counted_without_comparing_its
     assert sorted(summary) == [(0, True, 6_000), (2_999, False, 2_999), (2_999, True, 1)]
 
 
+def test_rim_vectors_and_a_thin_bridge_join_a_huge_group(spark):
+    vectors = group_with_rim_and_bridge()
+    found = sorted(tuple(row[:4]) for row in near_duplicate_vectors(embeddings_of(spark, vectors)).collect())
+    expected = brute_force_in_blocks(vectors)
+    assert sum(kept for *_, kept in found) == sum(kept for *_, kept in expected) == 501
+    assert found == expected
+
+
 def test_descent_finds_what_the_seed_missed_and_the_audit_measures_it(spark):
     vectors = np.random.default_rng(1).normal(size=(1_000, 3))
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
