@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.llm.batches import Columns, map_groups
 from shelfpulse.llm.forest import Forest
-from shelfpulse.llm.nn_descent import CHUNK_ROWS, Descent, list_states, neighbour_graph
+from shelfpulse.llm.nn_descent import CHUNK_ROWS, Descent, audit_links, list_states, refined_graphs
 from shelfpulse.llm.skew import chunk_of, collapse_copies, spread_to_copies, tiled, with_group_totals
 from shelfpulse.llm.vectors import cosine, is_finite, unit_rows
 from shelfpulse.operators.identity import connected_components
@@ -20,6 +20,15 @@ TILE_SIDE = 2048
 ROUNDING_MARGIN = 1e-9
 
 
+def _cosines_within(tiles: pa.Table, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each tile of ``tiled``, the rows of its two chunks and the cosines between them."""
+    unit = unit_rows(tiles["vector"])
+    chunk, low, high = (tiles[name].to_numpy() for name in ("chunk", "low", "high"))
+    for rows in np.split(np.arange(len(tiles)), starts[1:]):
+        left, right = rows[chunk[rows] == low[rows]], rows[chunk[rows] == high[rows]]
+        yield left, right, unit[left] @ unit[right].T
+
+
 def _counted_in_tiles(members: DataFrame, threshold: float, tile_side: int) -> DataFrame:
     """Partial counts of the ``linked`` vectors of each node, exact within its component.
 
@@ -28,12 +37,9 @@ def _counted_in_tiles(members: DataFrame, threshold: float, tile_side: int) -> D
     """
 
     def count(tiles: pa.Table, starts: np.ndarray) -> Iterator[Columns]:
-        unit = unit_rows(tiles["vector"])
-        copies, chunk, low, high = (tiles[name].to_numpy() for name in ("copies", "chunk", "low", "high"))
-        counts = np.zeros(len(tiles), np.int64)
-        for rows in np.split(np.arange(len(tiles)), starts[1:]):
-            left, right = rows[chunk[rows] == low[rows]], rows[chunk[rows] == high[rows]]
-            linked = (unit[left] @ unit[right].T >= threshold) & (left[:, None] != right)
+        copies, counts = tiles["copies"].to_numpy(), np.zeros(len(tiles), np.int64)
+        for left, right, cosines in _cosines_within(tiles, starts):
+            linked = (cosines >= threshold) & (left[:, None] != right)
             counts[left], counts[right] = linked @ copies[right], copies[left] @ linked
         yield tiles["node"].to_numpy(), counts
 
@@ -170,6 +176,63 @@ def _link_counts(nodes: DataFrame, graph: DataFrame, dense: DataFrame, threshold
     return counts.groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
+def _searched_verdicts(
+    nodes: DataFrame, graph: DataFrame, threshold: float, descent: Descent, tile_side: int
+) -> DataFrame:
+    """Each node's ``component_id``, its number of ``linked`` vectors, and whether its component is ``crowded``."""
+    classes, dense = _components(nodes, graph, threshold, descent, tile_side)
+    verdicts = (
+        classes.join(dense.select("node", "hub_id"), "node", "left")
+        .join(_link_counts(nodes, graph, dense, threshold, tile_side), "node", "left")
+        .select("node", "component_id", "linked", F.isnotnull("hub_id").alias("crowded"))
+    )
+    return materialize(verdicts.fillna(0, "linked"), "verdicts")
+
+
+def _exact_verdicts(nodes: DataFrame, threshold: float, tile_side: int) -> DataFrame:
+    """The verdicts on nodes outside the dense components, from all pairs of each space, tile by tile."""
+
+    def connect(tiles: pa.Table, starts: np.ndarray) -> Iterator[Columns]:
+        forest = Forest(tiles["node"].to_numpy())
+        for own, others, cosines in _cosines_within(tiles, starts):
+            left, right = np.nonzero(cosines >= threshold)
+            forest.link(own[left], others[right])
+        yield forest.stars()
+
+    members = nodes.select("node", F.col("space").alias("component_id"), "copies", "vector")
+    sized = with_group_totals(members.withColumn("id", F.col("node")), "component_id", F.count("*").alias("size"))
+    tiles = tiled(sized, *chunk_of("node", F.col("size"), tile_side))
+    edges = map_groups(tiles, ["component_id", "low", "high"], connect, "node bigint, neighbour bigint", CHUNK_ROWS)
+    return (
+        _counted_in_tiles(members.withColumn("in_core", F.lit(False)), threshold, tile_side)
+        .groupBy("node")
+        .agg(F.sum("linked").alias("linked"))
+        .join(connected_components(edges), "node", "left")
+        .select("node", F.coalesce("root", "node").alias("component_id"), "linked", F.lit(False).alias("crowded"))
+    )
+
+
+def _audited_verdicts(nodes: DataFrame, threshold: float, descent: Descent, tile_side: int) -> tuple[DataFrame, float]:
+    """The verdicts of the first pass that leaves no space short of the target, and their audited recall.
+
+    Spaces that are still short after the last pass are compared exactly. If the search as a whole is short,
+    so are those with too few probes to tell. The recall then comes from a new sample.
+    """
+    nodes, target = nodes.select("node", "space", "copies", "vector"), descent.target_recall
+    for number, graph in enumerate(refined_graphs(nodes, threshold, descent)):
+        verdicts = _searched_verdicts(nodes, graph, threshold, descent, tile_side)
+        found = nodes.join(verdicts, "node")
+        audit = audit_links(found, threshold, descent, seed=number)
+        if not (short := audit.short_spaces(target)):
+            return verdicts, audit.recall
+    space = F.col("space")
+    in_doubt = space.isin(short) if audit.recall >= target else ~space.isin(audit.proven_spaces(target))
+    in_doubt &= ~F.col("crowded")
+    exact = _exact_verdicts(found.where(in_doubt), threshold, tile_side)
+    verdicts = materialize(found.where(~in_doubt).select(*exact.columns).union(exact), "verdicts")
+    return verdicts, audit_links(nodes.join(verdicts, "node"), threshold, descent, seed=descent.max_passes).recall
+
+
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -184,8 +247,10 @@ def near_duplicate_vectors(
     Vectors link if they have the same length and label and a cosine of at least ``threshold`` in double
     precision; pass no ``label_column`` to compare across labels. ``n_links`` counts the other rows linked
     directly. A component is named by its smallest id, and that row is ``kept``. Every link is verified,
-    but the search can miss some, and not the same ones each run; ``audited_recall`` is the share found.
-    A component in which some vector fills the largest list with links is exact, in its members and their counts.
+    but the search can miss some, and not the same ones each run. A component in which some vector fills the
+    largest list with links is exact, in its members and their counts. ``audited_recall`` is the mean share of
+    their true links that sampled vectors have in the result: within such components or outside them, whichever
+    is lower. A label whose sample stays short of the target is compared exactly, in quadratic time.
 
     Exact copies always link and are searched once; so it is with repeated rows. A row links with nothing
     if its id, label or vector is null, or its vector is empty, zero or has a null or non-finite component.
@@ -199,14 +264,8 @@ def near_duplicate_vectors(
     rows = rows.withColumn("digest", F.unhex(F.sha2(F.concat("space", F.col("vector").cast("string")), 256)))
 
     nodes = materialize(collapse_copies(rows.dropna(subset="space"), "digest").dropDuplicates(["node"]), "vectors")
-    graph, recall = neighbour_graph(nodes, threshold, descent)
-    classes, dense = _components(nodes, graph, threshold, descent, tile_side)
-
-    verdicts = (
-        nodes.select("node", "digest", "salts", "copies")
-        .join(classes, "node", "left")
-        .join(_link_counts(nodes, graph, dense, threshold, tile_side), "node", "left")
-    )
+    verdicts, recall = _audited_verdicts(nodes, threshold, descent, tile_side)
+    verdicts = nodes.select("node", "digest", "salts", "copies").join(verdicts, "node")
     component_id = F.coalesce("component_id", "node", "id")
     return spread_to_copies(rows.select("id", "digest"), verdicts, "digest").select(
         F.col("id").alias(id_column),

@@ -14,6 +14,7 @@ link which finds no room in a list still joins its components.
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 
 TREE_DEPTH = 64
 CHUNK_ROWS = 4096
+AUDIT_ROWS = 1024
 NO_FLOOR = -2.0
 
 
@@ -41,7 +43,7 @@ class Descent:
     Lists start at ``neighbours`` entries and double up to ``doublings`` times. A pass plants ``trees``
     trees with leaves of ``leaf_size`` and takes steps until one adds at most the share ``settled`` of
     links, ``max_steps`` at most. Passes repeat, up to ``max_passes``, until the recall of
-    ``audit_probes`` sampled vectors reaches ``target_recall``.
+    ``audit_probes`` sampled vectors of each kind, crowded or not, reaches ``target_recall``.
     """
 
     neighbours: int = 4
@@ -179,35 +181,75 @@ def _has_settled(graph: DataFrame, threshold: float, descent: Descent) -> bool:
     return not links or fresh <= descent.settled * links
 
 
-def audit_recall(nodes: DataFrame, graph: DataFrame, threshold: float, descent: Descent, seed: int = 0) -> float:
-    """The mean share of its true links that a sampled node's list holds, of as many as a list can hold.
+@dataclass(frozen=True)
+class Audit:
+    """The share of its true links that was found for each probe with any, by space and by whether it is crowded."""
+
+    shares: dict[tuple[str, bool], list[float]]
+
+    def recall_of(self, crowded: bool) -> float:
+        """The mean share of one kind of probe; 1 if none of them has a link."""
+        return fmean([share for (_, kind), shares in self.shares.items() if kind == crowded for share in shares] or [1])
+
+    @property
+    def recall(self) -> float:
+        """The recall of the kind that fares worse, so that a huge group cannot hide the misses among small ones."""
+        return min(self.recall_of(True), self.recall_of(False))
+
+    def short_spaces(self, target: float) -> list[str]:
+        """The spaces in which either kind of probe misses the target."""
+        return sorted({space for (space, _), shares in self.shares.items() if fmean(shares) < target})
+
+    def proven_spaces(self, target: float) -> list[str]:
+        """The spaces whose uncrowded probes reach the target, and are enough for a shortfall to have shown."""
+        return [
+            space
+            for (space, crowded), shares in self.shares.items()
+            if not crowded and fmean(shares) >= target and len(shares) * (1 - target) >= 1
+        ]
 
-    The sample is compared with every node. Recall is 1 if none of it has a link.
+
+def audit_links(found: DataFrame, threshold: float, descent: Descent, seed: int = 0) -> Audit:
+    """Compare a sample of the ``crowded`` nodes, and one of the others, with every node.
+
+    ``found`` has the nodes with their ``copies``, ``component_id`` and number of ``linked`` vectors. A probe is
+    credited with no more links than it counts, and no more than truly stay within its component.
     """
     lot, wanted = F.xxhash64("node", F.lit(seed)), descent.audit_probes
-    probes = nodes.where(among_lowest(lot, nodes.count(), wanted)).orderBy(lot).limit(wanted).toArrow()
-    ids, unit, spaces = probes["node"].to_numpy(), unit_rows(probes["vector"]), probes["space"].combine_chunks()
+    samples = [
+        found.where((F.col("crowded") == kind) & among_lowest(lot, size, wanted)).orderBy(lot).limit(wanted).toArrow()
+        for kind, size in found.groupBy("crowded").count().collect()
+    ]
+    if not samples:
+        return Audit({})
+    probes = pa.concat_tables(samples)
+    ids, components = probes["node"].to_numpy(), probes["component_id"].to_numpy()
+    unit, spaces = unit_rows(probes["vector"]), probes["space"].combine_chunks()
 
     def space_numbers(names: pa.Array) -> np.ndarray:
         return pc.index_in(names, spaces).fill_null(-1).to_numpy()
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(len(ids), np.int64)
+        due, within = np.zeros((2, len(ids)), np.int64)
         for whole in batches:
-            for batch in (whole.slice(start, CHUNK_ROWS) for start in range(0, len(whole), CHUNK_ROWS)):
+            for batch in (whole.slice(start, AUDIT_ROWS) for start in range(0, len(whole), AUDIT_ROWS)):
+                node, component, copies = (batch[name].to_numpy() for name in ("node", "component_id", "copies"))
                 linked = inner_products(unit, unit_rows(batch["vector"])) >= threshold
-                linked &= space_numbers(spaces)[:, None] == space_numbers(batch["space"])
-                counts += (linked & (ids[:, None] != batch["node"].to_numpy())).sum(axis=1)
-        yield ids[counts > 0], counts[counts > 0]
+                linked &= (space_numbers(spaces)[:, None] == space_numbers(batch["space"])) & (ids[:, None] != node)
+                due += linked @ copies
+                within += (linked & (components[:, None] == component)) @ copies
+        yield np.flatnonzero(due), due[due > 0], within[due > 0]
 
-    truth = map_batches(nodes, count_links, "node bigint, due bigint").groupBy("node").agg(F.sum("due").alias("due"))
-    share = F.coalesce("links", F.lit(0)) / F.least("due", F.lit(descent.capacities[-1]))
-    recall = truth.join(list_states(graph, threshold, descent), "node", "left").agg(F.avg(share)).first()[0]
-    return 1.0 if recall is None else recall
+    truth = map_batches(found, count_links, "place bigint, due bigint, within bigint")
+    claims, shares = probes.select(["space", "crowded", "linked"]).to_pylist(), {}
+    for place, due, within in truth.groupBy("place").sum("due", "within").collect():
+        space, crowded, linked = claims[place].values()
+        shares.setdefault((space, crowded), []).append(min(linked, within) / due)
+    return Audit(shares)
 
 
-def neighbour_graph(nodes: DataFrame, threshold: float, descent: Descent = Descent()) -> tuple[DataFrame, float]:
-    """The refined graph and its audited recall. ``nodes`` is read many times, so it should be stored."""
+def refined_graphs(nodes: DataFrame, threshold: float, descent: Descent) -> Iterator[DataFrame]:
+    """The graph after each pass. ``nodes`` is read many times, so it should be stored."""
     nodes, graph = nodes.select("node", "space", "vector"), None
     for number in range(descent.max_passes):
         trees = range(number * descent.trees, (number + 1) * descent.trees)
@@ -216,8 +258,17 @@ def neighbour_graph(nodes: DataFrame, threshold: float, descent: Descent = Desce
             graph = _updated(graph, _neighbour_offers(nodes, graph, threshold, descent), threshold, descent)
             if _has_settled(graph, threshold, descent):
                 break
-        recall = audit_recall(nodes, graph, threshold, descent, seed=number)
-        if recall >= descent.target_recall:
-            return graph, recall
+        yield graph
+
+
+def neighbour_graph(nodes: DataFrame, threshold: float, descent: Descent = Descent()) -> tuple[DataFrame, float]:
+    """The refined graph and the audited recall of its lists. Passes go on only for the lists that have room."""
+    nodes = nodes.select("node", "space", "vector", F.lit(1).alias("copies"), F.lit(0).alias("component_id"))
+    listed = {"crowded": F.col("crowded").eqNullSafe(True), "linked": F.coalesce("links", F.lit(0))}
+    for number, graph in enumerate(refined_graphs(nodes, threshold, descent)):
+        found = nodes.join(list_states(graph, threshold, descent), "node", "left").withColumns(listed)
+        audit = audit_links(found, threshold, descent, seed=number)
+        if (recall := audit.recall_of(crowded=False)) >= descent.target_recall:
+            return graph, audit.recall
     log.warning("Recall is %.3f after %d passes, short of %.3f", recall, descent.max_passes, descent.target_recall)
-    return graph, recall
+    return graph, audit.recall

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfpulse.llm.embedding_dedup import near_duplicate_vectors
-from shelfpulse.llm.nn_descent import Descent, neighbour_graph
+from shelfpulse.llm.nn_descent import Descent, audit_links, neighbour_graph
 from shelfpulse.llm.tables import SCHEMAS
 from tests.llm.support import components, with_clashing_columns
 
@@ -61,6 +61,15 @@ def group_with_rim_and_bridge():
     return draw.permutation(np.concatenate([centre + offsets, rim, tails, second_group, draw.normal(size=(500, 64))]))
 
 
+def group_beside_pairs():
+    """3,000 near copies, noise, 15 pairs that barely link, and an exact copy of one of their vectors."""
+    draw = np.random.default_rng(4)
+    firsts, turns = np.linalg.qr(draw.normal(size=(32, 32)))[0][:30].reshape(2, 15, 32)
+    seconds = np.cos(0.19) * firsts + np.sin(0.19) * turns
+    group, noise = 1 + 0.01 * draw.normal(size=(3_000, 32)), draw.normal(size=(1_500, 32))
+    return np.concatenate([group, noise, firsts, seconds, firsts[:1]])
+
+
 def embeddings_of(spark, vectors):
     rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
     return spark.createDataFrame(rows, SCHEMAS["embeddings"])
@@ -108,6 +117,28 @@ def test_descent_finds_what_the_seed_missed_and_the_audit_measures_it(spark):
     assert recalls[0] < 0.6 and recalls[1] > 0.95
 
 
+def test_pairs_that_a_weak_search_misses_beside_a_huge_group_are_found_exactly(spark):
+    vectors, descent = group_beside_pairs(), Descent(trees=1, leaf_size=40, max_steps=0, max_passes=1)
+    found = near_duplicate_vectors(embeddings_of(spark, vectors), descent=descent, tile_side=512)
+    assert sorted(map(tuple, found.collect())) == [(*row, 1.0) for row in brute_force_in_blocks(vectors)]
+
+
+def test_a_crowded_list_is_audited_against_all_its_true_links(spark):
+    vectors = 1 + 0.01 * np.random.default_rng(6).normal(size=(100, 16))
+    graph, audited = neighbour_graph(nodes_of(spark, vectors), 0.98, Descent(max_steps=0, max_passes=1))
+    assert audited == pytest.approx(graph.where("cosine >= 0.98").count() / (100 * 99))
+
+
+def test_the_audit_sees_split_components_and_judges_kinds_and_spaces_apart(spark):
+    split = [(node, "split", [1.0, 0.0], 1, node % 2, 100, True) for node in range(101)]
+    whole = [(node, "mixed", [1.0, 0.0], 1, 200, 899, True) for node in range(200, 1_100)]
+    missed = [(node, "mixed", [0.0, 1.0], 1, node, 0, False) for node in (2_000, 2_001)]
+    paired = [(node, "sound", [0.0, 1.0], 3, 3_000, 3, False) for node in (3_000, 3_001)]
+    columns = ["node", "space", "vector", "copies", "component_id", "linked", "crowded"]
+    audit = audit_links(spark.createDataFrame(split + whole + missed + paired, columns), 0.98, Descent())
+    assert (audit.recall, audit.short_spaces(0.99), audit.proven_spaces(0.99)) == (0.5, ["mixed", "split"], [])
+
+
 def test_a_saturated_list_grows_until_it_has_room(spark):
     draw = np.random.default_rng(2)
     groups = [draw.normal(size=16) + 0.01 * draw.normal(size=(size, 16)) for size in (1, 4, 5, 20, 50)]
