@@ -12,17 +12,20 @@ which it was read. No write deletes anything. A table expects one writer at a ti
 """
 
 import bisect
+import functools
 import itertools
+import operator
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.functions.literals import is_among
 from shelfpulse.schemas import conform, no_rows
+from shelfpulse.sizing import task_count
 from shelfpulse.sources.files import Files
 from shelfpulse.sources.matching import split_by_batch
 
@@ -35,6 +38,24 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _merge_order(key: Sequence[str]) -> list[str]:
+    """Keys end in the product. Sorting by that first puts like rows side by side, where they compress best."""
+    return [PARTITION_COLUMN, *reversed(key)]
+
+
+def _same_key(key: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*_merge_order(key))
+
+
+def _has_null(key: Sequence[str]) -> Column:
+    return functools.reduce(operator.or_, map(F.isnull, key))
+
+
+def _is_kept(key: Sequence[str]) -> Column:
+    """Whether a row is stored, or ``incoming`` with a key that is not. As in a join, a null matches nothing."""
+    return ~F.col("incoming") | _has_null(key) | F.bool_and("incoming").over(_same_key(key))
+
+
 class StoredTable:
     """A table at ``path``, split by the date or number that ``partition`` gives for each row.
 
@@ -172,22 +193,32 @@ class StoredTable:
         """Let rows with distinct keys replace the stored rows of those keys, or be added.
 
         ``overrides`` sets columns of the incoming rows. It may use the struct ``before``: the stored row
-        that is replaced, null for a new key. Stored rows that stay go from file to file without a shuffle.
+        that is replaced, null for a new key. The key must determine the partition. No row is shuffled more
+        than once, and under a small batch the stored rows that stay go from file to file without a shuffle.
         """
         rows, names = conform(rows, self.schema), self.schema.names
         counts = self.partitions_of(rows)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            candidates, others = split_by_batch(stored, rows, key, sum(counts.values()))
-            merged = (
-                candidates.select(*key, F.struct(*names).alias("before"))
-                .join(rows.withColumn("incoming", F.lit(True)), key, "full")
+        batch_rows, incoming, whole = sum(counts.values()), F.col("incoming"), F.struct(*names)
+
+        def merged(both: DataFrame) -> DataFrame:
+            arrivals = F.collect_list(F.when(incoming & ~_has_null(key), whole)).over(_same_key(key))
+            arrival = F.explode_outer(F.when(incoming, F.array(whole)).otherwise(F.col("arrivals")))
+            return (
+                both.withColumns({"kept": _is_kept(key), "arrivals": arrivals})
+                .where("kept")
+                .select(PARTITION_COLUMN, F.when(~incoming, whole).alias("before"), arrival.alias("arrival"))
+                .select(PARTITION_COLUMN, "before", "arrival.*", F.isnotnull("arrival").alias("incoming"))
                 .withColumns(dict(overrides or {}))
-                .select(F.when(F.col("incoming"), F.struct(*names)).otherwise(F.col("before")).alias("after"))
+                .select(PARTITION_COLUMN, F.when(incoming, whole).otherwise(F.col("before")).alias("after"))
+                .select("after.*", PARTITION_COLUMN)
             )
-            if not self.exists():
-                return self._gathered(others.union(merged.select("after.*")))
-            return self._placed(others).union(self._gathered(merged.select("after.*")))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            if self._is_seed(self.version()):
+                return merged(self._beside_seed(rows, key, batch_rows))
+            candidates, others = split_by_batch(stored, rows, key, batch_rows)
+            row_count = batch_rows + (stored.count() if candidates is stored else batch_rows)
+            return self._placed(others).union(merged(self._side_by_side(candidates, rows, key, row_count)))
 
         self._replace(counts, merge)
 
@@ -197,6 +228,18 @@ class StoredTable:
             rows = rows.join(self.read(self.partitions_of(rows)), key, "left_anti")
         self.append(rows)
 
+    def _side_by_side(self, stored: DataFrame, rows: DataFrame, key: list[str], row_count: int) -> DataFrame:
+        """Stored and ``incoming`` rows, about ``row_count`` in all, in even ranges of partition and key.
+
+        This one shuffle brings the rows of a key together and also gathers each partition for its files.
+        """
+        old, new = (self._placed(side) for side in (stored, rows))
+        both = old.withColumn("incoming", F.lit(False)).union(new.withColumn("incoming", F.lit(True)))
+        return both.repartitionByRange(task_count(self.spark, row_count), *_merge_order(key))
+
+    def _beside_seed(self, rows: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
+        return self._side_by_side(self._seed, rows, key, self._seed.count() + batch_rows)
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema).withColumn(PARTITION_COLUMN, self._partition)
 

@@ -16,11 +16,14 @@ from shelfpulse.jobs import export, storage
 from shelfpulse.operators.keyed import lookup, split_heavy_keys
 from shelfpulse.plans.catalog import QUERIES
 from shelfpulse.plans.common import history_with_city, read_history, trial_warehouse
-from shelfpulse.schemas import UPDATES
+from shelfpulse.schemas import PRICES, UPDATES
+from shelfpulse.sources import matching
 from shelfpulse.sources.feeds import Delivery
 from shelfpulse.sources.matching import MAX_BROADCAST_KEYS, split_by_batch
 from shelfpulse.sources.tables import spread_payloads
-from tests.support import at, frame, record, session_settings
+from shelfpulse.sources.warehouse import Warehouse
+from shelfpulse.streaming.history import UpdateConsumer
+from tests.support import at, frame, record, session_settings, values
 
 # A join without equal keys, Python row by row, or a whole column gathered into one value.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|keys=\[\], functions=\[.*collect_(set|list)")
@@ -147,3 +150,18 @@ def test_heavy_keys_are_set_apart_whole(spark):
 def test_payloads_with_enough_splits_are_not_shuffled(spark):
     payloads = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism).toDF("payload_id")
     assert spread_payloads(payloads) is payloads
+
+
+def shuffle_count(plan):
+    return len(re.findall(r"\bExchange ", plan))
+
+
+@pytest.mark.parametrize("broadcast_limit", [1000, 0], ids=["small batch", "large batch"])
+def test_a_first_batch_shuffles_each_table_once(spark, tmp_path, monkeypatch, written_plans, broadcast_limit):
+    monkeypatch.setattr(matching, "MAX_BROADCAST_KEYS", broadcast_limit)
+    stored, updates = [record(0), record(1)], [record(1, 20, update_id=1), record(2, 30, update_id=2)]
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, stored), frame(spark, stored, PRICES))
+    UpdateConsumer(warehouse).apply(frame(spark, updates, UPDATES), 0)
+    assert list(map(shuffle_count, written_plans[-2:])) == [1, 1]
+    for table in (warehouse.history, warehouse.hot):
+        assert values(table.read(), "discount_price") == [(10,), (20,), (30,)]
