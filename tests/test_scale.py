@@ -165,3 +165,21 @@ def test_a_first_batch_shuffles_each_table_once(spark, tmp_path, monkeypatch, wr
     assert list(map(shuffle_count, written_plans[-2:])) == [1, 1]
     for table in (warehouse.history, warehouse.hot):
         assert values(table.read(), "discount_price") == [(10,), (20,), (30,)]
+
+
+def test_a_large_merge_shuffles_once_and_matches_keys_like_a_join(spark, tmp_path, monkeypatch, written_plans):
+    monkeypatch.setattr(matching, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("shelfpulse.sizing.ROWS_PER_TASK", 2)
+    stored = [record(0, 1, ts=at(8)), record(0, 1, ts=at(9)), record(0, 2, store_id=None), record(0, 3, store_id="b")]
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, stored))
+    warehouse.history.create()
+    storage.merge_into_history(warehouse, frame(spark, [record(0, 4), record(0, 5, store_id=None), record(1, 6)]), "x")
+    assert shuffle_count(written_plans[-1]) == 1
+    assert values(warehouse.history.read(), "discount_price", "ts", "load_action") == [
+        (2, at(0), None),
+        (3, at(0), None),
+        (4, at(8), "updated"),
+        (4, at(9), "updated"),
+        (5, at(0), "inserted"),
+        (6, at(1), "inserted"),
+    ]
