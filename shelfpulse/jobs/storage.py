@@ -33,8 +33,11 @@ def upgrade_history(warehouse: Warehouse, dates: Collection[str] | None = None)
 def initialize(warehouse: Warehouse) -> None:
     """Create or upgrade the history and the hot table, and give the hot table every key that it lacks."""
     mirrored = price_rows(warehouse.history.read())
-    missing = mirrored.join(warehouse.hot.read(), PRICE_KEY, "left_anti")
-    run_together(warehouse.spark, lambda: upgrade_history(warehouse), lambda: warehouse.hot.append(missing))
+    run_together(
+        warehouse.spark,
+        lambda: upgrade_history(warehouse),
+        lambda: warehouse.hot.insert_missing(mirrored, PRICE_KEY),
+    )
 
 
 def backfill(warehouse: Warehouse, cutoff: datetime) -> DataFrame:

@@ -223,10 +223,17 @@ class StoredTable:
         self._replace(counts, merge)
 
     def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
-        """Append those of the rows, which have distinct keys, whose key is not stored yet."""
-        if self._seed is not None or self.exists():
-            rows = rows.join(self.read(self.partitions_of(rows)), key, "left_anti")
-        self.append(rows)
+        """Append those of the rows, which have distinct keys, whose key is not stored yet.
+
+        A seed has to be shuffled into its partitions anyway, so the rows are matched with it in that shuffle.
+        """
+        if self.exists():
+            self.append(rows.join(self.read(self.partitions_of(rows)), key, "left_anti"))
+        elif self._seed is None:
+            self.append(rows)
+        else:
+            both = self._beside_seed(rows, key, rows.count()).withColumn("kept", _is_kept(key))
+            self._commit(1, self._write(both.where("kept").drop("kept", "incoming")))
 
     def _side_by_side(self, stored: DataFrame, rows: DataFrame, key: list[str], row_count: int) -> DataFrame:
         """Stored and ``incoming`` rows, about ``row_count`` in all, in even ranges of partition and key.

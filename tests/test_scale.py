@@ -183,3 +183,12 @@ def test_a_large_merge_shuffles_once_and_matches_keys_like_a_join(spark, tmp_pat
         (5, at(0), "inserted"),
         (6, at(1), "inserted"),
     ]
+
+
+def test_start_up_shuffles_once_for_each_table(spark, tmp_path, large_tables, written_plans):
+    history = [record(0, 1), record(1, 2), record(2, 3, store_id=None)]
+    hot = [record(0, 4), record(2, 5, store_id=None), record(3, 6)]
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, history), frame(spark, hot, PRICES))
+    storage.initialize(warehouse)
+    assert list(map(shuffle_count, written_plans)) == [1, 1]
+    assert values(warehouse.hot.read(), "discount_price") == [(2,), (3,), (4,), (5,), (6,)]
