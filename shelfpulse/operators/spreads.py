@@ -14,9 +14,11 @@ from shelfpulse.functions.dates import observed_date, with_observed_at
 from shelfpulse.functions.numbers import cents, percent
 from shelfpulse.functions.text import is_blank, text_key
 from shelfpulse.operators.areas import OTHER_AREA
+from shelfpulse.operators.keyed import last_per_key
 from shelfpulse.operators.price_index import on_sale
 from shelfpulse.operators.series import by_date, so_far, whole_series
 from shelfpulse.schemas import LISTING_KEY, PRICE
+from shelfpulse.sizing import fits_one_task, task_count
 
 # The cities that are compared. Ties go to the one named first.
 CITIES = ("Velmora", "Oshkari", "Druvane")
@@ -29,6 +31,9 @@ PRODUCT = ["product_name", "brand_name"]
 RECENCY = ["observed_at", "store_id", "platform_name", "product_id"]
 SPREAD_COLUMNS = ["cheapest_city", "cheapest_price", "dearest_city", "dearest_price", "spread", "spread_pct"]
 
+# Each date of a product that is too large for one task is thinned out in this many parts.
+_LANES = 32
+
 
 def _price_column(city: str) -> str:
     return re.sub(r"\W+", "_", city.lower()) + "_price"
@@ -129,6 +134,22 @@ def widest_spreads(spreads: DataFrame, count: int = TOP_COUNT, alert_pct: float
     )
 
 
+def _offers_by_product(records: DataFrame, cities: Sequence[str]) -> DataFrame:
+    """The comparable records of the cities, each product in one task and each task of bounded size.
+
+    If a product has too many rows for that, most of those that are not a day's last are dropped first.
+    """
+    offers = comparable(records).where(F.col("city").isin(*cities))
+    offers = offers.select(*PRODUCT, *RECENCY, "city", "discount_price")
+    total, largest = offers.groupBy(*PRODUCT).count().agg(F.sum("count"), F.max("count")).first()
+    tasks = task_count(records.sparkSession, total or 0)
+    if not fits_one_task(largest or 0):
+        part = [*PRODUCT, "observed_date", "city", "lane"]
+        dealt = offers.select("*", observed_date(), F.pmod(F.xxhash64(*RECENCY), F.lit(_LANES)).alias("lane"))
+        offers = last_per_key(dealt.repartition(tasks, *part), part, *RECENCY).select(*offers.columns)
+    return offers.repartition(tasks, *PRODUCT)
+
+
 def spread_history(records: DataFrame, cities: Sequence[str] = CITIES, alert_pct: float = ALERT_PCT) -> DataFrame:
     """The spread screen's totals as they stood on every observed date, from records with a ``city``.
 
@@ -139,7 +160,7 @@ def spread_history(records: DataFrame, cities: Sequence[str] = CITIES, alert_pct
     calendar = records.select(observed_date()).distinct()
     calendar = calendar.withColumns({"day": F.row_number().over(by_date()), "days": F.count("*").over(whole_series())})
     carried = {name: F.last(name, ignorenulls=True).over(so_far(PRODUCT)) for name in map(_price_column, cities)}
-    seen = comparable(records).groupBy(*PRODUCT, observed_date()).agg(*_latest_prices(cities))
+    seen = _offers_by_product(records, cities).groupBy(*PRODUCT, observed_date()).agg(*_latest_prices(cities))
     states = _with_spread(seen.join(F.broadcast(calendar), "observed_date").withColumns(carried), cities)
     periods = states.withColumn("alert", F.coalesce(is_alert(alert_pct), F.lit(False))).select(
         F.col("day").alias("since"),

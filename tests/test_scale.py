@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import on_dates
 from shelfpulse.jobs import export, storage
 from shelfpulse.operators.keyed import lookup, split_heavy_keys
+from shelfpulse.operators.spreads import spread_history
 from shelfpulse.plans.catalog import QUERIES
 from shelfpulse.plans.common import history_with_city, read_history, trial_warehouse
 from shelfpulse.schemas import PRICES, UPDATES
@@ -192,3 +193,18 @@ def test_start_up_shuffles_once_for_each_table(spark, tmp_path, large_tables, wr
     storage.initialize(warehouse)
     assert list(map(shuffle_count, written_plans)) == [1, 1]
     assert values(warehouse.hot.read(), "discount_price") == [(2,), (3,), (4,), (5,), (6,)]
+
+
+@pytest.mark.parametrize(("rows_per_task", "tasks"), [(60, 2), (10, 12)], ids=["small products", "large products"])
+def test_spread_history_sorts_in_tasks_of_bounded_size(spark, monkeypatch, rows_per_task, tasks):
+    monkeypatch.setattr("shelfpulse.sizing.ROWS_PER_TASK", rows_per_task)
+    rows = [
+        record(day, price if number == 9 else 99, store_id=city, product_name=name, product_id=f"{name}{number}")
+        for day, city, price in [(0, "Velmora", 10), (0, "Oshkari", 11), (2, "Oshkari", 20)]
+        for name in "abcd"
+        for number in range(10)
+    ]
+    records = frame(spark, [*rows, record(1, 1, store_id="Other", product_name="a")])
+    totals = spread_history(records.withColumn("city", F.col("store_id")))
+    assert set(re.findall(r"hashpartitioning\(product_name.*, (\d+)\), ", plan_of(totals))) == {str(tasks)}
+    assert [row[1:] for row in values(totals)] == [(4, 0, 0, 10, 10), (4, 0, 0, 10, 10), (4, 4, 4, 100, 100)]
