@@ -19,9 +19,14 @@ from shelfpulse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def _fingerprint(prices: DataFrame) -> Row:
+def _digests(prices: DataFrame) -> DataFrame:
+    """Each row's key and a hash of all its values, which is all that a comparison has to shuffle."""
+    return prices.select(*PRICE_KEY, F.xxhash64(*PRICES.names).alias("digest"))
+
+
+def _fingerprint(digests: DataFrame) -> Row:
     """The number of rows and a checksum of all their values that does not depend on their order."""
-    return prices.agg(F.count("*").alias("row_count"), F.bit_xor(F.xxhash64(*PRICES.names))).first()
+    return digests.agg(F.count("*").alias("row_count"), F.bit_xor("digest")).first()
 
 
 def offload(warehouse: Warehouse, cutoff: datetime) -> int:
@@ -39,8 +44,9 @@ def offload(warehouse: Warehouse, cutoff: datetime) -> int:
     moved = hot.read(days).where(~is_hot(cutoff))
     cold.upsert(moved, PRICE_KEY)
     candidates, _ = split_by_batch(cold.read(days), moved, PRICE_KEY, sum(days.values()))
-    archived = candidates.join(moved, PRICE_KEY, "left_semi")
-    sent, found = run_together(warehouse.spark, lambda: _fingerprint(moved), lambda: _fingerprint(archived))
+    # Spark would run a semi join before the hashing, on the whole rows.
+    archived = _digests(candidates).join(moved.select(*PRICE_KEY).distinct(), PRICE_KEY)
+    sent, found = run_together(warehouse.spark, lambda: _fingerprint(_digests(moved)), lambda: _fingerprint(archived))
     if found != sent:
         raise CheckFailedError(f"The archive does not hold the {sent.row_count} moved rows; nothing was purged")
 

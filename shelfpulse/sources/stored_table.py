@@ -61,7 +61,8 @@ class StoredTable:
 
     ``seed`` is what the table holds before its first write. That write copies the seed along with
     the change, in the same pass; from then on the seed is ignored. Files are sorted by the columns of
-    ``order``, so that a filter on those can skip row groups and pages.
+    ``order``, so that a filter on those can skip row groups and pages. With ``deduplicate_seed``, a row that
+    the seed repeats counts once.
     """
 
     def __init__(
@@ -73,13 +74,16 @@ class StoredTable:
         seed: DataFrame | None = None,
         compression: str = "snappy",
         order: Sequence[str] = (),
+        deduplicate_seed: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self._partition = F.lit(0) if partition is None else partition
         self._is_partitioned = partition is not None
-        self._seed = None if seed is None else conform(seed, schema)
+        self._raw_seed = None if seed is None else conform(seed, schema)
+        self._deduplicate_seed = deduplicate_seed and seed is not None
+        self._seed = self._raw_seed.distinct() if self._deduplicate_seed else self._raw_seed
         self._compression = compression
         self._order = order
         self._files = Files(spark)
@@ -245,7 +249,12 @@ class StoredTable:
         return both.repartitionByRange(task_count(self.spark, row_count), *_merge_order(key))
 
     def _beside_seed(self, rows: DataFrame, key: list[str], batch_rows: int) -> DataFrame:
-        return self._side_by_side(self._seed, rows, key, self._seed.count() + batch_rows)
+        """The seed and the rows side by side. There the seed's repeats meet too, and need no shuffle of their own."""
+        both = self._side_by_side(self._raw_seed, rows, key, self._raw_seed.count() + batch_rows)
+        if not self._deduplicate_seed:
+            return both
+        serial = F.when(F.col("incoming"), F.monotonically_increasing_id())
+        return both.withColumn("serial", serial).distinct().drop("serial")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema).withColumn(PARTITION_COLUMN, self._partition)

@@ -69,13 +69,12 @@ class Warehouse:
             return StoredTable(spark, f"{root}/{name}", columns, day, **options)
 
         first_history = None if catalog_history is None else upgraded(catalog_history)
-        first_archive = None if cold_prices is None else cold_prices.distinct()
         observed, priced, scanned = map(utc_date, ("observed_at", "ts", "run_ts"))
         self.spark = spark
         self.root = root
         self.history = table("catalog_history", STORED_HISTORY, observed, seed=first_history)
         self.hot = table("hot_prices", PRICES, priced, seed=hot_prices, order=["store_id", "parent_ticker"])
-        self.cold = table("cold_prices", PRICES, priced, seed=first_archive, compression="gzip")
+        self.cold = table("cold_prices", PRICES, priced, seed=cold_prices, compression="gzip", deduplicate_seed=True)
         self.rejected_products = table("rejected_products", REJECTED_PRODUCTS, scanned)
         self.rejected_items = table("rejected_items", REJECTED_ITEMS, scanned)
         self.accepted_items = table("accepted_items", PARSED_ITEMS, scanned)

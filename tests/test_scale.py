@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import on_dates
-from shelfpulse.jobs import export, storage
+from shelfpulse.jobs import archive, export, storage
 from shelfpulse.operators.keyed import lookup, split_heavy_keys
 from shelfpulse.operators.spreads import spread_history
 from shelfpulse.plans.catalog import QUERIES
@@ -208,3 +208,11 @@ def test_spread_history_sorts_in_tasks_of_bounded_size(spark, monkeypatch, rows_
     totals = spread_history(records.withColumn("city", F.col("store_id")))
     assert set(re.findall(r"hashpartitioning\(product_name.*, (\d+)\), ", plan_of(totals))) == {str(tasks)}
     assert [row[1:] for row in values(totals)] == [(4, 0, 0, 10, 10), (4, 0, 0, 10, 10), (4, 4, 4, 100, 100)]
+
+
+def test_an_archive_loses_its_repeats_in_the_shuffle_that_merges_it(spark, tmp_path, large_tables, written_plans):
+    hot, cold = [record(0, 1), record(1, 2)], [record(-5, 7), record(0, 9)] * 2
+    warehouse = Warehouse(spark, str(tmp_path), None, frame(spark, hot, PRICES), frame(spark, cold, PRICES))
+    assert archive.offload(warehouse, at(1)) == 1
+    assert shuffle_count(written_plans[0]) == 1
+    assert values(warehouse.cold.read(), "discount_price") == [(1,), (7,)]
