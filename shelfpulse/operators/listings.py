@@ -9,17 +9,18 @@ from shelfpulse.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micr
 from shelfpulse.functions.numbers import cents, percent
 from shelfpulse.operators.series import previous_distinct_date
 from shelfpulse.schemas import LISTING_KEY, LISTING_SORT_KEY
+from shelfpulse.sizing import task_count
 
 # No task orders more of one listing's observations than fall into a slice of this length.
 TIME_SLICE = timedelta(days=7)
 
 
-def _runs_within_slices(records: DataFrame, column: str, time_slice: timedelta) -> DataFrame:
+def _runs_within_slices(records: DataFrame, column: str, time_slice: timedelta, tasks: int) -> DataFrame:
     """Runs cut off at slice borders. There, ``previous`` or ``next_at`` is null."""
     in_slice = Window.partitionBy(*LISTING_SORT_KEY, "slice").orderBy("observed_at")
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sliced = records.withColumn("slice", F.floor(F.unix_seconds("observed_at") / time_slice.total_seconds()))
-    numbered = sliced.select(
+    numbered = sliced.repartition(tasks, *LISTING_SORT_KEY, "slice").select(
         *LISTING_KEY,
         "slice",
         "observed_at",
@@ -50,16 +51,19 @@ def value_runs(records: DataFrame, column: str, time_slice: timedelta = TIME_SLI
     run's start ``next_at``. Runs are found per time slice first. Only the two at a slice's borders
     can continue in another slice, so only those are brought together per listing; the runs between
     them stay in a lane of their own. A listing with a large share of all rows never meets in one task.
+    The records are counted first, so that both steps sort a bounded number of rows per task.
     """
+    tasks = task_count(records.sparkSession, records.count())
     inside = F.isnotnull("previous") & F.isnotnull("next_at")
-    pieces = _runs_within_slices(records, column, time_slice).withColumn("lane", F.when(inside, F.col("slice")))
+    pieces = _runs_within_slices(records, column, time_slice, tasks).withColumn("lane", F.when(inside, F.col("slice")))
     in_lane = Window.partitionBy(*LISTING_SORT_KEY, "lane").orderBy("first_at")
     neighbours = {
         "previous": F.coalesce("previous", F.lag(column).over(in_lane)),
         "next_at": F.coalesce("next_at", F.lead("first_at").over(in_lane)),
     }
     return (
-        pieces.withColumns(neighbours)
+        pieces.repartition(tasks, *LISTING_SORT_KEY, "lane")
+        .withColumns(neighbours)
         .withColumn("run", F.count_if(~F.equal_null("previous", column)).over(in_lane))
         .groupBy(*LISTING_KEY, "lane", "run", column)
         .agg(

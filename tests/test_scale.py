@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfpulse.functions.dates import on_dates
 from shelfpulse.jobs import archive, export, storage
 from shelfpulse.operators.keyed import lookup, split_heavy_keys
+from shelfpulse.operators.listings import price_versions
 from shelfpulse.operators.spreads import spread_history
 from shelfpulse.plans.catalog import QUERIES
 from shelfpulse.plans.common import history_with_city, read_history, trial_warehouse
@@ -216,3 +217,11 @@ def test_an_archive_loses_its_repeats_in_the_shuffle_that_merges_it(spark, tmp_p
     assert archive.offload(warehouse, at(1)) == 1
     assert shuffle_count(written_plans[0]) == 1
     assert values(warehouse.cold.read(), "discount_price") == [(1,), (7,)]
+
+
+@pytest.mark.parametrize("days", [30, 120])
+def test_more_observations_make_more_tasks_for_price_versions(spark, monkeypatch, days):
+    monkeypatch.setattr("shelfpulse.sizing.ROWS_PER_TASK", 10)
+    versions = price_versions(frame(spark, [record(day, 1 + day // 10) for day in range(days)]))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan_of(versions)) == [str(days // 10)] * 2
+    assert values(versions, "valid_from", "observations") == [(at(day), 10) for day in range(0, days, 10)]
