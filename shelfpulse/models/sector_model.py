@@ -14,6 +14,7 @@ from shelfpulse.functions.sectors import BASKET, OTHER_SECTOR, sector_of
 from shelfpulse.functions.text import words
 from shelfpulse.operators.flatten import DEFAULT_CATEGORY
 from shelfpulse.operators.keyed import lookup
+from shelfpulse.schemas import LISTING_KEY
 from shelfpulse.sources.scratch import materialize
 
 SECTORS = (OTHER_SECTOR, *(sector.label for sector in BASKET))
@@ -60,11 +61,16 @@ def split_products(history: DataFrame, test_from: datetime) -> DataFrame:
     """Each product as its latest row describes it, with its ``known_sector`` and its ``data_split``.
 
     Products first seen from ``test_from`` on are held out, as new products are what the model is for.
+    Picking text makes Spark sort its input, so each listing is first reduced to one row per description,
+    which takes only times and no sort.
     """
+    described = history.groupBy(*LISTING_KEY, "product_name", "category").agg(
+        F.max("observed_at").alias("observed_at"), F.min("observed_at").alias("first_seen")
+    )
     recency = F.struct("observed_at", "platform_name", "store_id")
-    products = history.groupBy("product_id").agg(
+    products = described.groupBy("product_id").agg(
         F.max_by(F.struct("product_name", "category"), recency).alias("latest"),
-        F.min("observed_at").alias("first_seen"),
+        F.min("first_seen").alias("first_seen"),
     )
     labelled = ~F.col("latest.category").isin("", DEFAULT_CATEGORY)
     split = F.when(labelled & (F.col("first_seen") < test_from), "train").when(labelled, "test")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.functions.dates import on_dates
 from shelfpulse.jobs import archive, export, storage
+from shelfpulse.models.sector_model import split_products
 from shelfpulse.operators.keyed import lookup, split_heavy_keys
 from shelfpulse.operators.listings import price_versions
 from shelfpulse.operators.spreads import spread_history
@@ -225,3 +226,10 @@ def test_more_observations_make_more_tasks_for_price_versions(spark, monkeypatch
     versions = price_versions(frame(spark, [record(day, 1 + day // 10) for day in range(days)]))
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan_of(versions)) == [str(days // 10)] * 2
     assert values(versions, "valid_from", "observations") == [(at(day), 10) for day in range(0, days, 10)]
+
+
+def test_products_are_described_without_sorting_the_history(spark):
+    rows = [record(0), record(1, product_name="Renamed"), record(2), record(2, store_id="a", product_name="Tied")]
+    products = split_products(frame(spark, rows), at(1))
+    assert "Sort" not in plan_of(products).rpartition("Exchange")[2]
+    assert values(products, "product_name", "data_split") == [("Plain Milk 1L", "train")]
