@@ -14,6 +14,7 @@ from shelfpulse.operators.records import latest_updates, price_rows
 from shelfpulse.operators.tiers import is_hot
 from shelfpulse.schemas import PRICE_KEY, RECORD_KEY
 from shelfpulse.session import run_together
+from shelfpulse.sizing import bounded_scan
 from shelfpulse.sources.scratch import materialize
 from shelfpulse.sources.stored_table import StoredTable
 from shelfpulse.sources.warehouse import Warehouse, upgraded
@@ -115,7 +116,8 @@ def load_records(warehouse: Warehouse, records: DataFrame, load_id: str) -> None
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """Each key's last update as a record with its ``last_update_id``, computed once for all later steps."""
-    return materialize(latest_updates(updates).withColumnRenamed("update_id", "last_update_id"), "updates")
+    with bounded_scan(updates):
+        return materialize(latest_updates(updates).withColumnRenamed("update_id", "last_update_id"), "updates")
 
 
 def restate_history(history: StoredTable, rules: tickers.TickerRules) -> DataFrame:

@@ -1,18 +1,25 @@
-"""Sizing shuffles by rows.
+"""Sizing shuffles and scans by rows.
 
 Spark sizes tasks by compressed bytes and by a fixed number of partitions. Price rows take ten times
 their stored size in memory, so a task that sorts them is better bounded by their number.
 """
 
+import contextlib
 import math
+import threading
+from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # This many history rows take about 100 MB in a sort.
 ROWS_PER_TASK = 250_000
 # Fewer rows are not worth a task of their own, even if cores are idle.
 MIN_ROWS_PER_TASK = 20_000
 
+SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
+_splits_lock = threading.RLock()
+
 
 def fits_one_task(row_count: int) -> bool:
     """Whether one task may sort this many rows."""
@@ -23,3 +30,27 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     """The number of tasks over which to spread rows, so that more rows make more tasks and not larger ones."""
     busy_cores = min(spark.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
     return max(math.ceil(row_count / ROWS_PER_TASK), busy_cores, 1)
+
+
+@contextlib.contextmanager
+def bounded_scan(rows: DataFrame) -> Iterator[None]:
+    """Within the block, the files behind ``rows`` are read in splits that a task can sort without spilling.
+
+    A split is never less than a row group. The number of splits is a setting of the whole session, so blocks
+    that raise it take turns; each of them has tasks for all cores.
+    """
+    spark = rows.sparkSession
+    splits = task_count(spark, rows.count())
+    if splits <= spark.sparkContext.defaultParallelism:
+        yield
+        return
+    with _splits_lock:
+        before = spark.conf.get(SPLITS_SETTING, None)
+        spark.conf.set(SPLITS_SETTING, max(splits, int(before or 0)))
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(SPLITS_SETTING)
+            else:
+                spark.conf.set(SPLITS_SETTING, before)

@@ -1,6 +1,7 @@
 """Finding the few stored rows that a batch can touch, without shuffling the others."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count * len(rows.columns) <= MAX_BROADCAST_KEYS else rows
 
 
+def lightly_touched(stored_rows: Mapping[str, int], batch_rows: Mapping[str, int]) -> list[str]:
+    """The partitions with the fewest batch rows per stored row, as many as one broadcast has room for the keys of."""
+    ranked = sorted(stored_rows, key=lambda name: (batch_rows.get(name, 0) / stored_rows[name], name))
+    keys = itertools.accumulate(batch_rows.get(name, 0) for name in ranked)
+    return [name for name, so_far in zip(ranked, keys, strict=True) if so_far <= MAX_BROADCAST_KEYS]
+
+
 def split_by_batch(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -19,19 +19,21 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.functions.literals import is_among
 from shelfpulse.schemas import conform, no_rows
-from shelfpulse.sizing import task_count
+from shelfpulse.sizing import bounded_scan, task_count
 from shelfpulse.sources.files import Files
-from shelfpulse.sources.matching import split_by_batch
+from shelfpulse.sources.matching import lightly_touched, split_by_batch
 
 PARTITION_COLUMN = "part"
 # A partition with this many folders has its smallest folded into the next append.
 FOLD_FROM = 8
+# A partition that lies scattered in smaller pieces than this is worth a shuffle, or each piece would become a file.
+MIN_ROWS_PER_FILE = 10_000
 
 
 def _partition_of(folder: str) -> str:
@@ -198,7 +200,8 @@ class StoredTable:
 
         ``overrides`` sets columns of the incoming rows. It may use the struct ``before``: the stored row
         that is replaced, null for a new key. The key must determine the partition. No row is shuffled more
-        than once, and under a small batch the stored rows that stay go from file to file without a shuffle.
+        than once. Rows that stay, a seed's too, go from file to file without a shuffle, except in partitions
+        that lie scattered or whose incoming keys are too many to broadcast.
         """
         rows, names = conform(rows, self.schema), self.schema.names
         counts = self.partitions_of(rows)
@@ -218,13 +221,15 @@ class StoredTable:
             )
 
         def merge(stored: DataFrame) -> DataFrame:
-            if self._is_seed(self.version()):
-                return merged(self._beside_seed(rows, key, batch_rows))
-            candidates, others = split_by_batch(stored, rows, key, batch_rows)
-            row_count = batch_rows + (stored.count() if candidates is stored else batch_rows)
-            return self._placed(others).union(merged(self._side_by_side(candidates, rows, key, row_count)))
+            moving, staying, moving_rows = self._split(stored, rows, key, counts)
+            return self._placed(staying).union(merged(self._side_by_side(moving, rows, key, moving_rows + batch_rows)))
 
-        self._replace(counts, merge)
+        is_seed = self._is_seed(self.version())
+        if is_seed and self._deduplicate_seed:
+            self._replace(counts, lambda _: merged(self._beside_seed(rows, key, batch_rows)))
+        else:
+            with bounded_scan(self._seed if is_seed else self.read(counts)):
+                self._replace(counts, merge)
 
     def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Append those of the rows, which have distinct keys, whose key is not stored yet.
@@ -239,6 +244,32 @@ class StoredTable:
             both = self._beside_seed(rows, key, rows.count()).withColumn("kept", _is_kept(key))
             self._commit(1, self._write(both.where("kept").drop("kept", "incoming")))
 
+    def _split(
+        self, stored: DataFrame, rows: DataFrame, key: list[str], counts: Mapping[str, int]
+    ) -> tuple[DataFrame, DataFrame, int]:
+        """The stored rows that a merge has to shuffle, those that it need not, and about how many the former are.
+
+        Of the incoming rows, which ``counts`` gives per partition, only those in a stored partition can match.
+        So the keys of new dates, most of a usual batch, take no room in the broadcast.
+        """
+        layout = self._layout(stored)
+        # Even sorted rows leave a short piece at each end of a partition.
+        gathered = {name: size for name, size, pieces in layout if name and pieces <= 2 + size // MIN_ROWS_PER_FILE}
+        calm = lightly_touched(gathered, counts)
+        is_calm = F.coalesce(is_among(self._partition, calm), F.lit(False))
+        calm_keys = sum(counts.get(name, 0) for name in calm)
+        other_rows = sum(size for _, size, _ in layout) - sum(gathered[name] for name in calm)
+        if not other_rows:
+            return *split_by_batch(stored, rows.where(is_calm), key, calm_keys), calm_keys
+        candidates, staying = split_by_batch(stored.where(is_calm), rows.where(is_calm), key, calm_keys)
+        return candidates.union(stored.where(~is_calm)), staying, calm_keys + other_rows
+
+    def _layout(self, rows: DataFrame) -> list[Row]:
+        """Each partition of the rows, with its row count and the number of input splits in which it lies."""
+        placed = rows.select(self._partition.alias(PARTITION_COLUMN), F.spark_partition_id().alias("split"))
+        sizes = placed.groupBy(PARTITION_COLUMN).agg(F.count("*"), F.count_distinct("split"))
+        return sizes.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("string")).collect()
+
     def _side_by_side(self, stored: DataFrame, rows: DataFrame, key: list[str], row_count: int) -> DataFrame:
         """Stored and ``incoming`` rows, about ``row_count`` in all, in even ranges of partition and key.
 

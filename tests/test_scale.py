@@ -20,13 +20,14 @@ from shelfpulse.operators.spreads import spread_history
 from shelfpulse.plans.catalog import QUERIES
 from shelfpulse.plans.common import history_with_city, read_history, trial_warehouse
 from shelfpulse.schemas import PRICES, UPDATES
+from shelfpulse.sizing import SPLITS_SETTING, bounded_scan
 from shelfpulse.sources import matching
 from shelfpulse.sources.feeds import Delivery
 from shelfpulse.sources.matching import MAX_BROADCAST_KEYS, split_by_batch
 from shelfpulse.sources.tables import spread_payloads
 from shelfpulse.sources.warehouse import Warehouse
 from shelfpulse.streaming.history import UpdateConsumer
-from tests.support import at, frame, record, session_settings, values
+from tests.support import Stopped, at, codecs, frame, parquet_files, record, session_settings, values, write_tables
 
 # A join without equal keys, Python row by row, or a whole column gathered into one value.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|keys=\[\], functions=\[.*collect_(set|list)")
@@ -71,6 +72,20 @@ def written_plans(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def shuffled_by_merges(spark, monkeypatch):
+    """For each merge of the test, how many stored rows it sends through its shuffle."""
+    frame_type = type(spark.range(0))
+    counts, shuffle = [], frame_type.repartitionByRange
+
+    def recording(rows, *arguments):
+        counts.append(rows.where("NOT incoming").count())
+        return shuffle(rows, *arguments)
+
+    monkeypatch.setattr(frame_type, "repartitionByRange", recording)
+    return counts
+
+
 @pytest.mark.parametrize("name", ANALYSES)
 def test_plan_has_only_equi_joins_and_at_most_one_arrow_pass(spark, small_dir, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
@@ -188,6 +203,55 @@ def test_a_large_merge_shuffles_once_and_matches_keys_like_a_join(spark, tmp_pat
     ]
 
 
+@pytest.mark.parametrize(("broadcast_limit", "shuffled"), [(4, 4), (3, 6)], ids=["corrections fit", "one date fits"])
+@pytest.mark.parametrize("created", [True, False], ids=["stored", "seed"])
+def test_a_large_batch_leaves_lightly_touched_dates_out_of_the_shuffle(
+    spark, tmp_path, monkeypatch, shuffled_by_merges, created, broadcast_limit, shuffled
+):
+    monkeypatch.setattr(matching, "MAX_BROADCAST_KEYS", broadcast_limit)
+    stored = [record(day, 1, product_id=name, ts=at(9)) for day in range(3) for name in "abcde"]
+    batch = [record(day, 2, product_id=name) for day, names in [(0, "a"), (1, "abc"), (5, "abcde")] for name in names]
+    warehouse = trial_warehouse(spark, write_tables(tmp_path, catalog_history=stored), "catalog_history")
+    if created:
+        warehouse.history.create()
+    storage.merge_into_history(warehouse, frame(spark, batch), "x")
+    assert shuffled_by_merges == [shuffled]
+    expected = [(1, at(9), None)] * 11 + [(2, at(5), "inserted")] * 5 + [(2, at(9), "updated")] * 4
+    assert values(warehouse.history.read(), "discount_price", "ts", "load_action") == expected
+    merged = values(warehouse.history.read())
+    storage.merge_into_history(warehouse, frame(spark, batch), "x")
+    assert values(warehouse.history.read()) == merged
+
+
+def test_a_merge_gathers_only_scattered_dates_and_keeps_rows_without_one(spark, tmp_path, shuffled_by_merges):
+    scattered = frame(spark, [record(0, 1, product_id=name) for name in "abcdefgh"]).coalesce(1).repartition(4)
+    together = frame(spark, [record(1, 2), record(1, 3, store_id=None), record(price=4, observed_at=None)]).coalesce(1)
+    warehouse = Warehouse(spark, str(tmp_path), scattered.union(together))
+    storage.merge_into_history(warehouse, frame(spark, [record(2, 5)]), "x")
+    assert shuffled_by_merges == [9]
+    assert len(parquet_files(tmp_path)) == 4
+    assert values(warehouse.history.read(), "discount_price") == [(1,)] * 8 + [(2,), (3,), (4,), (5,)]
+
+
+def test_merged_history_files_are_sorted_by_name_under_zstd(spark, tmp_path):
+    seed = frame(spark, [record(product_id=f"p{number}", product_name=name) for number, name in enumerate("cabca")])
+    storage.merge_into_history(Warehouse(spark, str(tmp_path), seed.coalesce(1)), frame(spark, [record(1)]), "x")
+    assert pq.read_table(min(parquet_files(tmp_path)))["product_name"].to_pylist() == list("aabcc")
+    assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_more_rows_make_more_splits_only_within_a_bounded_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfpulse.sizing.ROWS_PER_TASK", 10)
+    files = 3 * spark.sparkContext.defaultParallelism
+    spark.range(0, 10 * files, numPartitions=files).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    with pytest.raises(Stopped), bounded_scan(rows):
+        assert rows.select("id").rdd.getNumPartitions() == files
+        raise Stopped
+    assert spark.conf.get(SPLITS_SETTING, None) is None
+    assert rows.select("id").rdd.getNumPartitions() < files
+
+
 def test_start_up_shuffles_once_for_each_table(spark, tmp_path, large_tables, written_plans):
     history = [record(0, 1), record(1, 2), record(2, 3, store_id=None)]
     hot = [record(0, 4), record(2, 5, store_id=None), record(3, 6)]
