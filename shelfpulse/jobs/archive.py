@@ -43,7 +43,7 @@ def offload(warehouse: Warehouse, cutoff: datetime) -> int:
 
     moved = hot.read(days).where(~is_hot(cutoff))
     cold.upsert(moved, PRICE_KEY)
-    candidates, _ = split_by_batch(cold.read(days), moved, PRICE_KEY, sum(days.values()))
+    candidates = split_by_batch(cold.read(days), moved, PRICE_KEY, sum(days.values())).candidates
     # Spark would run a semi join before the hashing, on the whole rows.
     archived = _digests(candidates).join(moved.select(*PRICE_KEY).distinct(), PRICE_KEY)
     sent, found = run_together(warehouse.spark, lambda: _fingerprint(_digests(moved)), lambda: _fingerprint(archived))

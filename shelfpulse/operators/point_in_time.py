@@ -36,7 +36,7 @@ def known_at(history: DataFrame, updates: DataFrame, moment: datetime) -> DataFr
     """
     known = F.col("effective_at") <= moment
     stored, news = history.where(known).select(*RECORD.names), updates.where(known)
-    contested, uncontested = split_by_batch(stored, news, RECORD_KEY, news.count())
+    contested, uncontested, _ = split_by_batch(stored, news, RECORD_KEY, news.count())
     # A stored row gets a null update_id, which is less than any other.
     versions = news.unionByName(contested, allowMissingColumns=True)
     return uncontested.union(last_per_key(versions, RECORD_KEY, "effective_at", "update_id").select(*RECORD.names))

scheduled_run_heartbeat: copy and pick stored rows in one scan

Symptom: The supervised nightly run read 47.7 million rows to merge 235,000 records into 3.3 million history rows and 1.4 million hot prices.
Evidence: Each merge's write scanned its table five times: once for the rows that stay, and twice each for replaced rows and scattered dates, because the range shuffle samples its input first.
Fix: Where most rows stay, one scan copies them and sets the others aside, and the shuffle reads only those. Small merges, and those that move over a fifth of the rows, keep the single write.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1804 -> 2059 s, shuffle 2.02 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 4.74 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 8211 -> 7617 s, shuffle 16.89 -> 16.32 GB, spill 0.03 -> 0.03 GB, read 45.79 -> 28.17 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1914 -> 1827 s, shuffle 1.97 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 7.12 -> 4.41 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,16 @@ from pyspark.sql import functions as F
 # With the hash table around them, this many 8-byte hashes take about 250 MB.
 MAX_BROADCAST_KEYS = 4_000_000
 
+IS_CANDIDATE = "is_candidate"
+
+
+class Split(NamedTuple):
+    """Rows in two parts, each of which takes a scan. ``marked`` gives both in one, told apart by ``IS_CANDIDATE``."""
+
+    candidates: DataFrame
+    others: DataFrame
+    marked: DataFrame
+
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """A table of ``count`` rows of short values, marked for broadcast if that is safe."""
@@ -22,16 +33,16 @@ def lightly_touched(stored_rows: Mapping[str, int], batch_rows: Mapping[str, int
     return [name for name, so_far in zip(ranked, keys, strict=True) if so_far <= MAX_BROADCAST_KEYS]
 
 
-def split_by_batch(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int
-) -> tuple[DataFrame, DataFrame]:
+def split_by_batch(stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_rows: int) -> Split:
     """The stored rows that may share a key with a batch of ``batch_rows`` rows, and those that cannot.
 
     The hashes of the batch's keys are broadcast if they are few enough. Otherwise every stored row
     counts as a candidate, and the caller's exact join does all the work.
     """
     if batch_rows > MAX_BROADCAST_KEYS:
-        return stored, stored.limit(0)
-    hashes = F.broadcast(batch.select(F.xxhash64(*key).alias("key_hash")))
+        return Split(stored, stored.limit(0), stored.withColumn(IS_CANDIDATE, F.lit(True)))
+    hashes = batch.select(F.xxhash64(*key).alias("key_hash"))
     hit = F.xxhash64(*key) == F.col("key_hash")
-    return stored.join(hashes, hit, "left_semi"), stored.join(hashes, hit, "left_anti")
+    candidates, others = (stored.join(F.broadcast(hashes), hit, how) for how in ("left_semi", "left_anti"))
+    joined = stored.join(F.broadcast(hashes.distinct()), hit, "left")
+    return Split(candidates, others, joined.withColumn(IS_CANDIDATE, F.isnotnull("key_hash")).drop("key_hash"))

@@ -8,7 +8,7 @@ folders that make up the table::
     <table>/versions/v000000007.json
 
 Until that file appears readers see the old table, and a DataFrame keeps seeing the version from
-which it was read. No write deletes anything. A table expects one writer at a time.
+which it was read. No write deletes anything that was ever committed. A table expects one writer at a time.
 """
 
 import bisect
@@ -25,15 +25,19 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.functions.literals import is_among
 from shelfpulse.schemas import conform, no_rows
-from shelfpulse.sizing import bounded_scan, task_count
+from shelfpulse.sizing import MIN_ROWS_PER_TASK, bounded_scan, task_count
 from shelfpulse.sources.files import Files
-from shelfpulse.sources.matching import lightly_touched, split_by_batch
+from shelfpulse.sources.matching import IS_CANDIDATE, Split, lightly_touched, split_by_batch
 
 PARTITION_COLUMN = "part"
+# Spark's name for the folder of rows whose partition is null.
+NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A partition with this many folders has its smallest folded into the next append.
 FOLD_FROM = 8
 # A partition that lies scattered in smaller pieces than this is worth a shuffle, or each piece would become a file.
 MIN_ROWS_PER_FILE = 10_000
+# Writing a row costs several reads, so a merge sets one aside only to spare this many others their repeated scans.
+MIN_STAYING_PER_MOVING = 4
 
 
 def _partition_of(folder: str) -> str:
@@ -58,6 +62,11 @@ def _is_kept(key: Sequence[str]) -> Column:
     return ~F.col("incoming") | _has_null(key) | F.bool_and("incoming").over(_same_key(key))
 
 
+def _is_worth_setting_aside(moving_rows: int, staying_rows: int) -> bool:
+    """Whether one more write, of the rows that a merge shuffles, costs less than scanning the others again."""
+    return staying_rows >= max(MIN_ROWS_PER_TASK, MIN_STAYING_PER_MOVING * moving_rows)
+
+
 class StoredTable:
     """A table at ``path``, split by the date or number that ``partition`` gives for each row.
 
@@ -130,10 +139,7 @@ class StoredTable:
         folders are no longer usable.
         """
         unused = sorted(self._own_folders - set(self.folders()))
-        for folder in unused:
-            system, own_folder = self._files.locate(f"{self.path}/{folder}")
-            system.delete(own_folder, True)
-            self._own_folders.remove(folder)
+        self._discard(unused)
         return unused
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -182,7 +188,7 @@ class StoredTable:
 
         A seed is given to ``change`` whole, so it must pass on rows of other partitions as they are.
         """
-        self._replace(partitions, lambda stored: self._gathered(change(stored)))
+        self._replace(partitions, lambda stored: self.stage(change(stored)))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. So that folders do not pile up, small ones are now and then written again with them."""
@@ -202,6 +208,9 @@ class StoredTable:
         that is replaced, null for a new key. The key must determine the partition. No row is shuffled more
         than once. Rows that stay, a seed's too, go from file to file without a shuffle, except in partitions
         that lie scattered or whose incoming keys are too many to broadcast.
+
+        The shuffle reads its input twice, first to sample its ranges. So where most rows stay, the scan that
+        copies them also sets the others aside, and the shuffle reads only those.
         """
         rows, names = conform(rows, self.schema), self.schema.names
         counts = self.partitions_of(rows)
@@ -220,13 +229,21 @@ class StoredTable:
                 .select("after.*", PARTITION_COLUMN)
             )
 
-        def merge(stored: DataFrame) -> DataFrame:
-            moving, staying, moving_rows = self._split(stored, rows, key, counts)
-            return self._placed(staying).union(merged(self._side_by_side(moving, rows, key, moving_rows + batch_rows)))
+        def merge(stored: DataFrame) -> list[str]:
+            split, moving_rows, staying_rows = self._split(stored, rows, key, counts)
+            if not _is_worth_setting_aside(moving_rows, staying_rows):
+                both = self._side_by_side(split.candidates, rows, key, moving_rows + batch_rows)
+                return self._write(self._placed(split.others).union(merged(both)))
+            copied, set_aside = self._copy_or_set_aside(split.marked)
+            try:
+                both = self._side_by_side(self.read_folders(set_aside), rows, key, moving_rows + batch_rows)
+                return copied + self._write(merged(both))
+            finally:
+                self._discard(set_aside)
 
         is_seed = self._is_seed(self.version())
         if is_seed and self._deduplicate_seed:
-            self._replace(counts, lambda _: merged(self._beside_seed(rows, key, batch_rows)))
+            self._replace(counts, lambda _: self._write(merged(self._beside_seed(rows, key, batch_rows))))
         else:
             with bounded_scan(self._seed if is_seed else self.read(counts)):
                 self._replace(counts, merge)
@@ -246,8 +263,8 @@ class StoredTable:
 
     def _split(
         self, stored: DataFrame, rows: DataFrame, key: list[str], counts: Mapping[str, int]
-    ) -> tuple[DataFrame, DataFrame, int]:
-        """The stored rows that a merge has to shuffle, those that it need not, and about how many the former are.
+    ) -> tuple[Split, int, int]:
+        """The stored rows split into those that a merge has to shuffle and the others, and about how many each are.
 
         Of the incoming rows, which ``counts`` gives per partition, only those in a stored partition can match.
         So the keys of new dates, most of a usual batch, take no room in the broadcast.
@@ -258,11 +275,26 @@ class StoredTable:
         calm = lightly_touched(gathered, counts)
         is_calm = F.coalesce(is_among(self._partition, calm), F.lit(False))
         calm_keys = sum(counts.get(name, 0) for name in calm)
-        other_rows = sum(size for _, size, _ in layout) - sum(gathered[name] for name in calm)
-        if not other_rows:
-            return *split_by_batch(stored, rows.where(is_calm), key, calm_keys), calm_keys
-        candidates, staying = split_by_batch(stored.where(is_calm), rows.where(is_calm), key, calm_keys)
-        return candidates.union(stored.where(~is_calm)), staying, calm_keys + other_rows
+        calm_rows = sum(gathered[name] for name in calm)
+        other_rows = sum(size for _, size, _ in layout) - calm_rows
+        split = split_by_batch(stored, rows.where(is_calm), key, calm_keys)
+        if other_rows:
+            split = Split(
+                split.candidates.where(is_calm).union(stored.where(~is_calm)),
+                split.others.where(is_calm),
+                split.marked.withColumn(IS_CANDIDATE, F.col(IS_CANDIDATE) | ~is_calm),
+            )
+        return split, calm_keys + other_rows, calm_rows - calm_keys
+
+    def _copy_or_set_aside(self, marked: DataFrame) -> tuple[list[str], list[str]]:
+        """Write marked rows in one scan. Returns the partitions' folders, and that of the candidates if there are any.
+
+        The candidates are written without a partition. Stored rows that have none are always among them.
+        """
+        partition = F.when(~F.col(IS_CANDIDATE), self._partition)
+        folders = self._write(marked.select(*self.schema.names, partition.alias(PARTITION_COLUMN)))
+        set_aside = [folder for folder in folders if _partition_of(folder) == NO_PARTITION]
+        return [folder for folder in folders if folder not in set_aside], set_aside
 
     def _layout(self, rows: DataFrame) -> list[Row]:
         """Each partition of the rows, with its row count and the number of input splits in which it lies."""
@@ -304,14 +336,21 @@ class StoredTable:
         self._own_folders.update(folders)
         return folders
 
-    def _replace(self, partitions: Collection[str], place: Callable[[DataFrame], DataFrame]) -> None:
+    def _discard(self, folders: Collection[str]) -> None:
+        """Remove those of the folders that this very object wrote."""
+        for folder in self._own_folders.intersection(folders):
+            system, own_folder = self._files.locate(f"{self.path}/{folder}")
+            system.delete(own_folder, True)
+            self._own_folders.remove(folder)
+
+    def _replace(self, partitions: Collection[str], write: Callable[[DataFrame], list[str]]) -> None:
         if not partitions:
             self.create()
             return
         version, folders = self._latest()
         rows = self._seed if self._is_seed(version) else self._read(version, folders, partitions)
         untouched = [folder for folder in folders if _partition_of(folder) not in partitions]
-        self._commit(version + 1, untouched + self._write(place(rows)))
+        self._commit(version + 1, untouched + write(rows))
 
     def _small_folders(self, folders: list[str]) -> list[str]:
         """Of each crowded partition, the newest folders back to the oldest that those after it outweigh.

@@ -92,6 +92,7 @@ class StandingAlerts(Consumer):
         arrivals = self._areas.with_city(comparable(batch)).where(F.col("city").isin(*self._cities))
         self._prices.append(arrivals)
         touched = materialize(arrivals.select(*PRODUCT).distinct(), "touched-products")
-        prices, _ = split_by_batch(self._prices.read_folders(self._prices.folders()), touched, PRODUCT, touched.count())
+        logged = self._prices.read_folders(self._prices.folders())
+        prices = split_by_batch(logged, touched, PRODUCT, touched.count()).candidates
         standing = city_spreads(self._prices.combine(prices), self._cities).where(is_alert())
         self.alerts.append(touched.join(standing, PRODUCT, "left").withColumn("revision", F.lit(self.alerts.version())))

@@ -19,15 +19,26 @@ from shelfpulse.operators.listings import price_versions
 from shelfpulse.operators.spreads import spread_history
 from shelfpulse.plans.catalog import QUERIES
 from shelfpulse.plans.common import history_with_city, read_history, trial_warehouse
-from shelfpulse.schemas import PRICES, UPDATES
+from shelfpulse.schemas import HISTORY, PRICES, UPDATES
 from shelfpulse.sizing import SPLITS_SETTING, bounded_scan
-from shelfpulse.sources import matching
+from shelfpulse.sources import matching, stored_table
 from shelfpulse.sources.feeds import Delivery
 from shelfpulse.sources.matching import MAX_BROADCAST_KEYS, split_by_batch
 from shelfpulse.sources.tables import spread_payloads
 from shelfpulse.sources.warehouse import Warehouse
 from shelfpulse.streaming.history import UpdateConsumer
-from tests.support import Stopped, at, codecs, frame, parquet_files, record, session_settings, values, write_tables
+from tests.support import (
+    Stopped,
+    at,
+    codecs,
+    frame,
+    parquet_files,
+    record,
+    session_settings,
+    stop_before_commit,
+    values,
+    write_tables,
+)
 
 # A join without equal keys, Python row by row, or a whole column gathered into one value.
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|keys=\[\], functions=\[.*collect_(set|list)")
@@ -45,6 +56,23 @@ def plan_of(result, mode="simple"):
     return text.getvalue()
 
 
+def with_scan_counter(spark, rows, schema=HISTORY):
+    """Dict rows as a DataFrame of one split, and an accumulator of the times that Spark has read it."""
+    scans = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        scans.add(1)
+        yield from batches
+
+    return frame(spark, rows, schema).coalesce(1).mapInArrow(counting, schema), scans
+
+
+@pytest.fixture
+def large_merges(monkeypatch):
+    """Merge as if no table were small."""
+    monkeypatch.setattr(stored_table, "MIN_ROWS_PER_TASK", 1)
+
+
 @pytest.fixture
 def large_tables(spark):
     """Plan as if no table were small, and take a few kilobytes for a skewed partition."""
@@ -233,6 +261,55 @@ def test_a_merge_gathers_only_scattered_dates_and_keeps_rows_without_one(spark,
     assert values(warehouse.history.read(), "discount_price") == [(1,)] * 8 + [(2,), (3,), (4,), (5,)]
 
 
+def test_a_merge_copies_and_picks_stored_rows_in_one_scan(spark, tmp_path, large_merges, large_tables, written_plans):
+    seed, scans = with_scan_counter(spark, [record(day, 1, product_id=name) for day in range(3) for name in "abcde"])
+    warehouse = Warehouse(spark, str(tmp_path), seed)
+    storage.merge_into_history(warehouse, frame(spark, [record(1, 2, product_id="a"), record(5, 3)]), "x")
+    assert scans.value == 3
+    above_stored_rows = written_plans[0].partition("MapInArrow")[0]
+    assert "BroadcastHashJoin" in above_stored_rows and "Exchange" not in above_stored_rows
+    assert values(warehouse.history.read(), "discount_price") == [(1,)] * 14 + [(2,), (3,)]
+
+
+@pytest.mark.parametrize("created", [True, False], ids=["stored", "seed"])
+@pytest.mark.parametrize("least_rows", [1, 1000], ids=["set aside", "one write"])
+def test_a_merge_keeps_null_keys_and_repeats(spark, tmp_path, monkeypatch, written_plans, created, least_rows):
+    monkeypatch.setattr(stored_table, "MIN_ROWS_PER_TASK", least_rows)
+    # Made-up rows with repeats, null names and null keys.
+    plain = [record(0, 1, product_id=f"n{number}", product_name=None) for number in range(20)] * 2
+    odd = [record(0, 2, ts=at(8)), record(0, 2, ts=at(9)), record(0, 3, store_id=None), record(0, 4, observed_at=None)]
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, plain + odd).coalesce(1))
+    if created:
+        warehouse.history.create()
+    replaced = [folder for folder in warehouse.history.folders() if folder.endswith("2026-02-01")]
+    batch = [record(0, 5), record(0, 6, store_id=None), record(0, 6, store_id=None), record(1, 7)]
+    storage.merge_into_history(warehouse, frame(spark, batch), "x")
+    storage.merge_into_history(warehouse, frame(spark, []), "y")
+    assert values(warehouse.history.read(), "discount_price", "ts", "load_action") == [
+        *[(1, at(0), None)] * 40,
+        (3, at(0), None),
+        (4, None, None),
+        (5, at(8), "updated"),
+        (5, at(9), "updated"),
+        *[(6, at(0), "inserted")] * 2,
+        (7, at(1), "inserted"),
+    ]
+    assert warehouse.history.superseded_folders() == replaced
+    assert not list(filter(UNSCALABLE.search, written_plans))
+
+
+def test_rows_set_aside_are_gathered_and_a_stop_leaves_none_behind(spark, tmp_path, large_merges):
+    scattered = frame(spark, [record(0, 1, product_id=name) for name in "abcd"]).coalesce(1).repartition(4)
+    together = frame(spark, [record(1, 2, product_id=f"n{number}") for number in range(20)]).coalesce(1)
+    warehouse, batch = Warehouse(spark, str(tmp_path), scattered.union(together)), frame(spark, [record(2, 3)])
+    with stop_before_commit(warehouse.history), pytest.raises(Stopped):
+        storage.merge_into_history(warehouse, batch, "x")
+    assert sorted(file.parent.name for file in parquet_files(tmp_path)) == [f"part={at(day):%F}" for day in range(3)]
+    storage.merge_into_history(warehouse, batch, "x")
+    storage.merge_into_history(warehouse, frame(spark, [record(1, 4)]), "nothing to set aside")
+    assert values(warehouse.history.read(), "discount_price") == [(1,)] * 4 + [(2,)] * 20 + [(3,), (4,)]
+
+
 def test_merged_history_files_are_sorted_by_name_under_zstd(spark, tmp_path):
     seed = frame(spark, [record(product_id=f"p{number}", product_name=name) for number, name in enumerate("cabca")])
     storage.merge_into_history(Warehouse(spark, str(tmp_path), seed.coalesce(1)), frame(spark, [record(1)]), "x")
