@@ -96,9 +96,10 @@ def _load(warehouse: Warehouse, judged: DataFrame, rejects: StoredTable, key: li
 
     def merge() -> None:
         records = materialize(accepted_records(judged, key[0]), "accepted")
-        if records.isEmpty():
+        per_date = warehouse.history.partitions_of(records)
+        if not per_date:
             raise NoDataError(f"No record of load {load_id} passed validation; nothing was merged")
-        storage.load_records(warehouse, records, load_id)
+        storage.load_records(warehouse, records, load_id, per_date)
 
     run_together(warehouse.spark, lambda: quarantine(rejects, judged, key), merge)
 

daily_ingest_run: count each input of a merge once

Symptom: Before merging, the nightly run counted the history and the hot table twice each and read its records three times.
Evidence: A count for sizing splits read 4,747,920 stored rows that the layout pass then counted again. The records were tested for emptiness and then counted by date once per table.
Fix: Splits are sized from the layout pass, which now judges scatter by runs of one task's rows. The records are counted by date once, for the emptiness test and both merges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1859 -> 1813 s, shuffle 2.02 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 5.57 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 8584 -> 7272 s, shuffle 16.89 -> 16.32 GB, spill 0.03 -> 0.03 GB, read 50.76 -> 33.16 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2395 -> 1651 s, shuffle 1.97 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 7.93 -> 5.22 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -1,7 +1,7 @@
 """Keeping the history and the hot price table: set-up, merges, repairs and layout."""
 
 import operator
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Row
@@ -77,11 +77,14 @@ def look_up_prices(
     return rows
 
 
-def merge_into_history(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
+def merge_into_history(
+    warehouse: Warehouse, records: DataFrame, load_id: str, per_date: Mapping[str, int] | None = None
+) -> None:
     """Insert records, one per key, or replace the stored rows of their keys. Only their dates are rewritten.
 
     A replaced row keeps the columns that records do not carry. Each written row gets the ``load_id`` and
     a ``load_action`` of 'inserted' or 'updated'; repeating a load under the same id changes neither.
+    ``per_date`` is the number of records on each UTC date, if the caller has counted them already.
     """
     action = (
         F.when(F.isnull("before"), "inserted")
@@ -97,20 +100,23 @@ def merge_into_history(warehouse: Warehouse, records: DataFrame, load_id: str) -
         "load_id": F.lit(load_id),
         "load_action": action,
     }
-    warehouse.history.upsert(records, RECORD_KEY, overrides)
+    warehouse.history.upsert(records, RECORD_KEY, overrides, per_date)
 
 
-def sync_hot(warehouse: Warehouse, records: DataFrame) -> None:
+def sync_hot(warehouse: Warehouse, records: DataFrame, per_date: Mapping[str, int] | None = None) -> None:
     """Carry records, one per key, into the hot table, however old they are."""
-    warehouse.hot.upsert(price_rows(records), PRICE_KEY)
+    warehouse.hot.upsert(price_rows(records), PRICE_KEY, counts=per_date)
 
 
-def load_records(warehouse: Warehouse, records: DataFrame, load_id: str) -> None:
+def load_records(
+    warehouse: Warehouse, records: DataFrame, load_id: str, per_date: Mapping[str, int] | None = None
+) -> None:
     """Merge records into both the history and the hot table. After a stop, repeating this completes both."""
+    per_date = warehouse.history.partitions_of(records) if per_date is None else per_date
     run_together(
         warehouse.spark,
-        lambda: merge_into_history(warehouse, records, load_id),
-        lambda: sync_hot(warehouse, records),
+        lambda: merge_into_history(warehouse, records, load_id, per_date),
+        lambda: sync_hot(warehouse, records, per_date),
     )
 
 

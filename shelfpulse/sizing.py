@@ -9,7 +9,8 @@ import math
 import threading
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # This many history rows take about 100 MB in a sort.
 ROWS_PER_TASK = 250_000
@@ -32,15 +33,21 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(row_count / ROWS_PER_TASK), busy_cores, 1)
 
 
+def task_within_split() -> Column:
+    """Which of a split's tasks would read a row, if each of them got ``ROWS_PER_TASK`` rows in turn."""
+    # Spark numbers the rows of a split in the lower 33 bits.
+    return F.floor(F.monotonically_increasing_id() % 2**33 / ROWS_PER_TASK)
+
+
 @contextlib.contextmanager
-def bounded_scan(rows: DataFrame) -> Iterator[None]:
+def bounded_scan(rows: DataFrame, row_count: int | None = None) -> Iterator[None]:
     """Within the block, the files behind ``rows`` are read in splits that a task can sort without spilling.
 
     A split is never less than a row group. The number of splits is a setting of the whole session, so blocks
-    that raise it take turns; each of them has tasks for all cores.
+    that raise it take turns; each of them has tasks for all cores. Without ``row_count``, the rows are counted first.
     """
     spark = rows.sparkSession
-    splits = task_count(spark, rows.count())
+    splits = task_count(spark, rows.count() if row_count is None else row_count)
     if splits <= spark.sparkContext.defaultParallelism:
         yield
         return

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.functions.literals import is_among
 from shelfpulse.schemas import conform, no_rows
-from shelfpulse.sizing import MIN_ROWS_PER_TASK, bounded_scan, task_count
+from shelfpulse.sizing import MIN_ROWS_PER_TASK, bounded_scan, task_count, task_within_split
 from shelfpulse.sources.files import Files
 from shelfpulse.sources.matching import IS_CANDIDATE, Split, lightly_touched, split_by_batch
 
@@ -201,7 +201,13 @@ class StoredTable:
         """What ``append`` stores of rows that it writes together: all of them, unless a subclass knows better."""
         return rows
 
-    def upsert(self, rows: DataFrame, key: list[str], overrides: Mapping[str, Column] | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: list[str],
+        overrides: Mapping[str, Column] | None = None,
+        counts: Mapping[str, int] | None = None,
+    ) -> None:
         """Let rows with distinct keys replace the stored rows of those keys, or be added.
 
         ``overrides`` sets columns of the incoming rows. It may use the struct ``before``: the stored row
@@ -211,9 +217,11 @@ class StoredTable:
 
         The shuffle reads its input twice, first to sample its ranges. So where most rows stay, the scan that
         copies them also sets the others aside, and the shuffle reads only those.
+
+        ``counts`` is ``partitions_of`` the rows, for a caller that has it already.
         """
         rows, names = conform(rows, self.schema), self.schema.names
-        counts = self.partitions_of(rows)
+        counts = self.partitions_of(rows) if counts is None else counts
         batch_rows, incoming, whole = sum(counts.values()), F.col("incoming"), F.struct(*names)
 
         def merged(both: DataFrame) -> DataFrame:
@@ -229,8 +237,7 @@ class StoredTable:
                 .select("after.*", PARTITION_COLUMN)
             )
 
-        def merge(stored: DataFrame) -> list[str]:
-            split, moving_rows, staying_rows = self._split(stored, rows, key, counts)
+        def write(split: Split, moving_rows: int, staying_rows: int) -> list[str]:
             if not _is_worth_setting_aside(moving_rows, staying_rows):
                 both = self._side_by_side(split.candidates, rows, key, moving_rows + batch_rows)
                 return self._write(self._placed(split.others).union(merged(both)))
@@ -241,12 +248,15 @@ class StoredTable:
             finally:
                 self._discard(set_aside)
 
-        is_seed = self._is_seed(self.version())
-        if is_seed and self._deduplicate_seed:
+        def merge(stored: DataFrame) -> list[str]:
+            layout = self._layout(stored)
+            with bounded_scan(stored, sum(size for _, size, _ in layout)):
+                return write(*self._split(stored, layout, rows, key, counts))
+
+        if self._is_seed(self.version()) and self._deduplicate_seed:
             self._replace(counts, lambda _: self._write(merged(self._beside_seed(rows, key, batch_rows))))
         else:
-            with bounded_scan(self._seed if is_seed else self.read(counts)):
-                self._replace(counts, merge)
+            self._replace(counts, merge)
 
     def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Append those of the rows, which have distinct keys, whose key is not stored yet.
@@ -262,14 +272,13 @@ class StoredTable:
             self._commit(1, self._write(both.where("kept").drop("kept", "incoming")))
 
     def _split(
-        self, stored: DataFrame, rows: DataFrame, key: list[str], counts: Mapping[str, int]
+        self, stored: DataFrame, layout: list[Row], rows: DataFrame, key: list[str], counts: Mapping[str, int]
     ) -> tuple[Split, int, int]:
         """The stored rows split into those that a merge has to shuffle and the others, and about how many each are.
 
         Of the incoming rows, which ``counts`` gives per partition, only those in a stored partition can match.
         So the keys of new dates, most of a usual batch, take no room in the broadcast.
         """
-        layout = self._layout(stored)
         # Even sorted rows leave a short piece at each end of a partition.
         gathered = {name: size for name, size, pieces in layout if name and pieces <= 2 + size // MIN_ROWS_PER_FILE}
         calm = lightly_touched(gathered, counts)
@@ -297,9 +306,13 @@ class StoredTable:
         return [folder for folder in folders if folder not in set_aside], set_aside
 
     def _layout(self, rows: DataFrame) -> list[Row]:
-        """Each partition of the rows, with its row count and the number of input splits in which it lies."""
-        placed = rows.select(self._partition.alias(PARTITION_COLUMN), F.spark_partition_id().alias("split"))
-        sizes = placed.groupBy(PARTITION_COLUMN).agg(F.count("*"), F.count_distinct("split"))
+        """Each partition of the rows, with its row count and about how many tasks of a bounded scan read it."""
+        placed = rows.select(
+            self._partition.alias(PARTITION_COLUMN),
+            F.spark_partition_id().alias("split"),
+            task_within_split().alias("task"),
+        )
+        sizes = placed.groupBy(PARTITION_COLUMN).agg(F.count("*"), F.count_distinct("split", "task"))
         return sizes.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast("string")).collect()
 
     def _side_by_side(self, stored: DataFrame, rows: DataFrame, key: list[str], row_count: int) -> DataFrame:

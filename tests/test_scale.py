@@ -265,7 +265,7 @@ def test_a_merge_copies_and_picks_stored_rows_in_one_scan(spark, tmp_path, large
     seed, scans = with_scan_counter(spark, [record(day, 1, product_id=name) for day in range(3) for name in "abcde"])
     warehouse = Warehouse(spark, str(tmp_path), seed)
     storage.merge_into_history(warehouse, frame(spark, [record(1, 2, product_id="a"), record(5, 3)]), "x")
-    assert scans.value == 3
+    assert scans.value == 2
     above_stored_rows = written_plans[0].partition("MapInArrow")[0]
     assert "BroadcastHashJoin" in above_stored_rows and "Exchange" not in above_stored_rows
     assert values(warehouse.history.read(), "discount_price") == [(1,)] * 14 + [(2,), (3,)]
@@ -310,6 +310,30 @@ def test_rows_set_aside_are_gathered_and_a_stop_leaves_none_behind(spark, tmp_pa
     assert values(warehouse.history.read(), "discount_price") == [(1,)] * 4 + [(2,)] * 20 + [(3,), (4,)]
 
 
+def test_a_load_counts_its_records_once_for_both_tables(spark, tmp_path, monkeypatch):
+    counted, count = [], stored_table.StoredTable.partitions_of
+
+    def recording(table, rows):
+        counted.append(count(table, rows))
+        return counted[-1]
+
+    monkeypatch.setattr(stored_table.StoredTable, "partitions_of", recording)
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, [record(0, 1)]), frame(spark, [record(0, 1)] * 2, PRICES))
+    storage.load_records(warehouse, frame(spark, [record(0, 2, ts=at(9)), record(price=3, observed_at=None)]), "x")
+    assert counted == [{"2026-02-01": 1, None: 1}]
+    assert values(warehouse.history.read(), "discount_price", "observed_at") == [(2, at(0)), (3, None)]
+    assert values(warehouse.hot.read(), "discount_price", "ts") == [(2, at(0)), (2, at(0)), (3, None)]
+
+
+def test_dates_scattered_within_one_large_split_are_gathered(spark, tmp_path, monkeypatch, shuffled_by_merges):
+    monkeypatch.setattr("shelfpulse.sizing.ROWS_PER_TASK", 4)
+    stored = [record(day, 1, product_id=f"n{number}") for number, day in enumerate([0, 1] * 6 + [2] * 4)]
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, stored).coalesce(1))
+    storage.merge_into_history(warehouse, frame(spark, [record(3, 2)]), "x")
+    assert shuffled_by_merges == [12]
+    assert values(warehouse.history.read(), "discount_price") == [(1,)] * 16 + [(2,)]
+
+
 def test_merged_history_files_are_sorted_by_name_under_zstd(spark, tmp_path):
     seed = frame(spark, [record(product_id=f"p{number}", product_name=name) for number, name in enumerate("cabca")])
     storage.merge_into_history(Warehouse(spark, str(tmp_path), seed.coalesce(1)), frame(spark, [record(1)]), "x")
