@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.functions.dates import observed_date
 from shelfpulse.jobs.ingest import PRODUCT_KEY, quarantine
 from shelfpulse.jobs.storage import merge_into_history, sync_hot
 from shelfpulse.operators.baselines import price_baselines
@@ -21,29 +22,50 @@ from shelfpulse.sources.warehouse import JUDGED_PRODUCTS, Warehouse
 from shelfpulse.streaming.consumer import Consumer
 
 
+def _versioned_rows(history: StoredTable, arrivals: DataFrame, version: str) -> DataFrame:
+    """The history's rows that have a ``version``, on the dates of the arrivals.
+
+    A history that is not stored yet usually has none, which Spark can tell from its columns alone. Then the
+    arrivals need not be read for their dates.
+    """
+    has_version = F.isnotnull(version)
+    has_none = not history.exists() and history.read().where(has_version).isEmpty()
+    return history.read([] if has_none else history.partitions_of(arrivals)).where(has_version)
+
+
+def _count_per_date(contest: DataFrame, wins: Column) -> tuple[dict[str, int], dict[str, int]]:
+    """The number of records that win and of all records, each for the UTC dates that have any, in one scan."""
+    daily = contest.groupBy(observed_date()).agg(F.count_if(wins).alias("won"), F.count("*").alias("total"))
+    counts = daily.select(F.col("observed_date").cast("string"), "won", "total").collect()
+    return {day: won for day, won, _ in counts if won}, {day: total for day, _, total in counts}
+
+
 def _load_if_better(
     warehouse: Warehouse,
     records: DataFrame,
     version: str,
     beats: Callable[[Column, Column], Column],
     load_id: str,
+    arrivals: DataFrame | None = None,
 ) -> None:
     """Load the records whose ``version`` column ``beats`` the best that their key has had.
 
     A stored row remembers that version even after another writer has replaced its values, so a record
     that comes again changes nothing. The hot table gets the history's row for every key of the batch,
-    which completes a batch that had reached only one of the two.
+    which completes a batch that had reached only one of the two. ``arrivals`` are rows on the same dates
+    as the records that are cheaper to read.
     """
     history, whole = warehouse.history, F.struct(*RECORD.names)
-    stored = history.read(history.partitions_of(records)).where(F.isnotnull(version))
+    stored = _versioned_rows(history, records if arrivals is None else arrivals, version)
     rivals = stored.select(*RECORD_KEY, F.col(version).alias("rival"), whole.alias("stored"))
     contest = materialize(records.join(rivals, RECORD_KEY, "left"), "contested-records")
     wins = F.isnull("rival") | beats(F.col(version), F.col("rival"))
     standing = contest.select(F.when(wins, whole).otherwise(F.col("stored")).alias("row")).select("row.*")
+    won_per_date, all_per_date = _count_per_date(contest, wins)
     run_together(
         warehouse.spark,
-        lambda: merge_into_history(warehouse, contest.where(wins), load_id),
-        lambda: sync_hot(warehouse, standing),
+        lambda: merge_into_history(warehouse, contest.where(wins), load_id, won_per_date),
+        lambda: sync_hot(warehouse, standing, all_per_date),
     )
 
 
@@ -56,7 +78,7 @@ class UpdateConsumer(Consumer):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         records = latest_updates(batch).withColumnRenamed("update_id", "last_update_id")
-        _load_if_better(self.warehouse, records, "last_update_id", operator.gt, f"updates-{batch_id}")
+        _load_if_better(self.warehouse, records, "last_update_id", operator.gt, f"updates-{batch_id}", arrivals=batch)
 
 
 class PayloadConsumer(Consumer):

@@ -13,7 +13,7 @@ from shelfpulse.plans import loads, storage_sql, streams, streams_sql
 from shelfpulse.plans.common import read_areas, read_tickers
 from shelfpulse.schemas import AREA_RULES, PAYLOADS, RECORD, RECORD_KEY, UPDATES
 from shelfpulse.sources.tables import read_tables, stream_files
-from shelfpulse.sources.warehouse import Warehouse
+from shelfpulse.sources.warehouse import STORED_HISTORY, Warehouse
 from shelfpulse.streaming.dedup import FirstSightings
 from shelfpulse.streaming.history import PayloadConsumer, UpdateConsumer
 from shelfpulse.streaming.shelf import LatestShelf, StandingAlerts
@@ -134,6 +134,38 @@ def test_renewed_baselines_include_what_the_stream_loaded(spark, tmp_path, awkwa
     assert values(consumer.warehouse.rejected_products.read(), "payload_id") == [(3,)]
 
 
+def test_a_first_batch_is_read_once_and_a_later_one_rewrites_only_dates_that_it_wins(spark, tmp_path):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        scans.add(1)
+        yield from batches
+
+    # Made-up updates, each sent twice, two of them with a null in their key.
+    first = [
+        record(0, 2, update_id=5),
+        record(1, 3, update_id=6, store_id=None),
+        record(price=4, update_id=7, observed_at=None),
+    ]
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, [record(0, 1)]))
+    consumer = UpdateConsumer(warehouse)
+    consumer.apply(frame(spark, first * 2, UPDATES).coalesce(1).mapInArrow(counting, UPDATES), 0)
+    assert scans.value == 1
+
+    consumer.apply(frame(spark, [record(0, 9, update_id=4), record(2, 5, update_id=8)], UPDATES), 1)
+    consumer.apply(frame(spark, [], UPDATES), 2)
+    assert warehouse.history.changed_since(1) == {"2026-02-03"}
+    for table in (warehouse.history, warehouse.hot):
+        assert values(table.read(), "discount_price") == [(2,), (3,), (4,), (5,)]
+
+
+def test_a_first_batch_does_not_undo_newer_updates_in_the_seed(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), frame(spark, [record(0, 1, last_update_id=9)], STORED_HISTORY))
+    UpdateConsumer(warehouse).apply(frame(spark, [record(0, 2, update_id=3)], UPDATES), 0)
+    for table in (warehouse.history, warehouse.hot):
+        assert values(table.read(), "discount_price") == [(1,)]
+
+
 def test_each_key_is_passed_on_once(spark, tmp_path, landing, updates):
     just_in_time = record(3, update_id=-1, effective_at=at(33))
     too_late = record(4, update_id=-2, effective_at=at(34, microseconds=1))
